@@ -1,0 +1,3 @@
+SELECT state, count(*) AS leases
+FROM new_leases
+GROUP BY ALL
