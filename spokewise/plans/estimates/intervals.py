@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import start_month
-from spokewise.functions.measures import ratio, row_count
+from spokewise.functions.measures import clamp, ratio, row_count
 from spokewise.functions.predicates import (
     has_start,
     is_countable,
