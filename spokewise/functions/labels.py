@@ -23,5 +23,5 @@ def all_matches(tests: Mapping[str, Column]) -> Column:
 
 
 def size_band() -> Column:
-    """Contracts of similar size share a band: one per doubling, and null without a usable size."""
-    return F.floor(F.log2("employee_count"))
+    """Contracts of similar size share a band: one per doubling, and -1 without a usable size."""
+    return F.coalesce(F.floor(F.log2("employee_count")), F.lit(-1))

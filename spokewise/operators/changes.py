@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import day_of, midnight
-from spokewise.functions.predicates import differs, holds, is_delete
+from spokewise.functions.predicates import holds, is_delete
 
 
 def change_order() -> Column:
@@ -45,9 +45,9 @@ def apply_changes(rows: DataFrame, latest: DataFrame) -> DataFrame:
 def altered_ids(rows: DataFrame, latest: DataFrame) -> DataFrame:
     """The ids for which one change per id makes a difference to the columns that `rows` has."""
     row = F.struct(*rows.columns)
-    after = latest.select("id", F.when(~is_delete(), row).alias("after"))
-    both = after.join(rows.select("id", row.alias("before")), "id", "left")
-    return both.where(differs("after", "before")).select("id")
+    stored = rows.select(F.col("id").alias("_id"), row.alias("_row"))
+    is_same = (F.col("id") == F.col("_id")) & (F.when(~is_delete(), row) == F.col("_row"))
+    return latest.join(stored, is_same, "left_anti").select("id")
 
 
 def weeks_until_seen(day: Column, first_look: date) -> Column:

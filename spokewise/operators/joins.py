@@ -1,10 +1,4 @@
-"""Joins that hold up when one key has a large part of the rows.
-
-Adaptive execution splits an oversized join partition among several tasks, but only if both sides
-come straight from a shuffle and the next step does not build on the join's partitioning. A plain
-join of two tables meets that. Code that goes on to group by the join key aggregates first
-instead, and code that joins rows to their own group's summary uses `join_summary`.
-"""
+"""Joins that hold up when one key has a large part of the rows."""
 
 from __future__ import annotations
 
@@ -13,33 +7,83 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
+# A key with this many rows is spread over the cluster. The session setting overrides it.
+HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS_SETTING = "spark.spokewise.hotKeyRows"
 
+# A key right at that limit turns up about this often in the sample.
+_SAMPLE_HITS = 50
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Ask for a broadcast if the table's files are small, and otherwise leave it to a shuffle."""
-    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(lookup) if size <= BROADCAST_LIMIT_BYTES else lookup
+# Any key after these holds under a thousandth of the rows and is joined the ordinary way.
+_MAX_HOT_KEYS = 1000
 
+# A code table up to this size is broadcast even where automatic broadcasts are switched off.
+_CODE_TABLE_BYTES = 1024 * 1024
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Add the columns of a code table, as nulls where the code is null or unknown."""
-    return rows.join(broadcast_if_small(lookup), key, "left")
 
+def _estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate from the sizes of the files read. It takes no credit for filters."""
+    return int(str(frame._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
-def marked_ids(table: DataFrame, key: str, marker: str) -> DataFrame:
-    """A table's keys with a column that tells after an outer join whether the key was found."""
-    return table.select(key, F.lit(True).alias(marker))
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether `frame` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return _estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The `xxhash64` of each key that has too many rows for one task, found from a thin sample."""
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLE_HITS / limit)
+    hottest = (
+        rows.select(F.xxhash64(*keys).alias("key"))
+        .sample(fraction, seed=0)
+        .groupBy("key")
+        .count()
+        .where(F.col("count") >= limit * fraction)
+        .orderBy(F.desc("count"))
+        .take(_MAX_HOT_KEYS)
+    )
+    return [row.key for row in hottest]
+
+
+def join_skewed(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to an aggregate by `keys`. As in the grouping, null is a key like any other.
+    """An inner, left or semi join in which a few keys may hold most of `rows`.
+
+    If a side is small, Spark broadcasts it and there is nothing to do. Otherwise the rows of hot
+    keys are salted by their `spread_by` column, and only their partners in `other` are copied to
+    every salt. The sample decides where rows go, never what the result is.
 
-    Null-safe keys also give the aggregate a shuffle of its own. With plain keys Spark would reuse
-    its partitioning and could then not split the partition of a hot group.
+    Adaptive execution alone would not do: it leaves a hot partition whole whenever the next step
+    joins or groups on the same key. If `rows` is costly, name a cheap frame `like` it to sample.
     """
-    renamed = {key: f"_summary_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+    sampled = rows if like is None else like
+    is_safe = rows.isStreaming or fits_broadcast(other) or fits_broadcast(sampled)
+    hot = [] if is_safe else hot_keys(sampled, keys)
+    if not hot:
+        return rows.join(other, list(keys), how)
+
+    # Several salts per partition, since they fall on the partitions at random.
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), copies))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def look_up(rows: DataFrame, codes: DataFrame, key: str) -> DataFrame:
+    """Add the columns of a code table, as nulls where the code is null or unknown."""
+    is_small = _estimated_bytes(codes) <= _CODE_TABLE_BYTES
+    return rows.join(F.broadcast(codes) if is_small else codes, key, "left")
+
+
+def marked_ids(table: DataFrame, key: str, marker: str) -> DataFrame:
+    """A table's keys with a column that tells after an outer join whether the key was found."""
+    return table.select(key, F.lit(True).alias(marker))

@@ -1,27 +1,37 @@
-"""Leases joined to their contracts under the dashboard's counting rules."""
+"""The joins from lease to contract to employer, and the leases that the dashboard counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from spokewise.functions.dates import day_of
-from spokewise.functions.measures import row_count
 from spokewise.functions.predicates import (
-    created_after,
     is_countable,
     is_on_known_version,
     is_on_new_version,
     is_since_consent,
 )
-from spokewise.operators.joins import look_up
+from spokewise.operators.joins import join_skewed, look_up
 from spokewise.rules import Rules
 from spokewise.sources.tables import Tables
 
 
+def with_contracts(leases: DataFrame, contracts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join leases to contracts, of which one may hold a large part of the leases."""
+    return join_skewed(leases, contracts, ["contract_id"], "lease_id", how)
+
+
+def with_employers(contracts: DataFrame, employers: DataFrame, how: str = "inner") -> DataFrame:
+    """Join contracts to employers, of which one may hold a large part of the contracts."""
+    return join_skewed(contracts, employers, ["partner_id"], "contract_id", how)
+
+
+def with_package_names(leases: DataFrame, tables: Tables) -> DataFrame:
+    return look_up(leases, tables.packages, "config_id")
+
+
 def since_consent(leases: DataFrame, contracts: DataFrame, rules: Rules) -> DataFrame:
     """The leases created since their contract's consent, with that contract's columns."""
-    return leases.join(contracts, "contract_id").where(is_since_consent(rules))
+    return with_contracts(leases, contracts).where(is_since_consent(rules))
 
 
 def counted_leases(leases: DataFrame, contracts: DataFrame, rules: Rules) -> DataFrame:
@@ -35,27 +45,3 @@ def counted_on_new_version(tables: Tables, rules: Rules) -> DataFrame:
 
 def counted_on_either_version(tables: Tables, rules: Rules) -> DataFrame:
     return counted_leases(tables.leases, tables.contracts.where(is_on_known_version(rules)), rules)
-
-
-def with_package_names(leases: DataFrame, tables: Tables) -> DataFrame:
-    return look_up(leases, tables.packages, "config_id")
-
-
-def leases_per_day(leases: DataFrame, *by: Column | str) -> DataFrame:
-    """Collapse leases to `leases` and `with_service` counts per contract, creation day and `by`.
-
-    The calendar then bounds the rows of even the largest contract, so that they may meet in one
-    task. The rules compare `create_date` only with the start of a day. Leases created at exactly
-    00:00 are therefore kept apart, and one `create_date` of a group can stand for all of it.
-    """
-    day = day_of("create_date")
-    moment = [day.alias("_day"), created_after(day).alias("_after_midnight")]
-    return (
-        leases.groupBy("contract_id", *moment, *by)
-        .agg(
-            F.max("create_date").alias("create_date"),
-            row_count().alias("leases"),
-            F.count("config_id").alias("with_service"),
-        )
-        .drop("_day", "_after_midnight")
-    )

@@ -5,52 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spokewise.session import materialize
+from spokewise.operators.joins import fits_broadcast, join_skewed
+from spokewise.sources.scratch import materialize
 
-# Each pass joins this often to the paths known so far, which quadruples the length it covers.
-_JUMPS_PER_PASS = 3
+# Jumps through a broadcast need no shuffle, so a pass can afford several of them.
+_BROADCAST_JUMPS = 7
+
+_PATH = ("last_id", "next_id", "hops")
 
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow `next_id` from each `id` of `links` until it is null or no longer an id of `links`.
 
-    Returns `id`, the `end_id` reached, the `hops` taken and `in_loop`. A path that never ends is
-    in a loop and has no end and no hops.
+    In the result, `next_id` is that final value, `last_id` the id of the link that held it, and
+    `hops` the number of links passed. All three are null if the path is `in_loop`. Other columns
+    are kept.
 
     This is pointer jumping: an unfinished path takes over the whole known path of the row it
-    points at, so the number of passes is logarithmic in the longest path. Finished paths are not
-    rewritten. If no path has length n, none is longer, so what is still open then must be a loop.
+    points at, so each pass at least doubles the `reach`, and finished paths are not rewritten.
+    If no path has length n, none is longer, so whatever is unfinished then must be a loop.
     """
-    unfinished = links.select(
-        "id",
-        F.col("next_id").alias("end_id"),
-        F.lit(1).cast("bigint").alias("hops"),
-        F.lit(True).alias("is_open"),
-    )
-    finished, reach = unfinished.limit(0), 1
+    hops, reach = F.col("hops"), 1
+    unfinished = links.withColumns({"last_id": F.col("id"), "hops": F.lit(1).cast("bigint")})
+    finished = unfinished.limit(0)
     while True:
-        known = finished.unionByName(unfinished).toDF("end_id", "_end_id", "_hops", "_is_open")
-        for _ in range(_JUMPS_PER_PASS):
+        known = finished.unionByName(unfinished).select(
+            F.col("id").alias("next_id"), F.struct(*_PATH).alias("onward")
+        )
+        jumps = _BROADCAST_JUMPS if fits_broadcast(known) else 1
+        for _ in range(jumps):
             unfinished = _jump(unfinished, known)
-        reach *= _JUMPS_PER_PASS + 1
+        reach *= jumps + 1
 
         progress = Observation()
-        at_limit = F.count_if(~F.col("is_open") & (F.col("hops") == reach - 1))
-        paths = materialize(unfinished.observe(progress, at_limit.alias("at_limit")))
-        finished = finished.unionByName(paths.where(~F.col("is_open")))
-        unfinished = paths.where("is_open")
-        if not progress.get.get("at_limit"):
-            break
-
-    loops = unfinished.select("id", "is_open")
-    paths = finished.unionByName(loops, allowMissingColumns=True)
-    return paths.withColumnRenamed("is_open", "in_loop")
+        longest = F.count_if(hops == reach - 1).alias("longest")
+        paths = materialize(unfinished.observe(progress, longest))
+        finished = finished.unionByName(paths.where(hops < reach))
+        unfinished = paths.where(hops == reach)
+        if not progress.get.get("longest"):
+            paths = finished.unionByName(unfinished.drop(*_PATH), allowMissingColumns=True)
+            return paths.withColumn("in_loop", hops.isNull())
 
 
 def _jump(paths: DataFrame, known: DataFrame) -> DataFrame:
-    return paths.join(known, "end_id", "left").select(
-        "id",
-        F.when(F.isnull("_hops"), F.col("end_id")).otherwise(F.col("_end_id")).alias("end_id"),
-        (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"),
-        F.coalesce("_is_open", F.lit(False)).alias("is_open"),
-    )
+    onward = {name: F.col(f"onward.{name}") for name in _PATH}
+    onward["hops"] += F.col("hops")
+    has_ended = F.isnull("onward")
+    extended = {name: F.when(has_ended, F.col(name)).otherwise(onward[name]) for name in _PATH}
+    return join_skewed(paths, known, ["next_id"], "id", "left").withColumns(extended).drop("onward")

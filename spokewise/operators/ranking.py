@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.measures import row_count
 from spokewise.operators.windows import Running, SlicedWindow
-from spokewise.session import materialize
+from spokewise.sources.scratch import materialize
 
 
 def size_histogram(contracts: DataFrame, by: Sequence[str] = (), **sums: Column) -> DataFrame:

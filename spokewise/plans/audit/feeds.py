@@ -12,6 +12,7 @@ from spokewise.functions.dates import day_of, whole_seconds_between
 from spokewise.functions.measures import row_count
 from spokewise.functions.predicates import differs, is_delete, is_insert
 from spokewise.operators.changes import change_order, latest_changes, one_per_key
+from spokewise.operators.joins import join_skewed
 from spokewise.operators.windows import Running, timeline
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
@@ -71,9 +72,9 @@ def lease_version_at_creation(spark: SparkSession, source: Source) -> DataFrame:
         entries.unionByName(changes, allowMissingColumns=True),
         Running("change_then", F.max, "change", overall="change_now"),
     )
+    leases = events.where(F.col("lease_id").isNotNull())
     return (
-        events.where(F.col("lease_id").isNotNull())
-        .join(tables.contracts, "contract_id", "left")
+        join_skewed(leases, tables.contracts, ["contract_id"], "lease_id", "left", like=inserts)
         .select(
             "lease_id",
             "contract_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.labels import first_match
 from spokewise.functions.measures import row_count
 from spokewise.functions.predicates import differs, holds, is_countable, is_ordinary
-from spokewise.operators.joins import join_summary
+from spokewise.operators.joins import join_skewed
 from spokewise.operators.paths import follow_links
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
@@ -46,7 +46,7 @@ def duplicate_leases(
     )
     double_counted = holds(F.col("counts") & (lease_id > F.col("first_counted_id")))
     return (
-        join_summary(entries, groups, keys)
+        join_skewed(entries, groups, keys, "lease_id")
         .where(lease_id != F.col("original_id"))
         .withColumn("double_counted", double_counted)
         .select("lease_id", "original_id", "contract_id", "entries", "double_counted")
@@ -59,25 +59,21 @@ def lease_change_chains(spark: SparkSession, source: Source) -> DataFrame:
     The `outcome` is `found`, `broken` if a link is missing, or `loop`. Only a found origin can be
     compared with the lease.
     """
-    leases = Tables(spark, source).leases
-    changed = leases.where(~is_ordinary())
-    chains = follow_links(changed.select("lease_id", "previous_id").toDF("id", "next_id"))
-    origins = leases.where(is_ordinary()).select(
-        F.col("lease_id").alias("end_id"),
-        F.struct("lease_id", "start_date", "config_id", "contract_id").alias("origin"),
+    leasing, compared = Tables(spark, source)["leasing"], ["config_id", "contract_id"]
+    chains = follow_links(
+        leasing.where(~is_ordinary()).select("id", F.col("previous_id").alias("next_id"), *compared)
+    )
+    origins = leasing.where(is_ordinary()).select(
+        F.col("id").alias("next_id"), F.struct("start_date", *compared).alias("origin")
     )
 
     found = F.col("origin").isNotNull()
-    return (
-        changed.join(chains.withColumnRenamed("id", "lease_id"), "lease_id")
-        .join(origins, "end_id", "left")
-        .select(
-            "lease_id",
-            first_match({"found": found, "loop": F.col("in_loop")}, "broken").alias("outcome"),
-            F.col("origin.lease_id").alias("origin_id"),
-            F.when(found, F.col("hops").cast("int")).alias("hops"),
-            F.col("origin.start_date").alias("origin_start_date"),
-            F.when(found, differs("config_id", "origin.config_id")).alias("package_changed"),
-            F.when(found, differs("contract_id", "origin.contract_id")).alias("contract_changed"),
-        )
+    return join_skewed(chains, origins, ["next_id"], "id", "left").select(
+        F.col("id").alias("lease_id"),
+        first_match({"found": found, "loop": F.col("in_loop")}, "broken").alias("outcome"),
+        F.when(found, F.col("next_id")).alias("origin_id"),
+        F.when(found, F.col("hops").cast("int")).alias("hops"),
+        F.col("origin.start_date").alias("origin_start_date"),
+        F.when(found, differs("config_id", "origin.config_id")).alias("package_changed"),
+        F.when(found, differs("contract_id", "origin.contract_id")).alias("contract_changed"),
     )

@@ -13,26 +13,36 @@ from spokewise.functions.measures import ratio, row_count, tallies
 from spokewise.functions.packages import has_any_tier, has_legacy_package, has_no_service
 from spokewise.functions.predicates import (
     days_since_service_start,
+    is_countable,
     is_off_start_day,
     is_on_legacy_version,
     is_on_new_version,
+    is_since_consent,
     service_start,
 )
-from spokewise.operators.leases import counted_leases, counted_on_new_version, with_package_names
+from spokewise.operators.joins import join_skewed
+from spokewise.operators.leases import (
+    counted_leases,
+    counted_on_new_version,
+    with_employers,
+    with_package_names,
+)
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
 
 
-def old_packages_on_new_contracts(leases: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
+def old_packages_on_new_contracts(
+    leases: DataFrame, tables: Tables, rules: Rules, row_id: str = "lease_id"
+) -> DataFrame:
     """Those of `leases` that booked an old package under the new version, with their employer.
 
     A booking on the day of the service start is tolerated, as it may precede the switch.
     """
-    contracts = tables.contracts.where(is_on_new_version(rules))
+    suspects = leases.where(is_countable(rules) & has_legacy_package(rules))
+    contracts = with_employers(tables.contracts.where(is_on_new_version(rules)), tables.employers)
     return (
-        counted_leases(leases.where(has_legacy_package(rules)), contracts, rules)
-        .where(is_off_start_day())
-        .join(tables.employers, "partner_id")
+        join_skewed(suspects, contracts, ["contract_id"], row_id)
+        .where(is_since_consent(rules) & is_off_start_day())
         .withColumn("days_since_service_start", days_since_service_start())
     )
 

@@ -23,6 +23,7 @@ from spokewise.functions.predicates import (
     is_ordinary,
 )
 from spokewise.operators.joins import look_up, marked_ids
+from spokewise.operators.leases import with_contracts, with_employers
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.schemas import LEASING
 from spokewise.sources.spreadsheet import publish_sheet
@@ -33,9 +34,9 @@ VALID, QUARANTINE = "valid_leases", "lease_quarantine"
 
 
 def _leases_with_links(tables: Tables) -> DataFrame:
-    """The `leasing` rows, with their contract's columns and marks for the links that hold."""
+    """All leases, with their contract's columns and marks for the links that hold."""
     contracts = tables.contracts.withColumn("has_contract", F.lit(True))
-    leases = tables["leasing"].join(contracts, "contract_id", "left")
+    leases = with_contracts(tables.leases, contracts, "left")
     leases = look_up(leases, marked_ids(tables.packages, "config_id", "has_config"), "config_id")
     kinds = marked_ids(tables.change_types, "change_type_id", "has_change_type")
     return look_up(leases, kinds, "change_type_id")
@@ -63,7 +64,7 @@ def source_quality_report(
     lease_faults = {**_broken_links(), "missing_date": F.col("create_date").isNull() | ~has_start()}
 
     partners = marked_ids(tables.employers, "partner_id", "has_partner")
-    contracts = tables.contracts.join(partners, "partner_id", "left")
+    contracts = with_employers(tables.contracts, partners, "left")
     contract_faults = {
         "no_partner": F.col("has_partner").isNull(),
         "bad_version": ~holds(is_on_known_version(rules)),
@@ -104,8 +105,10 @@ def validate_leases(
         "no_start_date": is_live(rules) & ~has_start(),
         "before_signing": day_of("create_date") < F.col("sign_date"),
     }
-    checked = _leases_with_links(Tables(spark, source)).select(
-        *LEASING.names, all_matches(faults).alias("reasons")
+    checked = (
+        _leases_with_links(Tables(spark, source))
+        .withColumnsRenamed({"lease_id": "id", "lease_name": "name"})
+        .select(*LEASING.names, all_matches(faults).alias("reasons"))
     )
     route = F.when(F.col("reasons") == "", VALID).otherwise(QUARANTINE)
     with TableStore(spark, output_dir).transaction() as draft:

@@ -20,6 +20,7 @@ from spokewise.functions.predicates import (
     is_since_consent,
     starts_after_cutover,
 )
+from spokewise.operators.leases import with_contracts
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
 
@@ -42,7 +43,7 @@ def lease_filter_waterfall(
     }
     contracts = tables.contracts.withColumn("has_contract", F.lit(True))
     return (
-        tables.leases.join(contracts, "contract_id", "left")
+        with_contracts(tables.leases, contracts, "left")
         .groupBy("service_version", first_match(reasons, otherwise="counted").alias("outcome"))
         .agg(row_count().alias("leases"))
         .withColumn("share", share_within("leases", "service_version"))
@@ -67,7 +68,7 @@ def counting_rule_sensitivity(
         "without_start_day": baseline & is_off_start_day(),
     }
     return (
-        tables.leases.join(tables.contracts.where(is_on_new_version(rules)), "contract_id")
+        with_contracts(tables.leases, tables.contracts.where(is_on_new_version(rules)))
         .groupBy(start_month())
         .agg(*tallies(variants))
     )

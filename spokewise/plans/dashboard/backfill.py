@@ -12,7 +12,7 @@ from spokewise.functions.measures import row_count
 from spokewise.functions.packages import fits_new_version, has_no_service
 from spokewise.functions.predicates import is_countable, is_on_new_version, is_since_consent
 from spokewise.operators.changes import each_look, weekly_states
-from spokewise.operators.joins import join_summary
+from spokewise.operators.joins import join_skewed
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.store import TableStore
 from spokewise.sources.tables import Source, Tables
@@ -61,7 +61,7 @@ def _counts_by_refresh(tables: Tables, rules: Rules, mondays: list[date]) -> Dat
 
     # Leases are counted per span of refreshes first; only these counts are spread over the span.
     spans = (
-        join_summary(leases, contracts, ["contract_id"])
+        join_skewed(leases, contracts, ["contract_id"], "id", like=leasing)
         .withColumn("since", F.greatest("since", "terms_since"))
         .withColumn("until", F.least("until", "terms_until"))
         .where((F.col("since") < F.col("until")) & is_since_consent(rules))

@@ -17,11 +17,12 @@ from spokewise.functions.predicates import (
 )
 from spokewise.operators.changes import altered_ids, apply_changes
 from spokewise.operators.counts import add_counts, negated
-from spokewise.operators.joins import marked_ids
+from spokewise.operators.joins import join_skewed, marked_ids
 from spokewise.operators.leases import counted_leases
 from spokewise.operators.mirror import Mirror
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.session import concurrently
+from spokewise.sources.scratch import materialize
 from spokewise.sources.store import Snapshot, TableStore, Transaction
 from spokewise.sources.tables import Source, Tables
 
@@ -52,8 +53,9 @@ def update_monthly_counts(
 
 def _monthly_counts(leasing: DataFrame, contract: DataFrame, rules: Rules) -> DataFrame:
     contracts = contract.withColumnRenamed("id", "contract_id").where(is_on_known_version(rules))
+    leases = leasing.withColumnRenamed("id", "lease_id").where(has_start())
     return (
-        counted_leases(leasing.where(has_start()), contracts, rules)
+        counted_leases(leases, contracts, rules)
         .where(is_on_new_version(rules) | starts_after_cutover(rules))
         .groupBy("service_version", start_month())
         .agg(row_count().alias("leases"))
@@ -85,13 +87,7 @@ def _merge(before: Snapshot, draft: Transaction, tables: Tables, rules: Rules) -
     # Most contract changes are recounts of employees, which leave their leases as they are.
     old_contracts = _CONTRACTS.read(before)
     altered = altered_ids(old_contracts, contract_changes).withColumnRenamed("id", "contract_id")
-    old_leases = (
-        _LEASES.read(before)
-        .join(marked_ids(lease_changes, "id", "is_changed"), "id", "left")
-        .join(marked_ids(altered, "contract_id", "has_new_terms"), "contract_id", "left")
-        .where(F.col("is_changed") | F.col("has_new_terms"))
-        .drop("is_changed", "has_new_terms")
-    )
+    old_leases = _affected_leases(before, lease_changes, altered)
     new_leases = apply_changes(old_leases, lease_changes)
 
     taken_back = negated(_monthly_counts(old_leases, old_contracts, rules), _KEYS)
@@ -99,6 +95,18 @@ def _merge(before: Snapshot, draft: Transaction, tables: Tables, rules: Rules) -
     draft.replace(COUNTS, add_counts(_KEYS, before[COUNTS], taken_back, added))
 
 
+def _affected_leases(before: Snapshot, lease_changes: DataFrame, altered: DataFrame) -> DataFrame:
+    """The stored leases that have changed themselves or belong to an `altered` contract."""
+    marks = marked_ids(altered, "contract_id", "has_new_terms")
+    leases = _LEASES.read(before)
+    return materialize(
+        join_skewed(leases, marks, ["contract_id"], "id", "left", like=before[_LEASES.name])
+        .join(marked_ids(lease_changes, "id", "is_changed"), "id", "left")
+        .where(F.col("is_changed") | F.col("has_new_terms"))
+        .select(*leases.columns)
+    )
+
+
 def _movements(before: DataFrame, after: DataFrame) -> DataFrame:
     old, new = F.col("leases_before"), F.col("leases_after")
     actions = {"inserted": old.isNull(), "deleted": new.isNull(), "updated": old != new}

@@ -14,6 +14,7 @@ from spokewise.functions.predicates import (
     is_live,
     is_on_new_version,
 )
+from spokewise.operators.leases import with_contracts
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.spreadsheet import publish_sheet
 from spokewise.sources.store import TableStore
@@ -34,9 +35,9 @@ def eligible_without_service(
     Unlike the monthly datasets, this includes changed leases and needs a recorded consent date.
     """
     tables = Tables(spark, source)
+    leases = tables.leases.where(is_live(rules) & has_no_service())
     return (
-        tables.leases.where(is_live(rules) & has_no_service())
-        .join(tables.contracts.where(is_on_new_version(rules)), "contract_id")
+        with_contracts(leases, tables.contracts.where(is_on_new_version(rules)))
         .where(created_after("consent_date"))
         .agg(row_count().alias("leases_without_service"))
     )

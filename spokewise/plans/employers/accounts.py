@@ -15,7 +15,7 @@ from spokewise.functions.predicates import (
     is_on_new_version,
     is_running,
 )
-from spokewise.operators.leases import counted_leases
+from spokewise.operators.leases import counted_leases, with_contracts, with_employers
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
 
@@ -38,8 +38,7 @@ def employer_scorecard(
 
     most_booked_first = F.when(has_service(), F.struct(-F.col("leases"), "config_id"))
     bookings = (
-        tables.leases.where(is_countable(rules))
-        .join(contracts, "contract_id")
+        with_contracts(tables.leases.where(is_countable(rules)), contracts)
         .groupBy("partner_id", "config_id")
         .agg(row_count().alias("leases"), F.max("create_date").alias("last_lease_at"))
         .groupBy("partner_id")
@@ -75,8 +74,8 @@ def top_employers_per_month(
 ) -> DataFrame:
     """The employers that start the most new-version leases in each month, and their share of it."""
     tables = Tables(spark, source)
-    contracts = tables.contracts.where(is_on_new_version(rules)).join(
-        tables.employers, "partner_id", "left_semi"
+    contracts = with_employers(
+        tables.contracts.where(is_on_new_version(rules)), tables.employers, "left_semi"
     )
     counts = (
         counted_leases(tables.leases.where(has_start() & fits_new_version(rules)), contracts, rules)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.measures import row_count, sum_or_zero
 from spokewise.functions.predicates import (
-    holds,
     is_countable,
     is_on_legacy_version,
     is_on_new_version,
     is_running,
 )
+from spokewise.operators.joins import join_skewed, marked_ids
 from spokewise.operators.paths import follow_links
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
@@ -21,14 +21,19 @@ from spokewise.sources.tables import Source, Tables
 def _memberships(tables: Tables) -> DataFrame:
     """`partner_id`, `main_id`, `depth` and `in_loop` of every employer."""
     partners = tables["partner"].select("id", F.col("parent_id").alias("next_id"))
-    subsidiaries = partners.join(partners.select("id").toDF("next_id"), "next_id", "left_semi")
-    is_main = F.col("in_loop").isNull()
-    return partners.join(follow_links(subsidiaries), "id", "left").select(
+    independent = partners.where(F.isnull("next_id")).select("id", "id", F.lit(0), F.lit(False))
+
+    # A path ends at an employer without a parent, or one step beyond one whose parent is unknown.
+    paths = follow_links(partners.where(F.isnotnull("next_id")))
+    tops = marked_ids(partners.select("id").toDF("next_id"), "next_id", "is_known")
+    is_known, hops = F.col("is_known"), F.col("hops").cast("int")
+    dependent = join_skewed(paths, tops, ["next_id"], "id", "left").select(
         F.col("id").alias("partner_id"),
-        F.when(is_main, F.col("id")).otherwise(F.col("end_id")).alias("main_id"),
-        F.when(is_main, 0).otherwise(F.col("hops")).cast("int").alias("depth"),
-        holds(F.col("in_loop")).alias("in_loop"),
+        F.when(is_known, F.col("next_id")).otherwise(F.col("last_id")).alias("main_id"),
+        F.when(is_known, hops).otherwise(hops - 1).alias("depth"),
+        "in_loop",
     )
+    return dependent.union(independent)
 
 
 def main_employer_resolution(spark: SparkSession, source: Source) -> DataFrame:
@@ -37,11 +42,9 @@ def main_employer_resolution(spark: SparkSession, source: Source) -> DataFrame:
     A main employer has no parent, or one that is unknown. Employers on or below a loop have none.
     """
     tables = Tables(spark, source)
-    return (
-        _memberships(tables)
-        .join(tables.employers.toDF("main_id", "main_name"), "main_id", "left")
-        .select("partner_id", "main_id", "main_name", "depth", "in_loop")
-    )
+    names = tables.employers.toDF("main_id", "main_name")
+    named = join_skewed(_memberships(tables), names, ["main_id"], "partner_id", "left")
+    return named.select("partner_id", "main_id", "main_name", "depth", "in_loop")
 
 
 def employer_group_rollout(

@@ -18,9 +18,9 @@ from spokewise.functions.predicates import (
     is_on_new_version,
     is_since_consent,
 )
-from spokewise.operators.leases import leases_per_day
+from spokewise.operators.leases import with_contracts
 from spokewise.rules import DEFAULT_RULES, Rules
-from spokewise.session import materialize
+from spokewise.sources.scratch import materialize
 from spokewise.sources.tables import Source, Tables
 
 # Below this part of its variation, the treatment counts as fully explained by the constants.
@@ -48,16 +48,14 @@ def conversion_effect_on_uptake(
 
 def _cells_by_contract(tables: Tables, rules: Rules) -> DataFrame:
     """Each contract's counts per period: twice the month number, plus 1 if treated."""
-    days = leases_per_day(
-        tables.leases.where(is_countable(rules) & F.col("create_date").isNotNull())
-    )
+    leases = tables.leases.where(is_countable(rules) & F.col("create_date").isNotNull())
     contracts = tables.contracts.where(is_on_known_version(rules) & is_free_choice())
     treated = is_on_new_version(rules) & is_since_consent(rules)
     period = (month_number("create_date") * 2 + treated.cast("int")).alias("period")
     return (
-        days.join(contracts, "contract_id")
+        with_contracts(leases, contracts)
         .groupBy("contract_id", period, treated.alias("treated"))
-        .agg(F.sum("leases").alias("leases"), F.sum("with_service").alias("with_service"))
+        .agg(row_count().alias("leases"), F.count("config_id").alias("with_service"))
         .groupBy("contract_id")
         .agg(
             F.collect_list(F.struct("period", "leases", "with_service")).alias("cells"),

@@ -7,14 +7,8 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.dates import start_month
 from spokewise.functions.measures import clamp, ratio, row_count
-from spokewise.functions.predicates import (
-    has_start,
-    is_countable,
-    is_free_choice,
-    is_on_known_version,
-)
-from spokewise.operators.joins import join_summary
-from spokewise.operators.leases import leases_per_day, since_consent
+from spokewise.functions.predicates import has_start, is_free_choice
+from spokewise.operators.leases import counted_on_either_version
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
 
@@ -31,13 +25,12 @@ def uptake_rate_intervals(
     rate. It is unknown for a month with one contract. The deviations are taken in a second step
     over the same shuffle, because a one-step formula loses its digits to a very large contract.
     """
-    tables, keys = Tables(spark, source), ["service_version", "start_month"]
-    days = leases_per_day(tables.leases.where(is_countable(rules) & has_start()), start_month())
-    contracts = tables.contracts.where(is_on_known_version(rules) & is_free_choice())
+    keys = ["service_version", "start_month"]
     clusters = (
-        since_consent(days, contracts, rules)
-        .groupBy(*keys, "contract_id")
-        .agg(F.sum("leases").alias("size"), F.sum("with_service").alias("booked"))
+        counted_on_either_version(Tables(spark, source), rules)
+        .where(is_free_choice() & has_start())
+        .groupBy("service_version", start_month(), "contract_id")
+        .agg(row_count().alias("size"), F.count("config_id").alias("booked"))
         .groupBy(*keys, "size", "booked")
         .agg(row_count().alias("alike"))
     )
@@ -52,7 +45,7 @@ def uptake_rate_intervals(
     squares = F.sum(alike * (booked - rate * size) ** 2)
     spread = F.sqrt(ratio(squares * contracts, contracts - 1))
     return (
-        join_summary(clusters, months, keys)
+        clusters.join(months, keys)
         .groupBy(*months.columns)
         .agg(ratio(spread, "leases").alias("std_error"))
         .withColumn("lower_bound", clamp(rate - _MARGIN * error, 0.0, 1.0))

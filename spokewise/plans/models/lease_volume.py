@@ -13,9 +13,8 @@ from spokewise.functions.dates import midnight, month_number
 from spokewise.functions.labels import size_band
 from spokewise.functions.measures import ratio, row_count, sum_or_zero, tallies
 from spokewise.functions.predicates import holds, is_ordinary, is_running
-from spokewise.operators.joins import join_summary
 from spokewise.rules import DEFAULT_RULES, Rules
-from spokewise.session import materialize
+from spokewise.sources.scratch import materialize
 from spokewise.sources.tables import Source, Tables
 
 _PEER_KEYS = ["size_band", "is_running"]
@@ -56,7 +55,7 @@ def lease_volume_forecast(
         F.col("exposure") * F.col("peer_rate") + _PRIOR_LEASES
     ) * F.col("peer_rate")
     return (
-        join_summary(contracts, F.broadcast(peers), _PEER_KEYS)
+        contracts.join(F.broadcast(peers), _PEER_KEYS)
         .select("*", F.posexplode("actual").alias("ahead", "actual_leases"))
         .select(
             "contract_id",

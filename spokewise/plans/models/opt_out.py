@@ -15,7 +15,7 @@ from spokewise.functions.labels import first_match
 from spokewise.functions.measures import clamp
 from spokewise.functions.predicates import has_opted_out, holds, is_existing, is_running
 from spokewise.rules import DEFAULT_RULES, Rules
-from spokewise.session import materialize
+from spokewise.sources.scratch import materialize
 from spokewise.sources.store import TableStore
 from spokewise.sources.tables import Source, Tables
 

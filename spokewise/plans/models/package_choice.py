@@ -13,16 +13,15 @@ from spokewise.functions.dates import day_of, midnight
 from spokewise.functions.labels import first_match, size_band
 from spokewise.functions.measures import sum_or_zero
 from spokewise.functions.packages import TIERS, has_no_service, tier_tests
-from spokewise.functions.predicates import is_countable, is_on_new_version, is_since_consent
-from spokewise.operators.joins import join_summary
-from spokewise.operators.leases import leases_per_day, with_package_names
+from spokewise.functions.predicates import is_countable, is_free_choice, is_on_new_version
+from spokewise.operators.leases import since_consent, with_package_names
 from spokewise.rules import DEFAULT_RULES, Rules
-from spokewise.session import materialize
+from spokewise.sources.scratch import materialize
 from spokewise.sources.tables import Source, Tables
 
 _CHOICES = ("none", *TIERS)
 _SHARES = [f"p_{choice}" for choice in _CHOICES]
-_PEER_KEYS = ["is_mandatory", "size_band"]
+_PEER_KEYS = ["obligation", "size_band"]
 
 # The mix drifts towards the higher tiers, so a booking loses half its weight in this time.
 _HALF_LIFE_DAYS = 120
@@ -52,21 +51,20 @@ def package_choice_model(
     is_past = F.col("create_date") < midnight(F.lit(train_before))
     contracts = tables.contracts.where(is_on_new_version(rules))
     shares = _shares_by_contract(_bookings(leases.where(is_past), contracts, rules, train_before))
-    return (
-        join_summary(leases.where(~is_past), shares, ["contract_id"])
-        .where(is_since_consent(rules))
-        .select("lease_id", "booked", *_SHARES)
-    )
+    predicted = since_consent(leases.where(~is_past), shares, rules)
+    return predicted.select("lease_id", "booked", *_SHARES)
 
 
 def _bookings(leases: DataFrame, contracts: DataFrame, rules: Rules, today: date) -> DataFrame:
     """Every contract with its bookings of each choice, weighted by how recent they are."""
     age = F.datediff(F.lit(today), day_of("create_date"))
-    weight = F.when(is_since_consent(rules), F.col("leases") * 0.5 ** (age / _HALF_LIFE_DAYS))
+    obligation = first_match({"mandatory": F.col("is_mandatory"), "free": is_free_choice()}, "?")
     return (
-        contracts.join(leases_per_day(leases, "booked"), "contract_id", "left")
-        .withColumn("weight", weight)
-        .groupBy("contract_id", "consent_date", "is_mandatory", size_band().alias("size_band"))
+        since_consent(leases, contracts, rules)
+        .withColumn("weight", 0.5 ** (age / _HALF_LIFE_DAYS))
+        .unionByName(contracts, allowMissingColumns=True)
+        .withColumns({"obligation": obligation, "size_band": size_band()})
+        .groupBy("contract_id", "consent_date", *_PEER_KEYS)
         .agg(*(sum_or_zero("weight", F.col("booked") == name).alias(name) for name in _CHOICES))
     )
 
@@ -81,11 +79,11 @@ def _shares_by_contract(bookings: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in _CHOICES))
         .withColumns(dict.fromkeys(_SHARES, F.lit(1 / len(_CHOICES))))
     )
-    for level in (Window.partitionBy(), Window.partitionBy("is_mandatory")):
+    for level in (Window.partitionBy(), Window.partitionBy("obligation")):
         peers = _refine(peers, [F.sum(name).over(level) for name in _CHOICES])
     peers = _refine(peers, own).select(*_PEER_KEYS, *_SHARES)
 
-    contracts = join_summary(bookings, F.broadcast(peers), _PEER_KEYS)
+    contracts = bookings.join(F.broadcast(peers), _PEER_KEYS)
     return _refine(contracts, own).select("contract_id", "consent_date", *_SHARES)
 
 

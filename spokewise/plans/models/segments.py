@@ -9,7 +9,7 @@ from spokewise.functions.measures import ratio, row_count
 from spokewise.functions.predicates import has_employees, is_countable
 from spokewise.operators.clustering import k_means, standardized
 from spokewise.rules import DEFAULT_RULES, Rules
-from spokewise.session import materialize
+from spokewise.sources.scratch import materialize
 from spokewise.sources.tables import Source, Tables
 
 

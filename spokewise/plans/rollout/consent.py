@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.dates import consent_week, week_of
 from spokewise.functions.measures import ratio, row_count, share_within, sum_or_zero
 from spokewise.functions.predicates import is_existing, is_on_new_version, is_running, switch_day
+from spokewise.operators.leases import with_employers
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
 
@@ -17,12 +18,9 @@ def undecided_contracts(
 ) -> DataFrame:
     """Employers whose existing contract is on the new version without a recorded consent option."""
     tables = Tables(spark, source)
-    return (
-        tables.contracts.where(is_existing(rules) & is_on_new_version(rules))
-        .where(F.col("consent_option").isNull())
-        .join(tables.employers, "partner_id")
-        .select("partner_id", "consent_option", "employer")
-    )
+    is_undecided = is_existing(rules) & is_on_new_version(rules) & F.isnull("consent_option")
+    undecided = with_employers(tables.contracts.where(is_undecided), tables.employers)
+    return undecided.select("partner_id", "consent_option", "employer")
 
 
 def conversions_by_iso_week(

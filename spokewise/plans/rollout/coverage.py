@@ -15,8 +15,11 @@ from spokewise.functions.predicates import (
     is_on_new_version,
     is_running,
 )
+from spokewise.operators.joins import fits_broadcast, join_skewed
+from spokewise.operators.leases import with_employers
 from spokewise.operators.ranking import rank_by_size, size_curve, size_histogram
 from spokewise.rules import DEFAULT_RULES, Rules
+from spokewise.sources.scratch import materialize
 from spokewise.sources.tables import Source, Tables
 
 
@@ -29,8 +32,7 @@ def top_employers_by_version(
     """
     tables = Tables(spark, source)
     return (
-        tables.contracts.where(is_running(rules))
-        .join(tables.employers, "partner_id", "left_semi")
+        with_employers(tables.contracts.where(is_running(rules)), tables.employers, "left_semi")
         .orderBy(F.desc_nulls_first("employee_count"), "contract_id")
         .limit(rules.top_contracts)
         .groupBy("service_version")
@@ -104,7 +106,11 @@ def employee_coverage_curve(
         "running_converted",
         ratio("running_employees", "total_employees").alias("running_share"),
     )
-    return contracts.join(curve, "employee_count").select("contract_id", *curve.columns)
+    if not fits_broadcast(curve):
+        # Spark expects a row per contract. Once stored, the curve usually proves small enough.
+        curve = materialize(curve)
+    placed = join_skewed(contracts, curve, ["employee_count"], "contract_id")
+    return placed.select("contract_id", *curve.columns)
 
 
 def conversion_target_list(
@@ -125,19 +131,19 @@ def conversion_target_list(
 
     covered = F.col("base.converted") + F.col("running_employees")
     target = percent_of(F.col("base.total"), rules.target_percent)
-    return (
+    taken = (
         rank_by_size(candidates.select("contract_id", "partner_id", "employee_count"))
         .withColumn("base", base.agg(employees).scalar())
         .where(covered - F.col("employee_count") < target)
-        .join(tables.employers, "partner_id", "left")
-        .select(
-            "contract_id",
-            F.col("place").alias("priority"),
-            "employer",
-            "employee_count",
-            covered.alias("covered_after"),
-            ratio(covered, "base.total").alias("share_after"),
-        )
+    )
+    named = join_skewed(taken, tables.employers, ["partner_id"], "place", "left", like=candidates)
+    return named.select(
+        "contract_id",
+        F.col("place").alias("priority"),
+        "employer",
+        "employee_count",
+        covered.alias("covered_after"),
+        ratio(covered, "base.total").alias("share_after"),
     )
 
 

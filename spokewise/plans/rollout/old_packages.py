@@ -14,7 +14,7 @@ from spokewise.functions.predicates import (
     is_on_legacy_version,
     starts_after_cutover,
 )
-from spokewise.operators.leases import with_package_names
+from spokewise.operators.leases import with_contracts, with_package_names
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
 
@@ -26,7 +26,7 @@ def _started_since_cutover(tables: Tables, rules: Rules) -> DataFrame:
 def _old_packages_on_old_contracts(tables: Tables, rules: Rules) -> DataFrame:
     contracts = tables.contracts.where(is_on_legacy_version(rules))
     leases = _started_since_cutover(tables, rules).where(has_legacy_package(rules))
-    return leases.join(contracts, "contract_id", "left_semi")
+    return with_contracts(leases, contracts, "left_semi")
 
 
 def package_split_all_versions(

@@ -1,17 +1,15 @@
-"""What contracts do in the time around their switch to the new version.
-
-These jobs group by contract after the join, so they collapse leases to daily counts before it.
-"""
+"""What contracts do in the time around their switch to the new version."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import day_of, month_number, month_of
 from spokewise.functions.measures import ratio, row_count, sum_or_zero
+from spokewise.functions.packages import has_service
 from spokewise.functions.predicates import (
     created_after,
     is_countable,
@@ -21,7 +19,7 @@ from spokewise.functions.predicates import (
     is_running,
     service_start,
 )
-from spokewise.operators.leases import leases_per_day
+from spokewise.operators.leases import with_contracts
 from spokewise.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
 
@@ -43,14 +41,10 @@ def consent_cohort_uptake(
     )
     months_since = month_number("create_date") - month_number("cohort_month")
     activity = (
-        leases_per_day(tables.leases.where(is_countable(rules)))
-        .join(contracts, "contract_id")
+        with_contracts(tables.leases.where(is_countable(rules)), contracts)
         .where(created_after(service_start()))
         .groupBy("cohort_month", months_since.alias("months_since"))
-        .agg(
-            F.sum("leases").alias("leases"),
-            F.count_distinct("contract_id").alias("active_contracts"),
-        )
+        .agg(row_count().alias("leases"), F.count_distinct("contract_id").alias("active_contracts"))
     )
     to_date = Window.partitionBy("cohort_month").orderBy("months_since")
     return activity.join(cohorts, "cohort_month").select(
@@ -65,6 +59,13 @@ def consent_cohort_uptake(
     )
 
 
+def _by_contract(leases: DataFrame, contracts: DataFrame) -> GroupedData:
+    """Each contract's leases, plus one row of nulls so that a contract without any has a group."""
+    contracts = contracts.select("contract_id", "consent_date")
+    rows = with_contracts(leases, contracts).unionByName(contracts, allowMissingColumns=True)
+    return rows.groupBy(*contracts.columns)
+
+
 def uptake_before_after_conversion(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, window_days: int = 180
 ) -> DataFrame:
@@ -83,18 +84,13 @@ def uptake_before_after_conversion(
         created_after(F.date_add("consent_date", days)) for days in (-window_days, 0, window_days)
     )
     sides = {"before": past_opening & ~past_consent, "after": past_consent & ~past_closing}
-    leases = {side: sum_or_zero("leases", where=test) for side, test in sides.items()}
-    uptake = {
-        side: ratio(sum_or_zero("with_service", where=test), leases[side])
-        for side, test in sides.items()
-    }
-    days = leases_per_day(tables.leases.where(is_countable(rules)))
+    leases = {side: F.count_if(test) for side, test in sides.items()}
+    booked = {side: F.count_if(test & has_service()) for side, test in sides.items()}
     return (
-        contracts.join(days, "contract_id", "left")
-        .groupBy("contract_id", "consent_date")
+        _by_contract(tables.leases.where(is_countable(rules)), contracts)
         .agg(
             *(leases[side].alias(f"leases_{side}") for side in sides),
-            *(uptake[side].alias(f"uptake_{side}") for side in sides),
+            *(ratio(booked[side], leases[side]).alias(f"uptake_{side}") for side in sides),
         )
         .withColumn("uptake_change", F.col("uptake_after") - F.col("uptake_before"))
     )
@@ -112,8 +108,7 @@ def time_to_first_lease(
     leases = tables.leases.where(is_countable(rules) & (day_of("create_date") <= as_of))
     first_day = F.min(F.when(created_after("consent_date"), day_of("create_date")))
     waits = (
-        contracts.join(leases_per_day(leases), "contract_id", "left")
-        .groupBy("contract_id", "consent_date")
+        _by_contract(leases, contracts)
         .agg(first_day.alias("first_day"))
         .withColumn("wait_days", F.datediff(F.coalesce("first_day", F.lit(as_of)), "consent_date"))
         .groupBy("wait_days")

@@ -1,26 +1,26 @@
-"""The Spark session and the shared folder in which jobs keep their intermediate results."""
+"""Starting a Spark session, and running several of its actions at once."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _SETTINGS = {
-    # Adaptive execution splits the shuffle partition that holds a very large contract.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions, Spark would otherwise report average block sizes and miss any skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Where each partition of contracts is measured to be this small, leases need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the call site of every column expression triples the time to build a plan.
+    # Recording the call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -33,35 +33,6 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("spokewise").config(map=options).getOrCreate()
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named in `spark.checkpoint.dir`.
-
-    Only a local session may leave the setting out, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="spokewise-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job writes: `output_dir`, or else a new folder inside the shared one."""
-    if output_dir is None:
-        return f"{shared_dir(spark)}/output-{uuid.uuid4().hex}"
-    return str(output_dir).rstrip("/")
-
-
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once and cut its lineage, in a way that survives a lost executor."""
-    shared_dir(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -80,9 +80,19 @@ class Files:
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new, uniquely named folder in `parent` that lasts for the `with` block."""
-        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        folder = self._new_folder(parent, "_staging")
         try:
             yield folder
         finally:
             self._system.delete(self._path(folder), True)
+
+    def application_folder(self, parent: str) -> str:
+        """A new, uniquely named folder in `parent` that lasts until the application ends."""
+        folder = self._new_folder(parent, "scratch")
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
+    def _new_folder(self, parent: str, prefix: str) -> str:
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        return folder

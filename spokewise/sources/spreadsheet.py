@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.session import output_folder
 from spokewise.sources.files import Files
+from spokewise.sources.scratch import output_folder
 
 # RFC 4180 quoting. A null is an empty field, and empty text is a pair of quotes.
 CSV_WRITE_OPTIONS = {

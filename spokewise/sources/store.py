@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokewise.session import output_folder
 from spokewise.sources.files import Files
+from spokewise.sources.scratch import output_folder
 from spokewise.sources.spreadsheet import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 # A table that was appended to this often has the smaller half of its folders written as one.

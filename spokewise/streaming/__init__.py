@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Changes may arrive weeks late and none may be dropped, so no watermark could ever clear Spark's
-own state store. These jobs keep their state in tables instead. A micro-batch reads only the part
-that it touches, and runs with adaptive execution, which splits the rows of a very large contract
-and which Spark turns off for stateful streams.
+own state store, and that store would keep a very large contract in one partition. These jobs keep
+their state in tables instead. A micro-batch works on the part that it touches, and finds and
+spreads its own hot keys.
 """

@@ -36,7 +36,7 @@ def stream_legacy_package_alerts(
     )
 
     def alerts(changes: DataFrame) -> DataFrame:
-        return old_packages_on_new_contracts(changes, tables, rules).select(
+        return old_packages_on_new_contracts(changes, tables, rules, "change_id").select(
             "change_id",
             F.col("id").alias("lease_id"),
             "contract_id",

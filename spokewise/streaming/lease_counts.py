@@ -27,7 +27,8 @@ TIER_SPLIT, ROLLING_BOOKINGS = "tier_split", "rolling_bookings"
 
 def _arriving_leases(tables: Tables, rules: Rules, pace: Pace) -> DataFrame:
     leases = tables.stream("leasing", pace.files_per_batch).where(is_countable(rules))
-    return leases.select("contract_id", "create_date", "start_date", "config_id")
+    lease_id = F.col("id").alias("lease_id")
+    return leases.select(lease_id, "contract_id", "create_date", "start_date", "config_id")
 
 
 def stream_tier_split(

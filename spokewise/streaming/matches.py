@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.dates import day_of, whole_seconds_between
 from spokewise.functions.predicates import is_delete, is_insert, is_on_new_version
+from spokewise.operators.joins import join_skewed
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.store import TableStore, Transaction
 from spokewise.sources.tables import Source, Tables
@@ -79,10 +80,9 @@ def _matches(consents_from: DataFrame, bookings_from: DataFrame, within_days: in
         F.explode(F.sequence(week, last_week)).alias("week"),
     )
     seconds = whole_seconds_between("consented_at", "changed_at")
+    bookings = bookings_from.where(~F.col("is_consent")).withColumn("week", week)
     return (
-        bookings_from.where(~F.col("is_consent"))
-        .withColumn("week", week)
-        .join(consents, ["contract_id", "week"])
+        join_skewed(bookings, consents, ["contract_id", "week"], "change_id")
         .where(seconds.between(0, within_days * _SECONDS_PER_DAY - 1))
         .select(
             "consent_change_id",

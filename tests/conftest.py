@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from spokewise import build_session
+from spokewise.operators.joins import HOT_KEY_ROWS_SETTING
 from tests.support.odd_rows import OddRows
 from tests.support.sources import write_source
 
@@ -37,6 +38,30 @@ def spark(scratch):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def apply(settings: dict[str, object]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, str(value))
+
+    yield apply
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure) -> None:
+    """Makes small tables take the paths of large ones: no broadcasts, and hot keys salted."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS_SETTING: 5})
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at the sizes sf0.001, sf0.01 and sf0.1."""

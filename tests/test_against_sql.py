@@ -14,7 +14,7 @@ def test_on_sample_tables(spark, sample_data, name):
     assert_matches_sql(JOBS[name](spark, source), name, source)
 
 
-def test_on_odd_rows(spark, odd_source, name):
+def test_on_odd_rows_with_salted_joins(spark, as_if_large, odd_source, name):
     assert_matches_sql(JOBS[name](spark, odd_source), name, odd_source)
 
 
