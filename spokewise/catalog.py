@@ -25,6 +25,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "legacy_package_split_foc": legacy.legacy_package_split_foc,
     "new_conversion_dataset": new.publish_new_conversion_dataset,
     "new_conversion_dataset_aligned": new.publish_new_conversion_dataset_aligned,
+    "new_conversion_dataset_by_period": new.new_conversion_dataset_by_period,
     "new_contracts_by_month": new.new_contracts_by_month,
     "eligible_employees_by_consent_month": new.eligible_employees_by_consent_month,
     "new_leases_by_month": new.new_leases_by_month,

@@ -29,6 +29,7 @@ def _day_or_none(text: str) -> date | None:
 
 # How a job parameter of each type is written as an option.
 _OPTIONS = {
+    bool: {"action": "store_true"},
     int: {"type": int, "help": "default: %(default)s"},
     date: {"type": date.fromisoformat, "metavar": "DAY", "help": "default: %(default)s"},
     date | None: {"type": date.fromisoformat, "metavar": "DAY"},

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,20 +34,29 @@ def create_month() -> Column:
     return month_of("create_date").alias("create_month")
 
 
+def reporting_period(moment: str, as_of: date) -> list[Column]:
+    """`period_start` and `grain`: the week within the month of `as_of`, and otherwise the month."""
+    month = month_of(moment)
+    is_current = month == as_of.replace(day=1)
+    return [
+        F.when(is_current, week_of(moment)).otherwise(month).alias("period_start"),
+        F.when(is_current, "week").otherwise("month").alias("grain"),
+    ]
+
+
 def lead_days() -> Column:
     """The days from a lease's booking to its start."""
     return F.datediff("start_date", day_of("create_date"))
 
 
-def consent_week() -> list[Column]:
-    """The calendar year and the ISO week of consent, which is how the dashboard labels weeks.
+def consent_week(iso_year: bool = False) -> list[Column]:
+    """The year and the ISO week of consent.
 
-    The year is not that of the ISO week, so 31 December can share week 1 with 2 January.
+    The dashboard labels weeks with the calendar year, so 31 December can share week 1 with the
+    previous 2 January. With `iso_year`, a week belongs to the year of its Thursday.
     """
-    return [
-        F.year("consent_date").alias("consent_year"),
-        F.weekofyear("consent_date").alias("consent_week"),
-    ]
+    day = F.date_add(week_of("consent_date"), 3) if iso_year else "consent_date"
+    return [F.year(day).alias("consent_year"), F.weekofyear("consent_date").alias("consent_week")]
 
 
 def midnight(day: Column | str) -> Column:

@@ -7,46 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with this many rows is spread over the cluster. The session setting overrides it.
-HOT_KEY_ROWS = 100_000
-HOT_KEY_ROWS_SETTING = "spark.spokewise.hotKeyRows"
-
-# A key right at that limit turns up about this often in the sample.
-_SAMPLE_HITS = 50
-
-# Any key after these holds under a thousandth of the rows and is joined the ordinary way.
-_MAX_HOT_KEYS = 1000
+from spokewise.operators.skew import estimated_bytes, fits_broadcast, hot_key_pieces, hot_key_test
 
 # A code table up to this size is broadcast even where automatic broadcasts are switched off.
 _CODE_TABLE_BYTES = 1024 * 1024
 
 
-def _estimated_bytes(frame: DataFrame) -> int:
-    """Spark's estimate from the sizes of the files read. It takes no credit for filters."""
-    return int(str(frame._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether `frame` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return _estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The `xxhash64` of each key that has too many rows for one task, found from a thin sample."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLE_HITS / limit)
-    hottest = (
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .sample(fraction, seed=0)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") >= limit * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
-    )
-    return [row.key for row in hottest]
-
-
 def join_skewed(
     rows: DataFrame,
     other: DataFrame,
@@ -57,22 +23,18 @@ def join_skewed(
 ) -> DataFrame:
     """An inner, left or semi join in which a few keys may hold most of `rows`.
 
-    If a side is small, Spark broadcasts it and there is nothing to do. Otherwise the rows of hot
-    keys are salted by their `spread_by` column, and only their partners in `other` are copied to
-    every salt. The sample decides where rows go, never what the result is.
+    If `other` is small, Spark broadcasts it and no row moves. Otherwise the rows of hot keys are
+    salted by their `spread_by` column, and only their partners in `other` are copied to every
+    salt. Adaptive execution alone would not do: it leaves a hot partition whole whenever the next
+    step joins or groups on the same key.
 
-    Adaptive execution alone would not do: it leaves a hot partition whole whenever the next step
-    joins or groups on the same key. If `rows` is costly, name a cheap frame `like` it to sample.
+    If `rows` is costly to compute, name a cheap frame `like` it in which to look for hot keys.
     """
-    sampled = rows if like is None else like
-    is_safe = rows.isStreaming or fits_broadcast(other) or fits_broadcast(sampled)
-    hot = [] if is_safe else hot_keys(sampled, keys)
-    if not hot:
+    is_hot = None if fits_broadcast(other) else hot_key_test(like or rows, keys)
+    if is_hot is None:
         return rows.join(other, list(keys), how)
 
-    # Several salts per partition, since they fall on the partitions at random.
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+    copies = F.when(is_hot, hot_key_pieces(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), copies))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -80,7 +42,7 @@ def join_skewed(
 
 def look_up(rows: DataFrame, codes: DataFrame, key: str) -> DataFrame:
     """Add the columns of a code table, as nulls where the code is null or unknown."""
-    is_small = _estimated_bytes(codes) <= _CODE_TABLE_BYTES
+    is_small = estimated_bytes(codes) <= _CODE_TABLE_BYTES
     return rows.join(F.broadcast(codes) if is_small else codes, key, "left")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokewise.operators.changes import apply_changes, change_order, latest_changes
+from spokewise.session import concurrently
 from spokewise.sources.schemas import FEED_HEADER
 from spokewise.sources.store import Snapshot, Transaction
 
@@ -45,7 +46,7 @@ class Mirror:
         """Start over from `rows`. Merges keep only the columns that `rows` has."""
         header = [FEED_HEADER[name] for name in ("op", "changed_at", "change_id")]
         change = StructType(rows.schema.fields + header)
-        draft.replace(self.name, rows)
+        self._rewrite(draft, rows)
         draft.clear(self._recent, change)
         draft.clear(self._stamps, StructType([change[name] for name in _STAMP]))
 
@@ -57,20 +58,28 @@ class Mirror:
 
     def merge(self, draft: Transaction, feed: DataFrame) -> DataFrame:
         """Merge feed rows and return those that took effect, at most one per id."""
-        latest = latest_changes(feed.select(*draft[self._recent].columns))
+        latest = latest_changes(feed.select(*draft.schema(self._recent).names))
         known = self._known_stamps(draft).select("id", change_order()).toDF("_id", "_order")
         outdated = (F.col("id") == F.col("_id")) & (change_order() <= F.col("_order"))
         effective = draft.append(self._recent, latest.join(known, outdated, "left_anti"))
-        if draft.size(self._recent) >= FOLD_AT_SHARE * draft.size(self.name):
+        if draft.size(self._recent) >= FOLD_AT_SHARE * draft.notes[f"{self.name}_bytes"]:
             self.fold(draft)
         return effective
 
     def fold(self, draft: Transaction) -> None:
         """Rewrite the table with its recent changes, so that it is plain Parquet again."""
         if draft.folders(self._recent):
-            draft.replace(self.name, self.read(draft))
-            draft.replace(self._stamps, latest_changes(self._known_stamps(draft)))
-            draft.clear(self._recent, draft[self._recent].schema)
+            rows, stamps = self.read(draft), latest_changes(self._known_stamps(draft))
+            concurrently(
+                rows.sparkSession,
+                lambda: self._rewrite(draft, rows),
+                lambda: draft.replace(self._stamps, stamps),
+            )
+            draft.clear(self._recent, draft.schema(self._recent))
+
+    def _rewrite(self, draft: Transaction, rows: DataFrame) -> None:
+        draft.replace(self.name, rows)
+        draft.notes[f"{self.name}_bytes"] = draft.size(self.name)
 
     def _known_stamps(self, snapshot: Snapshot) -> DataFrame:
         return snapshot[self._stamps].unionByName(snapshot[self._recent].select(*_STAMP))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.joins import fits_broadcast, join_skewed
+from spokewise.operators.joins import join_skewed
+from spokewise.operators.skew import fits_broadcast
 from spokewise.sources.scratch import materialize
 
 # Jumps through a broadcast need no shuffle, so a pass can afford several of them.
@@ -37,12 +38,10 @@ def follow_links(links: DataFrame) -> DataFrame:
             unfinished = _jump(unfinished, known)
         reach *= jumps + 1
 
-        progress = Observation()
-        longest = F.count_if(hops == reach - 1).alias("longest")
-        paths = materialize(unfinished.observe(progress, longest))
+        paths = materialize(unfinished)
         finished = finished.unionByName(paths.where(hops < reach))
         unfinished = paths.where(hops == reach)
-        if not progress.get.get("longest"):
+        if paths.where(hops == reach - 1).isEmpty():
             paths = finished.unionByName(unfinished.drop(*_PATH), allowMissingColumns=True)
             return paths.withColumn("in_loop", hops.isNull())
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.measures import row_count
-from spokewise.operators.windows import Running, SlicedWindow
+from spokewise.operators.skew import fits_broadcast
+from spokewise.operators.windows import Running, line_up
 from spokewise.sources.scratch import materialize
 
 
@@ -29,13 +30,14 @@ def size_curve(contracts: DataFrame, by: Sequence[str] = (), **sums: Column) ->
     `running_<figure>` covers this and all greater sizes, and `total_<figure>` all sizes.
     """
     histogram = size_histogram(contracts.where(F.col("employee_count").isNotNull()), by, **sums)
-    # The upper 16 bits of a 32-bit size: at most 65,536 slices of at most 65,536 rows.
-    window = SlicedWindow(by, [F.desc("employee_count")], F.shiftright("employee_count", 16))
+    if not fits_broadcast(histogram):
+        # Spark expects a row per contract. Once stored, the histogram usually proves to be small.
+        histogram = materialize(histogram)
     running = [
         Running(f"running_{figure}", F.sum, figure, overall=f"total_{figure}")
         for figure in ("contracts", "employees", *sums)
     ]
-    return window.with_running(histogram, *running)
+    return line_up(histogram, by, [F.desc("employee_count")]).with_running(*running).rows()
 
 
 def rank_by_size(contracts: DataFrame) -> DataFrame:

@@ -1,19 +1,23 @@
-"""Window functions over keys that are too large for one task.
+"""Window functions over keys that may be too large for one task.
 
-An ordinary window sorts all rows of a key in one task. Here the key's rows are cut into slices
-that follow each other in the window's order, such as the hours of a timeline. Each slice is
-handled alone, and only its edge rows meet those of the other slices to pass values across.
+A window sorts all rows of a key in one task, which is fine for ordinary keys. The rows of a hot
+key are instead cut into slices of equal size that follow each other in the window's order. Each
+slice is handled alone, and only its edge rows meet those of the others to pass values across.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokewise.functions.dates import hour_number
+from spokewise.operators.skew import hot_key_pieces, hot_key_test
+
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_EARLIER = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _add(carried: Column, own: Column) -> Column:
@@ -38,71 +42,102 @@ class Running:
 
 
 @dataclass(frozen=True)
-class SlicedWindow:
-    """`Window.partitionBy(keys).orderBy(order)`, computed slice by slice.
-
-    `slice_by` must never return to an earlier value as the rows of a key go on in `order`.
-    """
+class LinedUp:
+    """Rows in `order` within `keys`, as made by `line_up`. `rows()` ends the chain of steps."""
 
     keys: Sequence[str]
     order: Sequence[Column | str]
-    slice_by: Column
+    ordinary: DataFrame
+    sliced: DataFrame | None = None
 
-    def with_previous(self, frame: DataFrame, value: Column | str, name: str) -> DataFrame:
+    def with_previous(self, value: Column | str, name: str) -> LinedUp:
         """Add `value` of the row before, null on a key's first row."""
-        return self._with_neighbour(frame, F.lag(value), name, "_first")
+        return self._with_neighbour(F.lag(value), name, "_first")
 
-    def with_next(self, frame: DataFrame, value: Column | str, name: str) -> DataFrame:
+    def with_next(self, value: Column | str, name: str) -> LinedUp:
         """Add `value` of the row after, null on a key's last row."""
-        return self._with_neighbour(frame, F.lead(value), name, "_last")
+        return self._with_neighbour(F.lead(value), name, "_last")
+
+    def with_running(self, *columns: Running) -> LinedUp:
+        """Add running aggregates."""
+        window = self._window()
+        plain = {
+            name: column.aggregate(column.value).over(window.rowsBetween(*frame))
+            for column in columns
+            for name, frame in ((column.name, _SO_FAR), (column.overall, _ALL))
+            if name
+        }
+        return self._step(self.ordinary.withColumns(plain), lambda: self._run_in_slices(columns))
+
+    def where(self, condition: Column) -> LinedUp:
+        return self._step(self.ordinary.where(condition), lambda: self.sliced.where(condition))
+
+    def rows(self) -> DataFrame:
+        if self.sliced is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.sliced.drop("_slice"))
 
-    def with_running(self, frame: DataFrame, *columns: Running) -> DataFrame:
-        """Add running aggregates. A slice's last row takes its total out and the carry back."""
+    def _step(self, ordinary: DataFrame, sliced: Callable[[], DataFrame]) -> LinedUp:
+        return replace(self, ordinary=ordinary, sliced=None if self.sliced is None else sliced())
+
+    def _with_neighbour(self, shift: Column, name: str, edge: str) -> LinedUp:
+        def in_slices() -> DataFrame:
+            across = self._across(F.col("_first") | F.col("_last"))
+            neighbour = F.when(F.col(edge), shift.over(across)).otherwise(F.col(name))
+            inside = self._with_edges({name: shift.over(self._window("_slice"))})
+            return inside.withColumn(name, neighbour).drop("_first", "_last")
+
+        return self._step(self.ordinary.withColumn(name, shift.over(self._window())), in_slices)
+
+    def _run_in_slices(self, columns: Sequence[Running]) -> DataFrame:
+        """A slice's last row takes the slice's total out, and brings the carry back."""
         last = F.col("_last")
-        so_far = self._inside().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        across = self._across(last)
-        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-        every = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        whole_slice = Window.partitionBy(*self.keys, "_slice")
+        within, across = self._window("_slice"), self._across(last)
+        whole_slice = within.rowsBetween(*_ALL)
 
         inside, outside, combined = {}, {}, {}
         for column in columns:
             own, carry, total = F.col(column.name), f"_to_{column.name}", f"_all_{column.name}"
             of_slices = column.aggregate(F.when(last, own))
-            inside[column.name] = column.aggregate(column.value).over(so_far)
-            outside[carry] = of_slices.over(earlier)
+            inside[column.name] = column.aggregate(column.value).over(within.rowsBetween(*_SO_FAR))
+            outside[carry] = of_slices.over(across.rowsBetween(*_EARLIER))
             combined[column.name] = _COMBINE[column.aggregate](F.max(carry).over(whole_slice), own)
             if column.overall:
-                outside[total] = of_slices.over(every)
+                outside[total] = of_slices.over(across.rowsBetween(*_ALL))
                 combined[column.overall] = F.max(total).over(whole_slice)
-        result = self._sliced(frame, inside).withColumns(outside).withColumns(combined)
-        return result.drop("_slice", "_first", "_last", *outside)
+        result = self._with_edges(inside).withColumns(outside).withColumns(combined)
+        return result.drop("_first", "_last", *outside)
 
-    def _with_neighbour(self, frame: DataFrame, shift: Column, name: str, edge: str) -> DataFrame:
-        across = self._across(F.col("_first") | F.col("_last"))
-        neighbour = F.when(F.col(edge), shift.over(across)).otherwise(F.col(name))
-        sliced = self._sliced(frame, {name: shift.over(self._inside())})
-        return sliced.withColumn(name, neighbour).drop("_slice", "_first", "_last")
-
-    def _sliced(self, frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
-        inside = self._inside()
+    def _with_edges(self, columns: dict[str, Column]) -> DataFrame:
+        within = self._window("_slice")
         edges = {
-            "_first": F.row_number().over(inside) == 1,
-            "_last": F.lead(F.lit(False), default=True).over(inside),
+            "_first": F.row_number().over(within) == 1,
+            "_last": F.lead(F.lit(False), default=True).over(within),
         }
-        return frame.withColumn("_slice", self.slice_by).withColumns({**edges, **columns})
+        return self.sliced.withColumns({**edges, **columns})
 
-    def _inside(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+    def _window(self, *further_keys: Column | str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *further_keys).orderBy(*self.order)
 
     def _across(self, is_edge: Column) -> WindowSpec:
         """Edge rows of one key share a partition; all other rows stay with their slice."""
-        own_slice = F.when(~is_edge, F.col("_slice"))
-        return Window.partitionBy(*self.keys, is_edge, own_slice).orderBy(*self.order)
+        return self._window(F.when(is_edge, -1).otherwise(F.col("_slice")))
+
 
+def line_up(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    like: DataFrame | None = None,
+) -> LinedUp:
+    """Prepare window functions by `keys`. `order` must not tie within a key.
 
-def timeline(key: str, *tie_breakers: str, newest_first: bool = False) -> SlicedWindow:
-    """The rows of a key in order of `changed_at`, cut into hours. Null times are the oldest."""
-    direction = F.desc if newest_first else F.asc
-    order = [direction(name) for name in ("changed_at", *tie_breakers)]
-    return SlicedWindow([key], order, hour_number("changed_at"))
+    If `rows` is costly to compute, name a cheap frame `like` it in which to look for hot keys.
+    """
+    is_hot = hot_key_test(like or rows, keys)
+    if is_hot is None:
+        return LinedUp(keys, order, rows)
+    # Spark fixes the bounds of the ranges once, so a task that is run again sees the same slice.
+    ranges = rows.where(is_hot).repartitionByRange(hot_key_pieces(rows), *keys, *order)
+    sliced = ranges.withColumn("_slice", F.spark_partition_id())
+    return LinedUp(keys, order, rows.where(~is_hot), sliced)

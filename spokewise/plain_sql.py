@@ -15,13 +15,17 @@ _SHARED_VIEWS = _PACKAGE / "plans" / "shared_views.sql"
 SQL_FILES = {file.stem: file for file in sorted(_PACKAGE.rglob("*.sql")) if file != _SHARED_VIEWS}
 
 
-def plain_sql(name: str) -> str:
-    """One complete statement over the source tables for the result of the job `name`.
+def with_views(query: str) -> str:
+    """`query` as one statement over the source tables.
 
-    The shared views come first, and then the results of other jobs that the file selects from.
+    It may select from the shared views, and from the result of another job by that job's name.
     """
-    body = SQL_FILES[name].read_text()
-    others = [other for other in re.findall(r"FROM (\w+)", body) if other in SQL_FILES]
+    jobs = [name for name in re.findall(r"FROM (\w+)", query) if name in SQL_FILES]
     views = [_SHARED_VIEWS.read_text().rstrip()]
-    views += [f"{other} AS (\n{SQL_FILES[other].read_text()})" for other in others]
-    return "WITH\n" + ",\n".join(views) + f"\nSELECT * FROM (\n{body})"
+    views += [f"{name} AS (\n{SQL_FILES[name].read_text()})" for name in jobs]
+    return "WITH\n" + ",\n".join(views) + f"\nSELECT * FROM (\n{query})"
+
+
+def plain_sql(name: str) -> str:
+    """The statement for the result of the job `name`."""
+    return with_views(SQL_FILES[name].read_text())

@@ -1,7 +1,4 @@
-"""What the change feeds say about the order of events.
-
-One id may own a large part of a feed, so its changes are lined up hour by hour with `timeline`.
-"""
+"""What the change feeds say about the order of events."""
 
 from __future__ import annotations
 
@@ -13,7 +10,7 @@ from spokewise.functions.measures import row_count
 from spokewise.functions.predicates import differs, is_delete, is_insert
 from spokewise.operators.changes import change_order, latest_changes, one_per_key
 from spokewise.operators.joins import join_skewed
-from spokewise.operators.windows import Running, timeline
+from spokewise.operators.windows import Running, line_up
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
 
@@ -37,8 +34,12 @@ def _lateness(tables: Tables, feed: str) -> DataFrame:
         .agg(row_count().alias("deliveries"))
     )
     # Changes of the same moment come in falling order of arrival, so they never lower the minimum.
-    backwards = timeline("id", "received_at", newest_first=True)
-    changes = backwards.with_running(changes, Running("first_arrival", F.min, "received_at"))
+    newest_first = [F.desc("changed_at"), F.desc("received_at"), "change_id"]
+    changes = (
+        line_up(changes, ["id"], newest_first, like=tables[feed])
+        .with_running(Running("first_arrival", F.min, "received_at"))
+        .rows()
+    )
     return changes.groupBy(F.lit(feed).alias("feed"), day_of("changed_at").alias("change_day")).agg(
         F.sum("deliveries").alias("deliveries"),
         row_count().alias("changes"),
@@ -68,11 +69,14 @@ def lease_version_at_creation(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     # A change has no lease id, so it sorts before the entries of the same moment.
-    events = timeline("contract_id", "lease_id").with_running(
-        entries.unionByName(changes, allowMissingColumns=True),
-        Running("change_then", F.max, "change", overall="change_now"),
+    events = entries.unionByName(changes, allowMissingColumns=True)
+    mentions = inserts.select("contract_id").union(tables["contract_feed"].select("id"))
+    leases = (
+        line_up(events, ["contract_id"], ["changed_at", "lease_id"], like=mentions)
+        .with_running(Running("change_then", F.max, "change", overall="change_now"))
+        .rows()
+        .where(F.isnotnull("lease_id"))
     )
-    leases = events.where(F.col("lease_id").isNotNull())
     return (
         join_skewed(leases, tables.contracts, ["contract_id"], "lease_id", "left", like=inserts)
         .select(
@@ -118,8 +122,9 @@ def lease_state_transitions(
         F.col(name).isin(*rules.live_states).cast("int") for name in ("from_state", "to_state")
     )
     return (
-        timeline("id", "change_id")
-        .with_previous(states, "to_state", "from_state")
+        line_up(states, ["id"], ["changed_at", "change_id"], like=feed)
+        .with_previous("to_state", "from_state")
+        .rows()
         .fillna(_ABSENT, subset="from_state")
         .where(F.col("change_id").isNotNull() & differs("from_state", "to_state"))
         .groupBy("from_state", "to_state")

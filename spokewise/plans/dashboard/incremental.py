@@ -70,18 +70,19 @@ def _load(draft: Transaction, tables: Tables, rules: Rules) -> None:
         .select("id", "contract_id", "create_date", "start_date", "state", "change_type_id")
     )
     contract = tables["contract"].select("id", "service_version", "consent_date")
-    writes = [
+    concurrently(
+        tables.spark,
         lambda: _LEASES.load(draft, leasing),
         lambda: _CONTRACTS.load(draft, contract),
         lambda: draft.replace(COUNTS, _monthly_counts(leasing, contract, rules)),
-    ]
-    concurrently(tables.spark, lambda write: write(), writes)
+    )
 
 
 def _merge(before: Snapshot, draft: Transaction, tables: Tables, rules: Rules) -> None:
-    feeds = {_LEASES: tables["leasing_feed"], _CONTRACTS: tables["contract_feed"]}
     lease_changes, contract_changes = concurrently(
-        tables.spark, lambda mirror: mirror.merge(draft, feeds[mirror]), feeds
+        tables.spark,
+        lambda: _LEASES.merge(draft, tables["leasing_feed"]),
+        lambda: _CONTRACTS.merge(draft, tables["contract_feed"]),
     )
 
     # Most contract changes are recounts of employees, which leave their leases as they are.

@@ -7,10 +7,12 @@ live, ordinary leases created since their contract's consent, by start month. Co
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.dates import month_of, start_month
+from spokewise.functions.dates import day_of, month_of, reporting_period, start_month
 from spokewise.functions.measures import count_or_null, row_count, tallies
 from spokewise.functions.packages import TIERS, fits_new_version, tier_split_tests
 from spokewise.functions.predicates import (
@@ -20,7 +22,7 @@ from spokewise.functions.predicates import (
     is_running,
 )
 from spokewise.operators.leases import counted_on_new_version, with_package_names
-from spokewise.rules import DEFAULT_RULES, Rules
+from spokewise.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from spokewise.sources.spreadsheet import publish_sheet
 from spokewise.sources.tables import Source, Tables
 
@@ -100,10 +102,10 @@ def tier_split_foc(spark: SparkSession, source: Source, rules: Rules = DEFAULT_R
     return leases.groupBy(start_month()).agg(*tallies(tier_split_tests(rules), suffix="_foc"))
 
 
-def _monthly_figures(tables: Tables, rules: Rules) -> DataFrame:
-    """All six blocks from one aggregation over signings, consents and lease starts."""
+def _figures(tables: Tables, rules: Rules, lease_date: str, *period: Column) -> DataFrame:
+    """All six blocks from one aggregation of signings, consents and leases by their `day`."""
     signing, consent, lease = (
-        F.col("event") == name for name in ("sign_date", "consent_date", "start_date")
+        F.col("event") == name for name in ("sign_date", "consent_date", lease_date)
     )
     contract_events = (
         _running_contracts(tables, rules)
@@ -111,8 +113,8 @@ def _monthly_figures(tables: Tables, rules: Rules) -> DataFrame:
         .where(consent | (F.col("day") >= rules.cutover))
     )
     lease_events = _named_leases(tables, rules).select(
-        F.lit("start_date").alias("event"),
-        F.col("start_date").alias("day"),
+        F.lit(lease_date).alias("event"),
+        day_of(lease_date).alias("day"),
         "config_id",
         "config_name",
         "is_mandatory",
@@ -122,7 +124,7 @@ def _monthly_figures(tables: Tables, rules: Rules) -> DataFrame:
     fits, split = fits_new_version(rules), tier_split_tests(rules)
     return (
         contract_events.unionByName(lease_events, allowMissingColumns=True)
-        .groupBy(month_of("day").alias("report_month"))
+        .groupBy(*period)
         .agg(
             count_or_null(signing).alias("new_contracts"),
             F.sum(F.when(signing, employees)).alias("new_employees"),
@@ -136,6 +138,21 @@ def _monthly_figures(tables: Tables, rules: Rules) -> DataFrame:
     )
 
 
+def _monthly_figures(tables: Tables, rules: Rules) -> DataFrame:
+    return _figures(tables, rules, "start_date", month_of("day").alias("report_month"))
+
+
+def new_conversion_dataset_by_period(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The six blocks per week in the month of `as_of`, and per month otherwise.
+
+    Leases count when they are created here, since most start on the first of a later month.
+    """
+    periods = reporting_period("day", as_of)
+    return _figures(Tables(spark, source), rules, "create_date", *periods).drop("consents")
+
+
 def new_conversion_dataset_aligned(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

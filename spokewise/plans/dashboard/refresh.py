@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +71,7 @@ def refresh_dashboard(
             rows = as_sheet(rows) if dataset.is_summary else rows
             release.replace(dataset.name, rows, "csv", resume_key)
 
-        concurrently(spark, publish, DATASETS)
+        concurrently(spark, *(partial(publish, dataset) for dataset in DATASETS))
         release.replace("manifest", as_sheet(_manifest(release)), "csv", resume_key)
     return release["manifest"]
 

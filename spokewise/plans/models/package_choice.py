@@ -13,8 +13,8 @@ from spokewise.functions.dates import day_of, midnight
 from spokewise.functions.labels import first_match, size_band
 from spokewise.functions.measures import sum_or_zero
 from spokewise.functions.packages import TIERS, has_no_service, tier_tests
-from spokewise.functions.predicates import is_countable, is_free_choice, is_on_new_version
-from spokewise.operators.leases import since_consent, with_package_names
+from spokewise.functions.predicates import is_free_choice, is_on_new_version
+from spokewise.operators.leases import counted_leases, with_package_names
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.scratch import materialize
 from spokewise.sources.tables import Source, Tables
@@ -43,25 +43,26 @@ def package_choice_model(
     more a level has booked, the less it leans on the one above. `booked` is the actual choice.
     """
     tables = Tables(spark, source)
-    leases = (
-        with_package_names(tables.leases.where(is_countable(rules)), tables)
-        .withColumn("booked", first_match({"none": has_no_service(), **tier_tests(rules)}))
-        .where(F.col("booked").isNotNull())
-    )
-    is_past = F.col("create_date") < midnight(F.lit(train_before))
     contracts = tables.contracts.where(is_on_new_version(rules))
-    shares = _shares_by_contract(_bookings(leases.where(is_past), contracts, rules, train_before))
-    predicted = since_consent(leases.where(~is_past), shares, rules)
+    is_past = F.col("create_date") < midnight(F.lit(train_before))
+    choice = first_match({"none": has_no_service(), **tier_tests(rules)})
+
+    def labelled(leases: DataFrame) -> DataFrame:
+        named = with_package_names(leases, tables)
+        return named.withColumn("booked", choice).where(F.isnotnull("booked"))
+
+    past = labelled(counted_leases(tables.leases.where(is_past), contracts, rules))
+    shares = _shares_by_contract(_bookings(past, contracts, train_before))
+    predicted = labelled(counted_leases(tables.leases.where(~is_past), shares, rules))
     return predicted.select("lease_id", "booked", *_SHARES)
 
 
-def _bookings(leases: DataFrame, contracts: DataFrame, rules: Rules, today: date) -> DataFrame:
+def _bookings(leases: DataFrame, contracts: DataFrame, today: date) -> DataFrame:
     """Every contract with its bookings of each choice, weighted by how recent they are."""
     age = F.datediff(F.lit(today), day_of("create_date"))
     obligation = first_match({"mandatory": F.col("is_mandatory"), "free": is_free_choice()}, "?")
     return (
-        since_consent(leases, contracts, rules)
-        .withColumn("weight", 0.5 ** (age / _HALF_LIFE_DAYS))
+        leases.withColumn("weight", 0.5 ** (age / _HALF_LIFE_DAYS))
         .unionByName(contracts, allowMissingColumns=True)
         .withColumns({"obligation": obligation, "size_band": size_band()})
         .groupBy("contract_id", "consent_date", *_PEER_KEYS)

@@ -24,14 +24,16 @@ def undecided_contracts(
 
 
 def conversions_by_iso_week(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, iso_year: bool = False
 ) -> DataFrame:
     """Existing contracts converted to the new version, per calendar week of consent.
 
-    Those without a consent date form a row of their own.
+    Those without a consent date form the last row. Weeks carry the calendar year of the consent,
+    or with `iso_year` the year that the whole week belongs to.
     """
     converted = Tables(spark, source).contracts.where(is_existing(rules) & is_on_new_version(rules))
-    return converted.groupBy(*consent_week()).agg(row_count().alias("contracts"))
+    weeks = converted.groupBy(*consent_week(iso_year)).agg(row_count().alias("contracts"))
+    return weeks.orderBy(F.asc_nulls_last("consent_year"), "consent_week")
 
 
 def consent_breakdown(

@@ -15,11 +15,10 @@ from spokewise.functions.predicates import (
     is_on_new_version,
     is_running,
 )
-from spokewise.operators.joins import fits_broadcast, join_skewed
+from spokewise.operators.joins import join_skewed
 from spokewise.operators.leases import with_employers
 from spokewise.operators.ranking import rank_by_size, size_curve, size_histogram
 from spokewise.rules import DEFAULT_RULES, Rules
-from spokewise.sources.scratch import materialize
 from spokewise.sources.tables import Source, Tables
 
 
@@ -64,7 +63,8 @@ def cumulative_employees_top_k(
         .where(F.col("places") > 0)
     )
     each_place = F.array_repeat("total", F.col("places").cast("int"))
-    return totals.select(F.explode(each_place).alias("running_employees"))
+    listed = totals.select(F.explode(each_place).alias("running_employees"))
+    return listed.orderBy(F.desc_nulls_first("running_employees"))
 
 
 def coverage_cutoff(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -106,9 +106,6 @@ def employee_coverage_curve(
         "running_converted",
         ratio("running_employees", "total_employees").alias("running_share"),
     )
-    if not fits_broadcast(curve):
-        # Spark expects a row per contract. Once stored, the curve usually proves small enough.
-        curve = materialize(curve)
     placed = join_skewed(contracts, curve, ["employee_count"], "contract_id")
     return placed.select("contract_id", *curve.columns)
 

@@ -34,7 +34,8 @@ def package_split_all_versions(
 ) -> DataFrame:
     """Old packages and leases without service per start month, whatever the contract's version."""
     leases = _started_since_cutover(Tables(spark, source), rules)
-    return leases.groupBy(start_month()).agg(*tallies(legacy_split_tests(rules)))
+    months = leases.groupBy(start_month()).agg(*tallies(legacy_split_tests(rules)))
+    return months.orderBy("start_month")
 
 
 def package_count_by_creation(
@@ -58,8 +59,11 @@ def package_count_by_month(
     tables = Tables(spark, source)
     leases = _old_packages_on_old_contracts(tables, rules)
     counts = leases.groupBy(create_month(), "config_id").agg(row_count().alias("leases"))
-    named = with_package_names(counts, tables)
-    return named.select("create_month", "config_id", "config_name", "leases")
+    return (
+        with_package_names(counts, tables)
+        .select("create_month", "config_id", "config_name", "leases")
+        .orderBy(F.asc_nulls_last("create_month"), "config_id")
+    )
 
 
 def legacy_package_runoff(

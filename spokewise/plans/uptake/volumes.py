@@ -7,7 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.dates import create_month, lead_days, month_of, start_month, week_of
+from spokewise.functions.dates import (
+    create_month,
+    lead_days,
+    month_of,
+    reporting_period,
+    start_month,
+)
 from spokewise.functions.measures import ratio, row_count, share_within
 from spokewise.functions.packages import fits_new_version
 from spokewise.functions.predicates import has_start, is_on_new_version, is_running, service_start
@@ -30,15 +36,10 @@ def hybrid_period_bucket(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """New-version leases by creation: per week in the month of `as_of`, per month otherwise."""
-    month = month_of("create_date")
-    is_current = month == as_of.replace(day=1)
     return (
         counted_on_new_version(Tables(spark, source), rules)
         .where(fits_new_version(rules))
-        .groupBy(
-            F.when(is_current, week_of("create_date")).otherwise(month).alias("period_start"),
-            F.when(is_current, "week").otherwise("month").alias("grain"),
-        )
+        .groupBy(*reporting_period("create_date", as_of))
         .agg(row_count().alias("leases"))
     )
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.predicates import differs, is_delete
 from spokewise.operators.changes import latest_changes
-from spokewise.operators.joins import marked_ids
 from spokewise.operators.mirror import Mirror
-from spokewise.operators.windows import Running, timeline
+from spokewise.operators.windows import Running, line_up
 from spokewise.sources.store import TableStore
 from spokewise.sources.tables import Source, Tables
 
@@ -43,23 +42,21 @@ def contract_history(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables(spark, source)
     feed, terms = tables["contract_feed"], F.struct(*_TRACKED)
-    changed_ids = marked_ids(feed, "id", "has_changes").distinct()
-    initial = tables["contract"].select("id", terms.alias("terms")).join(changed_ids, "id", "left")
 
     # A deleted contract has null terms: they end a period without starting one.
-    new_terms = F.when(~is_delete(), terms).alias("terms")
-    changes = feed.select("id", "changed_at", "change_id", new_terms)
-    states = latest_changes(changes, "changed_at").unionByName(
-        initial.where("has_changes"), allowMissingColumns=True
+    new_terms, exists = F.when(~is_delete(), terms).alias("terms"), F.isnotnull("terms")
+    changes = latest_changes(feed.select("id", "changed_at", "change_id", new_terms), "changed_at")
+    initial = tables["contract"].select("id", terms.alias("terms"))
+    states = changes.unionByName(initial, allowMissingColumns=True)
+    periods = (
+        line_up(states, ["id"], ["changed_at"], like=feed)
+        .with_previous("terms", "terms_before")
+        .where(differs("terms", "terms_before"))
+        .with_running(Running("period_no", F.sum, exists.cast("int")))
+        .with_next("changed_at", "valid_to")
+        .where(exists)
     )
-    in_order, exists = timeline("id"), F.col("terms").isNotNull()
-    turns = in_order.with_previous(states, "terms", "before").where(differs("terms", "before"))
-    turns = in_order.with_running(turns, Running("period_no", F.sum, exists.cast("int")))
-    periods = in_order.with_next(turns, "changed_at", "valid_to").where(exists)
-
-    # Most contracts never change and need not go through the windows.
-    constant = initial.where(F.col("has_changes").isNull()).withColumn("period_no", F.lit(1))
-    return periods.unionByName(constant, allowMissingColumns=True).select(
+    return periods.rows().select(
         F.col("id").alias("contract_id"),
         F.col("period_no").cast("int"),
         F.col("changed_at").alias("valid_from"),

@@ -45,7 +45,7 @@ def store_lease_facts(
     with TableStore(spark, output_dir).transaction() as draft:
         facts = _lease_facts(leases, tables, rules)
         written = draft.replace_partitions(TABLE, facts, "start_month", months)
-        stored, expected = concurrently(spark, lambda rows: rows.count(), [written, leases])
+        stored, expected = concurrently(spark, written.count, leases.count)
         if stored != expected:
             raise SourceError(f"{stored} fact rows for {expected} leases: a joined id is repeated")
     return written if months is None else draft[TABLE]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ def load_source_tables(
     tables = Tables(spark, source)
     tables.check_schemas(*BASE_TABLES)
     with TableStore(spark, output_dir).transaction() as draft:
-        concurrently(spark, lambda name: draft.replace(name, tables[name]), BASE_TABLES)
+        concurrently(spark, *(partial(draft.replace, name, tables[name]) for name in BASE_TABLES))
         figures = [_control_figures(name, draft[name]) for name in BASE_TABLES]
         draft.replace(CONTROL_FIGURES, reduce(DataFrame.unionByName, figures))
 

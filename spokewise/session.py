@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _SETTINGS = {
@@ -33,13 +32,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("spokewise").config(map=options).getOrCreate()
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run one Spark action per item side by side, so that short jobs fill the gaps of long ones.
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run Spark actions side by side, so that short jobs fill the gaps of long ones.
 
     If one fails, the others still finish before the error is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 
 def literal_glob(path: str) -> str:
-    """A glob pattern that matches `path` and nothing else."""
+    """The pattern that matches only `path`. Spark takes every path that it reads as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.sources.files import Files
+from spokewise.sources.files import Files, literal_glob
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,4 +42,4 @@ def materialize(frame: DataFrame) -> DataFrame:
     shared = shared_dir(spark)
     table = f"{Files(spark, shared).application_folder(shared)}/rows"
     frame.write.parquet(table)
-    return spark.read.schema(frame.schema).parquet(table)
+    return spark.read.schema(frame.schema).parquet(literal_glob(table))

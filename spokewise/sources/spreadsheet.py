@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.sources.files import Files
+from spokewise.sources.files import Files, literal_glob
 from spokewise.sources.scratch import output_folder
 
 # RFC 4180 quoting. A null is an empty field, and empty text is a pair of quotes.
@@ -51,4 +51,4 @@ def publish_sheet(summary: DataFrame, output_dir: str | None, name: str) -> Data
         as_sheet(summary).write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=0).csv(draft)
         (part,) = files.names(draft, "part-*")
         files.move_into_place(f"{draft}/{part}", target)
-    return spark.read.schema(summary.schema).options(**CSV_READ_OPTIONS).csv(target)
+    return spark.read.schema(summary.schema).options(**CSV_READ_OPTIONS).csv(literal_glob(target))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokewise.sources.files import Files
+from spokewise.sources.files import Files, literal_glob
 from spokewise.sources.scratch import output_folder
 from spokewise.sources.spreadsheet import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
@@ -67,6 +67,9 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name].schema)
+
     def folders(self, name: str) -> list[str]:
         """Where the files of a table lie, for readers other than Spark."""
         return [self.store.path(folder) for folder in self._tables[name].folders]
@@ -81,8 +84,8 @@ class Snapshot(Mapping[str, DataFrame]):
         paths = sorted(map(self.store.path, table.folders))
 
         def load(folders: Iterable[str], **options: str) -> DataFrame:
-            options.update(_READ_OPTIONS[table.file_format])
-            return spark.read.load(list(folders), table.file_format, schema, **options)
+            reader = spark.read.options(**options, **_READ_OPTIONS[table.file_format])
+            return reader.load([*map(literal_glob, folders)], table.file_format, schema)
 
         if not paths:
             return spark.range(0).limit(0).select(F.lit(None).cast(schema).alias("r")).select("r.*")

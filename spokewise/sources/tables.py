@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from os import PathLike
 
 from pyspark.errors import AnalysisException
@@ -39,7 +39,8 @@ class Tables:
             if self._folder is None:
                 self._frames[name] = self._as_found(name).select(*SCHEMAS[name].names)
             else:
-                self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+                reader = self.spark.read.schema(SCHEMAS[name])
+                self._frames[name] = reader.parquet(self._path(name))
         return self._frames[name]
 
     # Every table calls its columns `id` and `name`. These views rename them for joining by name.
@@ -70,10 +71,9 @@ class Tables:
             if not self[name].isStreaming:
                 raise SourceError(f"{name}: a streaming DataFrame is needed")
             return self[name]
-        path = self._path(name)
-        if Files(self.spark, path).is_file(path):
-            # The file source takes a single file only in the form of a pattern.
-            path = f"{literal_glob(self._folder)}/{{{name}.parquet}}"
+        # The file source takes a single file only if it has to search for it, hence the braces.
+        is_file = Files(self.spark, self._folder).is_file(f"{self._folder}/{name}.parquet")
+        path = self._path("{" + name + "}" if is_file else name)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         # By default the source would ignore a file that is a week older than the newest.
         return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
@@ -83,7 +83,7 @@ class Tables:
 
         Reading with a declared schema alone would turn a missing column into nulls.
         """
-        found = concurrently(self.spark, self._schema_faults, names)
+        found = concurrently(self.spark, *(partial(self._schema_faults, name) for name in names))
         if faults := [fault for table_faults in found for fault in table_faults]:
             raise SourceError("; ".join(faults))
 
@@ -109,7 +109,7 @@ class Tables:
         return str(every.agg(F.sum(F.col("hash").cast("decimal(38,0)"))).first()[0])
 
     def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+        return f"{literal_glob(self._folder)}/{name}.parquet"
 
     def _as_found(self, name: str) -> DataFrame:
         try:

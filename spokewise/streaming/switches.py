@@ -7,12 +7,14 @@ joins neighbouring stretches into one. Readings are chained per hour, and hours
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import hour_number
 from spokewise.functions.predicates import is_delete, is_on_known_version
 from spokewise.operators.changes import change_order, one_per_key
+from spokewise.operators.joins import join_skewed
+from spokewise.operators.windows import line_up
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.store import TableStore, Transaction
 from spokewise.sources.tables import Source, Tables
@@ -49,27 +51,29 @@ def stream_version_switches(
         "contract_id", "service_version"
     )
 
-    def summary(stretches: DataFrame) -> DataFrame:
-        contracts = _chain(stretches, ["contract_id"], rules)
+    def summary(stretches: DataFrame, like: DataFrame) -> DataFrame:
+        contracts = _chain(stretches, ["contract_id"], rules, like)
         return contracts.where(F.isnotnull("last_switch_at")).select("contract_id", *_FIGURES)
 
     def start(draft: Transaction) -> None:
         draft.clear(_READINGS, readings.schema)
-        draft.clear(SWITCHES, summary(_stretches(readings)).schema)
+        draft.clear(SWITCHES, summary(_stretches(readings), readings).schema)
 
     def correct(draft: Transaction, batch: DataFrame) -> None:
         days = BatchDays.of(batch)
         new = draft.append(_READINGS, days.unseen(batch, draft[_READINGS]))
         touched = new.select("contract_id").distinct()
 
-        redone = days.cut(draft[_READINGS]).join(new.select(*_HOUR_KEYS).distinct(), _HOUR_KEYS)
-        revised = _chain(_stretches(redone), _HOUR_KEYS, rules)
+        recent = days.cut(draft[_READINGS])
+        new_hours = new.select(*_HOUR_KEYS).distinct()
+        redone = join_skewed(recent, new_hours, _HOUR_KEYS, "change_id", "left_semi")
+        revised = _chain(_stretches(redone), _HOUR_KEYS, rules, like=recent)
         draft.append(_HOURS, revised.withColumn("revision", F.lit(draft.number)))
 
         revisions = draft[_HOURS].join(touched, "contract_id", "left_semi")
         hours = one_per_key(revisions, _HOUR_KEYS, F.max_by, F.col("revision"))
         before_feed = _stretches(first_readings.join(touched, "contract_id", "left_semi"))
-        updated = summary(hours.unionByName(before_feed, allowMissingColumns=True))
+        updated = summary(hours.unionByName(before_feed, allowMissingColumns=True), draft[_HOURS])
         untouched = draft[SWITCHES].join(touched, "contract_id", "left_anti")
         draft.replace(SWITCHES, untouched.unionByName(updated))
 
@@ -91,18 +95,20 @@ def _stretches(readings: DataFrame) -> DataFrame:
     )
 
 
-def _chain(stretches: DataFrame, keys: list[str], rules: Rules) -> DataFrame:
+def _chain(stretches: DataFrame, keys: list[str], rules: Rules, like: DataFrame) -> DataFrame:
     """Join the stretches of each key. `changed_at` and `change_id` tell where a stretch begins."""
-    in_order = Window.partitionBy(*keys).orderBy("changed_at", "change_id")
     begins_with = F.col("first_version")
-    seam = F.when(F.lag("last_version").over(in_order) != begins_with, F.col("changed_at"))
+    seam = F.when(F.col("version_before") != begins_with, F.col("changed_at"))
     directions = {"to_new": rules.new_version, "to_legacy": rules.legacy_version}
     switches = [
         (F.sum(name) + F.count_if(F.isnotnull("seam") & (begins_with == version))).alias(name)
         for name, version in directions.items()
     ]
     return (
-        stretches.withColumn("seam", seam)
+        line_up(stretches, keys, ["changed_at", "change_id"], like)
+        .with_previous("last_version", "version_before")
+        .rows()
+        .withColumn("seam", seam)
         .groupBy(*keys)
         .agg(
             F.min(F.struct("changed_at", "change_id", "first_version")).alias("beginning"),

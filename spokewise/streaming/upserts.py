@@ -66,11 +66,11 @@ def stream_conversions_by_week(
 
     def start(draft: Transaction) -> None:
         converted = tables["contract"].where(is_converted).select(*columns)
-        writes = [
+        concurrently(
+            spark,
             lambda: _CONVERTED.load(draft, converted),
             lambda: draft.replace(CONVERSIONS, count(converted)),
-        ]
-        concurrently(spark, lambda write: write(), writes)
+        )
 
     def correct(draft: Transaction, batch: DataFrame) -> None:
         before = _CONVERTED.read(draft)

@@ -1,27 +1,20 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from spokewise import build_session
-from spokewise.operators.joins import HOT_KEY_ROWS_SETTING
 from tests.support.odd_rows import OddRows
+from tests.support.settings import AS_IF_LARGE, changed_settings
 from tests.support.sources import write_source
 
-pytest.register_assert_rewrite("tests.support.compare")
-
-
-@pytest.fixture(scope="session")
-def scratch(tmp_path_factory) -> Path:
-    folder = tmp_path_factory.mktemp("spark")
-    (folder / "events").mkdir()
-    return folder
-
 
 @pytest.fixture(scope="session")
-def spark(scratch):
+def spark(tmp_path_factory):
+    scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
             "spark.master": "local[*]",
@@ -40,26 +33,14 @@ def spark(scratch):
 
 @pytest.fixture
 def configure(spark):
-    """Changes session settings for one test."""
-    before = {}
-
-    def apply(settings: dict[str, object]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    """Changes session settings for the rest of one test."""
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Makes small tables take the paths of large ones: no broadcasts, and hot keys salted."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS_SETTING: 5})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spokewise.plain_sql import plain_sql
+from spokewise.plain_sql import plain_sql, with_views
 from spokewise.sources.schemas import SCHEMAS
 
 _DUCKDB_TYPES = {
@@ -68,3 +68,15 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> None
         found_types = [(column, _DUCKDB_TYPES[kind]) for column, kind in result.dtypes]
         assert found_types == list(zip(expected.columns, map(str, expected.types)))
         assert_same_rows(result, expected.fetchall())
+
+
+def sql_rows(name: str, folder: str | Path) -> list[tuple]:
+    """The sorted rows of a job's plain SQL."""
+    with connect(folder) as database:
+        return _sorted(database.sql(plain_sql(name)).fetchall())
+
+
+def query_rows(query: str, folder: str | Path) -> list[tuple]:
+    """The sorted rows of any query over the source tables and the shared views."""
+    with connect(folder) as database:
+        return _sorted(database.sql(with_views(query)).fetchall())

@@ -1,22 +1,36 @@
 """Every job whose result SQL can state gives the columns, types and rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spokewise.catalog import JOBS
 from spokewise.plain_sql import SQL_FILES
 from tests.support.compare import assert_matches_sql
-
-pytestmark = pytest.mark.parametrize("name", SQL_FILES)
+from tests.support.settings import AS_IF_LARGE, changed_settings
 
 
-def test_on_sample_tables(spark, sample_data, name):
-    source = sample_data / "sf0.01"
-    assert_matches_sql(JOBS[name](spark, source), name, source)
+@pytest.fixture(scope="module", params=["sample", "odd_and_salted", "empty"])
+def comparisons(request, spark, sample_data, odd_source, empty_source):
+    """The outcome of each selected job on one source. Small jobs leave room to run side by side."""
+    source, settings = {
+        "sample": (sample_data / "sf0.01", {}),
+        "odd_and_salted": (odd_source, AS_IF_LARGE),
+        "empty": (empty_source, {}),
+    }[request.param]
+    selected = {
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.module is request.module
+    }
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, source), name, source)
 
-def test_on_odd_rows_with_salted_joins(spark, as_if_large, odd_source, name):
-    assert_matches_sql(JOBS[name](spark, odd_source), name, odd_source)
+    with changed_settings(spark, settings), ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
-def test_on_empty_tables(spark, empty_source, name):
-    assert_matches_sql(JOBS[name](spark, empty_source), name, empty_source)
+@pytest.mark.parametrize("name", SQL_FILES)
+def test_job_equals_its_sql(comparisons, name):
+    comparisons[name].result()
