@@ -1,7 +1,9 @@
-"""Strict conversion of exported text fields to typed values."""
+"""Strict handling of raw text: typed values from exported fields, and case folding."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, IntegralType, StringType
@@ -22,3 +24,10 @@ def parse_field(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return F.when(text != "", text)
     raise TypeError(f"Export files have no notation for {data_type.simpleString()}")
+
+
+def lower_ascii(text: Column) -> Column:
+    """`text` with only the letters A to Z lowered. Pure ASCII can take the much faster `lower`."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(lowered)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokewise.functions.predicates import (
     is_countable,
@@ -20,6 +21,12 @@ def with_contracts(leases: DataFrame, contracts: DataFrame, how: str = "inner")
     return join_skewed(leases, contracts, ["contract_id"], "lease_id", how)
 
 
+def with_contracts_if_any(leases: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Keep all leases, and tell in `has_contract` whether their contract was found."""
+    joined = with_contracts(leases, contracts.withColumn("has_contract", F.lit(True)), "left")
+    return joined.withColumn("has_contract", F.isnotnull("has_contract"))
+
+
 def with_employers(contracts: DataFrame, employers: DataFrame, how: str = "inner") -> DataFrame:
     """Join contracts to employers, of which one may hold a large part of the contracts."""
     return join_skewed(contracts, employers, ["partner_id"], "contract_id", how)

@@ -59,7 +59,10 @@ class Mirror:
     def merge(self, draft: Transaction, feed: DataFrame) -> DataFrame:
         """Merge feed rows and return those that took effect, at most one per id."""
         latest = latest_changes(feed.select(*draft.schema(self._recent).names))
-        known = self._known_stamps(draft).select("id", change_order()).toDF("_id", "_order")
+        # Only a stamp from the feed's own time on can outdate one of its changes.
+        is_rival = F.col("changed_at") >= feed.agg(F.min("changed_at")).scalar()
+        rivals = self._known_stamps(draft).where(is_rival)
+        known = rivals.select("id", change_order()).toDF("_id", "_order")
         outdated = (F.col("id") == F.col("_id")) & (change_order() <= F.col("_order"))
         effective = draft.append(self._recent, latest.join(known, outdated, "left_anti"))
         if draft.size(self._recent) >= FOLD_AT_SHARE * draft.notes[f"{self.name}_bytes"]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,9 @@ HOT_KEY_ROWS_SETTING = "spark.spokewise.hotKeyRows"
 # A key right at that limit turns up about this often in the sample.
 _SAMPLE_HITS = 50
 
+# The sample comes from about this many files, so that its cost does not grow with the table.
+SAMPLE_FILES = 64
+
 # Any key after these holds under a thousandth of the rows and is handled the ordinary way.
 _MAX_HOT_KEYS = 1000
 
@@ -34,9 +38,10 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     Unless `rows` is small, this runs a job over a thin sample of its key columns. The answer only
     ever decides where rows go, never what a result is.
     """
-    if rows.isStreaming or fits_broadcast(rows):
+    if fits_broadcast(rows):
         return None
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    rows, share = _from_some_files(rows)
+    limit = share * int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLE_HITS / limit)
     key_hash = F.xxhash64(F.struct(*keys))
     hottest = (
@@ -51,6 +56,19 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
 
 
+def _from_some_files(rows: DataFrame) -> tuple[DataFrame, float]:
+    """The rows of a random choice of files, and the share of all files that these make up."""
+    files = len(rows._jdf.inputFiles())
+    if files <= SAMPLE_FILES:
+        return rows, 1.0
+    is_chosen = F.pmod(F.xxhash64("_metadata.file_path"), files) < SAMPLE_FILES
+    try:
+        return rows.where(is_chosen), SAMPLE_FILES / files
+    except AnalysisException:
+        # After a union or a join, a row no longer belongs to one file.
+        return rows, 1.0
+
+
 def hot_key_pieces(rows: DataFrame) -> int:
     """How many pieces hot rows are cut into: several per partition, as they fall at random."""
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

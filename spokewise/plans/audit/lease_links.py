@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.labels import first_match
 from spokewise.functions.measures import row_count
+from spokewise.functions.parsing import lower_ascii
 from spokewise.functions.predicates import differs, holds, is_countable, is_ordinary
 from spokewise.operators.joins import join_skewed
 from spokewise.operators.paths import follow_links
@@ -26,7 +25,7 @@ def duplicate_leases(
     an earlier one.
     """
     keys = ["contract_id", "number"]
-    number = F.translate(F.trim("lease_name"), ascii_uppercase, ascii_lowercase)
+    number = lower_ascii(F.trim("lease_name"))
     entries = (
         Tables(spark, source)
         .leases.select(

@@ -21,13 +21,10 @@ from spokewise.functions.predicates import (
     service_start,
 )
 from spokewise.operators.joins import join_skewed
-from spokewise.operators.leases import (
-    counted_leases,
-    counted_on_new_version,
-    with_employers,
-    with_package_names,
-)
+from spokewise.operators.leases import counted_leases, counted_on_new_version, with_package_names
+from spokewise.operators.skew import fits_broadcast
 from spokewise.rules import DEFAULT_RULES, Rules
+from spokewise.sources.scratch import materialize
 from spokewise.sources.tables import Source, Tables
 
 
@@ -39,12 +36,18 @@ def old_packages_on_new_contracts(
     A booking on the day of the service start is tolerated, as it may precede the switch.
     """
     suspects = leases.where(is_countable(rules) & has_legacy_package(rules))
-    contracts = with_employers(tables.contracts.where(is_on_new_version(rules)), tables.employers)
-    return (
+    contracts = tables.contracts.where(is_on_new_version(rules)).select(
+        "contract_id", "partner_id", "sign_date", "consent_date"
+    )
+    offending = (
         join_skewed(suspects, contracts, ["contract_id"], row_id)
         .where(is_since_consent(rules) & is_off_start_day())
         .withColumn("days_since_service_start", days_since_service_start())
     )
+    if not fits_broadcast(tables.employers):
+        # Offenders are usually few. Once stored, they can be broadcast instead of the employers.
+        offending = materialize(offending)
+    return join_skewed(offending, tables.employers, ["partner_id"], row_id)
 
 
 def legacy_package_on_new_contract(

@@ -23,7 +23,7 @@ from spokewise.functions.predicates import (
     is_ordinary,
 )
 from spokewise.operators.joins import look_up, marked_ids
-from spokewise.operators.leases import with_contracts, with_employers
+from spokewise.operators.leases import with_contracts_if_any, with_employers
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.schemas import LEASING
 from spokewise.sources.spreadsheet import publish_sheet
@@ -35,8 +35,7 @@ VALID, QUARANTINE = "valid_leases", "lease_quarantine"
 
 def _leases_with_links(tables: Tables) -> DataFrame:
     """All leases, with their contract's columns and marks for the links that hold."""
-    contracts = tables.contracts.withColumn("has_contract", F.lit(True))
-    leases = with_contracts(tables.leases, contracts, "left")
+    leases = with_contracts_if_any(tables.leases, tables.contracts)
     leases = look_up(leases, marked_ids(tables.packages, "config_id", "has_config"), "config_id")
     kinds = marked_ids(tables.change_types, "change_type_id", "has_change_type")
     return look_up(leases, kinds, "change_type_id")
@@ -44,7 +43,7 @@ def _leases_with_links(tables: Tables) -> DataFrame:
 
 def _broken_links() -> dict[str, Column]:
     return {
-        "no_contract": F.col("has_contract").isNull(),
+        "no_contract": ~F.col("has_contract"),
         "unknown_config": has_service() & F.col("has_config").isNull(),
         "unknown_change_type": ~is_ordinary() & F.col("has_change_type").isNull(),
     }

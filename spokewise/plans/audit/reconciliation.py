@@ -20,7 +20,7 @@ from spokewise.functions.predicates import (
     is_since_consent,
     starts_after_cutover,
 )
-from spokewise.operators.leases import with_contracts
+from spokewise.operators.leases import with_contracts, with_contracts_if_any
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
 
@@ -33,7 +33,7 @@ def lease_filter_waterfall(
     is_legacy = is_on_legacy_version(rules)
     fits = F.when(is_legacy, fits_legacy_version(rules)).otherwise(fits_new_version(rules))
     reasons = {
-        "no_contract": F.col("has_contract").isNull(),
+        "no_contract": ~F.col("has_contract"),
         "other_version": ~holds(is_on_known_version(rules)),
         "not_live": ~holds(is_live(rules)),
         "changed": ~is_ordinary(),
@@ -41,9 +41,8 @@ def lease_filter_waterfall(
         "early_start": is_legacy & ~holds(starts_after_cutover(rules)),
         "foreign_package": ~fits,
     }
-    contracts = tables.contracts.withColumn("has_contract", F.lit(True))
     return (
-        with_contracts(tables.leases, contracts, "left")
+        with_contracts_if_any(tables.leases, tables.contracts)
         .groupBy("service_version", first_match(reasons, otherwise="counted").alias("outcome"))
         .agg(row_count().alias("leases"))
         .withColumn("share", share_within("leases", "service_version"))

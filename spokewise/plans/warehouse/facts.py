@@ -19,7 +19,7 @@ from spokewise.functions.predicates import (
     is_since_consent,
     starts_in,
 )
-from spokewise.operators.leases import with_package_names
+from spokewise.operators.leases import with_contracts_if_any, with_employers, with_package_names
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.session import concurrently
 from spokewise.sources.store import TableStore
@@ -52,11 +52,9 @@ def store_lease_facts(
 
 
 def _lease_facts(leases: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
-    contracts = tables.contracts.join(tables.employers, "partner_id", "left").withColumn(
-        "has_contract", F.lit(True)
-    )
+    contracts = with_employers(tables.contracts, tables.employers, "left")
     packages = {"none": has_no_service(), **legacy_package_tests(rules), **tier_tests(rules)}
-    return with_package_names(leases.join(contracts, "contract_id", "left"), tables).select(
+    return with_package_names(with_contracts_if_any(leases, contracts), tables).select(
         "lease_id",
         "contract_id",
         "partner_id",

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokewise.functions.packages import has_legacy_package
 from spokewise.functions.predicates import is_countable, is_delete
 from spokewise.plans.audit.mismatches import old_packages_on_new_contracts
 from spokewise.rules import DEFAULT_RULES, Rules
-from spokewise.sources.store import TableStore, Transaction
+from spokewise.sources.store import Transaction
 from spokewise.sources.tables import Source, Tables
 from spokewise.streaming.history import BatchDays
-from spokewise.streaming.runner import CATCH_UP, Pace, consume
+from spokewise.streaming.runner import CATCH_UP, Pace, consume, empty_tables
 
 ALERTS = "legacy_package_alerts"
+_COLUMNS = """change_id bigint, lease_id bigint, contract_id bigint, config_id bigint,
+    changed_at timestamp_ntz, employer string, days_since_service_start int"""
 
 
 def stream_legacy_package_alerts(
@@ -33,24 +34,13 @@ def stream_legacy_package_alerts(
         tables.stream("leasing_feed", pace.files_per_batch)
         .where(~is_delete() & is_countable(rules) & has_legacy_package(rules))
         .drop("op", "received_at", "name", "start_date", "changed", "previous_id")
+        .withColumnRenamed("id", "lease_id")
     )
 
-    def alerts(changes: DataFrame) -> DataFrame:
-        return old_packages_on_new_contracts(changes, tables, rules, "change_id").select(
-            "change_id",
-            F.col("id").alias("lease_id"),
-            "contract_id",
-            "config_id",
-            "changed_at",
-            "employer",
-            "days_since_service_start",
-        )
-
-    def start(draft: Transaction) -> None:
-        draft.clear(ALERTS, alerts(suspects).schema)
-
     def raise_alerts(draft: Transaction, batch: DataFrame) -> None:
-        draft.append(ALERTS, alerts(BatchDays.of(batch).unseen(batch, draft[ALERTS])))
+        offending = old_packages_on_new_contracts(batch, tables, rules, row_id="change_id")
+        alerts = offending.select(*draft.schema(ALERTS).names)
+        draft.append(ALERTS, BatchDays.of(batch).unseen(alerts, draft[ALERTS]))
 
-    store, settings = TableStore(spark, output_dir), f"{ALERTS} {rules.to_json()}"
-    return consume(suspects, store, pace, settings, start, raise_alerts)[ALERTS]
+    settings, start = f"{ALERTS} {rules.to_json()}", empty_tables({ALERTS: _COLUMNS})
+    return consume(suspects, output_dir, pace, settings, start, raise_alerts)[ALERTS]

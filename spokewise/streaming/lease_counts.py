@@ -18,11 +18,17 @@ from spokewise.functions.predicates import (
 from spokewise.operators.counts import add_counts
 from spokewise.operators.leases import since_consent, with_package_names
 from spokewise.rules import DEFAULT_RULES, Rules
-from spokewise.sources.store import TableStore, Transaction
+from spokewise.sources.store import Transaction
 from spokewise.sources.tables import Source, Tables
-from spokewise.streaming.runner import CATCH_UP, Pace, consume
+from spokewise.streaming.runner import CATCH_UP, Pace, consume, empty_tables
 
-TIER_SPLIT, ROLLING_BOOKINGS = "tier_split", "rolling_bookings"
+TIER_SPLIT = "tier_split"
+_TIER_SPLIT_COLUMNS = """start_month date, is_foc boolean, leases bigint,
+    basic bigint, comfort bigint, unlimited bigint, no_service bigint"""
+
+ROLLING_BOOKINGS = "rolling_bookings"
+_ROLLING_BOOKINGS_COLUMNS = """period_start date, service_version string,
+    leases bigint, with_service bigint, uptake_rate double"""
 
 
 def _arriving_leases(tables: Tables, rules: Rules, pace: Pace) -> DataFrame:
@@ -41,23 +47,18 @@ def stream_tier_split(
     """Keep the new version's tier split current, per start month, with free choice apart."""
     tables, keys = Tables(spark, source), ["start_month", "is_foc"]
     contracts = tables.contracts.where(is_on_new_version(rules))
-    arriving = _arriving_leases(tables, rules, pace)
 
-    def count(leases: DataFrame) -> DataFrame:
-        return (
+    def add(draft: Transaction, leases: DataFrame) -> None:
+        counts = (
             with_package_names(since_consent(leases, contracts, rules), tables)
             .groupBy(start_month(), holds(is_free_choice()).alias("is_foc"))
             .agg(row_count().alias("leases"), *tallies(tier_split_tests(rules)))
         )
+        draft.replace(TIER_SPLIT, add_counts(keys, draft[TIER_SPLIT], counts))
 
-    def start(draft: Transaction) -> None:
-        draft.clear(TIER_SPLIT, count(arriving).schema)
-
-    def add(draft: Transaction, leases: DataFrame) -> None:
-        draft.replace(TIER_SPLIT, add_counts(keys, draft[TIER_SPLIT], count(leases)))
-
-    store, settings = TableStore(spark, output_dir), f"{TIER_SPLIT} {rules.to_json()}"
-    return consume(arriving, store, pace, settings, start, add)[TIER_SPLIT]
+    arriving, settings = _arriving_leases(tables, rules, pace), f"{TIER_SPLIT} {rules.to_json()}"
+    start = empty_tables({TIER_SPLIT: _TIER_SPLIT_COLUMNS})
+    return consume(arriving, output_dir, pace, settings, start, add)[TIER_SPLIT]
 
 
 def stream_rolling_bookings(
@@ -74,25 +75,21 @@ def stream_rolling_bookings(
     """
     tables, keys = Tables(spark, source), ["period_start", "service_version"]
     contracts = tables.contracts.where(is_on_known_version(rules))
-    arriving = _arriving_leases(tables, rules, pace).drop("start_date")
     periods = F.array(*(F.date_sub("week", 7 * weeks) for weeks in range(period_weeks)))
 
-    def count(leases: DataFrame, *earlier: DataFrame) -> DataFrame:
-        weeks = (
+    def add(draft: Transaction, leases: DataFrame) -> None:
+        counts = (
             since_consent(leases, contracts, rules)
             .groupBy(week_of("create_date").alias("week"), "service_version")
             .agg(row_count().alias("leases"), F.count("config_id").alias("with_service"))
+            .withColumn("period_start", F.explode(periods))
+            .drop("week")
         )
-        added = weeks.withColumn("period_start", F.explode(periods)).drop("week")
-        totals = add_counts(keys, *earlier, added)
-        return totals.withColumn("uptake_rate", ratio("with_service", "leases"))
-
-    def start(draft: Transaction) -> None:
-        draft.clear(ROLLING_BOOKINGS, count(arriving).schema)
+        totals = add_counts(keys, draft[ROLLING_BOOKINGS].drop("uptake_rate"), counts)
+        rates = totals.withColumn("uptake_rate", ratio("with_service", "leases"))
+        draft.replace(ROLLING_BOOKINGS, rates)
 
-    def add(draft: Transaction, leases: DataFrame) -> None:
-        draft.replace(ROLLING_BOOKINGS, count(leases, draft[ROLLING_BOOKINGS].drop("uptake_rate")))
-
-    store = TableStore(spark, output_dir)
+    arriving = _arriving_leases(tables, rules, pace).drop("start_date")
     settings = f"{ROLLING_BOOKINGS} {period_weeks} {rules.to_json()}"
-    return consume(arriving, store, pace, settings, start, add)[ROLLING_BOOKINGS]
+    start = empty_tables({ROLLING_BOOKINGS: _ROLLING_BOOKINGS_COLUMNS})
+    return consume(arriving, output_dir, pace, settings, start, add)[ROLLING_BOOKINGS]

@@ -9,12 +9,14 @@ from spokewise.functions.dates import day_of, whole_seconds_between
 from spokewise.functions.predicates import is_delete, is_insert, is_on_new_version
 from spokewise.operators.joins import join_skewed
 from spokewise.rules import DEFAULT_RULES, Rules
-from spokewise.sources.store import TableStore, Transaction
+from spokewise.sources.store import Transaction
 from spokewise.sources.tables import Source, Tables
 from spokewise.streaming.history import BatchDays
-from spokewise.streaming.runner import CATCH_UP, Pace, consume
+from spokewise.streaming.runner import CATCH_UP, Pace, consume, empty_tables
 
 MATCHES = "consent_lease_matches"
+_COLUMNS = """consent_change_id bigint, lease_change_id bigint, contract_id bigint,
+    lease_id bigint, config_id bigint, seconds_after_consent bigint"""
 
 _EVENTS = "consents_and_bookings"
 _SECONDS_PER_DAY = 86_400
@@ -51,10 +53,6 @@ def stream_consent_lease_match(
         "is_consent", F.isnull("lease_id")
     )
 
-    def start(draft: Transaction) -> None:
-        draft.clear(_EVENTS, events.schema)
-        draft.clear(MATCHES, _matches(events, events, within_days).schema)
-
     def match(draft: Transaction, batch: DataFrame) -> None:
         days = BatchDays.of(batch)
         old = days.cut(draft[_EVENTS], within_days, within_days)
@@ -62,8 +60,9 @@ def stream_consent_lease_match(
         of_new_consents = _matches(new, old.unionByName(new), within_days)
         draft.append(MATCHES, of_new_consents.unionByName(_matches(old, new, within_days)))
 
-    store, settings = TableStore(spark, output_dir), f"{MATCHES} {within_days} {rules.to_json()}"
-    return consume(events, store, pace, settings, start, match)[MATCHES]
+    settings = f"{MATCHES} {within_days} {rules.to_json()}"
+    start = empty_tables({_EVENTS: events.schema, MATCHES: _COLUMNS})
+    return consume(events, output_dir, pace, settings, start, match)[MATCHES]
 
 
 def _matches(consents_from: DataFrame, bookings_from: DataFrame, within_days: int) -> DataFrame:

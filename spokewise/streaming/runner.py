@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from spokewise.sources.store import Snapshot, TableStore, Transaction
 
@@ -29,20 +30,31 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def empty_tables(schemas: Mapping[str, StructType | str]) -> Callable[[Transaction], None]:
+    """The start of a job whose tables begin without rows."""
+
+    def start(draft: Transaction) -> None:
+        for name, schema in schemas.items():
+            draft.clear(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+    return start
+
+
 def consume(
     stream: DataFrame,
-    store: TableStore,
+    output_dir: str | None,
     pace: Pace,
     settings: str,
     start: Callable[[Transaction], None],
     apply: Callable[[Transaction, DataFrame], None],
 ) -> Snapshot:
-    """Run `start` once in the life of the store, then `apply` for each micro-batch of `stream`.
+    """Run `start` once per output folder, and then `apply` for each micro-batch of `stream`.
 
     After a stop, Spark repeats the batch that was under way. The batch number is committed with
     the tables, so a batch that had in fact been applied is skipped. `settings` names the job and
-    whatever its tables depend on; a store cannot go on under other settings.
+    whatever its tables depend on; a folder cannot go on under other settings.
     """
+    store = TableStore(stream.sparkSession, output_dir)
     progress = store.path("_stream")
     with store.transaction() as draft:
         draft.require_note("stream", settings)

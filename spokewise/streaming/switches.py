@@ -16,12 +16,14 @@ from spokewise.operators.changes import change_order, one_per_key
 from spokewise.operators.joins import join_skewed
 from spokewise.operators.windows import line_up
 from spokewise.rules import DEFAULT_RULES, Rules
-from spokewise.sources.store import TableStore, Transaction
+from spokewise.sources.store import Transaction
 from spokewise.sources.tables import Source, Tables
 from spokewise.streaming.history import BatchDays
-from spokewise.streaming.runner import CATCH_UP, Pace, consume
+from spokewise.streaming.runner import CATCH_UP, Pace, consume, empty_tables
 
 SWITCHES = "version_switches"
+_COLUMNS = """contract_id bigint, to_new bigint, to_legacy bigint,
+    first_switch_at timestamp_ntz, last_switch_at timestamp_ntz, last_version string"""
 
 _READINGS, _HOURS = "version_readings", "version_hours"
 _HOUR_KEYS = ["contract_id", "hour"]
@@ -51,34 +53,39 @@ def stream_version_switches(
         "contract_id", "service_version"
     )
 
-    def summary(stretches: DataFrame, like: DataFrame) -> DataFrame:
-        contracts = _chain(stretches, ["contract_id"], rules, like)
-        return contracts.where(F.isnotnull("last_switch_at")).select("contract_id", *_FIGURES)
-
-    def start(draft: Transaction) -> None:
-        draft.clear(_READINGS, readings.schema)
-        draft.clear(SWITCHES, summary(_stretches(readings), readings).schema)
-
     def correct(draft: Transaction, batch: DataFrame) -> None:
         days = BatchDays.of(batch)
         new = draft.append(_READINGS, days.unseen(batch, draft[_READINGS]))
-        touched = new.select("contract_id").distinct()
-
-        recent = days.cut(draft[_READINGS])
-        new_hours = new.select(*_HOUR_KEYS).distinct()
-        redone = join_skewed(recent, new_hours, _HOUR_KEYS, "change_id", "left_semi")
-        revised = _chain(_stretches(redone), _HOUR_KEYS, rules, like=recent)
-        draft.append(_HOURS, revised.withColumn("revision", F.lit(draft.number)))
-
-        revisions = draft[_HOURS].join(touched, "contract_id", "left_semi")
-        hours = one_per_key(revisions, _HOUR_KEYS, F.max_by, F.col("revision"))
-        before_feed = _stretches(first_readings.join(touched, "contract_id", "left_semi"))
-        updated = summary(hours.unionByName(before_feed, allowMissingColumns=True), draft[_HOURS])
-        untouched = draft[SWITCHES].join(touched, "contract_id", "left_anti")
-        draft.replace(SWITCHES, untouched.unionByName(updated))
-
-    store, settings = TableStore(spark, output_dir), f"{SWITCHES} {rules.to_json()}"
-    return consume(readings, store, pace, settings, start, correct)[SWITCHES]
+        _redo_hours(draft, new, days.cut(draft[_READINGS]), rules)
+        _redo_contracts(draft, new, first_readings, rules)
+
+    settings = f"{SWITCHES} {rules.to_json()}"
+    start = empty_tables({_READINGS: readings.schema, SWITCHES: _COLUMNS})
+    return consume(readings, output_dir, pace, settings, start, correct)[SWITCHES]
+
+
+def _redo_hours(draft: Transaction, new: DataFrame, readings: DataFrame, rules: Rules) -> None:
+    """Append a new revision of each contract's hour that has a `new` reading."""
+    touched = new.select(*_HOUR_KEYS).distinct()
+    redone = join_skewed(readings, touched, _HOUR_KEYS, "change_id", "left_semi")
+    hours = _chain(_stretches(redone), _HOUR_KEYS, rules, like=readings)
+    draft.append(_HOURS, hours.withColumn("revision", F.lit(draft.number)))
+
+
+def _redo_contracts(
+    draft: Transaction, new: DataFrame, first_readings: DataFrame, rules: Rules
+) -> None:
+    """Replace the result row of each contract that has a `new` reading."""
+    keys, revisions = ["contract_id"], draft[_HOURS]
+    touched = new.select(*keys).distinct()
+    hours = one_per_key(
+        revisions.join(touched, keys, "left_semi"), _HOUR_KEYS, F.max_by, F.col("revision")
+    )
+    before_feed = _stretches(first_readings.join(touched, keys, "left_semi"))
+    stretches = hours.unionByName(before_feed, allowMissingColumns=True)
+    switched = _chain(stretches, keys, rules, like=revisions).where(F.isnotnull("last_switch_at"))
+    untouched = draft[SWITCHES].join(touched, keys, "left_anti")
+    draft.replace(SWITCHES, untouched.unionByName(switched.select(*keys, *_FIGURES)))
 
 
 def _stretches(readings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from spokewise.operators.counts import add_counts, negated
 from spokewise.operators.mirror import Mirror
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.session import concurrently
-from spokewise.sources.store import TableStore, Transaction
+from spokewise.sources.store import Transaction
 from spokewise.sources.tables import Source, Tables
 from spokewise.streaming.runner import CATCH_UP, Pace, consume
 
@@ -28,13 +28,13 @@ def stream_lease_upsert(
 
     Other jobs read it with `LEASES.read(TableStore(spark, output_dir).snapshot())`.
     """
-    tables, store = Tables(spark, source), TableStore(spark, output_dir)
+    tables = Tables(spark, source)
     changes = tables.stream("leasing_feed", pace.files_per_batch).drop("received_at")
 
     def start(draft: Transaction) -> None:
         LEASES.load(draft, tables["leasing"])
 
-    return LEASES.read(consume(changes, store, pace, LEASES.name, start, LEASES.merge))
+    return LEASES.read(consume(changes, output_dir, pace, LEASES.name, start, LEASES.merge))
 
 
 def stream_conversions_by_week(
@@ -49,7 +49,7 @@ def stream_conversions_by_week(
     For each contract that a micro-batch changes, what it counted before is subtracted and what it
     counts now is added. A week that loses all its contracts loses its row.
     """
-    tables, store = Tables(spark, source), TableStore(spark, output_dir)
+    tables = Tables(spark, source)
     keys = ["consent_year", "consent_week"]
     is_converted = is_existing(rules) & is_on_new_version(rules)
     columns = ["id", "sign_date", "consent_date", "service_version", "employee_count"]
@@ -80,4 +80,4 @@ def stream_conversions_by_week(
         draft.replace(CONVERSIONS, add_counts(keys, draft[CONVERSIONS], taken_back, added))
 
     settings = f"{CONVERSIONS} {rules.to_json()}"
-    return consume(changes, store, pace, settings, start, correct)[CONVERSIONS]
+    return consume(changes, output_dir, pace, settings, start, correct)[CONVERSIONS]

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from spokewise.operators.joins import join_skewed
 from spokewise.operators.paths import follow_links
 from spokewise.operators.ranking import rank_by_size
-from spokewise.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_pieces, hot_key_test
+from spokewise.operators.skew import (
+    HOT_KEY_ROWS_SETTING,
+    SAMPLE_FILES,
+    hot_key_pieces,
+    hot_key_test,
+)
 from spokewise.operators.windows import Running, line_up
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -37,6 +42,17 @@ def test_hot_keys_are_found_from_a_sample(as_if_large, configure, skewed_rows):
     assert hot_key_test(skewed_rows, ["id"]) is None
 
 
+@pytest.mark.parametrize("after_union", [False, True])
+def test_hot_keys_of_a_table_with_many_files(
+    spark, as_if_large, configure, skewed_rows, tmp_path, after_union
+):
+    configure({HOT_KEY_ROWS_SETTING: 500})
+    skewed_rows.repartition(2 * SAMPLE_FILES).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows")).where("key IS NOT NULL").toDF("id", "owner")
+    is_hot = hot_key_test(rows.union(rows) if after_union else rows, ["owner"])
+    assert set(rows_of(rows.where(is_hot), "owner")) == {(7,)}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_salting_spreads_hot_keys_and_keeps_the_result(
     spark, as_if_large, configure, skewed_rows, how

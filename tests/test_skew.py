@@ -14,8 +14,8 @@ MEASURED = """
     new_conversion_dataset dashboard_incremental_update dashboard_backfill employee_coverage_curve
     conversion_target_list legacy_package_runoff time_to_first_lease duplicate_leases
     feed_lateness_report lease_version_at_creation lease_state_transitions employer_scorecard
-    main_employer_resolution source_quality_report contract_history stream_tier_split
-    stream_consent_lease_match stream_version_switches package_choice_model
+    main_employer_resolution source_quality_report lease_fact_table contract_history
+    stream_tier_split stream_consent_lease_match stream_version_switches package_choice_model
 """.split()
 
 _HOT_CONTRACT = """(SELECT min(id) FROM contract
