@@ -50,7 +50,7 @@ def k_means(points: DataFrame, axes: Sequence[str], clusters: int) -> Column:
     fits = (_fit_grid(positions, weights, clusters, random) for _ in range(_RESTARTS))
     centres = min(fits, key=lambda fit: fit[0])[1].tolist()
 
-    previous = F.lit(-1)
+    previous = unassigned = F.lit(-1)
     for _ in range(_MAX_PASSES):
         nearest = _nearest(axes, centres)
         found = sorted(
@@ -66,11 +66,13 @@ def k_means(points: DataFrame, axes: Sequence[str], clusters: int) -> Column:
         centres = [cluster.mean for cluster in found]
         distance, outlier = max(cluster.outlier for cluster in found)
         if len(centres) < clusters and distance > np.finfo(float).eps:
-            centres.append(outlier)
+            # A cluster is missing: start it at the worst-placed point, and settle anew.
+            centres, previous = [*centres, outlier], unassigned
         elif sum(cluster.moved for cluster in found) <= _SETTLED * weights.sum():
-            break
-        previous = nearest["cluster"]
-    return previous
+            return previous
+        else:
+            previous = nearest["cluster"]
+    return nearest["cluster"]
 
 
 def _nearest(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:

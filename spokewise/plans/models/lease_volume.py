@@ -22,6 +22,9 @@ _PEER_KEYS = ["size_band", "is_running"]
 # The shape of the gamma prior: after this many leases, a contract's record outweighs its peers'.
 _PRIOR_LEASES = 2.0
 
+# Keeps a few leases in a contract's first days from being scaled up to a whole year.
+_MIN_EXPOSURE = 0.25
+
 
 def lease_volume_forecast(
     spark: SparkSession,
@@ -110,7 +113,7 @@ def _peer_groups(contracts: DataFrame, start: Column, months: int, history: list
     year_ago = [f"year_ago_{ahead}" for ahead in range(months)]
     peers = contracts.groupBy(*_PEER_KEYS).agg(
         row_count().alias("contracts"),
-        F.coalesce(ratio(F.sum("recent"), F.sum("exposure")), F.lit(0.0)).alias("peer_rate"),
+        (F.sum("recent") / F.greatest(F.sum("exposure"), F.lit(_MIN_EXPOSURE))).alias("peer_rate"),
         *(sum_or_zero(name, where=was_signed).alias(name) for name in year_ago),
     )
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +12,24 @@ from spokewise.functions.dates import day_of, midnight
 
 @dataclass(frozen=True)
 class BatchDays:
-    """The first and last day of `changed_at` in a micro-batch; both None if it is empty.
+    """The first and last day number of `changed_at` in a micro-batch; both None if it is empty.
 
     Stored changes lie roughly in order of time, so a filter on these days lets the Parquet scan
     skip the rest of the history. A late change widens the range and is not lost.
     """
 
-    first: date | None
-    last: date | None
+    first: int | None
+    last: int | None
 
     @classmethod
     def of(cls, batch: DataFrame) -> BatchDays:
-        day = day_of("changed_at")
+        day = F.unix_date(day_of("changed_at"))
         return cls(*batch.agg(F.min(day), F.max(day)).first())
 
-    def cut(self, stored: DataFrame, days_before: int = 0, days_after: int = 0) -> DataFrame:
+    def cut(self, stored: DataFrame, margin_days: int = 0) -> DataFrame:
         """The stored changes of these days, and of some more on either side."""
-        opening = midnight(F.date_sub(F.lit(self.first), days_before))
-        closing = midnight(F.date_add(F.lit(self.last), days_after + 1))
+        opening = midnight(F.date_from_unix_date(F.lit(self.first) - margin_days))
+        closing = midnight(F.date_from_unix_date(F.lit(self.last) + margin_days + 1))
         return stored.where((F.col("changed_at") >= opening) & (F.col("changed_at") < closing))
 
     def unseen(self, changes: DataFrame, stored: DataFrame, *feed_keys: str) -> DataFrame:

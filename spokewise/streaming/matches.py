@@ -55,7 +55,7 @@ def stream_consent_lease_match(
 
     def match(draft: Transaction, batch: DataFrame) -> None:
         days = BatchDays.of(batch)
-        old = days.cut(draft[_EVENTS], within_days, within_days)
+        old = days.cut(draft[_EVENTS], within_days)
         new = draft.append(_EVENTS, days.unseen(batch, draft[_EVENTS], "is_consent"))
         of_new_consents = _matches(new, old.unionByName(new), within_days)
         draft.append(MATCHES, of_new_consents.unionByName(_matches(old, new, within_days)))
