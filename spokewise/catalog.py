@@ -36,6 +36,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "opt_out_count": totals.opt_out_count,
     "eligible_without_service": totals.eligible_without_service,
     "total_eligible_employees": totals.total_eligible_employees,
+    "leases_by_state": totals.leases_by_state,
     "consent_listing": totals.publish_consent_listing,
     "dashboard_refresh": refresh.refresh_dashboard,
     "dashboard_incremental_update": incremental.update_monthly_counts,
@@ -56,7 +57,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "package_count_by_month": old_packages.package_count_by_month,
     "legacy_package_runoff": old_packages.legacy_package_runoff,
     # Uptake
-    "leases_by_state": volumes.leases_by_state,
     "hybrid_period_bucket": volumes.hybrid_period_bucket,
     "leases_per_eligible_employee": volumes.leases_per_eligible_employee,
     "creation_start_matrix": volumes.creation_start_matrix,

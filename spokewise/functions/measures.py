@@ -19,26 +19,30 @@ def sum_or_zero(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def count_or_null(scope: Column) -> Column:
-    """How many rows are in `scope`, and null if none is."""
-    return F.sum(F.when(scope, 1))
+def count_or_null(scope: Column, weight: str | None = None) -> Column:
+    """How many rows are in `scope`, each counted `weight` times, and null if none is."""
+    return F.sum(F.when(scope, 1 if weight is None else F.col(weight)))
 
 
 def tallies(
-    tests: Mapping[str, Column], scope: Column | None = None, suffix: str = ""
+    tests: Mapping[str, Column],
+    scope: Column | None = None,
+    suffix: str = "",
+    weight: str | None = None,
 ) -> list[Column]:
-    """One named count per test.
+    """One named count per test, in which each row counts `weight` times.
 
     With a `scope`, only rows in it are tested and a group without such rows gets nulls. That is
     what aggregating the scope apart and outer-joining it would give, without the second scan.
     """
-    if scope is None:
-        return [F.count_if(test).alias(name + suffix) for name, test in tests.items()]
-    in_scope = F.count_if(scope) > 0
-    return [
-        F.when(in_scope, F.count_if(scope & test)).alias(name + suffix)
-        for name, test in tests.items()
-    ]
+
+    def count(test: Column) -> Column:
+        if scope is None:
+            return F.count_if(test) if weight is None else sum_or_zero(weight, where=test)
+        score = F.when(test, 1 if weight is None else F.col(weight)).otherwise(0)
+        return F.sum(F.when(scope, score))
+
+    return [count(test).alias(name + suffix) for name, test in tests.items()]
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

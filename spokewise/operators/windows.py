@@ -141,3 +141,19 @@ def line_up(
     ranges = rows.where(is_hot).repartitionByRange(hot_key_pieces(rows), *keys, *order)
     sliced = ranges.withColumn("_slice", F.spark_partition_id())
     return LinedUp(keys, order, rows.where(~is_hot), sliced)
+
+
+def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+    """Add to each row the named aggregates over its group. `keys` must not be null.
+
+    Ordinary groups share one shuffle. Hot groups are few by definition, so their figures are
+    broadcast back to rows that never move.
+    """
+    is_hot, group = hot_key_test(rows, keys), Window.partitionBy(*keys)
+    in_window = {name: figure.over(group) for name, figure in figures.items()}
+    if is_hot is None:
+        return rows.withColumns(in_window)
+    hot = rows.where(is_hot)
+    summary = hot.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+    ordinary = rows.where(~is_hot).withColumns(in_window)
+    return ordinary.unionByName(hot.join(F.broadcast(summary), list(keys)))

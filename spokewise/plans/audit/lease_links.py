@@ -11,6 +11,7 @@ from spokewise.functions.parsing import lower_ascii
 from spokewise.functions.predicates import differs, holds, is_countable, is_ordinary
 from spokewise.operators.joins import join_skewed
 from spokewise.operators.paths import follow_links
+from spokewise.operators.windows import with_group_figures
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
 
@@ -24,7 +25,6 @@ def duplicate_leases(
     smallest id is the original. An entry is `double_counted` if it is live and ordinary, and so is
     an earlier one.
     """
-    keys = ["contract_id", "number"]
     number = lower_ascii(F.trim("lease_name"))
     entries = (
         Tables(spark, source)
@@ -34,19 +34,16 @@ def duplicate_leases(
         .where(F.col("contract_id").isNotNull() & (F.col("number") != ""))
     )
     lease_id = F.col("lease_id")
-    groups = (
-        entries.groupBy(*keys)
-        .agg(
-            row_count().alias("entries"),
-            F.min(lease_id).alias("original_id"),
-            F.min(F.when(F.col("counts"), lease_id)).alias("first_counted_id"),
-        )
-        .where(F.col("entries") > 1)
+    members = with_group_figures(
+        entries,
+        ["contract_id", "number"],
+        entries=row_count(),
+        original_id=F.min(lease_id),
+        first_counted_id=F.min(F.when(F.col("counts"), lease_id)),
     )
     double_counted = holds(F.col("counts") & (lease_id > F.col("first_counted_id")))
     return (
-        join_skewed(entries, groups, keys, "lease_id")
-        .where(lease_id != F.col("original_id"))
+        members.where(lease_id != F.col("original_id"))
         .withColumn("double_counted", double_counted)
         .select("lease_id", "original_id", "contract_id", "entries", "double_counted")
     )

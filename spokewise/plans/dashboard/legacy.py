@@ -7,7 +7,7 @@ leave the package to the employee's free choice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 
 from spokewise.functions.dates import start_month
 from spokewise.functions.measures import tallies
@@ -15,21 +15,18 @@ from spokewise.functions.packages import fits_legacy_version, legacy_split_tests
 from spokewise.functions.predicates import (
     is_free_choice,
     is_on_legacy_version,
+    is_ordinary,
     starts_after_cutover,
 )
-from spokewise.operators.leases import counted_leases
+from spokewise.plans.dashboard.lease_base import WEIGHT, dashboard_leases
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.spreadsheet import publish_sheet
 from spokewise.sources.tables import Source, Tables
 
 
-def _leases(spark: SparkSession, source: Source, rules: Rules) -> DataFrame:
-    tables = Tables(spark, source)
-    return counted_leases(
-        tables.leases.where(starts_after_cutover(rules)),
-        tables.contracts.where(is_on_legacy_version(rules)),
-        rules,
-    )
+def _by_month(leases: DataFrame, rules: Rules) -> GroupedData:
+    is_counted = is_on_legacy_version(rules) & is_ordinary() & starts_after_cutover(rules)
+    return leases.where(is_counted).groupBy(start_month())
 
 
 def _total_test(rules: Rules) -> dict[str, Column]:
@@ -40,52 +37,52 @@ def legacy_leases_by_month(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Old-version leases with an old package or none, per start month."""
-    return _leases(spark, source, rules).groupBy(start_month()).agg(*tallies(_total_test(rules)))
+    leases = dashboard_leases(Tables(spark, source), rules)
+    return _by_month(leases, rules).agg(*tallies(_total_test(rules)))
 
 
 def legacy_leases_by_month_foc(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Old-version leases with an old package or none, per start month, under free choice."""
-    leases = _leases(spark, source, rules).where(is_free_choice())
-    return leases.groupBy(start_month()).agg(*tallies(_total_test(rules), suffix="_foc"))
+    leases = dashboard_leases(Tables(spark, source), rules).where(is_free_choice())
+    return _by_month(leases, rules).agg(*tallies(_total_test(rules), suffix="_foc"))
 
 
 def legacy_package_split(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Old-version leases with inspection, full service or no package, per start month."""
-    leases = _leases(spark, source, rules)
-    return leases.groupBy(start_month()).agg(*tallies(legacy_split_tests(rules)))
+    leases = dashboard_leases(Tables(spark, source), rules)
+    return _by_month(leases, rules).agg(*tallies(legacy_split_tests(rules)))
 
 
 def legacy_package_split_foc(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The old version's package split per start month, under free choice."""
-    leases = _leases(spark, source, rules).where(is_free_choice())
-    return leases.groupBy(start_month()).agg(*tallies(legacy_split_tests(rules), suffix="_foc"))
+    leases = dashboard_leases(Tables(spark, source), rules).where(is_free_choice())
+    return _by_month(leases, rules).agg(*tallies(legacy_split_tests(rules), suffix="_foc"))
 
 
-def legacy_conversion_dataset(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The four parts side by side, from one pass over the leases.
+def legacy_dataset_of(leases: DataFrame, rules: Rules) -> DataFrame:
+    """The four parts side by side, from one pass over the dashboard's `leases`.
 
     A month without any free-choice lease has nulls in the `_foc` columns. A month that has only
     leases with other packages has a row of zeros.
     """
-    total, split, free = _total_test(rules), legacy_split_tests(rules), is_free_choice()
-    return (
-        _leases(spark, source, rules)
-        .groupBy(start_month())
-        .agg(
-            *tallies(total),
-            *tallies(total, free, "_foc"),
-            *tallies(split),
-            *tallies(split, free, "_foc"),
-        )
-    )
+    figures = []
+    for tests in (_total_test(rules), legacy_split_tests(rules)):
+        figures += tallies(tests, weight=WEIGHT)
+        figures += tallies(tests, is_free_choice(), "_foc", WEIGHT)
+    return _by_month(leases, rules).agg(*figures)
+
+
+def legacy_conversion_dataset(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The old version's monthly lease totals and package split, overall and under free choice."""
+    return legacy_dataset_of(dashboard_leases(Tables(spark, source), rules), rules)
 
 
 def publish_legacy_conversion_dataset(

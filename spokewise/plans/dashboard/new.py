@@ -19,9 +19,11 @@ from spokewise.functions.predicates import (
     is_existing,
     is_free_choice,
     is_on_new_version,
+    is_ordinary,
     is_running,
 )
 from spokewise.operators.leases import counted_on_new_version, with_package_names
+from spokewise.plans.dashboard.lease_base import WEIGHT, dashboard_leases
 from spokewise.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from spokewise.sources.spreadsheet import publish_sheet
 from spokewise.sources.tables import Source, Tables
@@ -102,7 +104,9 @@ def tier_split_foc(spark: SparkSession, source: Source, rules: Rules = DEFAULT_R
     return leases.groupBy(start_month()).agg(*tallies(tier_split_tests(rules), suffix="_foc"))
 
 
-def _figures(tables: Tables, rules: Rules, lease_date: str, *period: Column) -> DataFrame:
+def _figures(
+    leases: DataFrame, tables: Tables, rules: Rules, lease_date: str, *period: Column
+) -> DataFrame:
     """All six blocks from one aggregation of signings, consents and leases by their `day`."""
     signing, consent, lease = (
         F.col("event") == name for name in ("sign_date", "consent_date", lease_date)
@@ -112,12 +116,10 @@ def _figures(tables: Tables, rules: Rules, lease_date: str, *period: Column) ->
         .unpivot("employee_count", ["sign_date", "consent_date"], "event", "day")
         .where(consent | (F.col("day") >= rules.cutover))
     )
-    lease_events = _named_leases(tables, rules).select(
-        F.lit(lease_date).alias("event"),
-        day_of(lease_date).alias("day"),
-        "config_id",
-        "config_name",
-        "is_mandatory",
+    lease_events = (
+        with_package_names(leases.where(is_on_new_version(rules) & is_ordinary()), tables)
+        .withColumns({"event": F.lit(lease_date), "day": day_of(lease_date)})
+        .select("event", "day", "config_id", "config_name", "is_mandatory", WEIGHT)
     )
 
     employees, free_lease = F.col("employee_count"), lease & is_free_choice()
@@ -130,39 +132,39 @@ def _figures(tables: Tables, rules: Rules, lease_date: str, *period: Column) ->
             F.sum(F.when(signing, employees)).alias("new_employees"),
             count_or_null(consent).alias("consents"),
             F.sum(F.when(consent, employees)).alias("consent_employees"),
-            count_or_null(lease & fits).alias("leases"),
-            count_or_null(free_lease & fits).alias("leases_foc"),
-            *tallies(split, lease),
-            *tallies(split, free_lease, "_foc"),
+            count_or_null(lease & fits, WEIGHT).alias("leases"),
+            count_or_null(free_lease & fits, WEIGHT).alias("leases_foc"),
+            *tallies(split, lease, weight=WEIGHT),
+            *tallies(split, free_lease, "_foc", WEIGHT),
         )
     )
 
 
-def _monthly_figures(tables: Tables, rules: Rules) -> DataFrame:
-    return _figures(tables, rules, "start_date", month_of("day").alias("report_month"))
+def _monthly_figures(leases: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
+    return _figures(leases, tables, rules, "start_date", month_of("day").alias("report_month"))
 
 
 def new_conversion_dataset_by_period(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The six blocks per week in the month of `as_of`, and per month otherwise.
+    """The whole new-version dataset per week in the month of `as_of`, and per month otherwise.
 
     Leases count when they are created here, since most start on the first of a later month.
     """
-    periods = reporting_period("day", as_of)
-    return _figures(Tables(spark, source), rules, "create_date", *periods).drop("consents")
+    tables, periods = Tables(spark, source), reporting_period("day", as_of)
+    leases = dashboard_leases(tables, rules)
+    return _figures(leases, tables, rules, "create_date", *periods).drop("consents")
 
 
 def new_conversion_dataset_aligned(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The six blocks with one labelled row per month. A block without input is null."""
-    return _monthly_figures(Tables(spark, source), rules).drop("consents")
+    tables = Tables(spark, source)
+    return _monthly_figures(dashboard_leases(tables, rules), tables, rules).drop("consents")
 
 
-def new_conversion_dataset(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def new_dataset_of(leases: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
     """The six blocks in the row layout that existing dashboards are built on.
 
     Only a month with signings is labelled. A month with signings or consents takes one row. Any
@@ -179,7 +181,7 @@ def new_conversion_dataset(
         for position, block in enumerate(_BLOCKS)
     }
     spread = (
-        _monthly_figures(Tables(spark, source), rules)
+        _monthly_figures(leases, tables, rules)
         .withColumns(lines)
         .withColumn("line", F.explode(F.array_distinct(F.array(*lines))))
         .where(F.col("line").isNotNull())
@@ -192,6 +194,14 @@ def new_conversion_dataset(
     return spread.select(*columns)
 
 
+def new_conversion_dataset(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The new version's monthly contracts, employees, leases and tiers; see `new_dataset_of`."""
+    tables = Tables(spark, source)
+    return new_dataset_of(dashboard_leases(tables, rules), tables, rules)
+
+
 def publish_new_conversion_dataset(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,47 +3,35 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.measures import row_count, sum_or_zero
-from spokewise.plans.dashboard.legacy import legacy_conversion_dataset
-from spokewise.plans.dashboard.new import new_conversion_dataset
-from spokewise.plans.dashboard.totals import consent_listing, rollout_totals
+from spokewise.plans.dashboard.lease_base import condensed, dashboard_leases
+from spokewise.plans.dashboard.legacy import legacy_dataset_of
+from spokewise.plans.dashboard.new import new_dataset_of
+from spokewise.plans.dashboard.totals import consent_listing, states_of, totals_of
 from spokewise.plans.rollout.consent import conversions_by_iso_week
-from spokewise.plans.uptake.volumes import leases_by_state
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.session import concurrently
 from spokewise.sources.spreadsheet import as_sheet
 from spokewise.sources.store import Snapshot, TableStore
 from spokewise.sources.tables import Source, SourceError, Tables
+from spokewise.version import VERSION
 
 _INPUTS = ("contract", "leasing", "config")
 
-
-@dataclass(frozen=True)
-class Dataset:
-    """A dashboard dataset, with the figure by which a loaded copy of it can be checked."""
-
-    name: str
-    build: Callable[[SparkSession, Source, Rules], DataFrame]
-    control_column: str
-    control: Callable[[str], Column] = sum_or_zero
-    is_summary: bool = True
-
-
-DATASETS = (
-    Dataset("legacy_conversion_dataset", legacy_conversion_dataset, "leases"),
-    Dataset("new_conversion_dataset", new_conversion_dataset, "leases"),
-    Dataset("consent_listing", consent_listing, "consent_date", F.count, is_summary=False),
-    Dataset("rollout_totals", rollout_totals, "total_employees"),
-    Dataset("conversions_by_iso_week", conversions_by_iso_week, "contracts"),
-    Dataset("leases_by_state", leases_by_state, "leases"),
-)
+# Each dataset, with the aggregate and column by which a loaded copy of it can be checked.
+CONTROL_TOTALS = {
+    "legacy_conversion_dataset": (sum_or_zero, "leases"),
+    "new_conversion_dataset": (sum_or_zero, "leases"),
+    "consent_listing": (F.count, "consent_date"),
+    "rollout_totals": (sum_or_zero, "total_employees"),
+    "conversions_by_iso_week": (sum_or_zero, "contracts"),
+    "leases_by_state": (sum_or_zero, "leases"),
+}
 
 
 def refresh_dashboard(
@@ -52,37 +40,49 @@ def refresh_dashboard(
     """Rebuild all dashboard datasets from one state of the source and return their manifest.
 
     The datasets and the manifest are CSV tables of one store and become visible in one commit, so
-    readers keep the earlier release until then. A restart takes over the datasets that were
-    already finished, unless the source or the rules have changed since.
+    readers keep the earlier release until then. A restart takes over what was already finished,
+    unless the source, the rules or the version of this package have changed since.
     """
     tables = Tables(spark, source)
     tables.check_schemas(*_INPUTS)
-    state = tables.fingerprint(*_INPUTS)
-    pinned = {name: tables[name] for name in _INPUTS}
+    pinned, state = _pin(tables)
     tables.check_ids("config")
-    if tables.fingerprint(*_INPUTS) != state:
-        raise SourceError("The source changed while its files were listed; run the refresh again")
-    resume_key = hashlib.sha256(f"{state} {rules.to_json()}".encode()).hexdigest()[:16]
+    resume_key = hashlib.sha256(f"{state} {rules.to_json()} {VERSION}".encode()).hexdigest()[:16]
 
     with TableStore(spark, output_dir).transaction() as release:
+        base = condensed(dashboard_leases(tables, rules), rules)
+        release.replace("lease_base", base, resume_key=resume_key)
+        leases = release["lease_base"]
+        datasets = {
+            "legacy_conversion_dataset": as_sheet(legacy_dataset_of(leases, rules)),
+            "new_conversion_dataset": as_sheet(new_dataset_of(leases, tables, rules)),
+            "consent_listing": consent_listing(spark, pinned, rules),
+            "rollout_totals": as_sheet(totals_of(leases, tables, rules)),
+            "conversions_by_iso_week": as_sheet(conversions_by_iso_week(spark, pinned, rules)),
+            "leases_by_state": as_sheet(states_of(leases, rules)),
+        }
+        publish = partial(release.replace, file_format="csv", resume_key=resume_key)
+        concurrently(spark, *(partial(publish, name, rows) for name, rows in datasets.items()))
+        publish("manifest", as_sheet(_manifest(release)))
+    return release["manifest"]
 
-        def publish(dataset: Dataset) -> None:
-            rows = dataset.build(spark, pinned, rules)
-            rows = as_sheet(rows) if dataset.is_summary else rows
-            release.replace(dataset.name, rows, "csv", resume_key)
 
-        concurrently(spark, *(partial(publish, dataset) for dataset in DATASETS))
-        release.replace("manifest", as_sheet(_manifest(release)), "csv", resume_key)
-    return release["manifest"]
+def _pin(tables: Tables) -> tuple[Source, str]:
+    """The inputs with their files listed once and for all, and the fingerprint of that state."""
+    state = tables.fingerprint(*_INPUTS)
+    pinned = {name: tables[name] for name in _INPUTS}
+    if tables.fingerprint(*_INPUTS) != state:
+        raise SourceError("The source changed while its files were listed; run the refresh again")
+    return pinned, state
 
 
 def _manifest(release: Snapshot) -> DataFrame:
     entries = [
-        release[dataset.name].agg(
-            F.lit(dataset.name).alias("dataset"),
+        release[name].agg(
+            F.lit(name).alias("dataset"),
             row_count().alias("row_count"),
-            dataset.control(dataset.control_column).alias("control_total"),
+            aggregate(column).alias("control_total"),
         )
-        for dataset in DATASETS
+        for name, (aggregate, column) in CONTROL_TOTALS.items()
     ]
     return reduce(DataFrame.unionByName, entries)

@@ -5,26 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.measures import row_count
+from spokewise.functions.measures import row_count, sum_or_zero
 from spokewise.functions.packages import has_no_service
 from spokewise.functions.predicates import (
-    created_after,
     has_opted_out,
     is_existing,
-    is_live,
     is_on_new_version,
+    is_ordinary,
 )
-from spokewise.operators.leases import with_contracts
+from spokewise.plans.dashboard.lease_base import WEIGHT, dashboard_leases
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.spreadsheet import publish_sheet
 from spokewise.sources.store import TableStore
 from spokewise.sources.tables import Source, Tables
 
 
+def _opt_outs(tables: Tables, rules: Rules) -> DataFrame:
+    declined = tables.contracts.where(is_existing(rules) & has_opted_out(rules))
+    return declined.agg(row_count().alias("opt_out_contracts"))
+
+
+def _without_service(leases: DataFrame, rules: Rules) -> DataFrame:
+    is_counted = is_on_new_version(rules) & has_no_service() & F.isnotnull("consent_date")
+    return leases.where(is_counted).agg(sum_or_zero(WEIGHT).alias("leases_without_service"))
+
+
+def _employees(tables: Tables) -> DataFrame:
+    return tables.contracts.agg(F.sum("employee_count").alias("total_employees"))
+
+
 def opt_out_count(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many contracts signed before the cut-over have declined the new version."""
-    declined = Tables(spark, source).contracts.where(is_existing(rules) & has_opted_out(rules))
-    return declined.agg(row_count().alias("opt_out_contracts"))
+    return _opt_outs(Tables(spark, source), rules)
 
 
 def eligible_without_service(
@@ -34,29 +46,40 @@ def eligible_without_service(
 
     Unlike the monthly datasets, this includes changed leases and needs a recorded consent date.
     """
-    tables = Tables(spark, source)
-    leases = tables.leases.where(is_live(rules) & has_no_service())
-    return (
-        with_contracts(leases, tables.contracts.where(is_on_new_version(rules)))
-        .where(created_after("consent_date"))
-        .agg(row_count().alias("leases_without_service"))
-    )
+    return _without_service(dashboard_leases(Tables(spark, source), rules), rules)
 
 
 def total_eligible_employees(spark: SparkSession, source: Source) -> DataFrame:
     """The eligible employees of all contracts, in any state or version."""
-    return Tables(spark, source).contracts.agg(F.sum("employee_count").alias("total_employees"))
+    return _employees(Tables(spark, source))
 
 
-def rollout_totals(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The three headline totals in one row."""
-    return eligible_without_service(spark, source, rules).select(
-        opt_out_count(spark, source, rules).scalar().alias("opt_out_contracts"),
+def states_of(leases: DataFrame, rules: Rules) -> DataFrame:
+    """Those of the dashboard's `leases` that count for the new version, per lease state."""
+    counted = leases.where(is_on_new_version(rules) & is_ordinary())
+    return counted.groupBy("state").agg(F.sum(WEIGHT).alias("leases"))
+
+
+def leases_by_state(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Live leases made under the new version, with any package or none, per lease state."""
+    return states_of(dashboard_leases(Tables(spark, source), rules), rules)
+
+
+def totals_of(leases: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
+    """The three headline totals in one row, from the dashboard's `leases` and the contracts."""
+    return _without_service(leases, rules).select(
+        _opt_outs(tables, rules).scalar().alias("opt_out_contracts"),
         "leases_without_service",
-        total_eligible_employees(spark, source).scalar().alias("total_employees"),
+        _employees(tables).scalar().alias("total_employees"),
     )
 
 
+def rollout_totals(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Opt-outs, new-version leases without a package and all eligible employees."""
+    tables = Tables(spark, source)
+    return totals_of(dashboard_leases(tables, rules), tables, rules)
+
+
 def publish_rollout_totals(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Counts of the leases that the dashboard takes, by state, period and workforce."""
+"""Counts of the leases that the dashboard takes, by period and by workforce."""
 
 from __future__ import annotations
 
@@ -26,12 +26,6 @@ from spokewise.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
 
 
-def leases_by_state(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Live leases made under the new version, with any package or none, per lease state."""
-    leases = counted_on_new_version(Tables(spark, source), rules)
-    return leases.groupBy("state").agg(row_count().alias("leases"))
-
-
 def hybrid_period_bucket(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -35,7 +35,7 @@ def test_a_lease_counts_from_just_after_midnight_of_consent_or_cutover(spark, so
             lease(5, create_date=None, state="ending"),
         ],
     )
-    assert rows_of(volumes.leases_by_state(spark, source)) == [("active", 2)]
+    assert rows_of(totals.leases_by_state(spark, source)) == [("active", 2)]
 
 
 def test_old_version_dataset_keeps_zero_apart_from_nothing(spark, source_of):

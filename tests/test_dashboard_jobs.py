@@ -43,9 +43,9 @@ def test_a_stopped_refresh_keeps_the_old_release_and_its_finished_work(spark, so
     manifest = refresh.refresh_dashboard(spark, source, output_dir=tmp_path)
     assert_matches_sql(manifest, "dashboard_refresh", source)
     release = store.snapshot()
-    for dataset in refresh.DATASETS:
-        assert release.folders(dataset.name)[0] in finished
-        assert_matches_sql(release[dataset.name], dataset.name, source)
+    for dataset in refresh.CONTROL_TOTALS:
+        assert release.folders(dataset)[0] in finished
+        assert_matches_sql(release[dataset], dataset, source)
 
     refresh.refresh_dashboard(spark, source, output_dir=tmp_path)
     assert store.snapshot().number == release.number
