@@ -1,5 +1,6 @@
 WITH arrivals AS (
-    SELECT feed, change_id, id, changed_at, received_at, count(*) AS copies
+    SELECT feed, change_id, id, changed_at, received_at, count(*) AS copies,
+           epoch_us(received_at) - epoch_us(changed_at) AS micros
     FROM (
         SELECT 'contract_feed' AS feed, * FROM contract_feed
         UNION ALL BY NAME
@@ -16,6 +17,6 @@ SELECT feed, changed_at::DATE AS change_day,
            WHERE other.feed = a.feed AND other.id = a.id
              AND other.changed_at > a.changed_at AND other.received_at < a.received_at
        )) AS overtaken,
-       floor(max(epoch_us(received_at) - epoch_us(changed_at)) / 1e6)::BIGINT AS max_delay_seconds
+       max(if(micros < 0, micros - 999999, micros)) // 1000000 AS max_delay_seconds
 FROM arrivals a
 GROUP BY feed, change_day
