@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.joins import join_skewed
-from spokewise.operators.skew import fits_broadcast
+from spokewise.operators.skew import fits_broadcast, measured
 from spokewise.sources.scratch import materialize
 
 # Jumps through a broadcast need no shuffle, so a pass can afford several of them.
@@ -27,13 +27,17 @@ def follow_links(links: DataFrame) -> DataFrame:
     If no path has length n, none is longer, so whatever is unfinished then must be a loop.
     """
     hops, reach = F.col("hops"), 1
-    unfinished = links.withColumns({"last_id": F.col("id"), "hops": F.lit(1).cast("bigint")})
+    first_hop = {"last_id": F.col("id"), "hops": F.lit(1).cast("bigint")}
+    unfinished = measured(links).withColumns(first_hop)
     finished = unfinished.limit(0)
     while True:
         known = finished.unionByName(unfinished).select(
             F.col("id").alias("next_id"), F.struct(*_PATH).alias("onward")
         )
         jumps = _BROADCAST_JUMPS if fits_broadcast(known) else 1
+        if jumps == 1 and fits_broadcast(unfinished):
+            # The last few paths are not worth a shuffle of all the others.
+            known = known.join(unfinished.select("next_id"), "next_id", "left_semi")
         for _ in range(jumps):
             unfinished = _jump(unfinished, known)
         reach *= jumps + 1

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.measures import row_count
-from spokewise.operators.skew import fits_broadcast
+from spokewise.operators.skew import measured
 from spokewise.operators.windows import Running, line_up
 from spokewise.sources.scratch import materialize
 
@@ -29,10 +29,7 @@ def size_curve(contracts: DataFrame, by: Sequence[str] = (), **sums: Column) ->
 
     `running_<figure>` covers this and all greater sizes, and `total_<figure>` all sizes.
     """
-    histogram = size_histogram(contracts.where(F.col("employee_count").isNotNull()), by, **sums)
-    if not fits_broadcast(histogram):
-        # Spark expects a row per contract. Once stored, the histogram usually proves to be small.
-        histogram = materialize(histogram)
+    histogram = measured(size_histogram(contracts.where(F.isnotnull("employee_count")), by, **sums))
     running = [
         Running(f"running_{figure}", F.sum, figure, overall=f"total_{figure}")
         for figure in ("contracts", "employees", *sums)

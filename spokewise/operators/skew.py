@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.sources.scratch import materialize
+
 # A key with this many rows is hot. The session setting overrides it.
 HOT_KEY_ROWS = 100_000
 HOT_KEY_ROWS_SETTING = "spark.spokewise.hotKeyRows"
@@ -32,6 +34,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def measured(frame: DataFrame) -> DataFrame:
+    """`frame` with a size that later steps can trust: it is stored unless known to be small.
+
+    This pays where a filter or an aggregate leaves far less than Spark's estimate.
+    """
+    return frame if fits_broadcast(frame) else materialize(frame)
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the hot values of `keys` in `rows`, or None if there are none.
 

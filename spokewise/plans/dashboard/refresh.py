@@ -64,6 +64,7 @@ def refresh_dashboard(
         publish = partial(release.replace, file_format="csv", resume_key=resume_key)
         concurrently(spark, *(partial(publish, name, rows) for name, rows in datasets.items()))
         publish("manifest", as_sheet(_manifest(release)))
+    release.publish_index()
     return release["manifest"]
 
 

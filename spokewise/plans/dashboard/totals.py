@@ -102,4 +102,5 @@ def publish_consent_listing(
     """Publish one row per existing contract on how it converts, as a folder of CSV files."""
     with TableStore(spark, output_dir).transaction() as draft:
         draft.replace("consent_listing", consent_listing(spark, source, rules), "csv")
+    draft.publish_index()
     return draft["consent_listing"]

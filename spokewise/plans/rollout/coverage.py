@@ -18,7 +18,9 @@ from spokewise.functions.predicates import (
 from spokewise.operators.joins import join_skewed
 from spokewise.operators.leases import with_employers
 from spokewise.operators.ranking import rank_by_size, size_curve, size_histogram
+from spokewise.operators.skew import fits_broadcast
 from spokewise.rules import DEFAULT_RULES, Rules
+from spokewise.sources.scratch import materialize
 from spokewise.sources.tables import Source, Tables
 
 
@@ -27,21 +29,34 @@ def top_employers_by_version(
 ) -> DataFrame:
     """How the largest running contracts and their employees divide among the service versions.
 
-    Contracts of unknown size rank first. They use up places but are not counted.
+    Only contracts of known employers take part. Those of unknown size rank first: they use up
+    places but are not counted.
     """
     tables = Tables(spark, source)
-    return (
-        with_employers(tables.contracts.where(is_running(rules)), tables.employers, "left_semi")
-        .orderBy(F.desc_nulls_first("employee_count"), "contract_id")
-        .limit(rules.top_contracts)
-        .groupBy("service_version")
-        .agg(
-            F.count("employee_count").alias("contracts"),
-            F.sum("employee_count").alias("employees"),
-        )
+    running = tables.contracts.where(is_running(rules)).select(
+        "contract_id", "partner_id", "employee_count", "service_version"
+    )
+    largest = _largest_of_known(running, tables.employers.select("partner_id"), rules.top_contracts)
+    return largest.groupBy("service_version").agg(
+        F.count("employee_count").alias("contracts"), F.sum("employee_count").alias("employees")
     )
 
 
+def _largest_of_known(contracts: DataFrame, employer_ids: DataFrame, places: int) -> DataFrame:
+    """The largest contracts of known employers.
+
+    Most employers are known, so a shortlist of twice the places usually settles it without a
+    shuffle of either table. If it falls short, all contracts are joined.
+    """
+    order = [F.desc_nulls_first("employee_count"), "contract_id"]
+    if not fits_broadcast(employer_ids):
+        shortlist = contracts.orderBy(*order).limit(2 * places)
+        known = materialize(shortlist.join(employer_ids, "partner_id"))
+        if known.count() >= places:
+            return known.orderBy(*order).limit(places)
+    return with_employers(contracts, employer_ids, "left_semi").orderBy(*order).limit(places)
+
+
 def cumulative_employees_top_k(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -59,15 +59,22 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. Fails if the name is taken."""
+        draft = self._draft_of(path, text)
+        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
+            raise FileExistsError(path)
+
+    def replace_text(self, path: str, text: str) -> None:
+        self.move_into_place(self._draft_of(path, text), path)
+
+    def _draft_of(self, path: str, text: str) -> str:
         folder, _, name = path.rpartition("/")
-        draft = self._path(f"{folder}/.{name}.{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        return draft
 
     def move_into_place(self, source: str, target: str) -> None:
         """Give a finished file its public name, taking over from an earlier file of that name."""

@@ -9,6 +9,7 @@ Nothing is ever deleted: `TableStore.unused_folders` tells a retention job what
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -33,6 +34,7 @@ MAX_APPENDED_FOLDERS = 32
 _READ_OPTIONS = {"parquet": {}, "csv": CSV_READ_OPTIONS}
 _WRITE_OPTIONS = {"parquet": {}, "csv": CSV_WRITE_OPTIONS}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITE_FOLDER = re.compile(r"(?P<commit>\d+)-[0-9a-f]{32}")
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,12 @@ class Snapshot(Mapping[str, DataFrame]):
         """The bytes that a table takes on disk."""
         return sum(map(self.store.files.size, self.folders(name)))
 
+    def publish_index(self) -> None:
+        """List each table's folders in `index.csv`, a fixed place for a spreadsheet to look."""
+        lines = [f"{name},{folder}" for name in self for folder in self._tables[name].folders]
+        text = "\n".join(["table,folder", *sorted(lines), ""])
+        self.store.files.replace_text(self.store.path("index.csv"), text)
+
     def _read(self, table: _Table) -> DataFrame:
         spark = self.store.spark
         schema = StructType.fromJson(table.schema)
@@ -103,7 +111,7 @@ class Transaction(Snapshot):
         name: str,
         frame: DataFrame,
         file_format: str = "parquet",
-        resume_key: str | None = None,
+        resume_key: str = "",
     ) -> None:
         """Make `frame` the content of a table.
 
@@ -111,7 +119,7 @@ class Transaction(Snapshot):
         attempt is taken over and `frame` is not computed.
         """
         folder = self._finished_folder(name, resume_key) if resume_key else None
-        folder = folder or self._write(name, frame, file_format, label=resume_key)
+        folder = folder or self._write(name, frame, file_format, resume_key=resume_key)
         self._tables[name] = _Table(frame.schema.jsonValue(), [folder], file_format)
 
     def clear(self, name: str, schema: StructType) -> None:
@@ -179,17 +187,21 @@ class Transaction(Snapshot):
         frame: DataFrame,
         file_format: str = "parquet",
         partition_by: str | None = None,
-        label: str | None = None,
+        resume_key: str = "",
     ) -> str:
-        folder = f"{name}/{label or self.number}-{uuid.uuid4().hex}"
+        folder = f"{name}/{self.number}-{uuid.uuid4().hex}{resume_key}"
         options = _WRITE_OPTIONS[file_format]
         frame.write.save(self.store.path(folder), file_format, partitionBy=partition_by, **options)
         return folder
 
-    def _finished_folder(self, name: str, label: str) -> str | None:
+    def _finished_folder(self, name: str, resume_key: str) -> str | None:
+        """A complete write under this key: the table as it stands, or a stopped attempt's."""
         files, path = self.store.files, self.store.path
-        attempts = (f"{name}/{attempt}" for attempt in files.names(path(name), f"{label}-*"))
-        return next((found for found in attempts if files.exists(path(f"{found}/_SUCCESS"))), None)
+        attempts = [f"{name}/{write}" for write in files.names(path(name), f"{self.number}-*")]
+        for folder in self._folders(name) + attempts:
+            if folder.endswith(resume_key) and files.exists(path(f"{folder}/_SUCCESS")):
+                return folder
+        return None
 
     def _extend(self, name: str, added: _Table) -> None:
         folders = self._folders(name) + added.folders
@@ -238,15 +250,19 @@ class TableStore:
             self.files.create_text(self.path(f"_commits/{draft.number:012d}.json"), commit)
 
     def unused_folders(self) -> list[str]:
-        """Folders that the last commit does not need: replaced versions and stopped writes.
+        """Folders of replaced versions and abandoned writes, which no later commit will need.
 
-        Ask while no job is writing, as its unfinished folders would be listed too.
+        A folder's name begins with the commit it was written for, so those of a job that is
+        running, or that may yet resume, are not listed.
         """
-        tables = self.snapshot()._tables.values()
-        used = {tuple(folder.split("/")[:2]) for table in tables for folder in table.folders}
+        last = self.snapshot()
+        folders = (folder for table in last._tables.values() for folder in table.folders)
+        used = {"/".join(folder.split("/")[:2]) for folder in folders}
         return [
             self.path(f"{name}/{write}")
             for name in self.files.names(self.folder, "[a-z]*")
-            for write in self.files.names(self.path(name), "*-" + "[0-9a-f]" * 32)
-            if (name, write) not in used
+            for write in self.files.names(self.path(name))
+            if (match := _WRITE_FOLDER.match(write))
+            and int(match["commit"]) <= last.number
+            and f"{name}/{write}" not in used
         ]

@@ -38,12 +38,16 @@ def test_a_stopped_refresh_keeps_the_old_release_and_its_finished_work(spark, so
         refresh.refresh_dashboard(spark, source, output_dir=tmp_path)
     assert rows_of(store.read("manifest")) == first
     assert rows_of(store.read("leases_by_state")) == [("active", 1)]
-    finished = store.unused_folders()
+    assert store.unused_folders() == []
+    finished = [str(folder) for folder in tmp_path.glob("*/2-*")]
 
     manifest = refresh.refresh_dashboard(spark, source, output_dir=tmp_path)
     assert_matches_sql(manifest, "dashboard_refresh", source)
     release = store.snapshot()
+    with open(tmp_path / "index.csv") as file:
+        index = dict(csv.reader(file))
     for dataset in refresh.CONTROL_TOTALS:
+        assert release.folders(dataset) == [f"{tmp_path}/{index[dataset]}"]
         assert release.folders(dataset)[0] in finished
         assert_matches_sql(release[dataset], dataset, source)
 
