@@ -11,7 +11,7 @@ from spokewise.plans.dashboard import backfill, incremental, legacy, new, refres
 from spokewise.plans.employers import accounts, groups
 from spokewise.plans.estimates import effect, intervals, summaries
 from spokewise.plans.models import lease_volume, opt_out, package_choice, rollout_target, segments
-from spokewise.plans.rollout import consent, coverage, old_packages
+from spokewise.plans.rollout import consent, coverage, movements, old_packages
 from spokewise.plans.uptake import cohorts, rates, volumes
 from spokewise.plans.warehouse import contracts, facts, ingest, load
 from spokewise.streaming import alerts, lease_counts, matches, switches, upserts
@@ -52,6 +52,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "employee_coverage_curve": coverage.employee_coverage_curve,
     "conversion_target_list": coverage.conversion_target_list,
     "rollout_by_size_decile": coverage.rollout_by_size_decile,
+    "coverage_movements": movements.coverage_movements,
     "package_split_all_versions": old_packages.package_split_all_versions,
     "package_count_by_creation": old_packages.package_count_by_creation,
     "package_count_by_month": old_packages.package_count_by_month,
@@ -73,6 +74,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "lease_filter_waterfall": reconciliation.lease_filter_waterfall,
     "counting_rule_sensitivity": reconciliation.counting_rule_sensitivity,
     "duplicate_leases": lease_links.duplicate_leases,
+    "duplicate_impact_by_month": lease_links.duplicate_impact_by_month,
     "lease_change_chains": lease_links.lease_change_chains,
     "source_quality_report": quality.publish_source_quality_report,
     "lease_validation": quality.validate_leases,

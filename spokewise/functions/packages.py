@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spokewise.functions.predicates import is_on_new_version, starts_after_cutover
 from spokewise.rules import Rules
 
 TIERS = ("basic", "comfort", "unlimited")
@@ -35,6 +36,12 @@ def fits_new_version(rules: Rules) -> Column:
     return has_no_service() | ~has_legacy_package(rules)
 
 
+def is_in_dataset_total(rules: Rules) -> Column:
+    """A counted lease of either version is part of the `leases` column of its dataset."""
+    in_old_dataset = fits_legacy_version(rules) & starts_after_cutover(rules)
+    return F.when(is_on_new_version(rules), fits_new_version(rules)).otherwise(in_old_dataset)
+
+
 def legacy_package_tests(rules: Rules) -> dict[str, Column]:
     """The old packages, which are known by id."""
     config_id = F.col("config_id")

@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions.dates import start_month
 from spokewise.functions.labels import first_match
-from spokewise.functions.measures import row_count
+from spokewise.functions.measures import ratio, row_count, tallies
+from spokewise.functions.packages import is_in_dataset_total
 from spokewise.functions.parsing import lower_ascii
-from spokewise.functions.predicates import differs, holds, is_countable, is_ordinary
+from spokewise.functions.predicates import (
+    differs,
+    holds,
+    is_countable,
+    is_on_known_version,
+    is_ordinary,
+    is_since_consent,
+)
 from spokewise.operators.joins import join_skewed
 from spokewise.operators.paths import follow_links
 from spokewise.operators.windows import with_group_figures
@@ -25,27 +34,44 @@ def duplicate_leases(
     smallest id is the original. An entry is `double_counted` if it is live and ordinary, and so is
     an earlier one.
     """
-    number = lower_ascii(F.trim("lease_name"))
-    entries = (
-        Tables(spark, source)
-        .leases.select(
-            "lease_id", "contract_id", number.alias("number"), is_countable(rules).alias("counts")
-        )
-        .where(F.col("contract_id").isNotNull() & (F.col("number") != ""))
+    repeats = _repeated_entries(Tables(spark, source).leases, rules)
+    return repeats.select("lease_id", "original_id", "contract_id", "entries", "double_counted")
+
+
+def _repeated_entries(leases: DataFrame, rules: Rules) -> DataFrame:
+    numbered = leases.withColumns(
+        {"number": lower_ascii(F.trim("lease_name")), "counts": is_countable(rules)}
     )
-    lease_id = F.col("lease_id")
+    lease_id, counts = F.col("lease_id"), F.col("counts")
     members = with_group_figures(
-        entries,
+        numbered.where(F.isnotnull("contract_id") & (F.col("number") != "")),
         ["contract_id", "number"],
         entries=row_count(),
         original_id=F.min(lease_id),
-        first_counted_id=F.min(F.when(F.col("counts"), lease_id)),
+        first_counted_id=F.min(F.when(counts, lease_id)),
     )
-    double_counted = holds(F.col("counts") & (lease_id > F.col("first_counted_id")))
+    double_counted = holds(counts & (lease_id > F.col("first_counted_id")))
+    repeats = members.where(lease_id != F.col("original_id"))
+    return repeats.withColumn("double_counted", double_counted)
+
+
+def duplicate_impact_by_month(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """How many of the leases that the dashboard shows per version and month are double entries."""
+    tables = Tables(spark, source)
+    leases = tables.leases.where(is_countable(rules))
+    contracts = tables.contracts.where(is_on_known_version(rules))
+
+    # A double entry takes part twice: as a lease, and with its `original_id` as a repeat.
+    both = leases.unionByName(_repeated_entries(leases, rules), allowMissingColumns=True)
+    roles = {"leases": F.isnull("original_id"), "double_entries": F.isnotnull("original_id")}
     return (
-        members.where(lease_id != F.col("original_id"))
-        .withColumn("double_counted", double_counted)
-        .select("lease_id", "original_id", "contract_id", "entries", "double_counted")
+        join_skewed(both, contracts, ["contract_id"], "lease_id", like=leases)
+        .where(is_since_consent(rules) & is_in_dataset_total(rules))
+        .groupBy("service_version", start_month())
+        .agg(*tallies(roles))
+        .withColumn("double_share", ratio("double_entries", "leases"))
     )
 
 

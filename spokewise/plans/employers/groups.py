@@ -21,7 +21,12 @@ from spokewise.sources.tables import Source, Tables
 def _memberships(tables: Tables) -> DataFrame:
     """`partner_id`, `main_id`, `depth` and `in_loop` of every employer."""
     partners = tables["partner"].select("id", F.col("parent_id").alias("next_id"))
-    independent = partners.where(F.isnull("next_id")).select("id", "id", F.lit(0), F.lit(False))
+    independent = partners.where(F.isnull("next_id")).select(
+        F.col("id").alias("partner_id"),
+        F.col("id").alias("main_id"),
+        F.lit(0).alias("depth"),
+        F.lit(False).alias("in_loop"),
+    )
 
     # A path ends at an employer without a parent, or one step beyond one whose parent is unknown.
     paths = follow_links(partners.where(F.isnotnull("next_id")))
@@ -33,7 +38,7 @@ def _memberships(tables: Tables) -> DataFrame:
         F.when(is_known, hops).otherwise(hops - 1).alias("depth"),
         "in_loop",
     )
-    return dependent.union(independent)
+    return dependent.unionByName(independent)
 
 
 def main_employer_resolution(spark: SparkSession, source: Source) -> DataFrame:

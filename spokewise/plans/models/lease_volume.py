@@ -54,9 +54,9 @@ def lease_volume_forecast(
 
     contracts = materialize(_contract_records(tables, leases, rules, start, months, history))
     peers = _peer_groups(contracts, start, months, history)
-    own_rate = (F.col("recent") + _PRIOR_LEASES) / (
-        F.col("exposure") * F.col("peer_rate") + _PRIOR_LEASES
-    ) * F.col("peer_rate")
+    peer_rate = F.col("peer_rate")
+    as_peers_would = peer_rate * F.col("exposure")
+    own_rate = peer_rate * (F.col("recent") + _PRIOR_LEASES) / (as_peers_would + _PRIOR_LEASES)
     return (
         contracts.join(F.broadcast(peers), _PEER_KEYS)
         .select("*", F.posexplode("actual").alias("ahead", "actual_leases"))

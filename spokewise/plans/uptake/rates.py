@@ -8,18 +8,12 @@ from pyspark.sql import functions as F
 from spokewise.functions.dates import month_number, start_month
 from spokewise.functions.measures import ratio, row_count, tallies
 from spokewise.functions.packages import (
-    fits_legacy_version,
-    fits_new_version,
     has_no_service,
     has_service,
+    is_in_dataset_total,
     tier_tests,
 )
-from spokewise.functions.predicates import (
-    has_start,
-    is_free_choice,
-    is_on_new_version,
-    starts_after_cutover,
-)
+from spokewise.functions.predicates import has_start, is_free_choice
 from spokewise.operators.leases import (
     counted_on_either_version,
     counted_on_new_version,
@@ -36,9 +30,6 @@ def service_uptake_rates(
 
     Each version counts the same leases as the `leases` column of its dashboard dataset.
     """
-    is_in_dataset = F.when(is_on_new_version(rules), fits_new_version(rules)).otherwise(
-        fits_legacy_version(rules) & starts_after_cutover(rules)
-    )
     figures = []
     for suffix, scope in (("", F.lit(True)), ("_foc", is_free_choice())):
         leases, with_service = F.count_if(scope), F.count_if(scope & has_service())
@@ -49,7 +40,7 @@ def service_uptake_rates(
         ]
     return (
         counted_on_either_version(Tables(spark, source), rules)
-        .where(is_in_dataset)
+        .where(is_in_dataset_total(rules))
         .groupBy("service_version", start_month())
         .agg(*figures)
     )

@@ -18,9 +18,6 @@ _SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Where each partition of contracts is measured to be this small, leases need not be sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A task that meets a few partitions, or a sketch per month, should not have to sort its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -96,7 +96,9 @@ class Snapshot(Mapping[str, DataFrame]):
             return reader.load([*map(literal_glob, folders)], table.file_format, schema)
 
         if not paths:
-            return spark.range(0).limit(0).select(F.lit(None).cast(schema).alias("r")).select("r.*")
+            # With the limit, the optimizer knows the table to be empty and drops joins to it.
+            no_rows = spark.range(0).limit(0).select(F.lit(None).cast(schema).alias("row"))
+            return no_rows.select("row.*")
         if not table.partitioned:
             return load(paths)
         writes = [load(folders, basePath=base) for base, folders in groupby(paths, key=dirname)]

@@ -84,11 +84,13 @@ def change(number: int, changed_at: str, row: Row, op: str = "update", **header:
 
 
 def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
-    """Add one more Parquet file to a table's folder."""
+    """Add one more Parquet file to a table's folder. A running stream never sees half of it."""
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table]))
-    pq.write_table(data, target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    name = f"part-{len(list(target.iterdir())):04d}.parquet"
+    pq.write_table(data, target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def write_source(folder: Path, **tables: Iterable[Mapping]) -> Path:

@@ -1,13 +1,16 @@
 """Streams give the batch answer whatever the order, the batch boundaries and the stops."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from spokewise import Rules, TableStore
+from spokewise import Rules, SourceError, TableStore
 from spokewise.catalog import JOBS
 from spokewise.operators import mirror
 from spokewise.sources.files import Files
+from spokewise.sources.tables import Tables
 from spokewise.streaming import alerts, lease_counts, matches, switches, upserts
 from spokewise.streaming.runner import Pace
 from tests.support.compare import assert_matches_sql, rows_of
@@ -115,3 +118,33 @@ def test_a_consent_that_arrives_last_finds_the_bookings_of_its_thirty_days(
     add_file(source, "contract_feed", [consent, consent])
     result = matches.stream_consent_lease_match(spark, source, output_dir=tmp_path)
     assert rows_of(result, "lease_id", "seconds_after_consent") == [(1, 0), (2, 30 * 86_400 - 1)]
+
+
+def test_a_running_job_follows_the_callers_own_stream(spark, source_of, tmp_path):
+    def wait_for(leases):
+        deadline = time.monotonic() + 120
+        while lease_counts.TIER_SPLIT not in store.snapshot() or counted() != [(leases,)]:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    def counted():
+        return rows_of(store.read(lease_counts.TIER_SPLIT), "leases")
+
+    folder = source_of(contract=[contract(1)], leasing=[lease(1)])
+    tables, store = Tables(spark, folder), TableStore(spark, tmp_path)
+    source = {name: tables[name] for name in ("leasing", "contract", "config")}
+    with pytest.raises(SourceError, match="streaming DataFrame"):
+        lease_counts.stream_tier_split(spark, source)
+
+    source["leasing"], pace = tables.stream("leasing", 1), Pace(every="200 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(lease_counts.stream_tier_split, spark, source, Rules(), tmp_path, pace)
+        try:
+            wait_for(1)
+            add_file(folder, "leasing", [lease(2)])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(job.result(), "leases") == [(2,)]
