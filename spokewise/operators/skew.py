@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,15 +67,19 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 def _from_some_files(rows: DataFrame) -> tuple[DataFrame, float]:
     """The rows of a random choice of files, and the share of all files that these make up."""
-    files = len(rows._jdf.inputFiles())
+    files = len(rows._jdf.inputFiles()) if _is_plain_scan(rows) else 0
     if files <= SAMPLE_FILES:
         return rows, 1.0
     is_chosen = F.pmod(F.xxhash64("_metadata.file_path"), files) < SAMPLE_FILES
-    try:
-        return rows.where(is_chosen), SAMPLE_FILES / files
-    except AnalysisException:
-        # After a union or a join, a row no longer belongs to one file.
-        return rows, 1.0
+    return rows.where(is_chosen), SAMPLE_FILES / files
+
+
+def _is_plain_scan(rows: DataFrame) -> bool:
+    """Whether each row still knows its file, which ends with a union, a join or an aggregate."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.metadataOutput().nonEmpty()
 
 
 def hot_key_pieces(rows: DataFrame) -> int:
