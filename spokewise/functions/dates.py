@@ -68,11 +68,6 @@ def month_number(moment: Column | str) -> Column:
     return F.year(moment) * 12 + F.month(moment)
 
 
-def hour_number(moment: Column | str) -> Column:
-    """A number that grows by one per hour."""
-    return F.unix_date(day_of(moment)) * 24 + F.hour(moment)
-
-
 def _seconds_between(start: Column | str, end: Column | str) -> Column:
     # `timestamp_diff` passes through the session zone and is an hour off in a daylight-saving gap.
     return (_column(end) - _column(start)).cast("decimal(20,6)")

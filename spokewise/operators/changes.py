@@ -17,6 +17,11 @@ def change_order() -> Column:
     return F.struct("changed_at", "change_id")
 
 
+def with_change_day(changes: DataFrame) -> DataFrame:
+    """Add the day of `changed_at`. Parquet scans can skip by dates, but not by zoneless times."""
+    return changes.withColumn("change_day", day_of("changed_at"))
+
+
 def one_per_key(
     frame: DataFrame,
     keys: Sequence[str],

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokewise.operators.changes import apply_changes, change_order, latest_changes
+from spokewise.operators.changes import apply_changes, change_order, latest_changes, with_change_day
 from spokewise.session import concurrently
 from spokewise.sources.schemas import FEED_HEADER
 from spokewise.sources.store import Snapshot, Transaction
@@ -16,7 +16,7 @@ from spokewise.sources.store import Snapshot, Transaction
 # Recent changes are folded into the table once they take this share of its size.
 FOLD_AT_SHARE = 0.5
 
-_STAMP = ("id", "changed_at", "change_id")
+_STAMP = ("id", "changed_at", "change_id", "change_day")
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class Mirror:
     def load(self, draft: Transaction, rows: DataFrame) -> None:
         """Start over from `rows`. Merges keep only the columns that `rows` has."""
         header = [FEED_HEADER[name] for name in ("op", "changed_at", "change_id")]
-        change = StructType(rows.schema.fields + header)
+        change = StructType(rows.schema.fields + header).add("change_day", "date")
         self._rewrite(draft, rows)
         draft.clear(self._recent, change)
         draft.clear(self._stamps, StructType([change[name] for name in _STAMP]))
@@ -58,9 +58,10 @@ class Mirror:
 
     def merge(self, draft: Transaction, feed: DataFrame) -> DataFrame:
         """Merge feed rows and return those that took effect, at most one per id."""
-        latest = latest_changes(feed.select(*draft.schema(self._recent).names))
-        # Only a stamp from the feed's own time on can outdate one of its changes.
-        is_rival = F.col("changed_at") >= feed.agg(F.min("changed_at")).scalar()
+        changes = with_change_day(feed).select(*draft.schema(self._recent).names)
+        latest = latest_changes(changes)
+        # Only a stamp from the feed's first day on can outdate one of its changes.
+        is_rival = F.col("change_day") >= changes.agg(F.min("change_day")).scalar()
         rivals = self._known_stamps(draft).where(is_rival)
         known = rivals.select("id", change_order()).toDF("_id", "_order")
         outdated = (F.col("id") == F.col("_id")) & (change_order() <= F.col("_order"))

@@ -10,7 +10,7 @@ from spokewise.operators.skew import fits_broadcast, measured
 from spokewise.sources.scratch import materialize
 
 # Jumps through a broadcast need no shuffle, so a pass can afford several of them.
-_BROADCAST_JUMPS = 7
+_BROADCAST_JUMPS = 4
 
 _PATH = ("last_id", "next_id", "hops")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.dates import day_of, whole_seconds_between
 from spokewise.functions.measures import row_count
 from spokewise.functions.predicates import differs, is_delete, is_insert
-from spokewise.operators.changes import change_order, latest_changes, one_per_key
+from spokewise.operators.changes import change_order, latest_changes, one_per_key, with_change_day
 from spokewise.operators.joins import join_skewed
 from spokewise.operators.windows import Running, line_up
 from spokewise.rules import DEFAULT_RULES, Rules
@@ -39,11 +39,12 @@ def _lateness(tables: Tables, feed: str) -> DataFrame:
         line_up(changes, ["id"], newest_first, like=tables[feed])
         .with_running(Running("first_arrival", F.min, "received_at"))
         .rows()
+        .transform(with_change_day)
     )
-    return changes.groupBy(F.lit(feed).alias("feed"), day_of("changed_at").alias("change_day")).agg(
+    return changes.groupBy(F.lit(feed).alias("feed"), "change_day").agg(
         F.sum("deliveries").alias("deliveries"),
         row_count().alias("changes"),
-        F.count_if(day_of("received_at") > day_of("changed_at")).alias("late_changes"),
+        F.count_if(day_of("received_at") > F.col("change_day")).alias("late_changes"),
         F.count_if(F.col("first_arrival") < F.col("received_at")).alias("overtaken"),
         F.max(whole_seconds_between("changed_at", "received_at")).alias("max_delay_seconds"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.functions.packages import has_legacy_package
 from spokewise.functions.predicates import is_countable, is_delete
+from spokewise.operators.changes import with_change_day
 from spokewise.plans.audit.mismatches import old_packages_on_new_contracts
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.store import Transaction
@@ -15,7 +16,7 @@ from spokewise.streaming.runner import CATCH_UP, Pace, consume, empty_tables
 
 ALERTS = "legacy_package_alerts"
 _COLUMNS = """change_id bigint, lease_id bigint, contract_id bigint, config_id bigint,
-    changed_at timestamp_ntz, employer string, days_since_service_start int"""
+    changed_at timestamp_ntz, employer string, days_since_service_start int, change_day date"""
 
 
 def stream_legacy_package_alerts(
@@ -35,6 +36,7 @@ def stream_legacy_package_alerts(
         .where(~is_delete() & is_countable(rules) & has_legacy_package(rules))
         .drop("op", "received_at", "name", "start_date", "changed", "previous_id")
         .withColumnRenamed("id", "lease_id")
+        .transform(with_change_day)
     )
 
     def raise_alerts(draft: Transaction, batch: DataFrame) -> None:
@@ -43,4 +45,5 @@ def stream_legacy_package_alerts(
         draft.append(ALERTS, BatchDays.of(batch).unseen(alerts, draft[ALERTS]))
 
     settings, start = f"{ALERTS} {rules.to_json()}", empty_tables({ALERTS: _COLUMNS})
-    return consume(suspects, output_dir, pace, settings, start, raise_alerts)[ALERTS]
+    stored = consume(suspects, output_dir, pace, settings, start, raise_alerts)
+    return stored[ALERTS].drop("change_day")

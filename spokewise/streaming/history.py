@@ -7,12 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.dates import day_of, midnight
-
 
 @dataclass(frozen=True)
 class BatchDays:
-    """The first and last day number of `changed_at` in a micro-batch; both None if it is empty.
+    """The first and last `change_day` of a micro-batch as day numbers; None if it is empty.
 
     Stored changes lie roughly in order of time, so a filter on these days lets the Parquet scan
     skip the rest of the history. A late change widens the range and is not lost.
@@ -23,17 +21,17 @@ class BatchDays:
 
     @classmethod
     def of(cls, batch: DataFrame) -> BatchDays:
-        day = F.unix_date(day_of("changed_at"))
+        day = F.unix_date("change_day")
         return cls(*batch.agg(F.min(day), F.max(day)).first())
 
     def cut(self, stored: DataFrame, margin_days: int = 0) -> DataFrame:
         """The stored changes of these days, and of some more on either side."""
-        opening = midnight(F.date_from_unix_date(F.lit(self.first) - margin_days))
-        closing = midnight(F.date_from_unix_date(F.lit(self.last) + margin_days + 1))
-        return stored.where((F.col("changed_at") >= opening) & (F.col("changed_at") < closing))
+        first = F.date_from_unix_date(F.lit(self.first) - margin_days)
+        last = F.date_from_unix_date(F.lit(self.last) + margin_days)
+        return stored.where(F.col("change_day").between(first, last))
 
     def unseen(self, changes: DataFrame, stored: DataFrame, *feed_keys: str) -> DataFrame:
-        """One copy of each change that is not stored yet. Copies share their `changed_at`.
+        """One copy of each change that is not stored yet. Copies share their day.
 
         Each feed numbers its own changes, so rows of several feeds need `feed_keys` as well.
         """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.dates import day_of, whole_seconds_between
 from spokewise.functions.predicates import is_delete, is_insert, is_on_new_version
+from spokewise.operators.changes import with_change_day
 from spokewise.operators.joins import join_skewed
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.store import Transaction
@@ -49,8 +50,10 @@ def stream_consent_lease_match(
         .withColumnRenamed("id", "lease_id")
         .select("change_id", "changed_at", "contract_id", "lease_id", "config_id")
     )
-    events = consents.unionByName(bookings, allowMissingColumns=True).withColumn(
-        "is_consent", F.isnull("lease_id")
+    events = (
+        consents.unionByName(bookings, allowMissingColumns=True)
+        .withColumn("is_consent", F.isnull("lease_id"))
+        .transform(with_change_day)
     )
 
     def match(draft: Transaction, batch: DataFrame) -> None:

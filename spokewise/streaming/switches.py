@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.dates import hour_number
 from spokewise.functions.predicates import is_delete, is_on_known_version
-from spokewise.operators.changes import change_order, one_per_key
+from spokewise.operators.changes import change_order, one_per_key, with_change_day
 from spokewise.operators.joins import join_skewed
 from spokewise.operators.windows import line_up
 from spokewise.rules import DEFAULT_RULES, Rules
@@ -26,7 +25,7 @@ _COLUMNS = """contract_id bigint, to_new bigint, to_legacy bigint,
     first_switch_at timestamp_ntz, last_switch_at timestamp_ntz, last_version string"""
 
 _READINGS, _HOURS = "version_readings", "version_hours"
-_HOUR_KEYS = ["contract_id", "hour"]
+_HOUR_KEYS = ["contract_id", "change_day", "hour"]
 _FIGURES = ["to_new", "to_legacy", "first_switch_at", "last_switch_at", "last_version"]
 
 
@@ -47,7 +46,8 @@ def stream_version_switches(
         tables.stream("contract_feed", pace.files_per_batch)
         .where(~is_delete() & is_on_known_version(rules))
         .select(F.col("id").alias("contract_id"), "changed_at", "change_id", "service_version")
-        .withColumn("hour", hour_number("changed_at"))
+        .withColumn("hour", F.hour("changed_at"))
+        .transform(with_change_day)
     )
     first_readings = tables.contracts.where(is_on_known_version(rules)).select(
         "contract_id", "service_version"

@@ -4,11 +4,16 @@ import re
 
 import pytest
 
+from spokewise import TableStore
+from spokewise.operators.changes import with_change_day
 from spokewise.plans.dashboard.legacy import legacy_conversion_dataset
 from spokewise.plans.dashboard.new import new_conversion_dataset
 from spokewise.plans.employers.accounts import top_employers_per_month
 from spokewise.plans.rollout.coverage import cumulative_employees_top_k, top_employers_by_version
 from spokewise.plans.warehouse.facts import store_lease_facts
+from spokewise.sources.tables import Tables
+from spokewise.streaming.history import BatchDays
+from tests.support.sources import change, lease
 
 
 @pytest.fixture
@@ -55,3 +60,16 @@ def test_monthly_places_are_cut_before_the_shuffle(spark, odd_source, plan_of):
 def test_one_month_of_facts_is_read_alone(spark, odd_source, plan_of):
     plan = plan_of(store_lease_facts(spark, odd_source).where("start_month = '2025-07-01'"))
     assert re.search(r"PartitionFilters: .*start_month#\d+ = 2025-07-01", plan)
+
+
+def test_a_batch_reads_only_its_own_days_of_the_stored_history(spark, source_of, tmp_path):
+    changes = [change(number, f"2026-10-0{number} 23:59", lease(number)) for number in (1, 2, 3)]
+    feed = with_change_day(Tables(spark, source_of(leasing_feed=changes))["leasing_feed"])
+    with TableStore(spark, tmp_path).transaction() as draft:
+        for number in (1, 2, 3):
+            draft.append("history", feed.where(f"change_id = {number}"))
+
+    near = BatchDays.of(feed.where("change_id = 2")).cut(draft["history"])
+    assert [row.change_id for row in near.collect()] == [2]
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1
