@@ -41,10 +41,18 @@ def latest_changes(feed: DataFrame, *within: str) -> DataFrame:
     return one_per_key(feed, ["id", *within], F.max_by, change_order())
 
 
+def untouched_rows(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    return rows.join(latest.select("id"), "id", "left_anti")
+
+
+def changed_rows(latest: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that one change per id leaves behind."""
+    return latest.where(~is_delete()).select(*columns)
+
+
 def apply_changes(rows: DataFrame, latest: DataFrame) -> DataFrame:
     """`rows` after one change per id has deleted, replaced or added its row."""
-    untouched = rows.join(latest.select("id"), "id", "left_anti")
-    return untouched.unionByName(latest.where(~is_delete()).select(*rows.columns))
+    return untouched_rows(rows, latest).unionByName(changed_rows(latest, rows.columns))
 
 
 def altered_ids(rows: DataFrame, latest: DataFrame) -> DataFrame:

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokewise.operators.changes import apply_changes, change_order, latest_changes, with_change_day
+from spokewise.operators.changes import (
+    change_order,
+    changed_rows,
+    latest_changes,
+    untouched_rows,
+    with_change_day,
+)
 from spokewise.session import concurrently
 from spokewise.sources.schemas import FEED_HEADER
 from spokewise.sources.store import Snapshot, Transaction
@@ -50,11 +57,23 @@ class Mirror:
         draft.clear(self._recent, change)
         draft.clear(self._stamps, StructType([change[name] for name in _STAMP]))
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """The current rows."""
+    def read(
+        self, snapshot: Snapshot, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows, or those that `narrow` keeps.
+
+        Narrowing comes before the recent changes are laid over the table, so that the rows left
+        out are not shuffled. It must therefore look at each row on its own.
+        """
+        rows = narrow(snapshot[self.name])
         if not snapshot.folders(self._recent):
-            return snapshot[self.name]
-        return apply_changes(snapshot[self.name], latest_changes(snapshot[self._recent]))
+            return rows
+        latest = latest_changes(snapshot[self._recent])
+        return untouched_rows(rows, latest).unionByName(narrow(changed_rows(latest, rows.columns)))
+
+    def read_ids(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The current rows whose `id` is in `wanted`."""
+        return self.read(snapshot, lambda rows: rows.join(wanted.select("id"), "id", "left_semi"))
 
     def merge(self, draft: Transaction, feed: DataFrame) -> DataFrame:
         """Merge feed rows and return those that took effect, at most one per id."""

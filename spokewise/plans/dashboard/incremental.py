@@ -86,26 +86,32 @@ def _merge(before: Snapshot, draft: Transaction, tables: Tables, rules: Rules) -
     )
 
     # Most contract changes are recounts of employees, which leave their leases as they are.
-    old_contracts = _CONTRACTS.read(before)
-    altered = altered_ids(old_contracts, contract_changes).withColumnRenamed("id", "contract_id")
+    touched = _CONTRACTS.read_ids(before, contract_changes)
+    altered = altered_ids(touched, contract_changes).withColumnRenamed("id", "contract_id")
     old_leases = _affected_leases(before, lease_changes, altered)
     new_leases = apply_changes(old_leases, lease_changes)
 
-    taken_back = negated(_monthly_counts(old_leases, old_contracts, rules), _KEYS)
-    added = _monthly_counts(new_leases, _CONTRACTS.read(draft), rules)
+    def counts(leases: DataFrame, state: Snapshot) -> DataFrame:
+        owners = leases.select(F.col("contract_id").alias("id")).distinct()
+        return _monthly_counts(leases, _CONTRACTS.read_ids(state, owners), rules)
+
+    taken_back, added = negated(counts(old_leases, before), _KEYS), counts(new_leases, draft)
     draft.replace(COUNTS, add_counts(_KEYS, before[COUNTS], taken_back, added))
 
 
 def _affected_leases(before: Snapshot, lease_changes: DataFrame, altered: DataFrame) -> DataFrame:
     """The stored leases that have changed themselves or belong to an `altered` contract."""
     marks = marked_ids(altered, "contract_id", "has_new_terms")
-    leases = _LEASES.read(before)
-    return materialize(
-        join_skewed(leases, marks, ["contract_id"], "id", "left", like=before[_LEASES.name])
-        .join(marked_ids(lease_changes, "id", "is_changed"), "id", "left")
-        .where(F.col("is_changed") | F.col("has_new_terms"))
-        .select(*leases.columns)
-    )
+
+    def affected(leases: DataFrame) -> DataFrame:
+        return (
+            join_skewed(leases, marks, ["contract_id"], "id", "left")
+            .join(marked_ids(lease_changes, "id", "is_changed"), "id", "left")
+            .where(F.col("is_changed") | F.col("has_new_terms"))
+            .select(*leases.columns)
+        )
+
+    return materialize(_LEASES.read(before, affected))
 
 
 def _movements(before: DataFrame, after: DataFrame) -> DataFrame:

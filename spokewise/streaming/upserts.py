@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.functions.dates import consent_week
 from spokewise.functions.measures import row_count, sum_or_zero
-from spokewise.functions.predicates import is_delete, is_existing, is_on_new_version
+from spokewise.functions.predicates import is_existing, is_on_new_version
+from spokewise.operators.changes import changed_rows
 from spokewise.operators.counts import add_counts, negated
 from spokewise.operators.mirror import Mirror
 from spokewise.rules import DEFAULT_RULES, Rules
@@ -73,10 +74,10 @@ def stream_conversions_by_week(
         )
 
     def correct(draft: Transaction, batch: DataFrame) -> None:
-        before = _CONVERTED.read(draft)
+        before = draft.store.snapshot()
         effective = _CONVERTED.merge(draft, batch)
-        taken_back = negated(count(before.join(effective, "id", "left_semi")), keys)
-        added = count(effective.where(~is_delete()))
+        taken_back = negated(count(_CONVERTED.read_ids(before, effective)), keys)
+        added = count(changed_rows(effective, columns))
         draft.replace(CONVERSIONS, add_counts(keys, draft[CONVERSIONS], taken_back, added))
 
     settings = f"{CONVERSIONS} {rules.to_json()}"

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spokewise import Rules, SourceError, TableStore
+from spokewise.operators import mirror
 from spokewise.plans.dashboard import backfill, incremental, legacy, new, refresh
 from tests.support.compare import assert_matches_sql, rows_of, sql_rows
 from tests.support.sources import add_file, change, contract, day, lease
@@ -69,9 +70,12 @@ def test_a_refresh_checks_columns_before_it_writes(spark, source_of, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("fold_at_share", [0, 1000], ids=["always_folded", "never_folded"])
 def test_updates_in_instalments_end_equal_to_a_rebuild(
-    spark, odd_tables, odd_source, source_of, tmp_path
+    spark, odd_tables, odd_source, source_of, tmp_path, monkeypatch, fold_at_share
 ):
+    monkeypatch.setattr(mirror, "FOLD_AT_SHARE", fold_at_share)
+
     def update(rules=Rules()):
         return incremental.update_monthly_counts(spark, source, rules, tmp_path)
 
