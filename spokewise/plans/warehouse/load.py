@@ -39,12 +39,23 @@ def load_source_tables(
 
 
 def _control_figures(name: str, table: DataFrame) -> DataFrame:
+    """Distinct ids are counted exactly, as bits in blocks of 64.
+
+    Ids mostly lie in order of entry, so this shuffles far fewer rows than one per id.
+    """
     nulls = reduce(add, (F.isnull(column).cast("int") for column in table.columns))
-    return table.agg(
-        F.lit(name).alias("table_name"),
-        row_count().alias("row_count"),
-        F.count_distinct("id").alias("distinct_ids"),
-        sum_or_zero(nulls).alias("null_cells"),
+    blocks = table.groupBy(F.shiftright("id", 6)).agg(
+        row_count().alias("rows"),
+        F.bit_or(F.expr("shiftleft(1L, int(id & 63))")).alias("id_bits"),
+        F.sum(nulls).alias("nulls"),
         F.min("id").alias("min_id"),
         F.max("id").alias("max_id"),
     )
+    return blocks.agg(
+        F.lit(name).alias("table_name"),
+        sum_or_zero("rows").alias("row_count"),
+        sum_or_zero(F.bit_count("id_bits")).alias("distinct_ids"),
+        sum_or_zero("nulls").alias("null_cells"),
+        F.min("min_id").alias("min_id"),
+        F.max("max_id").alias("max_id"),
+    )
