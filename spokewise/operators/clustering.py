@@ -59,12 +59,13 @@ def k_means(points: DataFrame, axes: Sequence[str], clusters: int) -> Column:
             .agg(
                 means,
                 F.count_if(F.col("nearest.cluster") != F.col("previous")).alias("moved"),
-                F.max(F.struct("nearest.distance", F.array(*axes))).alias("outlier"),
+                F.max("nearest.distance").alias("radius"),
+                F.array(*(F.max_by(axis, "nearest.distance") for axis in axes)).alias("outlier"),
             )
             .collect()
         )
         centres = [cluster.mean for cluster in found]
-        distance, outlier = max(cluster.outlier for cluster in found)
+        distance, outlier = max((cluster.radius, cluster.outlier) for cluster in found)
         if len(centres) < clusters and distance > np.finfo(float).eps:
             # A cluster is missing: start it at the worst-placed point, and settle anew.
             centres, previous = [*centres, outlier], unassigned

@@ -84,4 +84,4 @@ def _is_plain_scan(rows: DataFrame) -> bool:
 
 def hot_key_pieces(rows: DataFrame) -> int:
     """How many pieces hot rows are cut into: several per partition, as they fall at random."""
-    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * rows.sparkSession._jconf.numShufflePartitions()

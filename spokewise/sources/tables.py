@@ -100,7 +100,7 @@ class Tables:
         It is taken from the names, sizes and times of a folder's files, or from DataFrames' rows.
         """
         if self._folder is None:
-            hashes = [self[name].select(F.xxhash64(F.to_json(F.struct("*")))) for name in names]
+            hashes = [self[name].select(F.xxhash64(F.struct("*").cast("string"))) for name in names]
         else:
             listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
             files = listing.load([self._path(name) for name in names])

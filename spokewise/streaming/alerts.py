@@ -40,9 +40,9 @@ def stream_legacy_package_alerts(
     )
 
     def raise_alerts(draft: Transaction, batch: DataFrame) -> None:
-        offending = old_packages_on_new_contracts(batch, tables, rules, row_id="change_id")
-        alerts = offending.select(*draft.schema(ALERTS).names)
-        draft.append(ALERTS, BatchDays.of(batch).unseen(alerts, draft[ALERTS]))
+        changes = BatchDays.of(batch).unseen(batch, draft[ALERTS])
+        offending = old_packages_on_new_contracts(changes, tables, rules, row_id="change_id")
+        draft.append(ALERTS, offending.select(*draft.schema(ALERTS).names))
 
     settings, start = f"{ALERTS} {rules.to_json()}", empty_tables({ALERTS: _COLUMNS})
     stored = consume(suspects, output_dir, pace, settings, start, raise_alerts)

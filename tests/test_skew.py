@@ -16,6 +16,7 @@ MEASURED = """
     feed_lateness_report lease_version_at_creation lease_state_transitions employer_scorecard
     main_employer_resolution source_quality_report lease_fact_table contract_history
     stream_tier_split stream_consent_lease_match stream_version_switches package_choice_model
+    stream_legacy_package_alerts
 """.split()
 
 _HOT_CONTRACT = """(SELECT min(id) FROM contract
@@ -29,6 +30,12 @@ _HOT_VALUES = {
     "leasing_feed": {"contract_id": _HOT_CONTRACT, "id": "if(op = 'insert', id, 1)"},
 }
 
+# One change of each feed is delivered so often that its copies make up a third of the feed.
+_REPEATED_CHANGE = {
+    "contract_feed": "service_version = '2.0' AND consent_date = changed_at::DATE",
+    "leasing_feed": "state = 'active' AND change_type_id IS NULL AND config_id = 1",
+}
+
 
 @pytest.fixture(scope="module")
 def loads(sample_data, tmp_path_factory):
@@ -41,6 +48,10 @@ def loads(sample_data, tmp_path_factory):
                 for name in schema.names
             ]
             rows = database.sql(f"SELECT {', '.join(columns)} FROM {table}")
+            if table in _REPEATED_CHANGE:
+                repeated = rows.filter(_REPEATED_CHANGE[table]).order("change_id").limit(1)
+                copies = database.sql(f"FROM range({len(rows) // 2})").set_alias("copies")
+                rows = rows.union(repeated.cross(copies).select(*schema.names))
             rows.write_parquet(str(source / f"{table}.parquet"))
     with ProcessPoolExecutor(1, get_context("spawn")) as process:
         scratch = tmp_path_factory.mktemp("loads")
