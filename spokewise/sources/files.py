@@ -59,8 +59,7 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. Fails if the name is taken."""
-        draft = self._draft_of(path, text)
-        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
+        if not self._move_if_free(self._draft_of(path, text), path):
             raise FileExistsError(path)
 
     def replace_text(self, path: str, text: str) -> None:
@@ -78,12 +77,19 @@ class Files:
 
     def move_into_place(self, source: str, target: str) -> None:
         """Give a finished file its public name, taking over from an earlier file of that name."""
+        if self._move_if_free(source, target):
+            return
         rename = self._hadoop("Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         context = self._hadoop("FileContext").getFileContext(self._system.getUri(), self._settings)
         context.rename(self._path(source), self._path(target), options)
 
+    def _move_if_free(self, source: str, target: str) -> bool:
+        if self.exists(target):
+            return False
+        return self._system.rename(self._path(source), self._path(target))
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new, uniquely named folder in `parent` that lasts for the `with` block."""

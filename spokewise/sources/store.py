@@ -224,18 +224,23 @@ class TableStore:
         self.spark = spark
         self.folder = output_folder(spark, folder)
         self.files = Files(spark, self.folder)
+        last = self.files.last_name(self.path("_commits"), "[0-9]*.json")
+        self._last_seen = int(last.removesuffix(".json")) if last else 0
 
     def path(self, relative: str) -> str:
         return f"{self.folder}/{relative}"
 
     def snapshot(self) -> Snapshot:
         """The tables as of the last commit. Later commits do not change it."""
-        last = self.files.last_name(self.path("_commits"), "[0-9]*.json")
-        if last is None:
-            return Snapshot(self, 0, {}, {})
-        commit = json.loads(self.files.read_text(self.path(f"_commits/{last}")))
+        number = self._last_seen
+        while self.files.exists(self._commit_path(number + 1)):
+            number += 1
+        self._last_seen = number
+        if number == 0:
+            return Snapshot(self, number, {}, {})
+        commit = json.loads(self.files.read_text(self._commit_path(number)))
         tables = {name: _Table(**table) for name, table in commit["tables"].items()}
-        return Snapshot(self, int(last.removesuffix(".json")), tables, commit["notes"])
+        return Snapshot(self, number, tables, commit["notes"])
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot()[name]
@@ -249,7 +254,7 @@ class TableStore:
         if (draft._tables, draft.notes) != (start._tables, start.notes):
             tables = {name: asdict(table) for name, table in draft._tables.items()}
             commit = json.dumps({"tables": tables, "notes": draft.notes}, sort_keys=True)
-            self.files.create_text(self.path(f"_commits/{draft.number:012d}.json"), commit)
+            self.files.create_text(self._commit_path(draft.number), commit)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and abandoned writes, which no later commit will need.
@@ -268,3 +273,6 @@ class TableStore:
             and int(match["commit"]) <= last.number
             and f"{name}/{write}" not in used
         ]
+
+    def _commit_path(self, number: int) -> str:
+        return self.path(f"_commits/{number:012d}.json")
