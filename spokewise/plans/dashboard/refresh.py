@@ -50,19 +50,28 @@ def refresh_dashboard(
     resume_key = hashlib.sha256(f"{state} {rules.to_json()} {VERSION}".encode()).hexdigest()[:16]
 
     with TableStore(spark, output_dir).transaction() as release:
-        base = condensed(dashboard_leases(tables, rules), rules)
-        release.replace("lease_base", base, resume_key=resume_key)
-        leases = release["lease_base"]
-        datasets = {
-            "legacy_conversion_dataset": as_sheet(legacy_dataset_of(leases, rules)),
-            "new_conversion_dataset": as_sheet(new_dataset_of(leases, tables, rules)),
-            "consent_listing": consent_listing(spark, pinned, rules),
-            "rollout_totals": as_sheet(totals_of(leases, tables, rules)),
-            "conversions_by_iso_week": as_sheet(conversions_by_iso_week(spark, pinned, rules)),
-            "leases_by_state": as_sheet(states_of(leases, rules)),
-        }
         publish = partial(release.replace, file_format="csv", resume_key=resume_key)
-        concurrently(spark, *(partial(publish, name, rows) for name, rows in datasets.items()))
+
+        def publish_lease_figures() -> None:
+            base = condensed(dashboard_leases(tables, rules), rules)
+            publish("lease_base", base, file_format="parquet")
+            leases = release["lease_base"]
+            sheets = {
+                "legacy_conversion_dataset": legacy_dataset_of(leases, rules),
+                "new_conversion_dataset": new_dataset_of(leases, tables, rules),
+                "rollout_totals": totals_of(leases, tables, rules),
+                "leases_by_state": states_of(leases, rules),
+            }
+            writes = (partial(publish, name, as_sheet(rows)) for name, rows in sheets.items())
+            concurrently(spark, *writes)
+
+        weeks = as_sheet(conversions_by_iso_week(spark, pinned, rules))
+        concurrently(
+            spark,
+            publish_lease_figures,
+            partial(publish, "consent_listing", consent_listing(spark, pinned, rules)),
+            partial(publish, "conversions_by_iso_week", weeks),
+        )
         publish("manifest", as_sheet(_manifest(release)))
     release.publish_index()
     return release["manifest"]
