@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.skew import estimated_bytes, fits_broadcast, hot_key_pieces, hot_key_test
+from spokewise.operators.skew import estimated_bytes, find_hot_keys, fits_broadcast
 
 # A code table up to this size is broadcast even where automatic broadcasts are switched off.
 _CODE_TABLE_BYTES = 1024 * 1024
@@ -24,17 +24,16 @@ def join_skewed(
     """An inner, left or semi join in which a few keys may hold most of `rows`.
 
     If `other` is small, Spark broadcasts it and no row moves. Otherwise the rows of hot keys are
-    salted by their `spread_by` column, and only their partners in `other` are copied to every
-    salt. Adaptive execution alone would not do: it leaves a hot partition whole whenever the next
-    step joins or groups on the same key.
+    salted by their `spread_by` column, each key with as many salts as its rows call for, and only
+    their partners in `other` are copied to every salt. Adaptive execution alone would not do: it
+    leaves a hot partition whole whenever the next step joins or groups on the same key.
 
     If `rows` is costly to compute, name a cheap frame `like` it in which to look for hot keys.
     """
-    is_hot = None if fits_broadcast(other) else hot_key_test(like or rows, keys)
-    if is_hot is None:
+    if fits_broadcast(other) or not (hot := find_hot_keys(like or rows, keys)):
         return rows.join(other, list(keys), how)
 
-    copies = F.when(is_hot, hot_key_pieces(rows)).otherwise(1)
+    copies = hot.pieces
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), copies))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.sources.scratch import materialize
 
-# A key with this many rows is hot. The session setting overrides it.
+# No key with fewer rows is hot. The session setting overrides it.
 HOT_KEY_ROWS = 100_000
 HOT_KEY_ROWS_SETTING = "spark.spokewise.hotKeyRows"
 
 # A key right at that limit turns up about this often in the sample.
 _SAMPLE_HITS = 50
 
-# The sample comes from about this many files, so that its cost does not grow with the table.
-SAMPLE_FILES = 64
-
-# Any key after these holds under a thousandth of the rows and is handled the ordinary way.
-_MAX_HOT_KEYS = 1000
-
 
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's estimate from the sizes of the files read. It takes no credit for filters."""
@@ -41,47 +38,75 @@ def measured(frame: DataFrame) -> DataFrame:
     return frame if fits_broadcast(frame) else materialize(frame)
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the hot values of `keys` in `rows`, or None if there are none.
+def hot_key_limit(spark: SparkSession, total_rows: float = 0) -> float:
+    """The rows from which a key is hot: half of what a shuffle partition gets, if that is many."""
+    least = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    return max(least, total_rows / _most_hot_keys(spark))
+
+
+def _most_hot_keys(spark: SparkSession) -> int:
+    return 2 * spark._jconf.numShufflePartitions()
+
 
-    Unless `rows` is small, this runs a job over a thin sample of its key columns. The answer only
-    ever decides where rows go, never what a result is.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of the hot keys, each with the number of pieces that its rows call for.
+
+    By the definition of hot, there are at most two such keys per shuffle partition.
     """
-    if fits_broadcast(rows):
-        return None
-    rows, share = _from_some_files(rows)
-    limit = share * int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLE_HITS / limit)
-    key_hash = F.xxhash64(F.struct(*keys))
-    hottest = (
-        rows.select(key_hash.alias("key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") >= limit * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
-    )
-    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
 
+    key_hash: Column
+    pieces_by_hash: dict[int, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces_by_hash)
 
-def _from_some_files(rows: DataFrame) -> tuple[DataFrame, float]:
-    """The rows of a random choice of files, and the share of all files that these make up."""
-    files = len(rows._jdf.inputFiles()) if _is_plain_scan(rows) else 0
-    if files <= SAMPLE_FILES:
-        return rows, 1.0
-    is_chosen = F.pmod(F.xxhash64("_metadata.file_path"), files) < SAMPLE_FILES
-    return rows.where(is_chosen), SAMPLE_FILES / files
+    @property
+    def is_hot(self) -> Column:
+        return self.key_hash.isin(list(self.pieces_by_hash))
 
+    @property
+    def total_pieces(self) -> int:
+        return sum(self.pieces_by_hash.values())
 
-def _is_plain_scan(rows: DataFrame) -> bool:
-    """Whether each row still knows its file, which ends with a union, a join or an aggregate."""
-    step = rows._jdf.queryExecution().analyzed()
-    while step.nodeName() in ("Project", "Filter"):
-        step = step.child()
-    return step.metadataOutput().nonEmpty()
+    @property
+    def pieces(self) -> Column:
+        """The pieces of a row's key, which is 1 for an ordinary key."""
+        hashes = defaultdict(list)
+        for key_hash, pieces in self.pieces_by_hash.items():
+            hashes[pieces].append(key_hash)
+        choices = [F.when(self.key_hash.isin(hashes[pieces]), pieces) for pieces in hashes]
+        return F.coalesce(*choices, F.lit(1))
 
 
-def hot_key_pieces(rows: DataFrame) -> int:
-    """How many pieces hot rows are cut into: several per partition, as they fall at random."""
-    return 4 * rows.sparkSession._jconf.numShufflePartitions()
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The values of `keys` that have too many of `rows` for one task.
+
+    Unless `rows` is small, this runs a job over a thin sample of its key columns. The sample comes
+    from every file, since the rows of a key often lie together. The answer only ever decides where
+    rows go, never what a result is.
+    """
+    spark, key_hash = rows.sparkSession, F.xxhash64(F.struct(*keys))
+    if fits_broadcast(rows):
+        return HotKeys(key_hash, {})
+    fraction = min(1.0, _SAMPLE_HITS / hot_key_limit(spark))
+    # The rollup adds the total as the largest count. After it comes every key that can be hot.
+    largest = (
+        rows.select(key_hash.alias("key_hash"))
+        .sample(fraction, seed=0)
+        .rollup("key_hash")
+        .agg((F.count("*") / fraction).alias("rows"))
+        .where(F.col("rows") >= hot_key_limit(spark))
+        .orderBy(F.desc("rows"))
+        .take(_most_hot_keys(spark) + 1)
+    )
+    counts = dict(largest)
+    limit = hot_key_limit(spark, counts.pop(None, 0))
+    # Pieces fall on tasks at random, so they are kept to half the limit. Powers of two keep the
+    # different numbers few, and so the test of a row short.
+    pieces = {
+        key: 2 ** math.ceil(math.log2(2 * count / limit))
+        for key, count in counts.items()
+        if count >= limit
+    }
+    return HotKeys(key_hash, pieces)

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokewise.operators.skew import hot_key_pieces, hot_key_test
+from spokewise.operators.skew import find_hot_keys
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -134,11 +134,11 @@ def line_up(
 
     If `rows` is costly to compute, name a cheap frame `like` it in which to look for hot keys.
     """
-    is_hot = hot_key_test(like or rows, keys)
-    if is_hot is None:
+    if not (hot := find_hot_keys(like or rows, keys)):
         return LinedUp(keys, order, rows)
+    is_hot = hot.is_hot
     # Spark fixes the bounds of the ranges once, so a task that is run again sees the same slice.
-    ranges = rows.where(is_hot).repartitionByRange(hot_key_pieces(rows), *keys, *order)
+    ranges = rows.where(is_hot).repartitionByRange(hot.total_pieces, *keys, *order)
     sliced = ranges.withColumn("_slice", F.spark_partition_id())
     return LinedUp(keys, order, rows.where(~is_hot), sliced)
 
@@ -146,13 +146,14 @@ def line_up(
 def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
     """Add to each row the named aggregates over its group. `keys` must not be null.
 
-    Ordinary groups share one shuffle. Hot groups are few by definition, so their figures are
-    broadcast back to rows that never move.
+    Ordinary groups share one shuffle. Hot groups are at most two per shuffle partition, so their
+    figures are broadcast back to rows that never move.
     """
-    is_hot, group = hot_key_test(rows, keys), Window.partitionBy(*keys)
+    hot_keys, group = find_hot_keys(rows, keys), Window.partitionBy(*keys)
     in_window = {name: figure.over(group) for name, figure in figures.items()}
-    if is_hot is None:
+    if not hot_keys:
         return rows.withColumns(in_window)
+    is_hot = hot_keys.is_hot
     hot = rows.where(is_hot)
     summary = hot.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
     ordinary = rows.where(~is_hot).withColumns(in_window)

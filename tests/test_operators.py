@@ -4,6 +4,7 @@ import random
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -13,12 +14,7 @@ from pyspark.sql import functions as F
 from spokewise.operators.joins import join_skewed
 from spokewise.operators.paths import follow_links
 from spokewise.operators.ranking import rank_by_size
-from spokewise.operators.skew import (
-    HOT_KEY_ROWS_SETTING,
-    SAMPLE_FILES,
-    hot_key_pieces,
-    hot_key_test,
-)
+from spokewise.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys
 from spokewise.operators.windows import Running, line_up
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -37,20 +33,43 @@ def skewed_rows(spark):
 
 def test_hot_keys_are_found_from_a_sample(as_if_large, configure, skewed_rows):
     configure({HOT_KEY_ROWS_SETTING: 500})
-    hot_rows = skewed_rows.where(hot_key_test(skewed_rows, ["key"]))
+    hot_rows = skewed_rows.where(find_hot_keys(skewed_rows, ["key"]).is_hot)
     assert set(rows_of(hot_rows, "key")) == {(7,), (None,)}
-    assert hot_key_test(skewed_rows, ["id"]) is None
+    assert not find_hot_keys(skewed_rows, ["id"])
 
 
-@pytest.mark.parametrize("after_union", [False, True])
-def test_hot_keys_of_a_table_with_many_files(
-    spark, as_if_large, configure, skewed_rows, tmp_path, after_union
-):
-    configure({HOT_KEY_ROWS_SETTING: 500})
-    skewed_rows.repartition(2 * SAMPLE_FILES).write.parquet(str(tmp_path / "rows"))
-    rows = spark.read.parquet(str(tmp_path / "rows")).where("key IS NOT NULL").toDF("id", "owner")
-    is_hot = hot_key_test(rows.union(rows) if after_union else rows, ["owner"])
-    assert set(rows_of(rows.where(is_hot), "owner")) == {(7,)}
+def test_hot_keys_that_lie_in_few_of_many_files(spark, as_if_large, configure, tmp_path):
+    configure(
+        {
+            HOT_KEY_ROWS_SETTING: 500,
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.enabled": False,
+        }
+    )
+    for file in range(1100):
+        ids = range(1000 * file, 1000 * file + (1000 if file < 30 else 10))
+        keys = [-1 - file // 3] * len(ids) if file < 30 else ids
+        pq.write_table(pa.table({"id": ids, "key": keys}), tmp_path / f"{file}.parquet")
+    rows = spark.read.parquet(str(tmp_path))
+
+    found = rows.where(find_hot_keys(rows, ["key"]).is_hot).select("key").distinct()
+    assert sorted(rows_of(found)) == [(key,) for key in range(-10, 0)]
+    lined_up = line_up(rows, ["key"], ["id"]).with_previous("id", "before").rows()
+    per_task = lined_up.groupBy("key", F.spark_partition_id()).agg(F.count("before").alias("rows"))
+    assert per_task.agg(F.max("rows")).first()[0] < 1500
+
+
+def test_a_key_gets_as_many_pieces_as_its_rows_call_for(spark, as_if_large, configure):
+    configure({HOT_KEY_ROWS_SETTING: 50, "spark.sql.shuffle.partitions": 200})
+    rows = numbers(spark, key=[1] * 49 + [2] * 51 + [3] * 3200)
+    pieces = rows.select("key", find_hot_keys(rows, ["key"]).pieces).distinct()
+    assert dict(rows_of(pieces)) == {1: 1, 2: 4, 3: 128}
+
+
+def test_no_hot_key_is_left_out_however_many_there_are(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": 1000})
+    rows = spark.range(12_000, numPartitions=1).select((F.col("id") % 1200).alias("key"))
+    assert len(find_hot_keys(rows, ["key"]).pieces_by_hash) == 1200
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -88,7 +107,7 @@ def test_windows_over_slices_equal_ordinary_windows(spark, as_if_large, keys):
             Running("sum", F.sum, "value", overall="total"),
         )
     )
-    assert len(set(rows_of(lined_up.sliced, "_slice"))) == hot_key_pieces(frame)
+    assert len(set(rows_of(lined_up.sliced, "_slice"))) == find_hot_keys(frame, keys).total_pieces
 
     whole = Window.partitionBy(*keys)
     plain = [f("value").over(whole.orderBy(*order)) for f in (F.lag, F.lead, F.min, F.max, F.sum)]
