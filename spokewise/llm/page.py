@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from html import unescape
 
@@ -198,13 +198,14 @@ class Page:
 
     def _parse(self, html: str) -> None:
         """Build the tree, ending elements where a browser would and ignoring stray end tags."""
-        current, open_tags, position, after_break = self._elements[0], Counter(), 0, False
+        current, position, after_break = self._elements[0], 0, False
+        open_by_tag: dict[str, list[_Element]] = defaultdict(list)
 
         def end(tag: str) -> None:
             nonlocal current
             while True:
                 ended, current = current, current.parent
-                open_tags[ended.tag] -= 1
+                open_by_tag[ended.tag].pop()
                 if ended.block is ended:
                     self._runs.append(None)
                 if ended.tag == tag:
@@ -222,7 +223,9 @@ class Page:
                 self._runs.append(None if after_break else (current, " "))
                 after_break = True
             elif is_end:
-                if open_tags[tag] and (tag in _BLOCKS or self._is_open_inline(current, tag)):
+                # The end tag of an inline element cannot end a block.
+                opened = open_by_tag[tag]
+                if opened and (tag in _BLOCKS or opened[-1].block is current.block):
                     end(tag)
             else:
                 if tag in _BLOCKS:
@@ -231,17 +234,10 @@ class Page:
                     self._runs.append(None)
                 if tag not in _VOID and not _closes_itself(attributes):
                     current = _Element(tag, attributes, current)
-                    open_tags[tag] += 1
+                    open_by_tag[tag].append(current)
                     self._elements.append(current)
         self._add_text(current, html[position:])
 
-    @staticmethod
-    def _is_open_inline(element: _Element, tag: str) -> bool:
-        """Whether `tag` is open within the current block. Its end tag cannot end a block."""
-        while element is not element.block and element.tag != tag:
-            element = element.parent
-        return element.tag == tag
-
     def _add_text(self, element: _Element, text: str) -> None:
         if element.in_header and element.block.tag not in _HEADINGS:
             return
