@@ -16,7 +16,7 @@ from spokewise.functions.measures import clamp, row_count
 _GRID_STEPS, _GRID_EDGE = 4, 16
 
 _RESTARTS = 10
-_MAX_PASSES = 50
+_GRID_PASSES = 50
 
 # The clusters are settled when no more than this share of points is nearer to another mean.
 _SETTLED = 0.01
@@ -33,12 +33,13 @@ def standardized(points: DataFrame, columns: Sequence[str]) -> list[Column]:
     ]
 
 
-def k_means(points: DataFrame, axes: Sequence[str], clusters: int) -> Column:
+def k_means(points: DataFrame, axes: Sequence[str], clusters: int, max_passes: int = 500) -> Column:
     """The number of each point's cluster, for up to three standardized `axes`.
 
     Plain k-means reads the data dozens of times for each start, and one start may end in a poor
     optimum. So one pass sums the points into a bounded grid, on which many starts are cheap, and
-    the best of them is then corrected on the real points, usually within two more passes.
+    the best of them is then corrected on the real points, usually within two more passes. Clusters
+    that have not settled after `max_passes` are an error.
     """
     cells = [clamp(F.floor(F.col(axis) * _GRID_STEPS), -_GRID_EDGE, _GRID_EDGE) for axis in axes]
     means = F.array(*map(F.avg, axes)).alias("mean")
@@ -51,7 +52,7 @@ def k_means(points: DataFrame, axes: Sequence[str], clusters: int) -> Column:
     centres = min(fits, key=lambda fit: fit[0])[1].tolist()
 
     previous = unassigned = F.lit(-1)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         nearest = _nearest(axes, centres)
         found = sorted(
             points.select(*axes, nearest.alias("nearest"), previous.alias("previous"))
@@ -73,7 +74,7 @@ def k_means(points: DataFrame, axes: Sequence[str], clusters: int) -> Column:
             return previous
         else:
             previous = nearest["cluster"]
-    return nearest["cluster"]
+    raise RuntimeError(f"The clusters have not settled in {max_passes} passes")
 
 
 def _nearest(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
@@ -101,7 +102,7 @@ def _fit_grid(
         odds = weights * distances(centres).min(axis=1)
 
     labels = None
-    for _ in range(_MAX_PASSES):
+    for _ in range(_GRID_PASSES):
         labels, previous = distances(centres).argmin(axis=1), labels
         if np.array_equal(labels, previous):
             break

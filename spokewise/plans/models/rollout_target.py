@@ -18,8 +18,8 @@ from spokewise.sources.tables import Source, Tables
 # Standard deviations on either side of a 90 percent range.
 _MARGIN = 1.645
 
-# A date further ahead than this says only "not at this pace".
-_HORIZON_WEEKS = 52 * 50
+# Gains and losses that cancel out leave a rounding error beyond these digits, which is no growth.
+_DRIFT_DIGITS = 15
 
 
 def rollout_target_forecast(
@@ -38,6 +38,7 @@ def rollout_target_forecast(
 
     The `status` of the single row is `reached`, `forecast`, or `stalled` if coverage is not
     growing. Only a forecast has dates, and it has no `latest_date` if a stall cannot be ruled out.
+    However slow the growth, a date is left out only if it lies beyond the year 9999.
     """
     tables = Tables(spark, source)
     last_change = tables["contract_feed"].agg(F.max(day_of("changed_at"))).first()[0]
@@ -50,21 +51,22 @@ def rollout_target_forecast(
     pace = weeks.withColumn("step", F.lag(uncovered).over(Window.orderBy("look")) - uncovered).agg(
         sum_or_zero("total", where=is_now).alias("total_employees"),
         sum_or_zero("covered", where=is_now).alias("covered_employees"),
-        F.avg("step").alias("drift"),
+        F.round(F.avg("step"), _DRIFT_DIGITS).alias("drift"),
         F.var_samp("step").alias("variance"),
         F.count("step").alias("steps"),
     )
 
     target = percent_of(F.col("total_employees"), rules.target_percent)
     is_reached = (F.col("total_employees") > 0) & (F.col("covered_employees") >= target)
+    is_growing = F.col("drift") > 0
     dates = {
         name: F.when(
-            ~is_reached & (F.col("drift") > 0) & (ahead <= _HORIZON_WEEKS),
+            ~is_reached & is_growing & (ahead * 7 <= (date.max - as_of).days),
             F.date_add(F.lit(as_of), F.ceil(ahead * 7).cast("int")),
         )
         for name, ahead in _weeks_ahead(rules).items()
     }
-    statuses = {"reached": is_reached, "forecast": F.isnotnull("expected_date")}
+    statuses = {"reached": is_reached, "forecast": is_growing}
     return (
         pace.withColumn("covered_share", ratio("covered_employees", "total_employees"))
         .withColumns(dates)

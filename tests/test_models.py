@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from spokewise import Rules
+from spokewise.operators.clustering import k_means
 from spokewise.plans.models.lease_volume import lease_volume_forecast
 from spokewise.plans.models.opt_out import opt_out_propensity, score_opt_out
 from spokewise.plans.models.package_choice import package_choice_model
@@ -186,12 +187,24 @@ def test_segments_are_filled_when_an_outlier_squeezes_the_rest_together(spark, s
     assert set(table_of(employer_segments(spark, source)).segment) == {0, 1, 2, 3, 4}
 
 
-def test_an_earlier_rollout_forecast_brackets_what_then_happened(spark, sample_data):
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    points = spark.range(100).selectExpr("id / 100 AS x")
+    with pytest.raises(RuntimeError, match="not settled"):
+        k_means(points, ["x"], 3, max_passes=1)
+
+
+@pytest.mark.parametrize(
+    ("made_on", "percent"),
+    [("2026-04-30", 55), ("2026-01-31", 45), ("2026-02-28", 50), ("2026-06-30", 55)],
+)
+def test_an_earlier_rollout_forecast_brackets_what_then_happened(
+    spark, sample_data, made_on, percent
+):
     def outlook(as_of):
-        rules = Rules(target_percent=55)
+        rules = Rules(target_percent=percent)
         return rollout_target_forecast(spark, sample_data / "sf0.1", rules, as_of).first()
 
-    forecast = outlook(day("2026-04-30"))
+    forecast = outlook(day(made_on))
     assert forecast.earliest_date < forecast.expected_date < forecast.latest_date
     assert outlook(forecast.earliest_date).status == "forecast"
     assert outlook(min(forecast.latest_date, day("2026-12-17"))).status == "reached"
@@ -215,7 +228,21 @@ def test_a_reversal_in_the_feed_stalls_the_rollout(spark, source_of):
     source = source_of(contract=[contract(1), contract(2)], contract_feed=[reversal])
     row = rollout_target_forecast(spark, source).first()
     assert (row.as_of, row.covered_share) == (day("2026-10-01"), 0.5)
-    assert (row.status, row.expected_date) == ("stalled", None)
+    assert row.status == "stalled"
+    assert row.earliest_date is row.expected_date is row.latest_date is None
+
+
+@pytest.mark.parametrize(("waiting", "has_date"), [(100_000, True), (2_000_000_000, False)])
+def test_slow_growth_is_no_stall(spark, source_of, waiting, has_date):
+    source = source_of(
+        contract=[
+            contract(1, service_version="1.0", employee_count=waiting),
+            contract(2, consent_date="2026-08-01", employee_count=1000),
+        ]
+    )
+    row = rollout_target_forecast(spark, source).first()
+    assert row.status == "forecast" and row.weekly_rate > 0
+    assert row.expected_date > day("2080-01-01") if has_date else row.expected_date is None
 
 
 def test_models_of_empty_tables(spark, empty_source):
