@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.skew import estimated_bytes, find_hot_keys, fits_broadcast
+from spokewise.operators.skew import estimated_bytes, find_hot_keys, find_hot_pairs, fits_broadcast
 
 # A code table up to this size is broadcast even where automatic broadcasts are switched off.
 _CODE_TABLE_BYTES = 1024 * 1024
 
+# A Bloom filter has at most this many words of 64 bits, which bounds its broadcast. With eight
+# million keys in it, about one in twenty of the other keys still passes.
+_BLOOM_WORDS = 1 << 20
+
 
 def join_skewed(
     rows: DataFrame,
@@ -39,6 +43,55 @@ def join_skewed(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    The pairs of such a key are laid out as a square of cells. A left row goes to all cells of one
+    line and a right row to all cells of one column, so each pair meets once, in one of many tasks.
+    """
+    if not (hot := find_hot_pairs(left, right, keys)):
+        return left.join(right, list(keys))
+
+    side = F.when(hot.is_hot, F.ceil(2 * F.sqrt(hot.pieces))).otherwise(1)
+
+    def spread(rows: DataFrame, row_id: str, own: str, every: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64(row_id), side))
+        return placed.withColumn(every, F.explode(F.sequence(F.lit(0), side - 1)))
+
+    # With a fixed number of partitions, the cells stay apart however few bytes go into them.
+    cell = [*keys, "_line", "_column"]
+    return (
+        spread(left, left_id, "_line", "_column")
+        .repartition(left.sparkSession._jconf.numShufflePartitions(), *cell)
+        .join(spread(right, right_id, "_column", "_line"), cell)
+        .drop("_line", "_column")
+    )
+
+
+def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose `key` is in `wanted` and a few others, found by a Bloom filter in place."""
+    key_hash = F.xxhash64(key)
+    word = F.pmod(key_hash, F.lit(_BLOOM_WORDS))
+    one, two, three = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key_hash, at).cast("int"))
+        for at in (40, 46, 52)
+    )
+    bits = one.bitwiseOR(two).bitwiseOR(three)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is in `wanted`. Hardly any others are shuffled, even if it is large."""
+    keys = wanted.select(key)
+    if not fits_broadcast(keys):
+        rows = maybe_among(rows, keys, key)
+    return rows.join(keys, key, "left_semi").select(*rows.columns)
+
+
 def look_up(rows: DataFrame, codes: DataFrame, key: str) -> DataFrame:
     """Add the columns of a code table, as nulls where the code is null or unknown."""
     is_small = estimated_bytes(codes) <= _CODE_TABLE_BYTES

@@ -38,7 +38,7 @@ def measured(frame: DataFrame) -> DataFrame:
     return frame if fits_broadcast(frame) else materialize(frame)
 
 
-def hot_key_limit(spark: SparkSession, total_rows: float = 0) -> float:
+def _hot_key_limit(spark: SparkSession, total_rows: float = 0) -> float:
     """The rows from which a key is hot: half of what a shuffle partition gets, if that is many."""
     least = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     return max(least, total_rows / _most_hot_keys(spark))
@@ -86,27 +86,49 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     from every file, since the rows of a key often lie together. The answer only ever decides where
     rows go, never what a result is.
     """
-    spark, key_hash = rows.sparkSession, F.xxhash64(F.struct(*keys))
+    key_hash = _key_hash(keys)
     if fits_broadcast(rows):
         return HotKeys(key_hash, {})
-    fraction = min(1.0, _SAMPLE_HITS / hot_key_limit(spark))
+    fraction = min(1.0, _SAMPLE_HITS / _hot_key_limit(rows.sparkSession))
+    sample = rows.select(key_hash.alias("key_hash")).sample(fraction, seed=0)
+    return HotKeys(key_hash, _pieces_by_hash(sample, F.count("*") / fraction))
+
+
+def find_hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The values of `keys` for which joining two tables reads or makes too many rows for one task.
+
+    Few rows on each side can make very many pairs, so both are counted in full, however small.
+    """
+    key_hash = _key_hash(keys)
+    lefts, rights = (
+        side.select(key_hash.alias("key_hash"), F.lit(is_left).alias("is_left"))
+        for side, is_left in ((left, True), (right, False))
+    )
+    pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
+    loads = lefts.union(rights).groupBy("key_hash").agg((pairs + F.count("*")).alias("load"))
+    return HotKeys(key_hash, _pieces_by_hash(loads, F.sum("load")))
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.struct(*keys))
+
+
+def _pieces_by_hash(hashes: DataFrame, rows: Column) -> dict[int, int]:
+    """The pieces of each `key_hash` that is hot, going by the aggregate `rows`."""
+    spark = hashes.sparkSession
     # The rollup adds the total as the largest count. After it comes every key that can be hot.
-    largest = (
-        rows.select(key_hash.alias("key_hash"))
-        .sample(fraction, seed=0)
-        .rollup("key_hash")
-        .agg((F.count("*") / fraction).alias("rows"))
-        .where(F.col("rows") >= hot_key_limit(spark))
+    counts = dict(
+        hashes.rollup("key_hash")
+        .agg(rows.alias("rows"))
+        .where(F.col("rows") >= _hot_key_limit(spark))
         .orderBy(F.desc("rows"))
         .take(_most_hot_keys(spark) + 1)
     )
-    counts = dict(largest)
-    limit = hot_key_limit(spark, counts.pop(None, 0))
+    limit = _hot_key_limit(spark, counts.pop(None, 0))
     # Pieces fall on tasks at random, so they are kept to half the limit. Powers of two keep the
     # different numbers few, and so the test of a row short.
-    pieces = {
+    return {
         key: 2 ** math.ceil(math.log2(2 * count / limit))
         for key, count in counts.items()
         if count >= limit
     }
-    return HotKeys(key_hash, pieces)

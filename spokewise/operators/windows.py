@@ -143,13 +143,15 @@ def line_up(
     return LinedUp(keys, order, rows.where(~is_hot), sliced)
 
 
-def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+def with_group_figures(
+    rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None, **figures: Column
+) -> DataFrame:
     """Add to each row the named aggregates over its group. `keys` must not be null.
 
     Ordinary groups share one shuffle. Hot groups are at most two per shuffle partition, so their
-    figures are broadcast back to rows that never move.
+    figures are broadcast back to rows that never move. `like` is as in `line_up`.
     """
-    hot_keys, group = find_hot_keys(rows, keys), Window.partitionBy(*keys)
+    hot_keys, group = find_hot_keys(like or rows, keys), Window.partitionBy(*keys)
     in_window = {name: figure.over(group) for name, figure in figures.items()}
     if not hot_keys:
         return rows.withColumns(in_window)

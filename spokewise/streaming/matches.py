@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.dates import day_of, whole_seconds_between
 from spokewise.functions.predicates import is_delete, is_insert, is_on_new_version
 from spokewise.operators.changes import with_change_day
-from spokewise.operators.joins import join_skewed
+from spokewise.operators.joins import join_many_to_many
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.store import Transaction
 from spokewise.sources.tables import Source, Tables
@@ -71,7 +71,8 @@ def stream_consent_lease_match(
 def _matches(consents_from: DataFrame, bookings_from: DataFrame, within_days: int) -> DataFrame:
     """Join on contract and week, with a consent entered under every week that it reaches.
 
-    That spreads a busy contract over its weeks, and a booking meets only the consents near it.
+    That spreads a busy contract over its weeks, and a booking meets only the consents near it. A
+    week that still has too many pairs is shared among many tasks.
     """
     day = F.unix_date(day_of("changed_at"))
     week, last_week = F.floor(day / 7), F.floor((day + within_days) / 7)
@@ -83,8 +84,9 @@ def _matches(consents_from: DataFrame, bookings_from: DataFrame, within_days: in
     )
     seconds = whole_seconds_between("consented_at", "changed_at")
     bookings = bookings_from.where(~F.col("is_consent")).withColumn("week", week)
+    keys = ["contract_id", "week"]
     return (
-        join_skewed(bookings, consents, ["contract_id", "week"], "change_id")
+        join_many_to_many(bookings, consents, keys, "change_id", "consent_change_id")
         .where(seconds.between(0, within_days * _SECONDS_PER_DAY - 1))
         .select(
             "consent_change_id",

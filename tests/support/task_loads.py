@@ -4,20 +4,47 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from pathlib import Path
+from typing import NamedTuple
 
 from spokewise import build_session
 from spokewise.catalog import JOBS
 from spokewise.operators.skew import HOT_KEY_ROWS_SETTING
+from tests.support.settings import changed_settings
 
 
-def shuffle_loads(names: Iterable[str], source: Path, scratch: Path) -> dict[str, list[list[int]]]:
-    """For each job and each of its stages, the shuffled rows that every task read.
+class Load(NamedTuple):
+    """The rows that one task took from a shuffle, gave to one, and stored."""
 
-    This starts a session of its own and so needs its own process. Broadcasts and adaptive
-    execution are off, so that only the jobs' own handling of hot keys is at work.
+    read: int
+    shuffled: int
+    stored: int
+
+
+class Run(NamedTuple):
+    """A job on a source, with session settings and options of its own and a step `before` it."""
+
+    job: str
+    source: Path
+    settings: Mapping[str, object] = {}
+    options: Mapping[str, object] = {}
+    before: Callable[[], None] | None = None
+
+
+def task_loads(runs: Mapping[str, Run], scratch: Path) -> dict[str, list[list[Load]]]:
+    """For each run and each of its stages, the load of every task.
+
+    The runs get a process and a session of their own. Broadcasts and adaptive execution are off
+    unless a run says otherwise, so that only the jobs' own handling of hot keys is at work.
     """
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        return process.submit(_measure, runs, scratch).result()
+
+
+def _measure(runs: Mapping[str, Run], scratch: Path) -> dict[str, list[list[Load]]]:
     (scratch / "events").mkdir()
     spark = build_session(
         {
@@ -37,9 +64,13 @@ def shuffle_loads(names: Iterable[str], source: Path, scratch: Path) -> dict[str
         }
     )
     spark.sparkContext.setLogLevel("ERROR")
-    for name in names:
+    for name, run in runs.items():
+        if run.before:
+            run.before()
         spark.sparkContext.setLocalProperty("measured", name)
-        JOBS[name](spark, source).write.format("noop").mode("append").save()
+        with changed_settings(spark, run.settings):
+            result = JOBS[run.job](spark, run.source, **run.options)
+            result.write.format("noop").mode("append").save()
     spark.stop()
 
     owners, loads = {}, defaultdict(lambda: defaultdict(list))
@@ -49,6 +80,11 @@ def shuffle_loads(names: Iterable[str], source: Path, scratch: Path) -> dict[str
             if event["Event"] == "SparkListenerStageSubmitted":
                 owners[event["Stage Info"]["Stage ID"]] = event["Properties"]["measured"]
             elif event["Event"] == "SparkListenerTaskEnd":
-                stage, read = event["Stage ID"], event["Task Metrics"]["Shuffle Read Metrics"]
-                loads[owners[stage]][stage].append(read["Total Records Read"])
+                stage, metrics = event["Stage ID"], event["Task Metrics"]
+                load = Load(
+                    metrics["Shuffle Read Metrics"]["Total Records Read"],
+                    metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+                    metrics["Output Metrics"]["Records Written"],
+                )
+                loads[owners[stage]][stage].append(load)
     return {name: list(stages.values()) for name, stages in loads.items()}

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spokewise.operators.joins import join_skewed
+from spokewise.operators.joins import among, join_many_to_many, join_skewed, maybe_among
 from spokewise.operators.paths import follow_links
 from spokewise.operators.ranking import rank_by_size
 from spokewise.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys
@@ -86,6 +86,19 @@ def test_salting_spreads_hot_keys_and_keeps_the_result(
     assert max(loads) < sum(loads) / 3
 
 
+def test_a_key_with_many_rows_on_both_sides_keeps_all_its_pairs(spark, as_if_large, skewed_rows):
+    keys = [*[7] * 20, None, *range(1000, 1100)]
+    other = numbers(spark, key=keys, label=range(len(keys)))
+    joined = join_many_to_many(skewed_rows, other, ["key"], "id", "label")
+    assert_same_rows(joined, rows_of(skewed_rows.join(other, "key")))
+
+
+def test_the_bloom_filter_passes_all_wanted_rows_and_few_others(spark, as_if_large):
+    rows, wanted = spark.range(300_000), spark.range(0, 300_000, 3)
+    assert 100_000 <= maybe_among(rows, wanted, "id").count() < 100_100
+    assert among(rows, wanted, "id").count() == 100_000
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_windows_over_slices_equal_ordinary_windows(spark, as_if_large, keys):
     draw = random.Random(0).choices
