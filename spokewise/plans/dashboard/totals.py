@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.measures import row_count, sum_or_zero
@@ -15,14 +15,12 @@ from spokewise.functions.predicates import (
 )
 from spokewise.plans.dashboard.lease_base import WEIGHT, dashboard_leases
 from spokewise.rules import DEFAULT_RULES, Rules
-from spokewise.sources.spreadsheet import publish_sheet
-from spokewise.sources.store import TableStore
+from spokewise.sources.spreadsheet import publish_folder, publish_sheet
 from spokewise.sources.tables import Source, Tables
 
 
-def _opt_outs(tables: Tables, rules: Rules) -> DataFrame:
-    declined = tables.contracts.where(is_existing(rules) & has_opted_out(rules))
-    return declined.agg(row_count().alias("opt_out_contracts"))
+def _has_declined(rules: Rules) -> Column:
+    return is_existing(rules) & has_opted_out(rules)
 
 
 def _without_service(leases: DataFrame, rules: Rules) -> DataFrame:
@@ -30,13 +28,14 @@ def _without_service(leases: DataFrame, rules: Rules) -> DataFrame:
     return leases.where(is_counted).agg(sum_or_zero(WEIGHT).alias("leases_without_service"))
 
 
-def _employees(tables: Tables) -> DataFrame:
-    return tables.contracts.agg(F.sum("employee_count").alias("total_employees"))
+def _employees() -> Column:
+    return F.sum("employee_count").alias("total_employees")
 
 
 def opt_out_count(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many contracts signed before the cut-over have declined the new version."""
-    return _opt_outs(Tables(spark, source), rules)
+    declined = Tables(spark, source).contracts.where(_has_declined(rules))
+    return declined.agg(row_count().alias("opt_out_contracts"))
 
 
 def eligible_without_service(
@@ -51,7 +50,7 @@ def eligible_without_service(
 
 def total_eligible_employees(spark: SparkSession, source: Source) -> DataFrame:
     """The eligible employees of all contracts, in any state or version."""
-    return _employees(Tables(spark, source))
+    return Tables(spark, source).contracts.agg(_employees())
 
 
 def states_of(leases: DataFrame, rules: Rules) -> DataFrame:
@@ -67,10 +66,12 @@ def leases_by_state(spark: SparkSession, source: Source, rules: Rules = DEFAULT_
 
 def totals_of(leases: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
     """The three headline totals in one row, from the dashboard's `leases` and the contracts."""
-    return _without_service(leases, rules).select(
-        _opt_outs(tables, rules).scalar().alias("opt_out_contracts"),
-        "leases_without_service",
-        _employees(tables).scalar().alias("total_employees"),
+    opt_outs = F.count_if(_has_declined(rules)).alias("opt_out_contracts")
+    of_contracts = tables.contracts.agg(F.struct(opt_outs, _employees())).scalar()
+    return (
+        _without_service(leases, rules)
+        .withColumn("totals", of_contracts)
+        .select("totals.opt_out_contracts", "leases_without_service", "totals.total_employees")
     )
 
 
@@ -100,7 +101,4 @@ def publish_consent_listing(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output_dir: str | None = None
 ) -> DataFrame:
     """Publish one row per existing contract on how it converts, as a folder of CSV files."""
-    with TableStore(spark, output_dir).transaction() as draft:
-        draft.replace("consent_listing", consent_listing(spark, source, rules), "csv")
-    draft.publish_index()
-    return draft["consent_listing"]
+    return publish_folder(consent_listing(spark, source, rules), output_dir, "consent_listing")

@@ -85,6 +85,12 @@ class Files:
         context = self._hadoop("FileContext").getFileContext(self._system.getUri(), self._settings)
         context.rename(self._path(source), self._path(target), options)
 
+    def move_folder(self, source: str, target: str) -> None:
+        """Rename a folder. Fails if the name is taken."""
+        self._system.mkdirs(self._path(target).getParent())
+        if not self._move_if_free(source, target):
+            raise FileExistsError(target)
+
     def _move_if_free(self, source: str, target: str) -> bool:
         if self.exists(target):
             return False
@@ -97,7 +103,11 @@ class Files:
         try:
             yield folder
         finally:
-            self._system.delete(self._path(folder), True)
+            self.discard(folder)
+
+    def discard(self, folder: str) -> None:
+        """Remove a uniquely named folder that the caller has just made itself."""
+        self._system.delete(self._path(folder), True)
 
     def application_folder(self, parent: str) -> str:
         """A new, uniquely named folder in `parent` that lasts until the application ends."""

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.sources.files import Files, literal_glob
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in `spark.checkpoint.dir`.
@@ -32,14 +37,26 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A `with` block at whose end the tables that `materialize` made in it are removed."""
+    with ExitStack() as folders:
+        folders.callback(_SCOPE.reset, _SCOPE.set(folders))
+        yield
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a table in the shared folder, which outlives any executor.
 
     Unlike a checkpoint, the table tells later joins its true size and lets them prune columns.
-    It lasts until the application ends.
+    It lasts until the application ends, or the `scratch_scope` around it.
     """
     spark = frame.sparkSession
     shared = shared_dir(spark)
-    table = f"{Files(spark, shared).application_folder(shared)}/rows"
+    files, scope = Files(spark, shared), _SCOPE.get()
+    if scope is None:
+        table = f"{files.application_folder(shared)}/rows"
+    else:
+        table = f"{scope.enter_context(files.staging_folder(shared))}/rows"
     frame.write.parquet(table)
     return spark.read.schema(frame.schema).parquet(literal_glob(table))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from spokewise.sources.files import Files, literal_glob
 from spokewise.sources.scratch import output_folder
 
+# Where the earlier versions of a published folder are kept.
+REPLACED = "_replaced"
+
 # RFC 4180 quoting. A null is an empty field, and empty text is a pair of quotes.
 CSV_WRITE_OPTIONS = {
     "header": True,
@@ -52,3 +55,21 @@ def publish_sheet(summary: DataFrame, output_dir: str | None, name: str) -> Data
         (part,) = files.names(draft, "part-*")
         files.move_into_place(f"{draft}/{part}", target)
     return spark.read.schema(summary.schema).options(**CSV_READ_OPTIONS).csv(literal_glob(target))
+
+
+def publish_folder(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Write rows in parallel to CSV files in `<output_dir>/<name>` and return that folder's rows.
+
+    The folder is finished elsewhere and then renamed, so it never holds rows of two runs. The one
+    before it is kept in `<output_dir>/_replaced`, from where it can be restored.
+    """
+    spark = rows.sparkSession
+    folder = output_folder(spark, output_dir)
+    files = Files(spark, folder)
+    target = f"{folder}/{name}"
+    with files.staging_folder(folder) as staging:
+        rows.write.options(**CSV_WRITE_OPTIONS).csv(f"{staging}/{name}")
+        if files.exists(target):
+            files.move_folder(target, f"{folder}/{REPLACED}/{name}-{uuid.uuid4().hex}")
+        files.move_folder(f"{staging}/{name}", target)
+    return spark.read.schema(rows.schema).options(**CSV_READ_OPTIONS).csv(literal_glob(target))

@@ -3,7 +3,7 @@
 Spark's overwrite mode deletes a table before it writes the new one, so a stopped job leaves
 readers with nothing. Here every write goes to a new folder, and a small numbered JSON file in
 `_commits` then says which folders make up each table. Readers follow the last of these files.
-Nothing is ever deleted: `TableStore.unused_folders` tells a retention job what may go.
+No rows are ever deleted: `TableStore.unused_folders` tells a retention job what may go.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from spokewise.sources.files import Files, literal_glob
 from spokewise.sources.scratch import output_folder
-from spokewise.sources.spreadsheet import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from spokewise.sources.spreadsheet import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, REPLACED
 
 # A table that was appended to this often has the smaller half of its folders written as one.
 MAX_APPENDED_FOLDERS = 32
@@ -129,8 +129,15 @@ class Transaction(Snapshot):
         self._tables[name] = _Table(schema.jsonValue(), [])
 
     def append(self, name: str, frame: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return the stored copy of them."""
-        added = _Table(frame.schema.jsonValue(), [self._write(name, frame)])
+        """Add rows to a table, creating it if need be, and return the stored copy of them.
+
+        Without any rows, the table gets no further folder.
+        """
+        folder = self._write(name, frame)
+        added = _Table(frame.schema.jsonValue(), [folder])
+        if self._read(added).isEmpty():
+            self.store.files.discard(self.store.path(folder))
+            added = replace(added, folders=[])
         self._extend(name, added)
         return self._read(added)
 
@@ -265,7 +272,8 @@ class TableStore:
         last = self.snapshot()
         folders = (folder for table in last._tables.values() for folder in table.folders)
         used = {"/".join(folder.split("/")[:2]) for folder in folders}
-        return [
+        replaced = self.files.names(self.path(REPLACED))
+        return [self.path(f"{REPLACED}/{name}") for name in replaced] + [
             self.path(f"{name}/{write}")
             for name in self.files.names(self.folder, "[a-z]*")
             for write in self.files.names(self.path(name))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 from os import PathLike
 
@@ -94,6 +94,22 @@ class Tables:
             kind = "a null id" if fault.id is None else f"the repeated id {fault.id}"
             raise SourceError(f"{name}: has {kind}")
 
+    def listing(self, *names: str) -> DataFrame | None:
+        """The `path`, `length` and time `modified` of these tables' files; None for DataFrames."""
+        if self._folder is None:
+            return None
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self._path(name) for name in names])
+        return files.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+
+    def read_files(self, name: str, paths: Iterable[str]) -> DataFrame:
+        """The rows in some of the files of a table's `listing`, with their partition columns."""
+        reader = self.spark.read.schema(SCHEMAS[name])
+        table = f"{self._folder}/{name}.parquet"
+        if not Files(self.spark, self._folder).is_file(table):
+            reader = reader.option("basePath", table)
+        return reader.parquet(*map(literal_glob, paths))
+
     def fingerprint(self, *names: str) -> str:
         """A text that changes whenever one of these tables does.
 
@@ -102,9 +118,7 @@ class Tables:
         if self._folder is None:
             hashes = [self[name].select(F.xxhash64(F.struct("*").cast("string"))) for name in names]
         else:
-            listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            files = listing.load([self._path(name) for name in names])
-            hashes = [files.select(F.xxhash64("path", "length", "modificationTime"))]
+            hashes = [self.listing(*names).select(F.xxhash64("*"))]
         every = reduce(DataFrame.union, hashes).toDF("hash")
         return str(every.agg(F.sum(F.col("hash").cast("decimal(38,0)"))).first()[0])
 

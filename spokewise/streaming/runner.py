@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from spokewise.sources.scratch import scratch_scope
 from spokewise.sources.store import Snapshot, TableStore, Transaction
 
 _LAST_BATCH = "last_batch"
@@ -52,7 +53,8 @@ def consume(
 
     After a stop, Spark repeats the batch that was under way. The batch number is committed with
     the tables, so a batch that had in fact been applied is skipped. `settings` names the job and
-    whatever its tables depend on; a folder cannot go on under other settings.
+    whatever its tables depend on; a folder cannot go on under other settings. A batch's intermediate
+    tables are removed when it ends.
     """
     store = TableStore(stream.sparkSession, output_dir)
     progress = store.path("_stream")
@@ -65,7 +67,7 @@ def consume(
             raise FileNotFoundError(f"{progress} is gone, so the stream cannot tell what is new")
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        with store.transaction() as draft:
+        with scratch_scope(), store.transaction() as draft:
             if number > draft.notes[_LAST_BATCH]:
                 apply(draft, batch)
                 draft.notes[_LAST_BATCH] = number

@@ -8,7 +8,7 @@ import pytest
 
 from spokewise import Rules, SourceError, TableStore
 from spokewise.operators import mirror
-from spokewise.plans.dashboard import backfill, incremental, legacy, new, refresh
+from spokewise.plans.dashboard import backfill, incremental, legacy, new, refresh, totals
 from tests.support.compare import assert_matches_sql, rows_of, sql_rows
 from tests.support.sources import add_file, change, contract, day, lease
 from tests.support.stops import stopped_after_writing
@@ -22,6 +22,16 @@ def test_a_dataset_is_published_in_month_order_with_column_names(spark, odd_sour
     assert [(day(line[0]),) for line in lines] == rows_of(dataset, "start_month")
 
 
+def test_a_rerun_replaces_the_listing_in_its_fixed_folder(spark, source_of, tmp_path):
+    for options in (["opt-in"] * 3, ["opt-out", "open"]):
+        source = source_of(contract=[contract(n, consent_option=o) for n, o in enumerate(options)])
+        totals.publish_consent_listing(spark, source, output_dir=tmp_path)
+        reader = spark.read.options(header=True, recursiveFileLookup=True)
+        listing = reader.csv(str(tmp_path / "consent_listing"))
+        assert rows_of(listing, "consent_option") == sorted(zip(options))
+    assert len(TableStore(spark, tmp_path).unused_folders()) == 1
+
+
 def test_a_repeated_package_id_stops_the_publication(spark, source_of, tmp_path):
     source = source_of(config=[{"id": 4, "name": "Tier Basic"}] * 2)
     with pytest.raises(SourceError, match="config: has the repeated id 4"):
