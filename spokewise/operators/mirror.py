@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokewise.operators.changes import (
+    apply_changes,
     change_order,
     changed_rows,
     latest_changes,
-    untouched_rows,
     with_change_day,
 )
+from spokewise.operators.joins import among, maybe_among
+from spokewise.operators.skew import fits_broadcast
 from spokewise.session import concurrently
 from spokewise.sources.schemas import FEED_HEADER
 from spokewise.sources.store import Snapshot, Transaction
@@ -57,23 +59,24 @@ class Mirror:
         draft.clear(self._recent, change)
         draft.clear(self._stamps, StructType([change[name] for name in _STAMP]))
 
-    def read(
-        self, snapshot: Snapshot, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The current rows, or those that `narrow` keeps.
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The current rows."""
+        return self._laid_over(snapshot, lambda rows: rows)
 
-        Narrowing comes before the recent changes are laid over the table, so that the rows left
-        out are not shuffled. It must therefore look at each row on its own.
-        """
+    def read_ids(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The current rows whose `id` is in `wanted`. The other rows are not shuffled."""
+        return self._laid_over(snapshot, lambda rows: among(rows, wanted, "id"))
+
+    def versions(self, snapshot: Snapshot) -> DataFrame:
+        """The current rows among some that are outdated, which takes no shuffle."""
+        rows = snapshot[self.name]
+        return rows.unionByName(changed_rows(snapshot[self._recent], rows.columns))
+
+    def _laid_over(self, snapshot: Snapshot, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = narrow(snapshot[self.name])
         if not snapshot.folders(self._recent):
             return rows
-        latest = latest_changes(snapshot[self._recent])
-        return untouched_rows(rows, latest).unionByName(narrow(changed_rows(latest, rows.columns)))
-
-    def read_ids(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
-        """The current rows whose `id` is in `wanted`."""
-        return self.read(snapshot, lambda rows: rows.join(wanted.select("id"), "id", "left_semi"))
+        return apply_changes(rows, latest_changes(narrow(snapshot[self._recent])))
 
     def merge(self, draft: Transaction, feed: DataFrame) -> DataFrame:
         """Merge feed rows and return those that took effect, at most one per id."""
@@ -82,6 +85,8 @@ class Mirror:
         # Only a stamp from the feed's first day on can outdate one of its changes.
         is_rival = F.col("change_day") >= changes.agg(F.min("change_day")).scalar()
         rivals = self._known_stamps(draft).where(is_rival)
+        if not fits_broadcast(rivals):
+            rivals = maybe_among(rivals, changes, "id")
         known = rivals.select("id", change_order()).toDF("_id", "_order")
         outdated = (F.col("id") == F.col("_id")) & (change_order() <= F.col("_order"))
         effective = draft.append(self._recent, latest.join(known, outdated, "left_anti"))

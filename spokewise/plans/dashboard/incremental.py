@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,13 @@ from spokewise.functions.predicates import (
 )
 from spokewise.operators.changes import altered_ids, apply_changes
 from spokewise.operators.counts import add_counts, negated
-from spokewise.operators.joins import join_skewed, marked_ids
+from spokewise.operators.joins import join_skewed, maybe_among
 from spokewise.operators.leases import counted_leases
 from spokewise.operators.mirror import Mirror
+from spokewise.operators.skew import fits_broadcast, measured
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.session import concurrently
+from spokewise.sources.arrivals import unmerged_rows
 from spokewise.sources.scratch import materialize
 from spokewise.sources.store import Snapshot, TableStore, Transaction
 from spokewise.sources.tables import Source, Tables
@@ -38,8 +42,9 @@ def update_monthly_counts(
     """Merge both change feeds into the stored monthly counts and report how each month moved.
 
     The first run loads the counts, and the few source columns that they depend on. Every run then
-    takes back what the affected leases contributed and adds what they contribute now. Counts and
-    merged changes are committed together, so a repeated or stopped run does no harm.
+    reads only the feed files that are new, takes back what the affected leases contributed and adds
+    what they contribute now. Other leases are not shuffled, and without new files nothing is
+    written. Counts and merged changes are committed together, so a stopped run does no harm.
     """
     tables, store = Tables(spark, source), TableStore(spark, output_dir)
     with store.transaction() as before:
@@ -79,39 +84,45 @@ def _load(draft: Transaction, tables: Tables, rules: Rules) -> None:
 
 
 def _merge(before: Snapshot, draft: Transaction, tables: Tables, rules: Rules) -> None:
+    def effective(mirror: Mirror, feed: str) -> DataFrame | None:
+        rows = unmerged_rows(draft, tables, feed)
+        changes = None if rows is None else mirror.merge(draft, rows)
+        return None if changes is None or changes.isEmpty() else changes
+
     lease_changes, contract_changes = concurrently(
         tables.spark,
-        lambda: _LEASES.merge(draft, tables["leasing_feed"]),
-        lambda: _CONTRACTS.merge(draft, tables["contract_feed"]),
+        lambda: effective(_LEASES, "leasing_feed"),
+        lambda: effective(_CONTRACTS, "contract_feed"),
     )
+    affected = [] if lease_changes is None else [lease_changes.select("id")]
+    if contract_changes is not None:
+        affected.append(_ids_under_new_terms(before, contract_changes))
+    if not affected:
+        return
 
-    # Most contract changes are recounts of employees, which leave their leases as they are.
-    touched = _CONTRACTS.read_ids(before, contract_changes)
-    altered = altered_ids(touched, contract_changes).withColumnRenamed("id", "contract_id")
-    old_leases = _affected_leases(before, lease_changes, altered)
-    new_leases = apply_changes(old_leases, lease_changes)
-
-    def counts(leases: DataFrame, state: Snapshot) -> DataFrame:
-        owners = leases.select(F.col("contract_id").alias("id")).distinct()
-        return _monthly_counts(leases, _CONTRACTS.read_ids(state, owners), rules)
+    old_leases = materialize(_LEASES.read_ids(before, reduce(DataFrame.union, affected)))
+    new_leases = old_leases if lease_changes is None else apply_changes(old_leases, lease_changes)
+    owners = old_leases.select("contract_id")
+    if lease_changes is not None:
+        owners = owners.union(lease_changes.select("contract_id"))
+    owners = owners.distinct().toDF("id")
 
-    taken_back, added = negated(counts(old_leases, before), _KEYS), counts(new_leases, draft)
-    draft.replace(COUNTS, add_counts(_KEYS, before[COUNTS], taken_back, added))
+    taken_back = _monthly_counts(old_leases, _CONTRACTS.read_ids(before, owners), rules)
+    added = _monthly_counts(new_leases, _CONTRACTS.read_ids(draft, owners), rules)
+    draft.replace(COUNTS, add_counts(_KEYS, before[COUNTS], negated(taken_back, _KEYS), added))
 
 
-def _affected_leases(before: Snapshot, lease_changes: DataFrame, altered: DataFrame) -> DataFrame:
-    """The stored leases that have changed themselves or belong to an `altered` contract."""
-    marks = marked_ids(altered, "contract_id", "has_new_terms")
+def _ids_under_new_terms(before: Snapshot, contract_changes: DataFrame) -> DataFrame:
+    """The ids of the leases whose contract now counts them otherwise, and perhaps a few more.
 
-    def affected(leases: DataFrame) -> DataFrame:
-        return (
-            join_skewed(leases, marks, ["contract_id"], "id", "left")
-            .join(marked_ids(lease_changes, "id", "is_changed"), "id", "left")
-            .where(F.col("is_changed") | F.col("has_new_terms"))
-            .select(*leases.columns)
-        )
-
-    return materialize(_LEASES.read(before, affected))
+    Most contract changes are recounts of employees, which leave their leases as they are.
+    """
+    touched = _CONTRACTS.read_ids(before, contract_changes)
+    altered = measured(altered_ids(touched, contract_changes).toDF("contract_id"))
+    leases = _LEASES.versions(before).select("id", "contract_id")
+    if not fits_broadcast(altered):
+        leases = materialize(maybe_among(leases, altered, "contract_id"))
+    return measured(join_skewed(leases, altered, ["contract_id"], "id", "left_semi").select("id"))
 
 
 def _movements(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from spokewise.functions.predicates import differs, is_delete
 from spokewise.operators.changes import latest_changes
 from spokewise.operators.mirror import Mirror
 from spokewise.operators.windows import Running, line_up
+from spokewise.sources.arrivals import unmerged_rows
 from spokewise.sources.store import TableStore
 from spokewise.sources.tables import Source, Tables
 
@@ -23,15 +24,17 @@ def upsert_contracts(
     """Merge the contract feed's inserts, updates and deletes into the stored contract table.
 
     The first run starts the table from the source. Changes that are no newer than those already
-    merged are ignored, so the feed may overlap with earlier ones or come in any order.
+    merged are ignored, so the feed may overlap with earlier ones or come in any order. The table
+    is rewritten only when its changes have grown large; other jobs read it with
+    `CONTRACTS.read(TableStore(spark, output_dir).snapshot())`.
     """
     tables, store = Tables(spark, source), TableStore(spark, output_dir)
     with store.transaction() as draft:
         if not CONTRACTS.exists(draft):
             CONTRACTS.load(draft, tables["contract"])
     with store.transaction() as draft:
-        CONTRACTS.merge(draft, tables["contract_feed"])
-        CONTRACTS.fold(draft)
+        if (feed := unmerged_rows(draft, tables, "contract_feed")) is not None:
+            CONTRACTS.merge(draft, feed)
     return CONTRACTS.read(draft)
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.predicates import is_delete, is_on_known_version
-from spokewise.operators.changes import change_order, one_per_key, with_change_day
-from spokewise.operators.joins import join_skewed
+from spokewise.operators.changes import change_order, with_change_day
+from spokewise.operators.joins import among, join_skewed
+from spokewise.operators.revisions import RevisedTable
+from spokewise.operators.skew import measured
 from spokewise.operators.windows import line_up
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.store import Transaction
@@ -20,12 +22,13 @@ from spokewise.sources.tables import Source, Tables
 from spokewise.streaming.history import BatchDays
 from spokewise.streaming.runner import CATCH_UP, Pace, consume, empty_tables
 
-SWITCHES = "version_switches"
+SWITCHES = RevisedTable("version_switches", ["contract_id"])
 _COLUMNS = """contract_id bigint, to_new bigint, to_legacy bigint,
     first_switch_at timestamp_ntz, last_switch_at timestamp_ntz, last_version string"""
 
-_READINGS, _HOURS = "version_readings", "version_hours"
+_READINGS = "version_readings"
 _HOUR_KEYS = ["contract_id", "change_day", "hour"]
+_HOURS = RevisedTable("version_hours", _HOUR_KEYS)
 _FIGURES = ["to_new", "to_legacy", "first_switch_at", "last_switch_at", "last_version"]
 
 
@@ -39,7 +42,9 @@ def stream_version_switches(
     """Track how often and when each contract moved to the new version and back.
 
     Deletes and unknown versions are passed over. A late change may fall anywhere in a contract's
-    past, so a micro-batch redoes the hours that it touches and then chains the hours again.
+    past, so a micro-batch redoes the hours that it touches and then chains the hours of their
+    contracts again. It writes rows for these contracts only; other jobs read the result with
+    `SWITCHES.read(TableStore(spark, output_dir).snapshot())`.
     """
     tables = Tables(spark, source)
     readings = (
@@ -56,36 +61,44 @@ def stream_version_switches(
     def correct(draft: Transaction, batch: DataFrame) -> None:
         days = BatchDays.of(batch)
         new = draft.append(_READINGS, days.unseen(batch, draft[_READINGS]))
-        _redo_hours(draft, new, days.cut(draft[_READINGS]), rules)
-        _redo_contracts(draft, new, first_readings, rules)
+        if not new.isEmpty():
+            _redo_hours(draft, new, days.cut(draft[_READINGS]), first_readings, rules)
+            _redo_contracts(draft, new, rules)
 
-    settings = f"{SWITCHES} {rules.to_json()}"
-    start = empty_tables({_READINGS: readings.schema, SWITCHES: _COLUMNS})
-    return consume(readings, output_dir, pace, settings, start, correct)[SWITCHES]
+    settings = f"{SWITCHES.name} in revisions {rules.to_json()}"
+    start = empty_tables({_READINGS: readings.schema, SWITCHES.name: _COLUMNS})
+    return SWITCHES.read(consume(readings, output_dir, pace, settings, start, correct))
 
 
-def _redo_hours(draft: Transaction, new: DataFrame, readings: DataFrame, rules: Rules) -> None:
-    """Append a new revision of each contract's hour that has a `new` reading."""
+def _redo_hours(
+    draft: Transaction, new: DataFrame, readings: DataFrame, first_readings: DataFrame, rules: Rules
+) -> None:
+    """Revise each contract's hour that has a `new` reading.
+
+    With a contract's first change, its version from before the feed is stored as an hour of no day.
+    """
     touched = new.select(*_HOUR_KEYS).distinct()
     redone = join_skewed(readings, touched, _HOUR_KEYS, "change_id", "left_semi")
     hours = _chain(_stretches(redone), _HOUR_KEYS, rules, like=readings)
-    draft.append(_HOURS, hours.withColumn("revision", F.lit(draft.number)))
 
+    unseen = new.select("contract_id").distinct()
+    if _HOURS.name in draft:
+        seen = among(draft[_HOURS.name].select("contract_id"), unseen, "contract_id").distinct()
+        unseen = measured(unseen.join(seen, "contract_id", "left_anti"))
+    if _HOURS.name not in draft or not unseen.isEmpty():
+        before_feed = _stretches(among(first_readings, unseen, "contract_id"))
+        hours = hours.unionByName(before_feed.drop("service_version"), allowMissingColumns=True)
+    _HOURS.revise(draft, hours)
 
-def _redo_contracts(
-    draft: Transaction, new: DataFrame, first_readings: DataFrame, rules: Rules
-) -> None:
-    """Replace the result row of each contract that has a `new` reading."""
-    keys, revisions = ["contract_id"], draft[_HOURS]
-    touched = new.select(*keys).distinct()
-    hours = one_per_key(
-        revisions.join(touched, keys, "left_semi"), _HOUR_KEYS, F.max_by, F.col("revision")
-    )
-    before_feed = _stretches(first_readings.join(touched, keys, "left_semi"))
-    stretches = hours.unionByName(before_feed, allowMissingColumns=True)
-    switched = _chain(stretches, keys, rules, like=revisions).where(F.isnotnull("last_switch_at"))
-    untouched = draft[SWITCHES].join(touched, keys, "left_anti")
-    draft.replace(SWITCHES, untouched.unionByName(switched.select(*keys, *_FIGURES)))
+
+def _redo_contracts(draft: Transaction, new: DataFrame, rules: Rules) -> None:
+    """Revise the result row of each contract that has a `new` reading.
+
+    A further reading never takes a contract's last switch away, so no row has to be removed.
+    """
+    hours = measured(_HOURS.read(draft, new.select("contract_id").distinct()))
+    switched = _chain(hours, ["contract_id"], rules, like=hours).where("last_switch_at IS NOT NULL")
+    SWITCHES.revise(draft, switched.select("contract_id", *_FIGURES))
 
 
 def _stretches(readings: DataFrame) -> DataFrame:

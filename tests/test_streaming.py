@@ -25,7 +25,7 @@ STREAMS = {
     "stream_conversions_by_week": (["contract_feed"], upserts.CONVERSIONS),
     "stream_legacy_package_alerts": (["leasing_feed"], alerts.ALERTS),
     "stream_consent_lease_match": (["contract_feed", "leasing_feed"], matches.MATCHES),
-    "stream_version_switches": (["contract_feed"], switches.SWITCHES),
+    "stream_version_switches": (["contract_feed"], switches.SWITCHES.name),
 }
 
 
