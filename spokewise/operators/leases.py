@@ -16,6 +16,14 @@ from spokewise.rules import Rules
 from spokewise.sources.tables import Tables
 
 
+def contract_terms(tables: Tables, *further: str) -> DataFrame:
+    """The contract columns that decide whether a lease counts, and some `further` ones.
+
+    A join judges a table's size by the columns that it is given, so it should get no others.
+    """
+    return tables.contracts.select("contract_id", "service_version", "consent_date", *further)
+
+
 def with_contracts(leases: DataFrame, contracts: DataFrame, how: str = "inner") -> DataFrame:
     """Join leases to contracts, of which one may hold a large part of the leases."""
     return join_skewed(leases, contracts, ["contract_id"], "lease_id", how)
@@ -46,9 +54,11 @@ def counted_leases(leases: DataFrame, contracts: DataFrame, rules: Rules) -> Dat
     return since_consent(leases.where(is_countable(rules)), contracts, rules)
 
 
-def counted_on_new_version(tables: Tables, rules: Rules) -> DataFrame:
-    return counted_leases(tables.leases, tables.contracts.where(is_on_new_version(rules)), rules)
+def counted_on_new_version(tables: Tables, rules: Rules, *further_terms: str) -> DataFrame:
+    contracts = contract_terms(tables, *further_terms).where(is_on_new_version(rules))
+    return counted_leases(tables.leases, contracts, rules)
 
 
-def counted_on_either_version(tables: Tables, rules: Rules) -> DataFrame:
-    return counted_leases(tables.leases, tables.contracts.where(is_on_known_version(rules)), rules)
+def counted_on_either_version(tables: Tables, rules: Rules, *further_terms: str) -> DataFrame:
+    contracts = contract_terms(tables, *further_terms).where(is_on_known_version(rules))
+    return counted_leases(tables.leases, contracts, rules)

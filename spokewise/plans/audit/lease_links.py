@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import start_month
 from spokewise.functions.labels import first_match
-from spokewise.functions.measures import ratio, row_count, tallies
+from spokewise.functions.measures import ratio, row_count
 from spokewise.functions.packages import is_in_dataset_total
 from spokewise.functions.parsing import lower_ascii
 from spokewise.functions.predicates import (
@@ -19,6 +19,7 @@ from spokewise.functions.predicates import (
     is_since_consent,
 )
 from spokewise.operators.joins import join_skewed
+from spokewise.operators.leases import contract_terms
 from spokewise.operators.paths import follow_links
 from spokewise.operators.windows import with_group_figures
 from spokewise.rules import DEFAULT_RULES, Rules
@@ -34,25 +35,30 @@ def duplicate_leases(
     smallest id is the original. An entry is `double_counted` if it is live and ordinary, and so is
     an earlier one.
     """
-    repeats = _repeated_entries(Tables(spark, source).leases, rules)
+    numbered = Tables(spark, source).leases.where(_is_numbered())
+    repeats = _with_entries(numbered, rules).where(F.col("lease_id") != F.col("original_id"))
     return repeats.select("lease_id", "original_id", "contract_id", "entries", "double_counted")
 
 
-def _repeated_entries(leases: DataFrame, rules: Rules) -> DataFrame:
-    numbered = leases.withColumns(
-        {"number": lower_ascii(F.trim("lease_name")), "counts": is_countable(rules)}
-    )
+def _is_numbered() -> Column:
+    return F.isnotnull("contract_id") & (F.trim("lease_name") != "")
+
+
+def _with_entries(leases: DataFrame, rules: Rules) -> DataFrame:
+    """Add `entries`, `original_id` and `double_counted`. A lease without a number stands alone."""
     lease_id, counts = F.col("lease_id"), F.col("counts")
+    # No trimmed number begins with a space.
+    alone = F.concat(F.lit(" "), lease_id.cast("string"))
+    number = F.when(_is_numbered(), lower_ascii(F.trim("lease_name"))).otherwise(alone)
     members = with_group_figures(
-        numbered.where(F.isnotnull("contract_id") & (F.col("number") != "")),
+        leases.withColumns({"number": number, "counts": is_countable(rules)}),
         ["contract_id", "number"],
         entries=row_count(),
         original_id=F.min(lease_id),
         first_counted_id=F.min(F.when(counts, lease_id)),
     )
     double_counted = holds(counts & (lease_id > F.col("first_counted_id")))
-    repeats = members.where(lease_id != F.col("original_id"))
-    return repeats.withColumn("double_counted", double_counted)
+    return members.withColumn("double_counted", double_counted)
 
 
 def duplicate_impact_by_month(
@@ -60,17 +66,13 @@ def duplicate_impact_by_month(
 ) -> DataFrame:
     """How many of the leases that the dashboard shows per version and month are double entries."""
     tables = Tables(spark, source)
-    leases = tables.leases.where(is_countable(rules))
-    contracts = tables.contracts.where(is_on_known_version(rules))
-
-    # A double entry takes part twice: as a lease, and with its `original_id` as a repeat.
-    both = leases.unionByName(_repeated_entries(leases, rules), allowMissingColumns=True)
-    roles = {"leases": F.isnull("original_id"), "double_entries": F.isnotnull("original_id")}
+    leases = tables.leases.where(is_countable(rules) & F.isnotnull("contract_id"))
+    contracts = contract_terms(tables).where(is_on_known_version(rules))
     return (
-        join_skewed(both, contracts, ["contract_id"], "lease_id", like=leases)
+        join_skewed(_with_entries(leases, rules), contracts, ["contract_id"], "lease_id", like=leases)
         .where(is_since_consent(rules) & is_in_dataset_total(rules))
         .groupBy("service_version", start_month())
-        .agg(*tallies(roles))
+        .agg(row_count().alias("leases"), F.count_if("double_counted").alias("double_entries"))
         .withColumn("double_share", ratio("double_entries", "leases"))
     )
 

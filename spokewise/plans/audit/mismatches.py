@@ -21,7 +21,12 @@ from spokewise.functions.predicates import (
     service_start,
 )
 from spokewise.operators.joins import join_skewed
-from spokewise.operators.leases import counted_leases, counted_on_new_version, with_package_names
+from spokewise.operators.leases import (
+    contract_terms,
+    counted_leases,
+    counted_on_new_version,
+    with_package_names,
+)
 from spokewise.operators.skew import fits_broadcast
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.scratch import materialize
@@ -84,6 +89,7 @@ def package_mismatch_by_employer(
 ) -> DataFrame:
     """Employers with leases that contradict their contract's version or its mandatory service."""
     tables = Tables(spark, source)
+    contracts = contract_terms(tables, "partner_id", "is_mandatory")
     mismatches = {
         "legacy_on_new": is_on_new_version(rules) & has_legacy_package(rules),
         "new_on_legacy": is_on_legacy_version(rules) & has_any_tier(rules),
@@ -92,7 +98,7 @@ def package_mismatch_by_employer(
     mismatch_at = F.when(reduce(or_, mismatches.values()), F.col("create_date"))
     total = reduce(add, map(F.col, mismatches))
     return (
-        with_package_names(counted_leases(tables.leases, tables.contracts, rules), tables)
+        with_package_names(counted_leases(tables.leases, contracts, rules), tables)
         .groupBy("partner_id")
         .agg(
             row_count().alias("leases"),
@@ -119,7 +125,7 @@ def legacy_package_lag_profile(
     start_source = F.when(F.col("consent_date").isNotNull(), "consent").otherwise("sign")
     lag_week = F.floor(days_since_service_start() / 7).cast("int")
     weeks = (
-        counted_on_new_version(Tables(spark, source), rules)
+        counted_on_new_version(Tables(spark, source), rules, "sign_date")
         .where(service_start().isNotNull())
         .groupBy(start_source.alias("start_source"), lag_week.alias("lag_week"))
         .agg(

@@ -20,7 +20,7 @@ from spokewise.functions.predicates import (
     is_since_consent,
     starts_after_cutover,
 )
-from spokewise.operators.leases import with_contracts, with_contracts_if_any
+from spokewise.operators.leases import contract_terms, with_contracts, with_contracts_if_any
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
 
@@ -42,7 +42,7 @@ def lease_filter_waterfall(
         "foreign_package": ~fits,
     }
     return (
-        with_contracts_if_any(tables.leases, tables.contracts)
+        with_contracts_if_any(tables.leases, contract_terms(tables))
         .groupBy("service_version", first_match(reasons, otherwise="counted").alias("outcome"))
         .agg(row_count().alias("leases"))
         .withColumn("share", share_within("leases", "service_version"))
@@ -66,8 +66,5 @@ def counting_rule_sensitivity(
         "consent_required": baseline & F.col("consent_date").isNotNull(),
         "without_start_day": baseline & is_off_start_day(),
     }
-    return (
-        with_contracts(tables.leases, tables.contracts.where(is_on_new_version(rules)))
-        .groupBy(start_month())
-        .agg(*tallies(variants))
-    )
+    contracts = contract_terms(tables, "sign_date").where(is_on_new_version(rules))
+    return with_contracts(tables.leases, contracts).groupBy(start_month()).agg(*tallies(variants))

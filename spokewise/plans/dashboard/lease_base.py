@@ -17,7 +17,7 @@ from spokewise.functions.predicates import (
     is_ordinary,
     starts_after_cutover,
 )
-from spokewise.operators.leases import since_consent
+from spokewise.operators.leases import contract_terms, since_consent
 from spokewise.rules import Rules
 from spokewise.sources.tables import Tables
 
@@ -26,7 +26,7 @@ WEIGHT = "weight"
 
 def dashboard_leases(tables: Tables, rules: Rules) -> DataFrame:
     """The live leases, ordinary or changed, created since the consent of their contract."""
-    contracts = tables.contracts.where(is_on_known_version(rules))
+    contracts = contract_terms(tables, "is_mandatory").where(is_on_known_version(rules))
     leases = since_consent(tables.leases.where(is_live(rules)), contracts, rules)
     return leases.withColumn(WEIGHT, F.lit(1))
 

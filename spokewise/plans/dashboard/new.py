@@ -46,7 +46,7 @@ def _running_contracts(tables: Tables, rules: Rules) -> DataFrame:
 
 
 def _named_leases(tables: Tables, rules: Rules) -> DataFrame:
-    return with_package_names(counted_on_new_version(tables, rules), tables)
+    return with_package_names(counted_on_new_version(tables, rules, "is_mandatory"), tables)
 
 
 def new_contracts_by_month(
@@ -85,7 +85,7 @@ def new_leases_by_month_foc(
 ) -> DataFrame:
     """New-version leases without an old package, per start month, under free choice."""
     return (
-        counted_on_new_version(Tables(spark, source), rules)
+        counted_on_new_version(Tables(spark, source), rules, "is_mandatory")
         .where(fits_new_version(rules) & is_free_choice())
         .groupBy(start_month())
         .agg(row_count().alias("leases_foc"))

@@ -15,7 +15,7 @@ from spokewise.functions.predicates import (
     is_on_new_version,
     is_running,
 )
-from spokewise.operators.leases import counted_leases, with_contracts, with_employers
+from spokewise.operators.leases import contract_terms, counted_leases, with_contracts, with_employers
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
 
@@ -29,6 +29,7 @@ def employer_scorecard(
     """
     tables = Tables(spark, source)
     contracts = tables.contracts.where(is_running(rules))
+    owners = contracts.select("contract_id", "partner_id")
     status = contracts.groupBy("partner_id").agg(
         row_count().alias("contracts"),
         F.count_if(is_on_new_version(rules)).alias("converted"),
@@ -38,7 +39,7 @@ def employer_scorecard(
 
     most_booked_first = F.when(has_service(), F.struct(-F.col("leases"), "config_id"))
     bookings = (
-        with_contracts(tables.leases.where(is_countable(rules)), contracts)
+        with_contracts(tables.leases.where(is_countable(rules)), owners)
         .groupBy("partner_id", "config_id")
         .agg(row_count().alias("leases"), F.max("create_date").alias("last_lease_at"))
         .groupBy("partner_id")
@@ -74,9 +75,8 @@ def top_employers_per_month(
 ) -> DataFrame:
     """The employers that start the most new-version leases in each month, and their share of it."""
     tables = Tables(spark, source)
-    contracts = with_employers(
-        tables.contracts.where(is_on_new_version(rules)), tables.employers, "left_semi"
-    )
+    converted = contract_terms(tables, "partner_id").where(is_on_new_version(rules))
+    contracts = with_employers(converted, tables.employers.select("partner_id"), "left_semi")
     counts = (
         counted_leases(tables.leases.where(has_start() & fits_new_version(rules)), contracts, rules)
         .groupBy(start_month(), "partner_id")

@@ -18,7 +18,7 @@ from spokewise.functions.predicates import (
     is_on_new_version,
     is_since_consent,
 )
-from spokewise.operators.leases import with_contracts
+from spokewise.operators.leases import contract_terms, with_contracts
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.scratch import materialize
 from spokewise.sources.tables import Source, Tables
@@ -49,7 +49,8 @@ def conversion_effect_on_uptake(
 def _cells_by_contract(tables: Tables, rules: Rules) -> DataFrame:
     """Each contract's counts per period: twice the month number, plus 1 if treated."""
     leases = tables.leases.where(is_countable(rules) & F.col("create_date").isNotNull())
-    contracts = tables.contracts.where(is_on_known_version(rules) & is_free_choice())
+    is_studied = is_on_known_version(rules) & is_free_choice()
+    contracts = contract_terms(tables, "is_mandatory").where(is_studied)
     treated = is_on_new_version(rules) & is_since_consent(rules)
     period = (month_number("create_date") * 2 + treated.cast("int")).alias("period")
     return (

@@ -27,7 +27,7 @@ def uptake_rate_intervals(
     """
     keys = ["service_version", "start_month"]
     clusters = (
-        counted_on_either_version(Tables(spark, source), rules)
+        counted_on_either_version(Tables(spark, source), rules, "is_mandatory")
         .where(is_free_choice() & has_start())
         .groupBy("service_version", start_month(), "contract_id")
         .agg(row_count().alias("size"), F.count("config_id").alias("booked"))

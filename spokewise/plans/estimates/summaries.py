@@ -37,7 +37,7 @@ def approx_active_employers(
     Each month gets one HyperLogLog sketch, and the longer periods are unions of those.
     """
     months = (
-        counted_on_either_version(Tables(spark, source), rules)
+        counted_on_either_version(Tables(spark, source), rules, "partner_id")
         .where(has_start() & F.col("partner_id").isNotNull())
         .groupBy("service_version", start_month())
         .agg(

@@ -26,7 +26,7 @@ def _started_since_cutover(tables: Tables, rules: Rules) -> DataFrame:
 def _old_packages_on_old_contracts(tables: Tables, rules: Rules) -> DataFrame:
     contracts = tables.contracts.where(is_on_legacy_version(rules))
     leases = _started_since_cutover(tables, rules).where(has_legacy_package(rules))
-    return with_contracts(leases, contracts, "left_semi")
+    return with_contracts(leases, contracts.select("contract_id"), "left_semi")
 
 
 def package_split_all_versions(

@@ -39,7 +39,7 @@ def service_uptake_rates(
             ratio(with_service, leases).alias(f"uptake_rate{suffix}"),
         ]
     return (
-        counted_on_either_version(Tables(spark, source), rules)
+        counted_on_either_version(Tables(spark, source), rules, "is_mandatory")
         .where(is_in_dataset_total(rules))
         .groupBy("service_version", start_month())
         .agg(*figures)

@@ -45,7 +45,9 @@ def leases_per_eligible_employee(
     tables = Tables(spark, source)
     contracts = tables.contracts.where(is_on_new_version(rules) & is_running(rules))
     leases = counted_leases(
-        tables.leases.where(has_start() & fits_new_version(rules)), contracts, rules
+        tables.leases.where(has_start() & fits_new_version(rules)),
+        contracts.select("contract_id", "consent_date"),
+        rules,
     ).select(start_month(), F.lit(1).alias("leases"))
     joiners = contracts.where(service_start().isNotNull()).select(
         month_of(service_start()).alias("start_month"), "employee_count"

@@ -16,7 +16,7 @@ from spokewise.functions.predicates import (
     is_on_new_version,
 )
 from spokewise.operators.counts import add_counts
-from spokewise.operators.leases import since_consent, with_package_names
+from spokewise.operators.leases import contract_terms, since_consent, with_package_names
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.store import Transaction
 from spokewise.sources.tables import Source, Tables
@@ -46,7 +46,7 @@ def stream_tier_split(
 ) -> DataFrame:
     """Keep the new version's tier split current, per start month, with free choice apart."""
     tables, keys = Tables(spark, source), ["start_month", "is_foc"]
-    contracts = tables.contracts.where(is_on_new_version(rules))
+    contracts = contract_terms(tables, "is_mandatory").where(is_on_new_version(rules))
 
     def add(draft: Transaction, leases: DataFrame) -> None:
         counts = (
@@ -74,7 +74,7 @@ def stream_rolling_bookings(
     Leases are counted per week first, and each week's counts then go to the periods that hold it.
     """
     tables, keys = Tables(spark, source), ["period_start", "service_version"]
-    contracts = tables.contracts.where(is_on_known_version(rules))
+    contracts = contract_terms(tables).where(is_on_known_version(rules))
     periods = F.array(*(F.date_sub("week", 7 * weeks) for weeks in range(period_weeks)))
 
     def add(draft: Transaction, leases: DataFrame) -> None:
