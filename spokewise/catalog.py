@@ -6,19 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from spokewise.plans.audit import feeds, lease_links, mismatches, quality, reconciliation
+from spokewise.plans.audit import cases, feeds, lease_links, mismatches, quality, reconciliation
 from spokewise.plans.dashboard import backfill, incremental, legacy, new, refresh, totals
-from spokewise.plans.employers import accounts, groups
+from spokewise.plans.employers import accounts, groups, origins
 from spokewise.plans.estimates import effect, intervals, summaries
 from spokewise.plans.models import lease_volume, opt_out, package_choice, rollout_target, segments
 from spokewise.plans.rollout import consent, coverage, movements, old_packages
-from spokewise.plans.uptake import cohorts, rates, volumes
+from spokewise.plans.uptake import cohorts, rates, shifts, volumes
 from spokewise.plans.warehouse import contracts, facts, ingest, load
 from spokewise.streaming import alerts, lease_counts, matches, switches, upserts
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     # Dashboard datasets
     "legacy_conversion_dataset": legacy.publish_legacy_conversion_dataset,
+    "legacy_conversion_dataset_by_period": legacy.publish_legacy_dataset_by_period,
     "legacy_leases_by_month": legacy.legacy_leases_by_month,
     "legacy_leases_by_month_foc": legacy.legacy_leases_by_month_foc,
     "legacy_package_split": legacy.legacy_package_split,
@@ -66,8 +67,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "consent_cohort_uptake": cohorts.consent_cohort_uptake,
     "uptake_before_after_conversion": cohorts.uptake_before_after_conversion,
     "time_to_first_lease": cohorts.time_to_first_lease,
+    "package_migration_matrix": shifts.package_migration_matrix,
+    "uptake_change_drivers": shifts.uptake_change_drivers,
     # Audits
     "legacy_package_on_new_contract": mismatches.legacy_package_on_new_contract,
+    "legacy_package_cases": cases.store_legacy_package_cases,
     "change_types": mismatches.change_types,
     "package_mismatch_by_employer": mismatches.package_mismatch_by_employer,
     "legacy_package_lag_profile": mismatches.legacy_package_lag_profile,
@@ -86,6 +90,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "top_employers_per_month": accounts.top_employers_per_month,
     "main_employer_resolution": groups.main_employer_resolution,
     "employer_group_rollout": groups.employer_group_rollout,
+    "new_employer_origin": origins.new_employer_origin,
     # Warehouse
     "source_table_load": load.load_source_tables,
     "contract_export_ingest": ingest.ingest_contract_export,

@@ -7,9 +7,11 @@ leave the package to the employee's free choice.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 
-from spokewise.functions.dates import start_month
+from spokewise.functions.dates import reporting_period, start_month
 from spokewise.functions.measures import tallies
 from spokewise.functions.packages import fits_legacy_version, legacy_split_tests
 from spokewise.functions.predicates import (
@@ -19,14 +21,17 @@ from spokewise.functions.predicates import (
     starts_after_cutover,
 )
 from spokewise.plans.dashboard.lease_base import WEIGHT, dashboard_leases
-from spokewise.rules import DEFAULT_RULES, Rules
+from spokewise.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from spokewise.sources.spreadsheet import publish_sheet
 from spokewise.sources.tables import Source, Tables
 
 
+def _counted(leases: DataFrame, rules: Rules) -> DataFrame:
+    return leases.where(is_on_legacy_version(rules) & is_ordinary() & starts_after_cutover(rules))
+
+
 def _by_month(leases: DataFrame, rules: Rules) -> GroupedData:
-    is_counted = is_on_legacy_version(rules) & is_ordinary() & starts_after_cutover(rules)
-    return leases.where(is_counted).groupBy(start_month())
+    return _counted(leases, rules).groupBy(start_month())
 
 
 def _total_test(rules: Rules) -> dict[str, Column]:
@@ -71,11 +76,15 @@ def legacy_dataset_of(leases: DataFrame, rules: Rules) -> DataFrame:
     A month without any free-choice lease has nulls in the `_foc` columns. A month that has only
     leases with other packages has a row of zeros.
     """
+    return _by_month(leases, rules).agg(*_all_figures(rules))
+
+
+def _all_figures(rules: Rules) -> list[Column]:
     figures = []
     for tests in (_total_test(rules), legacy_split_tests(rules)):
         figures += tallies(tests, weight=WEIGHT)
         figures += tallies(tests, is_free_choice(), "_foc", WEIGHT)
-    return _by_month(leases, rules).agg(*figures)
+    return figures
 
 
 def legacy_conversion_dataset(
@@ -91,3 +100,27 @@ def publish_legacy_conversion_dataset(
     """Publish the old version's monthly lease totals and package split as a CSV file."""
     dataset = legacy_conversion_dataset(spark, source, rules)
     return publish_sheet(dataset, output_dir, "legacy_conversion_dataset")
+
+
+def legacy_conversion_dataset_by_period(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The old version's figures by creation: per week in the month of `as_of`, else per month.
+
+    A week is labelled with its Monday even if that lies in the month before, whose own leases stay
+    with their month.
+    """
+    leases = _counted(dashboard_leases(Tables(spark, source), rules), rules)
+    return leases.groupBy(*reporting_period("create_date", as_of)).agg(*_all_figures(rules))
+
+
+def publish_legacy_dataset_by_period(
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = DEFAULT_RULES,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the old version's dataset, with the month of `as_of` in weeks, as a CSV file."""
+    dataset = legacy_conversion_dataset_by_period(spark, source, rules, as_of)
+    return publish_sheet(dataset, output_dir, "legacy_conversion_dataset_by_period")

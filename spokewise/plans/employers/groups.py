@@ -18,7 +18,7 @@ from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
 
 
-def _memberships(tables: Tables) -> DataFrame:
+def memberships(tables: Tables) -> DataFrame:
     """`partner_id`, `main_id`, `depth` and `in_loop` of every employer."""
     partners = tables["partner"].select("id", F.col("parent_id").alias("next_id"))
     independent = partners.where(F.isnull("next_id")).select(
@@ -48,7 +48,7 @@ def main_employer_resolution(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables(spark, source)
     names = tables.employers.toDF("main_id", "main_name")
-    named = join_skewed(_memberships(tables), names, ["main_id"], "partner_id", "left")
+    named = join_skewed(memberships(tables), names, ["main_id"], "partner_id", "left")
     return named.select("partner_id", "main_id", "main_name", "depth", "in_loop")
 
 
@@ -82,7 +82,7 @@ def employer_group_rollout(
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
     return (
-        _memberships(tables)
+        memberships(tables)
         .where(~F.col("in_loop"))
         .join(employers, "partner_id", "left")
         .groupBy("main_id")

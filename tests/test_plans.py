@@ -6,7 +6,12 @@ import pytest
 
 from spokewise import TableStore
 from spokewise.operators.changes import with_change_day
-from spokewise.plans.dashboard.legacy import legacy_conversion_dataset
+from spokewise.operators.skew import HOT_KEY_ROWS_SETTING
+from spokewise.plans.audit.lease_links import duplicate_impact_by_month
+from spokewise.plans.dashboard.legacy import (
+    legacy_conversion_dataset,
+    legacy_conversion_dataset_by_period,
+)
 from spokewise.plans.dashboard.new import new_conversion_dataset
 from spokewise.plans.employers.accounts import top_employers_per_month
 from spokewise.plans.rollout.coverage import cumulative_employees_top_k, top_employers_by_version
@@ -29,7 +34,10 @@ def scans(plan, table):
     return [step for step in plan.split("\n\n") if f"/{table}.parquet]" in step]
 
 
-@pytest.mark.parametrize("dataset", [legacy_conversion_dataset, new_conversion_dataset])
+@pytest.mark.parametrize(
+    "dataset",
+    [legacy_conversion_dataset, legacy_conversion_dataset_by_period, new_conversion_dataset],
+)
 def test_a_dataset_takes_one_narrow_scan_of_leases_and_one_shuffle(
     spark, odd_source, plan_of, dataset
 ):
@@ -41,6 +49,17 @@ def test_a_dataset_takes_one_narrow_scan_of_leases_and_one_shuffle(
     assert "FullOuter" not in plan
 
 
+def test_double_entries_are_counted_in_one_scan(spark, odd_source, plan_of):
+    assert len(scans(plan_of(duplicate_impact_by_month(spark, odd_source)), "leasing")) == 1
+
+
+def test_contracts_are_judged_by_the_columns_that_are_joined(spark, configure, sample_data, plan_of):
+    whole = (sample_data / "sf0.1" / "contract.parquet").stat().st_size
+    configure({"spark.sql.autoBroadcastJoinThreshold": whole // 2, HOT_KEY_ROWS_SETTING: 5})
+    plan = plan_of(legacy_conversion_dataset(spark, sample_data / "sf0.1"))
+    assert "_salt" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_large_contracts_are_salted_and_not_broadcast(spark, as_if_large, odd_source, plan_of):
     plan = plan_of(legacy_conversion_dataset(spark, odd_source))
     assert "_salt" in plan and "Broadcast" not in plan

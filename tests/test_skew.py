@@ -1,13 +1,12 @@
 """No task gets a hot key's rows when one key holds a third of each table."""
 
-from concurrent.futures import ProcessPoolExecutor
-from multiprocessing import get_context
-
 import pytest
 
+from spokewise.operators.skew import HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
 from spokewise.sources.schemas import SCHEMAS
 from tests.support.compare import connect
-from tests.support.task_loads import shuffle_loads
+from tests.support.sources import change, contract, lease
+from tests.support.task_loads import Run, task_loads
 
 # One job for each way in which the library joins, ranks or lines up rows.
 MEASURED = """
@@ -16,7 +15,8 @@ MEASURED = """
     feed_lateness_report lease_version_at_creation lease_state_transitions employer_scorecard
     main_employer_resolution source_quality_report lease_fact_table contract_history
     stream_tier_split stream_consent_lease_match stream_version_switches package_choice_model
-    stream_legacy_package_alerts
+    stream_legacy_package_alerts legacy_package_cases new_employer_origin package_migration_matrix
+    uptake_change_drivers
 """.split()
 
 _HOT_CONTRACT = """(SELECT min(id) FROM contract
@@ -53,12 +53,40 @@ def loads(sample_data, tmp_path_factory):
                 copies = database.sql(f"FROM range({len(rows) // 2})").set_alias("copies")
                 rows = rows.union(repeated.cross(copies).select(*schema.names))
             rows.write_parquet(str(source / f"{table}.parquet"))
-    with ProcessPoolExecutor(1, get_context("spawn")) as process:
-        scratch = tmp_path_factory.mktemp("loads")
-        return process.submit(shuffle_loads, MEASURED, source, scratch).result()
+    runs = {name: Run(name, source) for name in MEASURED}
+    return task_loads(runs, tmp_path_factory.mktemp("loads"))
+
+
+def largest_shares(stages):
+    return [max(rows) / sum(rows) for rows in stages if sum(rows) >= 10_000]
 
 
 @pytest.mark.parametrize("name", MEASURED)
 def test_no_task_reads_a_fifth_of_a_large_shuffle(loads, name):
-    shares = [max(tasks) / sum(tasks) for tasks in loads[name] if sum(tasks) >= 10_000]
+    shares = largest_shares([task.read for task in tasks] for tasks in loads[name])
     assert shares and max(shares) < 0.2
+
+
+@pytest.mark.parametrize("name", MEASURED)
+def test_no_task_makes_a_fifth_of_the_rows_after_a_shuffle(loads, name):
+    stages = [tasks for tasks in loads[name] if all(task.read for task in tasks)]
+    shares = largest_shares([task.shuffled + task.stored for task in tasks] for tasks in stages)
+    assert max(shares, default=0) < 0.2
+
+
+def test_the_pairs_of_one_busy_contract_week_are_spread(source_of, tmp_path):
+    consent = contract(1, consent_date="2026-10-02")
+    source = source_of(
+        contract_feed=[change(number, "2026-10-02 08:00", consent) for number in range(500)],
+        leasing_feed=[change(n, "2026-10-03 08:00", lease(n), "insert") for n in range(20_000)],
+    )
+    usual = {
+        "spark.sql.adaptive.enabled": True,
+        "spark.sql.autoBroadcastJoinThreshold": "10m",
+        HOT_KEY_ROWS_SETTING: HOT_KEY_ROWS,
+    }
+    job = "stream_consent_lease_match"
+    runs = {"shuffled": Run(job, source), "broadcast": Run(job, source, usual)}
+    for stages in task_loads(runs, tmp_path).values():
+        stored = max(([task.stored for task in tasks] for tasks in stages), key=sum)
+        assert sum(stored) == 10_000_000 and max(stored) < 2_000_000
