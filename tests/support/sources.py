@@ -99,3 +99,19 @@ def write_source(folder: Path, **tables: Iterable[Mapping]) -> Path:
     for table in SCHEMAS:
         add_file(folder, table, tables.get(table, usual.get(table, [])))
     return folder
+
+
+def leases(*columns: Row) -> list[Row]:
+    """One lease for each set of differing columns, numbered from 1."""
+    return [lease(number, **differing) for number, differing in enumerate(columns, 1)]
+
+
+def never_counted(**columns: object) -> list[Row]:
+    """The columns of three leases that are not live or not ordinary."""
+    flaws = [{"state": "closed"}, {"state": "Active"}, {"change_type_id": 1}]
+    return [{**columns, **flaw} for flaw in flaws]
+
+
+def not_counted(**columns: object) -> list[Row]:
+    """The same, and one created at the very start of the usual contract's consent day."""
+    return [*never_counted(**columns), {**columns, "create_date": "2025-07-01 00:00"}]
