@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
 from html import unescape
 
 # Comments, elements whose content is no markup, tags, and declarations. Whatever is left open runs
@@ -53,6 +52,7 @@ _FURNITURE_WORDS = frozenset(
     " related replies reply share sharing sidebar signup social sponsor sponsored subscribe topbar"
     " widget".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -60,8 +60,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PASSING_NAME = re.compile(r"(?:author|category|has|is|no|tag|with)[-_]|.*?\d[a-f]+\d", re.I)
 _NUMBER = re.compile(r"\d+")
 
-# A container gets this part of the scores of the containers in it.
-_INHERITED = 0.6
+# A container gets these parts of the scores of the containers in it: the greater one from those
+# with the leading name, as the sections of an article would be, and the smaller from the others.
+_FROM_ALIKE, _FROM_OTHERS = 0.6, 0.3
 
 # A list or container of several links is a menu if they make up this part of its text.
 _MENU_LINK_SHARE = 0.8
@@ -80,78 +81,93 @@ class _Element:
     link_chars = 0
     links = 0
     score = 0.0
+    merit = 0.0
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
-        self.tag, self.parent = tag, parent
+        self.tag = self.step = tag
+        self.parent = parent
         self.block = self if parent is None or tag in _BLOCKS else parent.block
+        self.inner_scores: dict[str, float] = {}
         self.is_furniture = tag in _FURNITURE_TAGS
         self.is_suspect = tag == "form"
         self.is_header = tag == "header"
         self.is_article = tag == "article"
+        self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
         self.holds_main = tag == "main"
         self.holds_headline = self.has_own_headline = tag == "h1"
-        self.step = tag
-        if tag == "a" and "href" in attributes.lower():
-            self.links = 1
         if attributes:
             self._read(attributes)
         self.in_link = parent is not None and (parent.in_link or self.links > 0)
-        self.in_header = parent is not None and (parent.in_header or self.is_header)
 
     def _read(self, attributes: str) -> None:
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        if self.tag == "a" and "href" in values:
+            self.links = 1
+        if self.tag == "body" or values.keys() == {"href"}:
+            return
         role = values.get("role", "").lower()
-        is_hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", ""))
-        if self.tag != "body" and (is_hidden or role in _FURNITURE_ROLES):
-            self.is_furniture = True
+        is_hidden = "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style", "")))
+        self.is_furniture |= is_hidden or role in _FURNITURE_ROLES
         self.holds_main |= role == "main"
         self.is_article |= role == "article" or values.get("itemprop") == "articleBody"
         classes, ids = (
             [name for name in values.get(kind, "").split() if not _PASSING_NAME.match(name)]
             for kind in ("class", "id")
         )
-        if self.tag != "body" and (classes or ids):
-            self.step = ".".join([self.tag, *sorted(classes or ids)])
+        self.step = ".".join([self.tag, *sorted(classes or ids)])
+        if self.block.tag != "pre":
             words = {word.lower() for word in _NAME_WORD.findall(" ".join(classes + ids))}
-            self.is_suspect |= not words.isdisjoint(_FURNITURE_WORDS) and self.block.tag != "pre"
-            self.is_header |= "header" in words
+            self.is_suspect |= not words.isdisjoint(_FURNITURE_WORDS)
+            self.in_article |= not words.isdisjoint(_ARTICLE_WORDS)
+            self.is_header |= "header" in words and self.tag not in _HEADINGS
 
     def settle(self, page_prose: int) -> None:
         """Decide whether this is furniture, and pass its totals up. Children are settled first.
 
         A form or a telling name may also belong to a wrapper around the article, and then the
-        element is spared. Of a header, only the headings of an article count.
+        element is spared. The header of an article keeps its headings.
         """
-        parent = self.parent
         self.holds_main |= self.is_article and self.holds_headline
-        is_large = 2 * self.prose > page_prose
-        is_wrapper = self.holds_main or (self.holds_headline and is_large)
-        is_menu = (
-            self.links > 1
-            and self.link_chars >= _MENU_LINK_SHARE * self.chars
-            and (self.tag in _LISTS or self.tag in _CONTAINERS)
-        )
-        is_page_header = self.is_header and parent.block.tag in ("", "body")
-        self.is_furniture |= (self.is_suspect or is_menu or is_page_header) and not is_wrapper
+        is_large = 2 * self.prose > page_prose and self.tag != "header"
+        if self.holds_main or (self.holds_headline and is_large):
+            self.is_header = False
+        elif self.is_suspect or self._is_menu() or (self.is_header and not self.in_article):
+            self.is_furniture = True
+        parent = self.parent
         parent.prose += self.prose
         if self.is_furniture:
             return
+        self.rate()
         parent.chars += self.chars
         parent.link_chars += self.link_chars
         parent.links += self.links
         parent.holds_main |= self.holds_main
         parent.holds_headline |= self.holds_headline
         if self.tag in _CONTAINERS and not self.is_header:
-            parent.score += _INHERITED * self.score
+            parent.inner_scores[self.step] = parent.inner_scores.get(self.step, 0) + self.score
         else:
             parent.score += self.score
             parent.has_own_headline |= self.has_own_headline
 
-    def merit(self) -> float:
-        """The score as a candidate. An article, or whatever carries the headline, counts double."""
+    def _is_menu(self) -> bool:
+        mostly_links = self.links > 1 and self.link_chars >= _MENU_LINK_SHARE * self.chars
+        return mostly_links and (self.tag in _LISTS or self.tag in _CONTAINERS)
+
+    def rate(self) -> None:
+        """Complete the score, and give the element its `merit` as a candidate.
+
+        An article counts double, and so does what carries the headline and little but one body.
+        """
+        others = 0.0
+        if self.inner_scores:
+            alike = max(self.inner_scores.values())
+            others = sum(self.inner_scores.values()) - alike
+            self.score += _FROM_ALIKE * alike + _FROM_OTHERS * others
+        self.merit = self.score
         if self.is_article:
-            return 2.0 * (self.chars - self.link_chars)
-        return self.score * (2 if self.has_own_headline and self.tag not in ("", "body") else 1)
+            self.merit = 2.0 * (self.chars - self.link_chars)
+        elif self.has_own_headline:
+            self.merit = max(self.score, 2 * (self.score - 2 * others))
 
 
 class Page:
@@ -171,9 +187,11 @@ class Page:
         page_prose = sum(element.prose for element in self._elements)
         for element in reversed(self._elements[1:]):
             element.settle(page_prose)
+        self._elements[0].rate()
         self._containers = self._by_path()
         self.scores = {
-            path: max(map(_Element.merit, found)) for path, found in self._containers.items()
+            path: max(element.merit for element in elements)
+            for path, elements in self._containers.items()
         }
         best = max(reversed(self.scores), key=self.scores.get)
         self.best_path = best if self.scores[best] > 0 else None
@@ -183,7 +201,7 @@ class Page:
         chosen = self._containers[path]
         if chosen[0].step in ("div", "td"):
             # Without a name, containers at one path need have nothing to do with each other.
-            chosen = [max(chosen, key=_Element.merit)]
+            chosen = [max(chosen, key=lambda element: element.merit)]
         inside = set(chosen)
         for element in self._elements:
             if element.parent in inside and not element.is_furniture:
@@ -192,7 +210,7 @@ class Page:
         for run in self._runs:
             if run is None:
                 blocks.append([])
-            elif run[0] in inside:
+            elif run[0] in inside and (not run[0].is_header or run[0].block.tag in _HEADINGS):
                 blocks[-1].append(run[1])
         return "\n\n".join(filter(None, (" ".join("".join(runs).split()) for runs in blocks)))
 
@@ -239,8 +257,6 @@ class Page:
         self._add_text(current, html[position:])
 
     def _add_text(self, element: _Element, text: str) -> None:
-        if element.in_header and element.block.tag not in _HEADINGS:
-            return
         text = unescape(text)
         self._runs.append((element, text))
         size = len(text.strip())
@@ -252,7 +268,7 @@ class Page:
             element.score += size
 
     def _by_path(self) -> dict[str, list[_Element]]:
-        """The containers outside of furniture. Numbers stay in a path only to tell siblings apart."""
+        """The containers outside of furniture. Paths keep numbers only to tell siblings apart."""
         root, *others = self._elements
         general = {e: _NUMBER.sub("#", e.step) for e in others if e.tag in _CONTAINERS}
         spellings = {(element.parent, step, element.step) for element, step in general.items()}
@@ -261,6 +277,7 @@ class Page:
         for element in others:
             parent = element.parent
             element.is_furniture |= parent.is_furniture
+            element.is_header |= parent.is_header
             element.path = parent.path
             if element in general and not element.is_furniture:
                 if len(element.path) > _LONGEST_PATH:

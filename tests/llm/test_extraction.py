@@ -31,6 +31,9 @@ def text_of(html):
         ("<article><table><tr><td>a<td>b<tr><td>c</table></article>", ["a", "b", "c"]),
         ("<article><header><h1>T</h1>by X</header><section>a</section></article>", ["T", "a"]),
         ('<form><div class="sidebar-layout"><main><p>a</p></main></div></form>', ["a"]),
+        ('<div class="header-fixed"><div><h1>T</h1><p>a</p></div></div>', ["T", "a"]),
+        ('<div id="page"><header><h1>Site</h1></header><div id="x"><p>a</div></div>', ["a"]),
+        ('<div class="x"><h1>T</h1><div class="y"><p>longer</p></div></div>', ["T", "longer"]),
         ('<nav>menu</nav><div class="ad">buy</div><footer>legal</footer>', []),
     ],
 )
@@ -50,6 +53,13 @@ def test_furniture_is_left_out_around_and_inside_the_article(wrapper):
     assert text_of(html) == f"Title\n\n{STORY}\n\nEnd."
 
 
+def test_unmarked_comments_as_long_as_the_article_stay_out():
+    comments = "".join(f'<div class="r"><p>{prose(n, 20)}</div>' for n in range(1, 4))
+    html = f"""<div class="w"><h1>Title</h1><div class="p"><p>{STORY}</div>
+        <div class="q">{comments}</div><div class="s">{prose(5, 15)}</div></div>"""
+    assert text_of(html) == STORY
+
+
 @pytest.mark.parametrize("damage", ["<div>", "<b>", "<b></i>", '<a b="', "<!--", "<p ", "<script "])
 def test_very_long_damaged_pages_take_linear_time(damage):
     began = time.process_time()
@@ -75,14 +85,15 @@ def test_the_host_outvotes_a_page_whose_sidebar_is_longer(spark, as_if_large):
         (22, "http://alone.example/", post(22, "Short.")),
     ]
     pages = table(spark, PAGES, rows)
-    assert dict(winning_paths(pages).collect())["blog.example"] == ["/body/div.post-#/div.c1", "/main"]
+    winners = dict(winning_paths(pages).collect())
+    assert winners["blog.example"] == ["/body/div.post-#/div.c1", "/main"]
     texts = [text for _, text in rows_of(extract_main_text(pages), "page_id", "text")]
     assert texts == [*[STORY] * 20, "Short.", "Elsewhere.", prose(9, 20)]
 
 
 def test_odd_rows(spark):
     long = prose(1, 200_000)
-    rows = [(1, "http://a.example", None), (2, "", ""), *[(3, None, "<p>a")] * 2, (None, "x y", long)]
+    rows = [(1, "http://a.example", None), (2, "", ""), *[(3, None, "<p>a")] * 2, (None, "x", long)]
     found = extract_main_text(with_clashes(table(spark, PAGES, rows), "text", "path"))
     assert rows_of(found, "page_id", "text") == [(1, ""), (2, ""), (3, "a"), (3, "a"), (None, long)]
     assert extract_main_text(table(spark, PAGES, [])).isEmpty()
