@@ -35,6 +35,9 @@ _BUFFER = 1 << 20
 # more than the copies which `_cells` makes.
 _MAX_TOP_DEPTH = 4
 
+# A forest has at most this many trees per band, each with at least this many shards.
+_MAX_CELLS, _MIN_SHARDS_PER_CELL = 1 << 13, 4
+
 
 def near_links(
     fingerprints: DataFrame, max_distance: int, shard_size: int, every_pair: bool = False
@@ -47,11 +50,11 @@ def near_links(
     """
     total = fingerprints.count()
     shards = shard_count(fingerprints.sparkSession, total, shard_size)
-    cell, cells = _cells(max_distance, shards)
-    depth = math.ceil(math.log2(math.ceil(shards / cells)))
+    cell, shards_per_tree = _cells(max_distance, shards)
+    depth = math.ceil(math.log2(shards_per_tree))
     every_nth = max(1, total // (_SAMPLE_PER_SHARD << depth))
     sample = fingerprints.select("node").where(F.xxhash64("node") % every_nth == 0)
-    tree = _fit_top(np.sort(sample.toArrow()["node"].to_numpy()), depth)
+    tree = _fit_top(np.sort(sample.toArrow()["node"].to_numpy()), depth) if depth else {}
 
     routed = fingerprints.select("node", cell.alias("cell")).mapInArrow(
         partial(_route, tree, depth, max_distance), "shard long, is_visitor boolean, node long"
@@ -65,22 +68,22 @@ def near_links(
 
 
 def _cells(max_distance: int, shards: int) -> tuple[Column, int]:
-    """The trees that a fingerprint enters, and by how many times each is smaller than the whole.
+    """The trees that a fingerprint enters, and the number of shards that each needs.
 
     Few shards need only one tree. For many, the bits are cut into one band more than may differ.
-    Near fingerprints then agree in a whole band, so a forest of shallow trees, one for each cell
-    of a band's values, finds the same pairs.
+    Near fingerprints then agree in a whole band, so a forest of shallow trees, one for each value
+    of a band, finds the same pairs.
     """
     bands = max_distance + 1
     width = 64 // bands
-    cells = min(shards >> 2, 1 << width)
+    cells = min(_MAX_CELLS, 1 << width)
     if shards <= 1 << _MAX_TOP_DEPTH or cells < bands:
-        return F.lit(0).cast("long"), 1
+        return F.lit(0).cast("long"), shards
     values = [
         F.shiftrightunsigned(F.shiftleft("node", band * width), 64 - width) for band in range(bands)
     ]
     numbered = [F.pmod(value, F.lit(cells)) * bands + band for band, value in enumerate(values)]
-    return F.explode(F.array(*numbered)), cells
+    return F.explode(F.array(*numbered)), max(_MIN_SHARDS_PER_CELL, math.ceil(shards / cells))
 
 
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
