@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,9 @@ _SEGMENT_BITS = 4
 # Vectors are compared in matrices of about this many rows and columns.
 _TILE = 256
 
+# So many passes share a shuffle. Their findings are stored before the next ones begin.
+_PASSES_AT_ONCE = 16
+
 # What a task reports: that `node` has `neighbours` more, or that it is linked to `other`.
 _FINDINGS = "node long, other long, neighbours long, is_stray boolean"
 
@@ -70,7 +74,8 @@ def embedding_groups(
         .withColumn("group", F.xxhash64("label", F.size(vector)))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    findings = materialize(_findings(distinct, passes))
+    waves = range(0, passes.count, _PASSES_AT_ONCE)
+    findings = reduce(DataFrame.union, (materialize(_findings(distinct, passes, n)) for n in waves))
     links = findings.where(F.isnotnull("other"))
     strays = links.where("is_stray").select("node", "other").distinct()
     copies = distinct.select(F.col("node").alias("other"), F.col("copies").alias("neighbours"))
@@ -93,14 +98,15 @@ def embedding_groups(
     )
 
 
-def _findings(distinct: DataFrame, passes: _Passes) -> DataFrame:
-    """Run all passes: ordinary runs through sorted windows, and crowded ones through tiles."""
+def _findings(distinct: DataFrame, passes: _Passes, first_pass: int) -> DataFrame:
+    """Run some passes: ordinary runs through sorted windows, and crowded ones through tiles."""
     run = ["group", "pass", "prefix"]
     keyed = distinct.select(
-        *("node", "first_id", "copies", "group", "keys", "embedding"),
-        F.posexplode("keys").alias("pass", "key"),
+        *("node", "first_id", "copies", "group", "embedding"),
+        F.posexplode(F.slice("keys", first_pass + 1, _PASSES_AT_ONCE)).alias("pass", "key"),
     ).withColumns(
         {
+            "pass": F.col("pass") + first_pass,
             "prefix": F.shiftright("key", _ORDERING_BITS),
             "segment": F.shiftright("key", _ORDERING_BITS + _SEGMENT_BITS),
         }
@@ -132,33 +138,33 @@ def _findings(distinct: DataFrame, passes: _Passes) -> DataFrame:
 
 
 class _Vectors(NamedTuple):
-    """Rows of the passes as arrays. `prefixes` has each vector's prefix in every pass."""
+    """Rows of the passes as arrays."""
 
     nodes: np.ndarray
     copies: np.ndarray
     groups: np.ndarray
     passes: np.ndarray
     segments: np.ndarray
-    prefixes: np.ndarray
+    scaled: np.ndarray
     directions: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table) -> _Vectors:
+        scaled = _scaled(rows["embedding"])
         return cls(
             *(rows[name].to_numpy() for name in ("node", "copies", "group", "pass", "segment")),
-            as_matrix(rows["keys"], np.int64) >> _ORDERING_BITS,
-            _directions(rows["embedding"]),
+            scaled,
+            scaled / np.linalg.norm(scaled, axis=1, keepdims=True),
         )
 
     def at(self, places: slice | np.ndarray) -> _Vectors:
         return _Vectors(*(array[places] for array in self))
 
 
-def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Unit vectors. Scaling by the largest component first keeps the squares from overflowing."""
+def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors with a largest component of 1, so that no square overflows."""
     matrix = as_matrix(vectors, np.float64)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.abs(matrix).max(axis=1, keepdims=True)
 
 
 @dataclass(frozen=True)
@@ -170,6 +176,7 @@ class _Passes:
     threshold: float
     window: int
     seed: int
+    planes: dict[int, np.ndarray] = field(default_factory=dict, compare=False)
 
     @classmethod
     def suiting(cls, rows: int, threshold: float, window: int, recall: float, seed: int) -> _Passes:
@@ -181,17 +188,27 @@ class _Passes:
 
     def keys(self, vector: Column) -> Column:
         """A vector's key in each pass: one bit for its side of each hyperplane."""
-        bits = self.prefix_bits + _ORDERING_BITS
 
         @F.arrow_udf("array<long>")
         def keys(vectors: pa.Array) -> pa.Array:
-            directions = _directions(vectors)
-            shape = (directions.shape[1], self.count * bits)
-            sides = directions @ np.random.default_rng(self.seed).standard_normal(shape) > 0
-            return as_lists(sides.reshape(-1, self.count, bits) @ (1 << np.arange(bits)))
+            tiles = np.split(_scaled(vectors), range(_TILE, len(vectors), _TILE))
+            return as_lists(np.concatenate([self._keys_of(tile) for tile in tiles]))
 
         return keys(vector)
 
+    def _keys_of(self, scaled: np.ndarray) -> np.ndarray:
+        """Whole numbers keep the products exact, so every task gets the same keys for a vector."""
+        bits, dimensions = self.prefix_bits + _ORDERING_BITS, scaled.shape[1]
+        if dimensions not in self.planes:
+            draw = np.random.default_rng(self.seed).standard_normal
+            self.planes[dimensions] = np.rint(draw((dimensions, self.count * bits)) * 2**10)
+        sides = np.rint(scaled * 2**15) @ self.planes[dimensions] > 0
+        return sides.reshape(-1, self.count, bits) @ (1 << np.arange(bits))
+
+    def _prefixes(self, vectors: _Vectors, places: np.ndarray) -> np.ndarray:
+        distinct, repeats = np.unique(places, return_inverse=True)
+        return (self._keys_of(vectors.scaled[distinct]) >> _ORDERING_BITS)[repeats]
+
     def compare_windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare each row of a sorted stream with the `window` rows before it in its segment."""
         carried: list[pa.RecordBatch] = []
@@ -228,7 +245,7 @@ class _Passes:
             & (left.segments[ones] == right.segments[others])
         )
         ones, others = ones[together], others[together]
-        shared_runs = left.prefixes[ones] == right.prefixes[others]
+        shared_runs = self._prefixes(left, ones) == self._prefixes(right, others)
         is_stray = ~shared_runs.any(axis=1)
         strays = left.nodes[ones[is_stray]], right.nodes[others[is_stray]]
 

@@ -29,7 +29,7 @@ def frame_of(spark, vectors, labels):
     return table(spark, EMBEDDINGS, zip(range(len(labels)), vectors.tolist(), labels.tolist()))
 
 
-def test_enough_passes_count_every_link_once_even_in_a_crowd(spark, as_if_large, configure, planted):
+def test_many_passes_count_every_link_once_even_in_a_crowd(spark, as_if_large, configure, planted):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
     linked = all_links(*planted)
     groups = smallest_reachable(range(len(linked)), np.argwhere(linked).tolist())
