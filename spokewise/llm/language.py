@@ -159,7 +159,8 @@ def count_phrases(texts: Sequence[bytes], model: pa.Table) -> np.ndarray:
     owners = np.repeat(np.arange(len(texts)), (sizes + padding) // _LANE_BYTES)
     padded = b"".join(text + bytes(fill) for text, fill in zip(texts, padding.tolist()))
     lanes = np.frombuffer(padded, np.uint8).reshape(-1, _LANE_BYTES)
-    steps = [lanes[at : at + _LANES_AT_ONCE].T.copy() for at in range(0, len(lanes), _LANES_AT_ONCE)]
+    starts = range(0, len(lanes), _LANES_AT_ONCE)
+    steps = [lanes[start : start + _LANES_AT_ONCE].T.copy() for start in starts]
 
     counts = np.zeros((len(texts), len(model)), np.int64)
     for language in range(len(model)) if steps else ():

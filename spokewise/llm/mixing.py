@@ -157,7 +157,8 @@ def _with_total_before(
     )
 
     def earlier(partition: Sequence[str], by_order: Column | str) -> Column:
-        return F.sum("value").over(Window.partitionBy(*partition).orderBy(by_order)) - F.col("value")
+        so_far = Window.partitionBy(*partition).orderBy(by_order)
+        return F.sum("value").over(so_far) - F.col("value")
 
     totals = ranged.groupBy(*keys).agg(F.sum("value").alias("value"))
     starts = totals.select(*keys, earlier(by, "range").alias("start"))

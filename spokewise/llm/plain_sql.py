@@ -1,4 +1,4 @@
-"""Results of `queries` stated in plain DuckDB SQL, so that each can be checked against the other."""
+"""Results of `queries` in plain DuckDB SQL, so that each can be checked against the other."""
 
 LINE_DEDUP = r"""
 WITH lines AS (

@@ -87,7 +87,7 @@ def quality_classifier(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document's places in sequences of 2,048 words with no near copies and up to 3 sources."""
+    """Each document's places in sequences of 2,048 words, of up to 3 sources and no copies."""
     docs = corpus_table(spark, corpus, "documents")
     clusters = simhash_groups(docs).selectExpr("row_key", "component_id AS cluster").distinct()
     measured = measure_documents(docs).drop("cluster").join(clusters, "row_key")
@@ -102,7 +102,8 @@ def pii_sanitisation(spark: SparkSession, corpus: str) -> DataFrame:
 
     def listed(*kinds: str) -> Column:
         spans = F.concat(*map(of_kind, kinds))
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     return sanitise(corpus_table(spark, corpus, "documents")).select(
         "doc_id",

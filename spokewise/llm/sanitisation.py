@@ -67,9 +67,7 @@ def sanitise(
         .agg(F.lit("term").alias("kind"), F.min("replacement").alias("replacement"))
     )
     found = with_findings(docs, _by_document(masks.select(*span).union(terms.select(*span))))
-    found = found.withColumn(
-        "points", F.when(F.isnotnull("edits"), F.encode("row.text", "UTF-32"))
-    )
+    found = found.withColumn("points", F.when(F.isnotnull("edits"), F.encode("row.text", "UTF-32")))
     spans = F.transform("edits", lambda edit: edit.dropFields("covered"))
     return unwrapped(
         found,
@@ -100,9 +98,9 @@ def _nearby_terms(mentions: DataFrame, reach: int) -> DataFrame:
         )
 
     mention = ("row_key", "copies", "entity")
-    sides = F.array(side("before", F.col("start") - F.length("before")), side("after", F.col("end")))
+    sides = side("before", F.col("start") - F.length("before")), side("after", F.col("end"))
     return (
-        mentions.select(*mention, F.inline(sides))
+        mentions.select(*mention, F.inline(F.array(*sides)))
         .select(*mention, F.inline(F.transform("parts", placed)))
         .where(F.isnotnull("term"))
     )
@@ -162,12 +160,13 @@ def _by_document(spans: DataFrame) -> DataFrame:
     masked_to = F.max(F.when(~is_term, F.col("end")).otherwise(0)).over(begun)
     order = ("start", "end", "kind")
     earlier = document.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    edit = F.struct(*order, "replacement", "covered")
     return (
         spans.withColumn("masked_to", masked_to)
         .where(~is_term | (F.col("masked_to") <= F.col("start")))
         .withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
         .groupBy("row_key")
-        .agg(F.sort_array(F.collect_list(F.struct(*order, "replacement", "covered"))).alias("edits"))
+        .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     )
 
 

@@ -44,20 +44,17 @@ def integer_vectors(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     columns are ignored.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
+    floored = F.transform(scaled, lambda x: F.floor(x))
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
     return (
         embeddings.where(F.isnotnull("vec_id") & is_finite(F.col("embedding")))
         .where(squared_length <= _MAX_SQUARED_LENGTH)
-        .select(F.col("vec_id").cast("long"), F.transform(scaled, _floor).alias("vector"))
+        .select(F.col("vec_id").cast("long"), floored.alias("vector"))
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
     )
 
 
-def _floor(x: Column) -> Column:
-    return F.floor(x)
-
-
 @dataclass(frozen=True)
 class VectorIndex:
     """A table with one approximation file per shard, each beside the shard's exact vectors."""

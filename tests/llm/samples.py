@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
 # Names that the operators use on their way, and one that needs quoting.
-CLASHING = """row row_key node line lines position dropped size pool draw count found statistics host
-    paths edits points term start end digest vector shard cluster keys _salt a.b""".split()
+CLASHING = """row row_key node line lines position dropped size pool draw count found statistics
+    host paths edits points term start end digest vector shard cluster keys _salt a.b""".split()
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -39,6 +41,13 @@ def prose(seed: int, words: int) -> str:
     return " ".join(f"w{draw.randrange(5000)}" for _ in range(words))
 
 
+def plain_rows(statement: str, file: Path) -> list[tuple]:
+    """The result of plain SQL on the one table in `file`."""
+    with duckdb.connect() as database:
+        database.read_parquet(str(file)).create_view(file.stem)
+        return database.sql(statement).fetchall()
+
+
 def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     groups = {node: {node} for node in ids}
     for one, another in links:

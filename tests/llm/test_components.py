@@ -14,7 +14,7 @@ from tests.support.compare import rows_of
 def test_spanning_links_lead_straight_to_the_smallest_node(links):
     nodes, roots = spanning_links(*np.array(links, np.int64).reshape(-1, 2).T)
     expected = smallest_reachable(range(-20, 21), links)
-    assert dict(zip(nodes, roots)) == {node: root for node, root in expected.items() if node != root}
+    assert dict(zip(nodes, roots)) == {n: root for n, root in expected.items() if n != root}
 
 
 def test_a_long_chain_and_a_large_star(spark, as_if_large):

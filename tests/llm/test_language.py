@@ -45,7 +45,8 @@ def test_held_out_languages_are_predicted_and_never_learned(spark, sample_data,
 def test_odd_rows(spark):
     english, greek = "the cat sat on the mat and the dog", "η γάτα"
     known = [(1, english, "en"), (2, english, "twin"), (3, greek, "el"), (4, "zzz", None)]
-    model = fit_language_model(with_clashes(documents(spark, [*known, (5, None, "a"), (6, "1", "b")])))
+    known += [(5, None, "a"), (6, "1", "b")]
+    model = fit_language_model(with_clashes(documents(spark, known)))
     assert model["lang"].to_pylist() == ["el", "en", "twin"]
 
     rows = [(1, None), (2, ""), (3, "12 !? \U0001f600"), *[(4, english.upper())] * 2]

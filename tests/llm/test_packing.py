@@ -20,7 +20,8 @@ def packed_ids(spark, rows, **rules):
 
 
 def test_a_piece_takes_the_tightest_sequence_that_has_no_conflict(spark):
-    rows = [(size, prose(size, size), None, s) for size, s in {8: "a", 7: "b", 6: "c", 2: "c"}.items()]
+    sources = {8: "a", 7: "b", 6: "c", 2: "c"}
+    rows = [(size, prose(size, size), None, source) for size, source in sources.items()]
     assert packed_ids(spark, rows) == [[6], [7], [8, 2]]
     assert packed_ids(spark, rows, apart=[("a", "c")]) == [[6], [7, 2], [8]]
     assert packed_ids(spark, rows, max_sources=1) == [[6, 2], [7], [8]]
@@ -57,7 +58,8 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark):
     rows = [(1, None), (2, " "), *[(3, "a b")] * 2, (3, "a"), (None, "c d", None, "s"), (4, long)]
     docs = with_clashes(documents(spark, rows), "offset", "length", "copy")
     placements = pack_sequences(measure_documents(docs), capacity=100)
-    assert rows_of(placements.where("length = 0"), "doc_id", "sequence_id") == [(1, None), (2, None)]
+    empty = placements.where("length = 0")
+    assert rows_of(empty, "doc_id", "sequence_id") == [(1, None), (2, None)]
     assert len(set(rows_of(placements.where("doc_id = 3"), "sequence_id"))) == 3
 
     texts = {
@@ -67,7 +69,8 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark):
     }
     in_order = rows_of(placements.where("doc_id = 4"), "start", "sequence_id")
     assert " ".join(texts[number, 4] for _, number in in_order).split() == long.split()
-    assert sorted(t for (_, doc_id), t in texts.items() if doc_id != 4) == ["a", "a b", "a b", "c d"]
+    short = [text for (_, doc_id), text in texts.items() if doc_id != 4]
+    assert sorted(short) == ["a", "a b", "a b", "c d"]
     assert pack_sequences(measure_documents(documents(spark, []))).isEmpty()
 
 

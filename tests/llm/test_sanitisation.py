@@ -39,7 +39,8 @@ def plain_spans(text):
 
 
 def test_entities_equal_the_plain_patterns_on_random_texts(spark, tmp_path):
-    parts = "a@b.c x _ @ . . - + ( ) 0 1 25 256 007 1.2.3.4 4111111111111111 +1 555 \U0001f600".split()
+    parts = "a@b.c x _ @ . . - + ( ) 0 1 25 256 007 1.2.3.4 4111111111111111 +1 555".split()
+    parts += ["\U0001f600", "é"]
     parts += [" ", " ", "\n", "4111 1111-1111 1111", "+49 (30) 123-456", "99999999999.1.1.1"]
     draw = random.Random(0)
     texts = [None, "", *("".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(1500))]
@@ -57,7 +58,7 @@ def test_entities_equal_the_plain_patterns_on_random_texts(spark, tmp_path):
 def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, as_if_large):
     texts = [
         "\U0001f600 Write to Zyxwort in Thornby: zw@mail.example, once",
-        "﻿ZW@mail.example is ZYXWORT, from Thornby",
+        "\ufeffZW@mail.example is ZYXWORT, from Thornby",
         *["Write to those in need, from here: mail is an example"] * 30,
     ]
     docs = documents(spark, enumerate(texts))
@@ -68,7 +69,7 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, as_if_
         (22, 29, "term", "th*"),
         (31, 46, "email", "[EMAIL]"),
     ]
-    assert second.text == "﻿[EMAIL] is , from th*"
+    assert second.text == "\ufeff[EMAIL] is , from th*"
     assert all(row.text == texts[2] and row.spans == [] for row in others)
 
 

@@ -1,11 +1,10 @@
-import duckdb
 import numpy as np
 
 from spokewise.llm import search
 from spokewise.llm.plain_sql import TOP_K_SEARCH
 from spokewise.llm.queries import top_k_search
 from spokewise.llm.search import build_index, integer_vectors
-from tests.llm.samples import EMBEDDINGS, table, with_clashes
+from tests.llm.samples import EMBEDDINGS, plain_rows, table, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -58,7 +57,5 @@ def test_odd_rows(spark):
 
 
 def test_the_sample_equals_plain_sql(spark, sample_data):
-    with duckdb.connect() as database:
-        database.read_parquet(str(sample_data / "sf0.1/embeddings.parquet")).create_view("embeddings")
-        expected = database.sql(TOP_K_SEARCH).fetchall()
+    expected = plain_rows(TOP_K_SEARCH, sample_data / "sf0.1" / "embeddings.parquet")
     assert_same_rows(top_k_search(spark, sample_data / "sf0.1"), expected)

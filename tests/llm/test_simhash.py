@@ -26,14 +26,15 @@ def near_places(prints, distance):
 
 
 def test_fingerprints_of_odd_texts(spark):
-    texts = [None, "", " \t\n", "One", "a B\vc", "a b c d e", "Ä  x\x1cy \U0001f600 z"]
+    texts = [None, "", " \t\n", "One", "a B\vc", "a b c d e", "Ä \u00a0x\x1cy \U0001f600 z"]
     texts += ["a b c d " * 50, prose(1, 70_000)]
     found = documents(spark, enumerate(texts)).select("doc_id", fingerprint("text").alias("bits"))
     assert [bits % 2**64 for _, bits in rows_of(found)] == list(map(plain_fingerprint, texts))
 
 
 def test_a_single_shingle_has_the_hash_that_spark_gives_it(spark):
-    ours, theirs = documents(spark, [(1, "a b")]).select(fingerprint("text"), F.xxhash64("text")).first()
+    docs = documents(spark, [(1, "a b")])
+    ours, theirs = docs.select(fingerprint("text"), F.xxhash64("text")).first()
     assert ours == theirs
 
 
@@ -58,7 +59,8 @@ def test_the_trees_find_exactly_the_near_pairs(spark, monkeypatch, distance, sha
 
 
 def test_groups_of_the_sample_equal_a_search_of_all_pairs(spark, sample_data):
-    ids, texts = zip(*rows_of(corpus_table(spark, sample_data / "sf0.01", "documents"), "doc_id", "text"))
+    docs = corpus_table(spark, sample_data / "sf0.01", "documents")
+    ids, texts = zip(*rows_of(docs, "doc_id", "text"))
     prints = list(map(plain_fingerprint, texts))
     links = [(ids[one], ids[other]) for one, other in near_places(np.array(prints, np.uint64), 4)]
     groups = smallest_reachable(ids, links)
