@@ -125,14 +125,16 @@ def _contract_periods(tables: Tables, rules: Rules) -> DataFrame:
         states, employers, ["partner_id"], "state_id", "left", like=owners.toDF("partner_id")
     )
     terms = F.col("terms").withField("is_converted", F.col("is_converted")).dropFields("partner_id")
-    return _periods(checked.select("id", "changed_at", terms.alias("terms")), feed).withColumnsRenamed(
+    periods = _periods(checked.select("id", "changed_at", terms.alias("terms")), feed)
+    return periods.withColumnsRenamed(
         {"id": "contract_id", "since": "contract_since", "until": "contract_until"}
     )
 
 
 def _states(initial: DataFrame, feed: DataFrame, terms: Column) -> DataFrame:
     """The `terms` of each id at first and after each moment of change; null after a delete."""
-    changes = feed.select("id", "changed_at", "change_id", F.when(~is_delete(), terms).alias("terms"))
+    new_terms = F.when(~is_delete(), terms).alias("terms")
+    changes = feed.select("id", "changed_at", "change_id", new_terms)
     latest = latest_changes(changes, "changed_at").drop("change_id")
     return latest.unionByName(initial.select("id", terms.alias("terms")), allowMissingColumns=True)
 

@@ -68,8 +68,9 @@ def duplicate_impact_by_month(
     tables = Tables(spark, source)
     leases = tables.leases.where(is_countable(rules) & F.isnotnull("contract_id"))
     contracts = contract_terms(tables).where(is_on_known_version(rules))
+    entries = _with_entries(leases, rules)
     return (
-        join_skewed(_with_entries(leases, rules), contracts, ["contract_id"], "lease_id", like=leases)
+        join_skewed(entries, contracts, ["contract_id"], "lease_id", like=leases)
         .where(is_since_consent(rules) & is_in_dataset_total(rules))
         .groupBy("service_version", start_month())
         .agg(row_count().alias("leases"), F.count_if("double_counted").alias("double_entries"))

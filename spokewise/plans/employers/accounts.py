@@ -15,7 +15,12 @@ from spokewise.functions.predicates import (
     is_on_new_version,
     is_running,
 )
-from spokewise.operators.leases import contract_terms, counted_leases, with_contracts, with_employers
+from spokewise.operators.leases import (
+    contract_terms,
+    counted_leases,
+    with_contracts,
+    with_employers,
+)
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.sources.tables import Source, Tables
 

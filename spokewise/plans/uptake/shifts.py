@@ -99,14 +99,15 @@ def uptake_change_drivers(
     )
     rate_change = F.coalesce(F.col("later.rate") - F.col("earlier.rate"), F.lit(0.0))
     presences = {"entered": F.isnull("earlier"), "left": F.isnull("later")}
+    lead = _mean_rate() - F.col("overall_rate")
+    compared = _beside_month_before(contracts, "contract_id")
     # The calendar bounds the number of months.
-    compared = _beside_month_before(contracts, "contract_id").join(F.broadcast(months), "start_month")
-    return compared.select(
+    return compared.join(F.broadcast(months), "start_month").select(
         "start_month",
         "contract_id",
         first_match(presences, otherwise="both").alias("presence"),
         ((earlier_share + later_share) / 2 * rate_change).alias("rate_effect"),
-        ((later_share - earlier_share) * (_mean_rate() - F.col("overall_rate"))).alias("mix_effect"),
+        ((later_share - earlier_share) * lead).alias("mix_effect"),
     )
 
 

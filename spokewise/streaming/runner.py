@@ -53,8 +53,8 @@ def consume(
 
     After a stop, Spark repeats the batch that was under way. The batch number is committed with
     the tables, so a batch that had in fact been applied is skipped. `settings` names the job and
-    whatever its tables depend on; a folder cannot go on under other settings. A batch's intermediate
-    tables are removed when it ends.
+    whatever its tables depend on; a folder cannot go on under other settings. A batch's
+    intermediate tables are removed when it ends.
     """
     store = TableStore(stream.sparkSession, output_dir)
     progress = store.path("_stream")

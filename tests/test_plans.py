@@ -53,7 +53,7 @@ def test_double_entries_are_counted_in_one_scan(spark, odd_source, plan_of):
     assert len(scans(plan_of(duplicate_impact_by_month(spark, odd_source)), "leasing")) == 1
 
 
-def test_contracts_are_judged_by_the_columns_that_are_joined(spark, configure, sample_data, plan_of):
+def test_contracts_are_judged_by_their_joined_columns(spark, configure, sample_data, plan_of):
     whole = (sample_data / "sf0.1" / "contract.parquet").stat().st_size
     configure({"spark.sql.autoBroadcastJoinThreshold": whole // 2, HOT_KEY_ROWS_SETTING: 5})
     plan = plan_of(legacy_conversion_dataset(spark, sample_data / "sf0.1"))

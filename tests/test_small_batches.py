@@ -15,7 +15,7 @@ from tests.support.sources import INSPECTION, add_file, change, contract, lease
 from tests.support.task_loads import Run, task_loads
 
 
-def test_an_update_shuffles_little_for_a_small_file_and_nothing_without(spark, sample_data, tmp_path):
+def test_an_update_shuffles_only_what_new_files_call_for(spark, sample_data, tmp_path):
     source, output = tmp_path / "source", tmp_path / "output"
     for table in SCHEMAS:
         folder = source / f"{table}.parquet"
@@ -42,7 +42,7 @@ def test_an_update_shuffles_little_for_a_small_file_and_nothing_without(spark, s
     assert rows_of(TableStore(spark, output).read("monthly_lease_counts")) == rebuilt
 
 
-def test_a_repeated_feed_writes_no_new_copy_of_the_contracts(spark, odd_tables, source_of, tmp_path):
+def test_a_repeated_feed_writes_no_new_contract_table(spark, odd_tables, source_of, tmp_path):
     def folders():
         upsert_contracts(spark, source, tmp_path)
         snapshot = TableStore(spark, tmp_path).snapshot()

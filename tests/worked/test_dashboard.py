@@ -15,6 +15,7 @@ from tests.support.sources import (
 
 @pytest.fixture
 def old_version(source_of):
+    at_cutover = dict(create_date="2025-06-25 01:00", start_date="2025-06-26")
     return source_of(
         contract=[
             contract(1, service_version="1.0"),
@@ -27,7 +28,7 @@ def old_version(source_of):
             dict(config_id=FULL_SERVICE, state="ending", create_date="2026-09-01 00:00"),
             dict(config_id=None, create_date="2026-09-06 23:59"),
             dict(start_date="2025-09-30", create_date="2026-10-02 08:00"),
-            dict(contract_id=2, config_id=None, start_date="2025-06-26", create_date="2025-06-25 01"),
+            dict(at_cutover, contract_id=2, config_id=None),
             dict(contract_id=3, config_id=INSPECTION, create_date="2026-09-07 00:00"),
             dict(contract_id=4, config_id=INSPECTION),
             dict(config_id=INSPECTION, start_date="2025-06-25"),

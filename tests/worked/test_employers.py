@@ -83,7 +83,7 @@ def test_the_closest_earlier_contract_gives_the_origin(expect, source_of):
         partner=[
             partner(1, "Müller Straße"),
             partner(2, parent_id=1),
-            partner(3, " MÜLLER STRAßE "),
+            partner(3, " MU\u0308LLER STRAßE "),
             partner(4, "Müller Strasse"),
             partner(5, " ", parent_id=6),
             partner(6, "", parent_id=5),

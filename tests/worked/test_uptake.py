@@ -31,12 +31,13 @@ def test_employees_are_eligible_from_the_month_of_their_service_start(expect, so
             *not_counted(),
         ),
     )
-    expect("leases_per_eligible_employee", source, ("2025-06", 1, 0, None), ("2025-08", 2, 40, 50.0))
+    rows = ("2025-06", 1, 0, None), ("2025-08", 2, 40, 50.0)
+    expect("leases_per_eligible_employee", source, *rows)
 
 
 def test_creation_months_are_bridged_to_start_months(expect, source_of):
     source = source_of(
-        contract=[contract(1), contract(2, service_version="1.0"), contract(3, service_version="2")],
+        contract=[contract(n, service_version=v) for n, v in enumerate(["2.0", "1.0", "2"], 1)],
         leasing=leases(
             dict(),
             dict(start_date="2025-08-04"),
