@@ -24,10 +24,14 @@ _ORDERING_BITS = 12
 
 # Sixteen neighbouring runs are sorted together, so a window reaches from one run into the next.
 _SEGMENT_BITS = 4
+_SEGMENT = ("group", "pass", "segment")
 
 # Vectors are compared in matrices of about this many rows and columns.
 _TILE = 256
 
+# A crowded run is cut into pieces of about this many vectors, and each two of them meet in a task.
+_PIECE = 2048
+
 # So many passes share a shuffle. Their findings are stored before the next ones begin.
 _PASSES_AT_ONCE = 16
 
@@ -46,7 +50,7 @@ def embedding_groups(
 
     A pass orders each label's vectors by their sides of random hyperplanes and compares each with
     the next `window`, in double precision. Where more than that share the first bits of their key,
-    the whole run is compared in tiles on many tasks, so a crowd hides no link. There are as many
+    the whole run is compared in pieces on many tasks, so a crowd hides no link. There are as many
     passes as a pair right at the threshold needs to be found with the chance `recall`.
 
     Returns one row per row: `vec_id`, `n_links` (the other rows linked to it) and `component_id`
@@ -99,7 +103,7 @@ def embedding_groups(
 
 
 def _findings(distinct: DataFrame, passes: _Passes, first_pass: int) -> DataFrame:
-    """Run some passes: ordinary runs through sorted windows, and crowded ones through tiles."""
+    """Run some passes: ordinary runs through sorted windows, and crowded ones in pieces."""
     run = ["group", "pass", "prefix"]
     keyed = distinct.select(
         *("node", "first_id", "copies", "group", "embedding"),
@@ -115,34 +119,32 @@ def _findings(distinct: DataFrame, passes: _Passes, first_pass: int) -> DataFram
         keyed.groupBy(*run)
         .count()
         .where(F.col("count") > passes.window)
-        .select(*run, F.ceil(F.col("count") / _TILE).alias("pieces"))
+        .select(*run, F.ceil(F.col("count") / _PIECE).alias("pieces"))
     )
     marked = join_skewed(keyed, crowded, run, "node", "left")
     in_windows = (
         marked.where(F.isnull("pieces"))
-        .repartition("group", "pass", "segment")
+        .repartition(*_SEGMENT)
         .sortWithinPartitions("group", "pass", "key", "first_id")
         .mapInArrow(passes.compare_windows, _FINDINGS)
     )
-    tile = [*run, "lower_piece", "upper_piece"]
-    in_tiles = (
+    in_pieces = (
         marked.where(F.isnotnull("pieces"))
         .withColumn("piece", F.pmod(F.xxhash64("node"), "pieces"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
         .withColumn("lower_piece", F.least("piece", "facing"))
         .withColumn("upper_piece", F.greatest("piece", "facing"))
-        .groupBy(*tile)
-        .applyInArrow(lambda rows: passes.compare_tile(rows), _FINDINGS)
+        .groupBy(*run, "lower_piece", "upper_piece")
+        .applyInArrow(lambda rows: passes.compare_pieces(rows), _FINDINGS)
     )
-    return in_windows if crowded.isEmpty() else in_windows.union(in_tiles)
+    return in_windows if crowded.isEmpty() else in_windows.union(in_pieces)
 
 
 class _Vectors(NamedTuple):
-    """Rows of the passes as arrays."""
+    """Rows of the passes as arrays. Only rows that are equal in `segments` may be linked."""
 
     nodes: np.ndarray
     copies: np.ndarray
-    groups: np.ndarray
     passes: np.ndarray
     segments: np.ndarray
     scaled: np.ndarray
@@ -152,7 +154,8 @@ class _Vectors(NamedTuple):
     def of(cls, rows: pa.Table) -> _Vectors:
         scaled = _scaled(rows["embedding"])
         return cls(
-            *(rows[name].to_numpy() for name in ("node", "copies", "group", "pass", "segment")),
+            *(rows[name].to_numpy() for name in ("node", "copies", "pass")),
+            np.column_stack([rows[name].to_numpy() for name in _SEGMENT]),
             scaled,
             scaled / np.linalg.norm(scaled, axis=1, keepdims=True),
         )
@@ -191,7 +194,7 @@ class _Passes:
 
         @F.arrow_udf("array<long>")
         def keys(vectors: pa.Array) -> pa.Array:
-            tiles = np.split(_scaled(vectors), range(_TILE, len(vectors), _TILE))
+            tiles = _in_tiles(_scaled(vectors))
             return as_lists(np.concatenate([self._keys_of(tile) for tile in tiles]))
 
         return keys(vector)
@@ -205,10 +208,6 @@ class _Passes:
         sides = np.rint(scaled * 2**15) @ self.planes[dimensions] > 0
         return sides.reshape(-1, self.count, bits) @ (1 << np.arange(bits))
 
-    def _prefixes(self, vectors: _Vectors, places: np.ndarray) -> np.ndarray:
-        distinct, repeats = np.unique(places, return_inverse=True)
-        return (self._keys_of(vectors.scaled[distinct]) >> _ORDERING_BITS)[repeats]
-
     def compare_windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare each row of a sorted stream with the `window` rows before it in its segment."""
         carried: list[pa.RecordBatch] = []
@@ -224,12 +223,15 @@ class _Passes:
             yield from pa.concat_tables(found).combine_chunks().to_batches()
             carried = rows[-self.window :].to_batches()
 
-    def compare_tile(self, rows: pa.Table) -> pa.Table:
+    def compare_pieces(self, rows: pa.Table) -> pa.Table:
         """Compare two pieces of a crowded run, or one piece with itself."""
         vectors, pieces = _Vectors.of(rows), rows["piece"].to_numpy()
         lower, upper = rows["lower_piece"][0].as_py(), rows["upper_piece"][0].as_py()
-        left, right = vectors.at(pieces == lower), vectors.at(pieces == upper)
-        return self._compare(left, right, (lower != upper) | (left.nodes[:, None] < right.nodes))
+        places, right = np.flatnonzero(pieces == lower), vectors.at(pieces == upper)
+        return pa.concat_tables(
+            self._compare(left, right, (lower != upper) | (left.nodes[:, None] < right.nodes))
+            for left in map(vectors.at, _in_tiles(places))
+        )
 
     def _compare(self, left: _Vectors, right: _Vectors, wanted: np.ndarray) -> pa.Table:
         """The findings among the `wanted` pairs, such that all passes together count a link once.
@@ -238,32 +240,38 @@ class _Passes:
         A pair that never does is a stray, met by luck across the end of a run. Strays are few, and
         are listed in both directions for their repeats to be dropped.
         """
-        ones, others = np.nonzero(wanted & (left.directions @ right.directions.T >= self.threshold))
-        together = (
-            (left.groups[ones] == right.groups[others])
-            & (left.passes[ones] == right.passes[others])
-            & (left.segments[ones] == right.segments[others])
-        )
-        ones, others = ones[together], others[together]
-        shared_runs = self._prefixes(left, ones) == self._prefixes(right, others)
-        is_stray = ~shared_runs.any(axis=1)
-        strays = left.nodes[ones[is_stray]], right.nodes[others[is_stray]]
-
-        is_first = ~is_stray & (shared_runs.argmax(axis=1) == left.passes[ones])
-        ones, others = ones[is_first], others[is_first]
-        nodes = np.concatenate([left.nodes, right.nodes])
-        ends = np.concatenate([ones, others + len(left.nodes)])
-        gains = np.bincount(ends, np.concatenate([right.copies[others], left.copies[ones]]))
-        linked = np.flatnonzero(gains)
+        linked = wanted & (left.directions @ right.directions.T >= self.threshold)
+        rows, columns = linked.any(axis=1), linked.any(axis=0)
+        left, right, linked = left.at(rows), right.at(columns), linked[rows][:, columns]
+        for one, other in zip(left.segments.T, right.segments.T):
+            linked &= one[:, None] == other
+
+        counted = np.zeros_like(linked)
+        prefixes = (self._keys_of(side.scaled).T >> _ORDERING_BITS for side in (left, right))
+        for number, (one, other) in enumerate(zip(*prefixes)):
+            first_shared = linked & (one[:, None] == np.ascontiguousarray(other))
+            counted |= first_shared & (left.passes == number)[:, None]
+            linked ^= first_shared
+
+        def ends(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            ones, others = np.nonzero(pairs)
+            return left.nodes[ones], right.nodes[others]
+
+        nodes, strays = np.concatenate([left.nodes, right.nodes]), ends(linked)
+        gains = np.concatenate([counted @ right.copies, left.copies @ counted])
         return pa.concat_tables(
             [
-                _finding_rows(nodes[linked], neighbours=gains[linked].astype(np.int64)),
-                _finding_rows(*spanning_links(left.nodes[ones], right.nodes[others])),
+                _finding_rows(nodes[gains > 0], neighbours=gains[gains > 0]),
+                _finding_rows(*spanning_links(*ends(counted))),
                 _finding_rows(np.concatenate(strays), np.concatenate(strays[::-1]), is_stray=True),
             ]
         )
 
 
+def _in_tiles(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(_TILE, len(rows), _TILE))
+
+
 def _finding_rows(
     node: np.ndarray,
     other: np.ndarray | None = None,

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from spokewise.llm import projection
 from spokewise.llm.projection import embedding_groups
 from spokewise.llm.queries import embedding_dedup
 from tests.llm.samples import EMBEDDINGS, smallest_reachable, table, with_clashes
@@ -29,7 +30,10 @@ def frame_of(spark, vectors, labels):
     return table(spark, EMBEDDINGS, zip(range(len(labels)), vectors.tolist(), labels.tolist()))
 
 
-def test_many_passes_count_every_link_once_even_in_a_crowd(spark, as_if_large, configure, planted):
+def test_many_passes_count_every_link_once_even_in_a_crowd(
+    spark, as_if_large, configure, planted, monkeypatch
+):
+    monkeypatch.setattr(projection, "_PIECE", 300)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
     linked = all_links(*planted)
     groups = smallest_reachable(range(len(linked)), np.argwhere(linked).tolist())
