@@ -7,7 +7,6 @@ near the boundary. The top of the tree deals fingerprints to shards, and each sh
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
@@ -31,12 +30,16 @@ _LEAF_PAIRS = 1 << 17
 # A task gathers about this many visitors, or links, before it works them off.
 _BUFFER = 1 << 20
 
-# Each level of the top copies three quarters of the visitors. Below this depth, that would cost
-# more than the copies which `_cells` makes.
-_MAX_TOP_DEPTH = 4
+# Each level of the top copies three quarters of the visitors. With more shards than this, that
+# would cost more than the copies which a forest makes.
+_MOST_SHARDS_OF_ONE_TREE = 16
 
-# A forest has at most this many trees per band, each with at least this many shards.
-_MAX_CELLS, _MIN_SHARDS_PER_CELL = 1 << 13, 4
+# A band of fewer bits has too few values to be worth a forest, and more bits are not needed.
+_BAND_BITS = range(4, 17)
+
+# A `branch` holds its tree's number above these bits, and its own in them. The root is 1, and
+# inside and outside of n lie 2n and 2n + 1.
+_BRANCH_BITS = 32
 
 
 def near_links(
@@ -50,14 +53,18 @@ def near_links(
     """
     total = fingerprints.count()
     shards = shard_count(fingerprints.sparkSession, total, shard_size)
-    cell, shards_per_tree = _cells(max_distance, shards)
-    depth = math.ceil(math.log2(shards_per_tree))
-    every_nth = max(1, total // (_SAMPLE_PER_SHARD << depth))
-    sample = fingerprints.select("node").where(F.xxhash64("node") % every_nth == 0)
-    tree = _fit_top(np.sort(sample.toArrow()["node"].to_numpy()), depth) if depth else {}
-
-    routed = fingerprints.select("node", cell.alias("cell")).mapInArrow(
-        partial(_route, tree, depth, max_distance), "shard long, is_visitor boolean, node long"
+    rooted = fingerprints.select("node", _roots(max_distance, shards).alias("branch"))
+    every_nth = max(1, total // (shards * _SAMPLE_PER_SHARD))
+    # One row per shard but the first of each tree.
+    tops = (
+        rooted.where(F.xxhash64("node") % every_nth == 0)
+        .groupBy("branch")
+        .applyInArrow(_fit_top, "branch long, vantage long, radius long, last long")
+        .toArrow()
+        .sort_by("branch")
+    )
+    routed = rooted.mapInArrow(
+        partial(_route, tops, max_distance), "shard long, is_visitor boolean, node long"
     )
     # The search is far more work than its bytes suggest, so partitions must not be merged.
     return (
@@ -67,23 +74,22 @@ def near_links(
     )
 
 
-def _cells(max_distance: int, shards: int) -> tuple[Column, int]:
-    """The trees that a fingerprint enters, and the number of shards that each needs.
+def _roots(max_distance: int, shards: int) -> Column:
+    """The root of each tree that a fingerprint enters.
 
     Few shards need only one tree. For many, the bits are cut into one band more than may differ.
     Near fingerprints then agree in a whole band, so a forest of shallow trees, one for each value
     of a band, finds the same pairs.
     """
     bands = max_distance + 1
-    width = 64 // bands
-    cells = min(_MAX_CELLS, 1 << width)
-    if shards <= 1 << _MAX_TOP_DEPTH or cells < bands:
-        return F.lit(0).cast("long"), shards
-    values = [
-        F.shiftrightunsigned(F.shiftleft("node", band * width), 64 - width) for band in range(bands)
+    width = min(64 // bands, _BAND_BITS[-1])
+    if shards <= _MOST_SHARDS_OF_ONE_TREE or width not in _BAND_BITS:
+        return F.lit(1).cast("long")
+    trees = [
+        F.shiftrightunsigned(F.shiftleft("node", band * width), 64 - width) * bands + band
+        for band in range(bands)
     ]
-    numbered = [F.pmod(value, F.lit(cells)) * bands + band for band, value in enumerate(values)]
-    return F.explode(F.array(*numbered)), max(_MIN_SHARDS_PER_CELL, math.ceil(shards / cells))
+    return F.explode(F.array(*(F.shiftleft(tree, _BRANCH_BITS) + 1 for tree in trees)))
 
 
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -111,41 +117,49 @@ class _Branching(NamedTuple):
         return beyond < (points <= self.last), np.abs(beyond) <= reach
 
 
-def _fit_top(sample: np.ndarray, depth: int, branch: int = 1) -> dict[int, _Branching]:
-    """The branchings by number. Inside and outside of number n lie 2n and 2n + 1."""
-    if depth == 0 or len(sample) < 2:
-        return {}
-    branching = _Branching.halving(sample)
-    inside, _ = branching.sides(sample, 0)
-    return {
-        branch: branching,
-        **_fit_top(sample[inside], depth - 1, 2 * branch),
-        **_fit_top(sample[~inside], depth - 1, 2 * branch + 1),
-    }
+def _inner(branch: np.ndarray) -> np.ndarray:
+    return branch + branch % (1 << _BRANCH_BITS)
+
+
+def _fit_top(sample: pa.Table) -> pa.Table:
+    """Halve a tree's sample until each part stands for a shard, so a crowded tree grows deeper."""
+    branchings, pending = [], [(sample["branch"][0].as_py(), np.sort(sample["node"].to_numpy()))]
+    while pending:
+        branch, points = pending.pop()
+        if len(points) > 1.25 * _SAMPLE_PER_SHARD:
+            branching = _Branching.halving(points)
+            inside, _ = branching.sides(points, 0)
+            branchings.append((branch, *branching))
+            pending += [(_inner(branch), points[inside]), (_inner(branch) + 1, points[~inside])]
+    columns = np.array(branchings, np.int64).reshape(-1, 4).T
+    return pa.table(list(columns), ["branch", *_Branching._fields])
 
 
 def _route(
-    tree: dict[int, _Branching], depth: int, reach: int, batches: Iterable[pa.RecordBatch]
+    tops: pa.Table, reach: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send each fingerprint to its own shard, and as a visitor to the later ones that it overlaps.
 
     One of a pair visiting the other is enough, so only the inside crosses its own boundaries.
     """
+    forks, *balls = (column.to_numpy() for column in tops.columns)
     for batch in batches:
-        nodes, cells = batch["node"].to_numpy(), batch["cell"].to_numpy()
-        pending = [(1, np.arange(len(nodes)), np.zeros(len(nodes), bool))]
-        while pending:
-            branch, rows, is_visitor = pending.pop()
-            if branch not in tree:
-                shard = cells[rows] << (depth + 1) | branch
-                yield pa.record_batch(
-                    {"shard": shard, "is_visitor": is_visitor, "node": nodes[rows]}
-                )
-                continue
-            inside, on_edge = tree[branch].sides(nodes[rows], reach)
+        nodes, branches = batch["node"].to_numpy(), batch["branch"].to_numpy()
+        is_visitor = np.zeros(len(nodes), bool)
+        while len(nodes):
+            places = forks.searchsorted(branches)
+            goes_on = places < forks.searchsorted(branches, "right")
+            level = pa.record_batch({"shard": branches, "is_visitor": is_visitor, "node": nodes})
+            yield level.filter(~goes_on)
+
+            nodes, is_visitor = nodes[goes_on], is_visitor[goes_on]
+            inner = _inner(branches[goes_on])
+            branchings = _Branching(*(field[places[goes_on]] for field in balls))
+            inside, on_edge = branchings.sides(nodes, reach)
             inward, outward = inside | (on_edge & is_visitor), ~inside | on_edge
-            pending.append((2 * branch, rows[inward], is_visitor[inward]))
-            pending.append((2 * branch + 1, rows[outward], (is_visitor | inside)[outward]))
+            nodes = np.concatenate([nodes[inward], nodes[outward]])
+            branches = np.concatenate([inner[inward], inner[outward] + 1])
+            is_visitor = np.concatenate([is_visitor[inward], (is_visitor | inside)[outward]])
 
 
 def _search_shards(
