@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.rows import row_key, with_findings
+from spokewise.llm.rows import row_key
 from spokewise.llm.words import BLANKS, spaced_words, word_count
 from spokewise.sources.scratch import materialize
 
@@ -82,8 +82,11 @@ def sequence_texts(docs: DataFrame, placements: DataFrame) -> DataFrame:
     """The `doc_ids` and `texts` of each `sequence_id`, in order, for placements made in words."""
     piece = F.struct("sequence_id", "offset", "start", "length")
     wanted = placements.where("length > 0").groupBy("row_key", "copy")
-    found = with_findings(docs, wanted.agg(F.collect_list(piece).alias("pieces")), "inner").select(
-        "row.doc_id", "pieces", spaced_words("row.text").alias("words")
+    found = (
+        docs.select(row_key(), "text")
+        .dropDuplicates(["row_key"])
+        .join(wanted.agg(F.collect_list(piece).alias("pieces")), "row_key")
+        .select("row_key.doc_id", "pieces", spaced_words("text").alias("words"))
     )
 
     def cut(piece: Column) -> Column:
@@ -92,7 +95,7 @@ def sequence_texts(docs: DataFrame, placements: DataFrame) -> DataFrame:
 
     # Naming `words` outside of the lambda too keeps Spark from splitting the text for each piece.
     texts = F.when(F.isnotnull("words"), F.transform("pieces", cut))
-    in_order = F.array_sort(F.collect_set(F.struct("offset", "doc_id", "text")))
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "text")))
     return (
         found.select("doc_id", F.inline(texts))
         .groupBy("sequence_id")

@@ -31,9 +31,8 @@ _ROUNDING = 1e-10
 # A task holds the bounds of this many pairs at a time.
 _PAIRS_AT_ONCE = 1 << 21
 
-_FILE_SCHEMA = (
-    "shard long, ids binary, lows array<long>, widths array<long>, cells binary, exact binary"
-)
+_FILE_SCHEMA = """shard long, ids binary, lows array<long>, widths array<long>, cells binary,
+    exact binary, exact_type string"""
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -115,6 +114,7 @@ def _approximation_file(shard: pa.Table) -> pa.Table:
     exact = as_matrix(shard["vector"], np.int64)
     lows = exact.min(axis=0)
     widths = (exact.max(axis=0) - lows) // _CELLS + 1
+    narrowest = np.min_scalar_type(-1 - np.abs(exact).max(initial=0))
     return pa.table(
         {
             "shard": shard["shard"][:1],
@@ -122,7 +122,8 @@ def _approximation_file(shard: pa.Table) -> pa.Table:
             "lows": [lows],
             "widths": [widths],
             "cells": [((exact - lows) // widths).astype(np.uint8).tobytes()],
-            "exact": [exact.tobytes()],
+            "exact": [exact.astype(narrowest).tobytes()],
+            "exact_type": [narrowest.str],
         }
     )
 
@@ -133,7 +134,7 @@ def _search_shard(files: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         ids = np.frombuffer(file["ids"], np.int64)
         lows, widths = np.array(file["lows"], float), np.array(file["widths"], float)
         shape = (len(ids), len(lows))
-        exact = np.frombuffer(file["exact"], np.int64).reshape(shape)
+        exact = np.frombuffer(file["exact"], file["exact_type"]).reshape(shape)
         radii = (widths - 1) / 2
         centres = lows + radii + widths * np.frombuffer(file["cells"], np.uint8).reshape(shape)
 
