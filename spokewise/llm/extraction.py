@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.page import Page
 from spokewise.llm.rows import unwrapped, wrapped
-from spokewise.llm.words import text_or_empty
+from spokewise.llm.words import each_decoded, text_or_empty
 from spokewise.operators.joins import join_skewed
 from spokewise.sources.scratch import materialize
 
@@ -66,7 +66,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
     @F.arrow_udf("text string, path string")
     def extract(htmls: pa.Array, winners: pa.Array) -> pa.Array:
-        found = [_extract(html.as_py(), won.as_py()) for html, won in zip(htmls, winners)]
+        found = list(map(_extract, each_decoded(htmls), winners.to_pylist()))
         return pa.array(found, pa.struct([("text", pa.string()), ("path", pa.string())]))
 
     hosted = wrapped(pages, host_of("url").alias("host"), F.col("url"))
@@ -79,8 +79,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 def _votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages, votes, scores = Counter(), Counter(), Counter()
-        for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-            page = Page(html.as_py())
+        for host, html in zip(batch["host"].to_pylist(), each_decoded(batch["html"])):
+            page = Page(html)
             pages.update((host, path) for path in page.scores)
             if page.best_path is not None:
                 votes[host, page.best_path] += 1
@@ -89,7 +89,7 @@ def _votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(zip(*rows)), ["host", "path", "pages", "votes", "score"])
 
 
-def _extract(html: str | None, winners: list[str] | None) -> tuple[str, str | None]:
-    page = Page(html or "")
+def _extract(html: str, winners: list[str] | None) -> tuple[str, str | None]:
+    page = Page(html)
     path = next((path for path in winners or () if path in page.scores), page.best_path)
     return "" if path is None else page.text(path), path

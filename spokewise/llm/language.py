@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.llm.rows import unwrapped, wrapped
+from spokewise.llm.words import each_decoded
 
 UNDETERMINED = "und"
 
@@ -87,15 +88,15 @@ def identify_language(docs: DataFrame, model: pa.Table) -> DataFrame:
 
     @F.arrow_udf("lang string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        return _identify([_normalised(text.as_py()) for text in texts], shared.value)
+        return _identify([_normalised(text) for text in each_decoded(texts)], shared.value)
 
     found = wrapped(docs, identify("text").alias("found"))
     return unwrapped(found, lang_pred=F.col("found.lang"), score=F.col("found.score"))
 
 
-def _normalised(text: str | None) -> bytes:
+def _normalised(text: str) -> bytes:
     """Lower-case words with one space around each, or nothing if the text has no letter."""
-    if text is None or not any(map(str.isalpha, text)):
+    if not any(map(str.isalpha, text)):
         return b""
     return b" %s " % b" ".join(text.lower().encode().translate(_TO_SPACE).split())
 

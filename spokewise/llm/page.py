@@ -18,6 +18,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
+# Python refuses to read a number of thousands of digits.
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
+
 # HTML elements: those without content, those that may hold an article, and the other blocks.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset("article body center div form main section td".split())
@@ -257,7 +260,8 @@ class Page:
         self._add_text(current, html[position:])
 
     def _add_text(self, element: _Element, text: str) -> None:
-        text = unescape(text)
+        if "&" in text:
+            text = unescape(_OVERLONG_NUMBER.sub("\ufffd", text))
         self._runs.append((element, text))
         size = len(text.strip())
         element.chars += size

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.rows import unwrapped, wrapped
 from spokewise.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
+from spokewise.llm.words import each_encoded
 
 _PUNCTUATION = ".,;:?'\"()-"
 _LINE_ENDINGS = (b".", b"!", b"?", b'"')
@@ -61,8 +62,7 @@ def text_statistics(text: Column | str) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} double" for name in STATISTICS))
     def statistics(texts: pa.Array) -> pa.Array:
-        raw = (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
-        return pa.array([_statistics(text) for text in raw], fields)
+        return pa.array([_statistics(text) for text in each_encoded(texts)], fields)
 
     return statistics(text)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spokewise.llm.components import with_component_id
 from spokewise.llm.rows import row_key, unwrapped, with_findings
 from spokewise.llm.vantage import near_links
+from spokewise.llm.words import each_encoded
 from spokewise.operators.joins import join_skewed
 from spokewise.sources.scratch import materialize
 
@@ -29,8 +30,8 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        raw = (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
-        return pa.array([_fingerprint(text, shingle_words) for text in raw], pa.int64())
+        found = [_fingerprint(text, shingle_words) for text in each_encoded(texts)]
+        return pa.array(found, pa.int64())
 
     return fingerprints(text)
 

@@ -1,9 +1,11 @@
-"""Column expressions on words, which are the runs of characters between ASCII blanks."""
+"""Texts and their words, which are the runs of characters between ASCII blanks."""
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +37,13 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     )
+
+
+def each_encoded(texts: pa.Array) -> Iterator[bytes]:
+    """The texts of a task's batch in UTF-8, one at a time. A null is empty."""
+    return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
+
+
+def each_decoded(texts: pa.Array) -> Iterator[str]:
+    """The same as strings. Spark lets invalid UTF-8 pass, which becomes U+FFFD here."""
+    return (text.decode(errors="replace") for text in each_encoded(texts))

@@ -23,6 +23,7 @@ def text_of(html):
     ("html", "blocks"),
     [
         ("<p>a &amp;&#x20AC;&nbsp;\n <b>b</b>c<p>&lt;p&gt;", ["a &€ bc", "<p>"]),
+        pytest.param(f"a&#{'1' * 5000};", ["a\ufffd"], id="overlong_number"),
         ("<P><B>a<BR>b<br> <br/>c<p>d</i></div>", ["a b", "c", "d"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul>d<hr>e", ["a", "b", "c", "d", "e"]),
         ('<p title="x>y">1 < 2<script>"</p>"</script><!-- <p>no -->!', ["1 < 2!"]),
@@ -99,6 +100,12 @@ def test_odd_rows(spark):
     assert extract_main_text(table(spark, PAGES, [])).isEmpty()
 
 
+def test_invalid_bytes_are_replaced(spark):
+    # The page is corrupted on purpose.
+    pages = spark.sql("SELECT 'http://a.example' AS url, CAST(X'61FF62' AS STRING) AS html")
+    assert rows_of(extract_main_text(pages).select("text")) == [("a\ufffdb",)]
+
+
 def test_sample_pages_give_back_the_documents_that_they_show(spark, sample_data):
     docs = corpus_table(spark, sample_data / "sf0.01", "documents")
     shown = {" ".join(text.split()) for (text,) in rows_of(docs, "text")}
