@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.rows import unwrapped, wrapped
 from spokewise.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
-from spokewise.llm.words import each_encoded
+from spokewise.llm.words import each_encoded, has_words
 
 _PUNCTUATION = ".,;:?'\"()-"
 _LINE_ENDINGS = (b".", b"!", b"?", b'"')
@@ -31,8 +31,9 @@ _IS_OF_KIND = np.array([np.isin(np.arange(256), members) for members in _KINDS.v
 
 
 def _statistics(text: bytes) -> dict[str, float]:
-    kinds = _IS_OF_KIND @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    characters = dict(zip(_KINDS, kinds.tolist()))
+    byte_counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    byte_shares = byte_counts[byte_counts > 0] / len(text)
+    characters = dict(zip(_KINDS, (_IS_OF_KIND @ byte_counts).tolist()))
     length = sum(characters.values())
     words = text.lower().split()
     uses = Counter(words)
@@ -41,8 +42,10 @@ def _statistics(text: bytes) -> dict[str, float]:
     repeated_pairs = max(len(words) - 1, 0) - len(set(zip(words, words[1:])))
     return {
         **{f"{kind}_share": count / max(length, 1) for kind, count in characters.items()},
+        "byte_entropy": float(byte_shares @ np.log2(1 / byte_shares)),
         "words": len(words),
         "word_length": (length - characters["blank"]) * per_word,
+        "short_word_share": sum(n for word, n in uses.items() if len(word) <= 3) * per_word,
         "distinct_word_share": len(uses) * per_word,
         "top_word_share": max(uses.values(), default=0) * per_word,
         "doubled_word_share": sum(map(operator.eq, words, words[1:])) * per_word,
@@ -75,8 +78,9 @@ def fit_quality_model(
     At most `max_examples` labelled documents are used, chosen by a hash of their ids, and only
     their statistics are fetched. Print the model to read its rules.
 
-    Labels with a null id, another value than 0 or 1, or no document are ignored. Repeated rows
-    count once, and of contradicting labels 0 holds. Without any example, all texts score 0.75.
+    Labels with a null id, another value than 0 or 1, or no document with words are ignored.
+    Repeated rows count once, and of contradicting labels 0 holds. Without any example, the model
+    gives 0.75 to everything.
     """
     by_hash = (F.xxhash64("doc_id"), "doc_id")
     chosen = (
@@ -90,6 +94,7 @@ def fit_quality_model(
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
+        .where(has_words("text"))
         .select("doc_id", "quality", text_statistics("text").alias("statistics"))
         .select("doc_id", "quality", "statistics.*")
         .distinct()
@@ -104,8 +109,10 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """Add a `score` from 0 to 1 to every row, from its whole `text` alone and without a shuffle.
 
-    A null text scores as an empty one, and equal texts score alike. A column called `score` is
-    replaced. An empty table gives no rows.
+    A text that is null or has no words scores 0, and equal texts score alike. A column called
+    `score` is replaced. An empty table gives no rows.
     """
     measured = wrapped(docs, text_statistics("text").alias("statistics"))
-    return unwrapped(measured, score=model.probability(F.col("statistics")))
+    statistics = F.col("statistics")
+    score = F.when(statistics.words > 0, model.probability(statistics)).otherwise(0.0)
+    return unwrapped(measured, score=score)

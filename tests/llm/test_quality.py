@@ -21,7 +21,9 @@ def test_statistics_of_a_short_text(spark):
             "blank_share": 6 / 19,
             "punctuation_share": 0,
             "symbol_share": 1 / 19,
+            "byte_entropy": sum(n / 20 * np.log2(20 / n) for n in [3] * 2 + [2] * 4 + [1] * 6),
             "words": 6,
+            "short_word_share": 1,
             "word_length": 13 / 6,
             "distinct_word_share": 4 / 6,
             "top_word_share": 2 / 6,
@@ -72,7 +74,7 @@ def test_odd_rows(spark):
     scores = dict(scored)
     assert len(scored) == len(rows) and all(0 <= score <= 1 for score in scores.values())
     assert [scores[n] >= 0.7 for n in range(40)] == [False, True] * 20
-    assert scores[50] == scores[51]
+    assert scores[50] == scores[51] == 0
     assert score_quality(documents(spark, []), model).isEmpty()
 
 
