@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.components import spanning_links, with_component_id
+from spokewise.llm.cores import core_number
 from spokewise.llm.rows import wide_hash
-from spokewise.llm.vectors import as_lists, as_matrix, is_finite
+from spokewise.llm.vectors import as_lists, as_scaled, directions_of, is_finite
 from spokewise.operators.joins import join_skewed
 from spokewise.sources.scratch import materialize
 
@@ -55,7 +56,8 @@ def embedding_groups(
 
     Returns one row per row: `vec_id`, `n_links` (the other rows linked to it) and `component_id`
     (the smallest `vec_id` that links reach). Other columns are ignored. Equal vectors go through
-    the passes as one, and links are counted where they are found instead of being listed.
+    the passes as one, links are counted where they are found instead of being listed, and pairs
+    in the core of a very large crowd are known to be linked without comparing them.
 
     A null label, and a vector that is null, zero or has a null or non-finite component, links with
     nothing; nor do vectors of different lengths. Repeated rows are copies. A null `vec_id` takes
@@ -66,20 +68,37 @@ def embedding_groups(
     vector = F.col("embedding")
     rows = embeddings.select("vec_id", "label", "embedding")
     can_link = F.isnotnull("label") & is_finite(vector) & F.exists(vector, lambda x: x != 0)
-    rows = rows.withColumn("digest", F.when(can_link, wide_hash("label", "embedding")))
-    largest_label = rows.groupBy("label").agg(F.count("label").alias("rows")).agg(F.max("rows"))
-    passes = _Passes.suiting(largest_label.first()[0] or 1, threshold, window, recall, seed)
+    rows = rows.withColumns(
+        {
+            "digest": F.when(can_link, wide_hash("label", "embedding")),
+            "group": F.xxhash64("label", F.size(vector)),
+        }
+    )
+    labels = rows.groupBy("label").agg(F.count("label").alias("rows"))
+    largest_label, labelled = labels.agg(F.max("rows"), F.sum("rows")).first()
+    passes = _Passes.suiting(largest_label or 1, threshold, window, recall, seed)
+    core = core_number(rows.where(can_link), labelled or 0, threshold, 2 * _PIECE)
 
     distinct = materialize(
         rows.where(can_link)
-        .groupBy("digest", "label", "embedding")
+        .groupBy("digest", "group", "embedding")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumn("keys", passes.keys(vector))
-        .withColumn("group", F.xxhash64("label", F.size(vector)))
+        .withColumns({"keys": passes.keys(vector), "core": core})
         .withColumn("node", F.monotonically_increasing_id())
     )
     waves = range(0, passes.count, _PASSES_AT_ONCE)
     findings = reduce(DataFrame.union, (materialize(_findings(distinct, passes, n)) for n in waves))
+    groups = materialize(_groups(distinct, findings))
+    members = rows.select("vec_id", "digest")
+    return join_skewed(members, groups, ["digest"], "vec_id", "left").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+    )
+
+
+def _groups(distinct: DataFrame, findings: DataFrame) -> DataFrame:
+    """`n_links` and `component_id` of each `digest`: the union of all passes, and of the cores."""
     links = findings.where(F.isnotnull("other"))
     strays = links.where("is_stray").select("node", "other").distinct()
     copies = distinct.select(F.col("node").alias("other"), F.col("copies").alias("neighbours"))
@@ -89,16 +108,18 @@ def embedding_groups(
         .groupBy("node")
         .agg(F.sum("neighbours").alias("neighbours"))
     )
-    groups = materialize(
-        with_component_id(distinct, links)
-        .join(neighbours, "node", "left")
-        .selectExpr("digest", "copies - 1 + coalesce(neighbours, 0) AS n_links", "component_id")
+    in_cores = distinct.where(F.isnotnull("core"))
+    # There are fewer cores than vectors in the sample that they came from.
+    cores = F.broadcast(
+        in_cores.groupBy("core").agg(F.min("node").alias("other"), F.sum("copies").alias("members"))
     )
-    members = rows.select("vec_id", "digest")
-    return join_skewed(members, groups, ["digest"], "vec_id", "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
+    core_links = in_cores.join(cores, "core").where("node != other").select("node", "other")
+    n_links = F.coalesce("members", "copies") - 1 + F.coalesce("neighbours", F.lit(0))
+    return (
+        with_component_id(distinct, links.select("node", "other").union(core_links))
+        .join(neighbours, "node", "left")
+        .join(cores, "core", "left")
+        .select("digest", n_links.alias("n_links"), "component_id")
     )
 
 
@@ -106,7 +127,7 @@ def _findings(distinct: DataFrame, passes: _Passes, first_pass: int) -> DataFram
     """Run some passes: ordinary runs through sorted windows, and crowded ones in pieces."""
     run = ["group", "pass", "prefix"]
     keyed = distinct.select(
-        *("node", "first_id", "copies", "group", "embedding"),
+        *("node", "first_id", "copies", "group", "core", "embedding"),
         F.posexplode(F.slice("keys", first_pass + 1, _PASSES_AT_ONCE)).alias("pass", "key"),
     ).withColumns(
         {
@@ -115,23 +136,38 @@ def _findings(distinct: DataFrame, passes: _Passes, first_pass: int) -> DataFram
             "segment": F.shiftright("key", _ORDERING_BITS + _SEGMENT_BITS),
         }
     )
+    size = F.col("count")
+    largest_core = F.max(F.when(F.isnotnull("core"), F.struct(size, "core")))
+    core_size = F.coalesce(largest_core["count"], F.lit(0))
     crowded = materialize(
-        keyed.groupBy(*run)
+        keyed.groupBy(*run, "core")
         .count()
-        .where(F.col("count") > passes.window)
-        .select(*run, F.ceil(F.col("count") / _PIECE).alias("pieces"))
+        .groupBy(*run)
+        .agg(
+            F.sum(size).alias("size"),
+            F.ceil((F.sum(size) - core_size) / _PIECE).alias("pieces"),
+            F.ceil(core_size / _PIECE).alias("core_pieces"),
+            largest_core["core"].alias("largest_core"),
+        )
+        .where(F.col("size") > passes.window)
     )
     marked = join_skewed(keyed, crowded, run, "node", "left")
     in_windows = (
         marked.where(F.isnull("pieces"))
+        .select(*keyed.columns)
         .repartition(*_SEGMENT)
         .sortWithinPartitions("group", "pass", "key", "first_id")
         .mapInArrow(passes.compare_windows, _FINDINGS)
     )
+    # The pieces of a run's largest core are numbered after the others, and face only those.
+    pieces, core_pieces, draw = F.col("pieces"), F.col("core_pieces"), F.xxhash64("node")
+    in_core = F.col("core") == F.col("largest_core")
+    piece = F.when(in_core, pieces + F.pmod(draw, core_pieces)).otherwise(F.pmod(draw, pieces))
+    faced = F.when(in_core, pieces).otherwise(pieces + core_pieces)
     in_pieces = (
-        marked.where(F.isnotnull("pieces"))
-        .withColumn("piece", F.pmod(F.xxhash64("node"), "pieces"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        marked.where(faced > 0)
+        .withColumn("piece", piece)
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), faced - 1)))
         .withColumn("lower_piece", F.least("piece", "facing"))
         .withColumn("upper_piece", F.greatest("piece", "facing"))
         .groupBy(*run, "lower_piece", "upper_piece")
@@ -146,30 +182,26 @@ class _Vectors(NamedTuple):
     nodes: np.ndarray
     copies: np.ndarray
     passes: np.ndarray
+    cores: np.ndarray
     segments: np.ndarray
     scaled: np.ndarray
     directions: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table) -> _Vectors:
-        scaled = _scaled(rows["embedding"])
+        scaled = as_scaled(rows["embedding"])
         return cls(
             *(rows[name].to_numpy() for name in ("node", "copies", "pass")),
+            rows["core"].fill_null(-1).to_numpy(),
             np.column_stack([rows[name].to_numpy() for name in _SEGMENT]),
             scaled,
-            scaled / np.linalg.norm(scaled, axis=1, keepdims=True),
+            directions_of(scaled),
         )
 
     def at(self, places: slice | np.ndarray) -> _Vectors:
         return _Vectors(*(array[places] for array in self))
 
 
-def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors with a largest component of 1, so that no square overflows."""
-    matrix = as_matrix(vectors, np.float64)
-    return matrix / np.abs(matrix).max(axis=1, keepdims=True)
-
-
 @dataclass(frozen=True)
 class _Passes:
     """The settings of the passes, and the work that they do inside tasks."""
@@ -194,7 +226,7 @@ class _Passes:
 
         @F.arrow_udf("array<long>")
         def keys(vectors: pa.Array) -> pa.Array:
-            tiles = _in_tiles(_scaled(vectors))
+            tiles = _in_tiles(as_scaled(vectors))
             return as_lists(np.concatenate([self._keys_of(tile) for tile in tiles]))
 
         return keys(vector)
@@ -241,6 +273,7 @@ class _Passes:
         are listed in both directions for their repeats to be dropped.
         """
         linked = wanted & (left.directions @ right.directions.T >= self.threshold)
+        linked &= (left.cores[:, None] != right.cores) | (right.cores < 0)
         rows, columns = linked.any(axis=1), linked.any(axis=0)
         left, right, linked = left.at(rows), right.at(columns), linked[rows][:, columns]
         for one, other in zip(left.segments.T, right.segments.T):

@@ -24,6 +24,16 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return matrix
 
 
+def as_scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Non-zero vectors as rows whose largest component is 1, so that no square overflows."""
+    matrix = as_matrix(vectors, np.float64)
+    return matrix / np.abs(matrix).max(axis=1, keepdims=True)
+
+
+def directions_of(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """One list per row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from spokewise.llm import projection
+from spokewise.llm.cores import core_number
 from spokewise.llm.projection import embedding_groups
 from spokewise.llm.queries import embedding_dedup
 from tests.llm.samples import EMBEDDINGS, smallest_reachable, table, with_clashes
@@ -19,7 +20,7 @@ def planted():
     """Pairs on both sides of the threshold, a crowd of near copies, and many exact copies."""
     random = np.random.default_rng(0)
     centres = np.concatenate([np.repeat(np.arange(400), 2), [0] * 600, [1] * 100])
-    spreads = np.concatenate([np.full(800, 0.27), np.full(600, 0.2), np.zeros(100)])
+    spreads = np.concatenate([np.full(800, 0.27), np.linspace(0.02, 0.3, 600), np.zeros(100)])
     noise = random.standard_normal((len(centres), 32)) * spreads[:, None]
     labels = centres % 2
     labels[::50] = 2
@@ -30,10 +31,11 @@ def frame_of(spark, vectors, labels):
     return table(spark, EMBEDDINGS, zip(range(len(labels)), vectors.tolist(), labels.tolist()))
 
 
+@pytest.mark.parametrize("piece", [400, 100], ids=["in_pieces", "with_a_core"])
 def test_many_passes_count_every_link_once_even_in_a_crowd(
-    spark, as_if_large, configure, planted, monkeypatch
+    spark, as_if_large, configure, planted, monkeypatch, piece
 ):
-    monkeypatch.setattr(projection, "_PIECE", 300)
+    monkeypatch.setattr(projection, "_PIECE", piece)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
     linked = all_links(*planted)
     groups = smallest_reachable(range(len(linked)), np.argwhere(linked).tolist())
@@ -41,6 +43,14 @@ def test_many_passes_count_every_link_once_even_in_a_crowd(
     assert rows_of(found) == [(n, count, groups[n]) for n, count in enumerate(linked.sum(axis=1))]
 
 
+def test_a_core_takes_most_of_a_crowd_and_is_linked_throughout(spark, planted):
+    rows = frame_of(spark, *planted).selectExpr("*", "label AS group", "hash(embedding) AS digest")
+    cores = rows.withColumn("core", core_number(rows, rows.count(), 0.93, least_size=200))
+    members, numbers = zip(*rows_of(cores.where("core IS NOT NULL"), "vec_id", "core"))
+    assert set(numbers) == {0} and len(members) > 300
+    assert all_links(*planted)[np.ix_(members, members)].sum() == len(members) * (len(members) - 1)
+
+
 def test_few_passes_find_most_links_and_no_false_one(spark, planted):
     vectors, labels = (array[:800] for array in planted)
     expected = all_links(vectors, labels).sum(axis=1)
