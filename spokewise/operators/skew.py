@@ -66,8 +66,9 @@ class HotKeys:
         return self.key_hash.isin(list(self.pieces_by_hash))
 
     @property
-    def total_pieces(self) -> int:
-        return sum(self.pieces_by_hash.values())
+    def slices(self) -> int:
+        """How many ranges all hot rows are cut into. These cost no copies, so they are finer."""
+        return 2 * sum(self.pieces_by_hash.values())
 
     @property
     def pieces(self) -> Column:

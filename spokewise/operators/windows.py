@@ -138,7 +138,7 @@ def line_up(
         return LinedUp(keys, order, rows)
     is_hot = hot.is_hot
     # Spark fixes the bounds of the ranges once, so a task that is run again sees the same slice.
-    ranges = rows.where(is_hot).repartitionByRange(hot.total_pieces, *keys, *order)
+    ranges = rows.where(is_hot).repartitionByRange(hot.slices, *keys, *order)
     sliced = ranges.withColumn("_slice", F.spark_partition_id())
     return LinedUp(keys, order, rows.where(~is_hot), sliced)
 

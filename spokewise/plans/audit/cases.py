@@ -18,7 +18,7 @@ from spokewise.functions.predicates import (
     is_since_consent,
 )
 from spokewise.operators.changes import latest_changes
-from spokewise.operators.joins import among, join_skewed, marked_ids
+from spokewise.operators.joins import join_skewed, marked_ids, maybe_among
 from spokewise.operators.windows import Running, line_up
 from spokewise.rules import DEFAULT_RULES, Rules
 from spokewise.session import concurrently
@@ -91,7 +91,7 @@ def store_legacy_package_cases(
 
 
 def _lease_periods(tables: Tables, rules: Rules) -> DataFrame:
-    """The periods of each lease that ever was live and ordinary with an old package."""
+    """The periods of all leases that ever were countable with an old package, and of few others."""
     is_suspect = is_countable(rules) & has_legacy_package(rules)
     terms = F.struct(
         holds(is_suspect).alias("is_suspect"),
@@ -101,7 +101,7 @@ def _lease_periods(tables: Tables, rules: Rules) -> DataFrame:
     )
     initial, feed = tables["leasing"].where(is_suspect), tables["leasing_feed"]
     suspects = initial.select("id").union(feed.where(is_suspect).select("id"))
-    states = _states(initial, among(feed, suspects, "id"), terms)
+    states = _states(initial, maybe_among(feed, suspects, "id"), terms)
     return _periods(states, feed).withColumnRenamed("id", "lease_id")
 
 

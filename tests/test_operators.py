@@ -120,7 +120,7 @@ def test_windows_over_slices_equal_ordinary_windows(spark, as_if_large, keys):
             Running("sum", F.sum, "value", overall="total"),
         )
     )
-    assert len(set(rows_of(lined_up.sliced, "_slice"))) == find_hot_keys(frame, keys).total_pieces
+    assert len(set(rows_of(lined_up.sliced, "_slice"))) == find_hot_keys(frame, keys).slices
 
     whole = Window.partitionBy(*keys)
     plain = [f("value").over(whole.orderBy(*order)) for f in (F.lag, F.lead, F.min, F.max, F.sum)]
