@@ -52,26 +52,27 @@ def _stars(links: DataFrame) -> DataFrame:
     ends = ("node", "other")
     edges = materialize(links.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct())
     steps = cycle((_small_star, _large_star))
-    quiet_steps = 2 if edges.isEmpty() else 0
-    while quiet_steps < 2:
+    while not _are_stars(edges):
         lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
-        stepped = next(steps)(edges.select(*ends), lowest).toDF(*ends, "moved")
-        edges = materialize(stepped.groupBy(*ends).agg(F.max("moved").alias("moved")))
-        quiet_steps = quiet_steps + 1 if edges.where("moved").isEmpty() else 0
-    return edges.select("node", F.col("other").alias("root"))
+        edges = materialize(next(steps)(edges, lowest).toDF(*ends).distinct())
+    return edges.withColumnRenamed("other", "root")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node that links to a smaller one has no further link."""
+    ends = edges.select(F.posexplode(F.array("node", "other")).alias("side", "node"))
+    nodes = ends.groupBy("node").agg(F.min("side").alias("side"), F.count("*").alias("links"))
+    return nodes.where("side = 0 AND links > 1").isEmpty()
 
 
 def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
-    moves = F.col("other") != F.col("lowest")
-    return join_skewed(edges, lowest, ["node"], "other").select(
-        F.when(moves, F.col("other")).otherwise(F.col("node")), "lowest", moves
-    )
+    linked = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
+    return join_skewed(edges, lowest, ["node"], "other").select(linked, "lowest")
 
 
 def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
     onward = lowest.withColumnRenamed("node", "other")
-    return join_skewed(edges, onward, ["other"], "node", "left").select(
-        "node", F.coalesce("lowest", "other"), F.isnotnull("lowest")
-    )
+    handed_on = join_skewed(edges, onward, ["other"], "node", "left")
+    return handed_on.select("node", F.coalesce("lowest", "other"))
