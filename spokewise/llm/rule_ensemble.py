@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import operator
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -27,6 +28,9 @@ _TOLERANCE = 1e-3
 _NEWTON_STEPS = 25
 _SWEEPS = 30
 
+# At most this many rules that cover the same examples share a weight.
+_SHARERS = 7
+
 
 class Condition(NamedTuple):
     feature: str
@@ -83,13 +87,29 @@ def fit_rule_ensemble(
         return RuleEnsemble(math.log((ones + 3) / (len(labels) - ones + 1)), {})
 
     columns = dict(zip(names, np.ascontiguousarray(features.T)))
-    # Of rules that cover the same examples, the one with the fewest conditions stands for all.
-    by_cover: dict[bytes, Rule] = {}
-    for rule in sorted(_boosted_paths(columns, labels, np.random.default_rng(seed)), key=len):
-        by_cover.setdefault(_applies(rule, columns).tobytes(), rule)
+    by_cover: dict[bytes, set[Rule]] = defaultdict(set)
+    for path in _boosted_paths(columns, labels, np.random.default_rng(seed)):
+        by_cover[_applies(path, columns).tobytes()].add(tuple(sorted(path)))
     covers = [np.ones(len(labels), bool), *(np.frombuffer(cover, bool) for cover in by_cover)]
     intercept, *weights = _lasso_logistic(np.array(covers, np.float32), labels, penalty).tolist()
-    return RuleEnsemble(intercept, {r: w for r, w in zip(by_cover.values(), weights) if w})
+
+    # The examples cannot tell rules with the same cover apart, and any one may fit by chance. So
+    # the clearest of them share the weight, and outvote each other on new cases.
+    shared = {}
+    for rules, weight in zip(by_cover.values(), weights):
+        if weight:
+            clearest = sorted(rules, key=lambda rule: (-_margin(rule, columns), rule))[:_SHARERS]
+            shared |= dict.fromkeys(clearest, weight / len(clearest))
+    return RuleEnsemble(intercept, shared)
+
+
+def _margin(rule: Rule, columns: dict[str, np.ndarray]) -> float:
+    """How many standard deviations the closest example is from the other outcome of the rule."""
+    inside_by = [
+        (columns[feature] - threshold) * (1 if is_above else -1) / columns[feature].std()
+        for feature, is_above, threshold in rule
+    ]
+    return float(np.abs(np.min(inside_by, axis=0)).min())
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
