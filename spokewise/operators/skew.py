@@ -65,11 +65,6 @@ class HotKeys:
     def is_hot(self) -> Column:
         return self.key_hash.isin(list(self.pieces_by_hash))
 
-    @property
-    def slices(self) -> int:
-        """How many ranges all hot rows are cut into. These cost no copies, so they are finer."""
-        return 2 * sum(self.pieces_by_hash.values())
-
     @property
     def pieces(self) -> Column:
         """The pieces of a row's key, which is 1 for an ordinary key."""

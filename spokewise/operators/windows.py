@@ -124,6 +124,11 @@ class LinedUp:
         return self._window(F.when(is_edge, -1).otherwise(F.col("_slice")))
 
 
+def slice_count(rows: DataFrame) -> int:
+    """How many slices hot rows are cut into: several per partition, as they fall at random."""
+    return 4 * rows.sparkSession._jconf.numShufflePartitions()
+
+
 def line_up(
     rows: DataFrame,
     keys: Sequence[str],
@@ -138,7 +143,7 @@ def line_up(
         return LinedUp(keys, order, rows)
     is_hot = hot.is_hot
     # Spark fixes the bounds of the ranges once, so a task that is run again sees the same slice.
-    ranges = rows.where(is_hot).repartitionByRange(hot.slices, *keys, *order)
+    ranges = rows.where(is_hot).repartitionByRange(slice_count(rows), *keys, *order)
     sliced = ranges.withColumn("_slice", F.spark_partition_id())
     return LinedUp(keys, order, rows.where(~is_hot), sliced)
 

@@ -47,24 +47,10 @@ def legacy_package_cases(
         lambda: materialize(_lease_periods(tables, rules)),
         lambda: materialize(_contract_periods(tables, rules)),
     )
-    offends = F.col("is_suspect") & F.col("is_converted") & is_since_consent(rules)
-    statuses = {
-        "open": offends & is_off_start_day(),
-        "deleted": F.isnull("has_old_package"),
-        "rebooked": ~F.col("has_old_package"),
-        "reverted": F.col("is_reverted"),
-    }
-    # A null stands for no bound, and both functions pass over it.
-    since, until = F.greatest("since", "contract_since"), F.least("until", "contract_until")
-    timelines = (
-        join_skewed(leases, contracts, ["contract_id"], "lease_id", "left")
-        .where(~holds(since >= until))
-        .select("lease_id", "contract_id", since, first_match(statuses, otherwise="other"))
-        .toDF("lease_id", "contract_id", "since", "status")
-    )
+    timelines = _timelines(leases, contracts, rules)
     is_open = F.col("status") == "open"
     cases = (
-        line_up(timelines, ["lease_id"], ["since"], like=leases)
+        line_up(timelines, ["lease_id"], ["since"], like=leases.select("id").toDF("lease_id"))
         .with_previous(is_open, "was_open")
         .where(is_open != holds(F.col("was_open")))
         .with_running(Running("case_no", F.sum, is_open.cast("int")))
@@ -90,6 +76,39 @@ def store_legacy_package_cases(
     return draft[CASES]
 
 
+def _timelines(leases: DataFrame, contracts: DataFrame, rules: Rules) -> DataFrame:
+    """A lease's `status` after each change of its own, and of its contract if that turns it."""
+
+    def offends_under(rows: DataFrame, terms: str) -> DataFrame:
+        dated = rows.withColumns({day: F.col(terms)[day] for day in ("consent_date", "sign_date")})
+        is_converted = F.col("terms.is_suspect") & F.col(terms).is_converted
+        offends = is_converted & is_since_consent(rules) & is_off_start_day()
+        return dated.withColumn(f"offends_{terms}", holds(offends))
+
+    periods = leases.select(
+        *("id", "since", "until", "terms", "terms.contract_id", "terms.create_date"),
+        F.struct("id", "since").alias("period"),
+    )
+    contracts = contracts.toDF("contract_id", "contract_since", "contract_until", "now", "before")
+    # A null stands for no bound, and both functions pass over it.
+    since, until = F.greatest("since", "contract_since"), F.least("until", "contract_until")
+    statuses = {
+        "open": F.col("offends_now"),
+        "deleted": F.isnull("terms"),
+        "rebooked": ~F.col("terms.has_old_package"),
+        "reverted": F.col("now.is_reverted"),
+    }
+    return (
+        join_skewed(periods, contracts, ["contract_id"], "period", "left")
+        .where(~holds(since >= until))
+        .transform(offends_under, "now")
+        .transform(offends_under, "before")
+        .where(since.eqNullSafe(F.col("since")) | differs("offends_now", "offends_before"))
+        .select("id", "contract_id", since, first_match(statuses, otherwise="other"))
+        .toDF("lease_id", "contract_id", "since", "status")
+    )
+
+
 def _lease_periods(tables: Tables, rules: Rules) -> DataFrame:
     """The periods of all leases that ever were countable with an old package, and of few others."""
     is_suspect = is_countable(rules) & has_legacy_package(rules)
@@ -102,7 +121,7 @@ def _lease_periods(tables: Tables, rules: Rules) -> DataFrame:
     initial, feed = tables["leasing"].where(is_suspect), tables["leasing_feed"]
     suspects = initial.select("id").union(feed.where(is_suspect).select("id"))
     states = _states(initial, maybe_among(feed, suspects, "id"), terms)
-    return _periods(states, feed).withColumnRenamed("id", "lease_id")
+    return _periods(states, feed)
 
 
 def _contract_periods(tables: Tables, rules: Rules) -> DataFrame:
@@ -125,10 +144,7 @@ def _contract_periods(tables: Tables, rules: Rules) -> DataFrame:
         states, employers, ["partner_id"], "state_id", "left", like=owners.toDF("partner_id")
     )
     terms = F.col("terms").withField("is_converted", F.col("is_converted")).dropFields("partner_id")
-    periods = _periods(checked.select("id", "changed_at", terms.alias("terms")), feed)
-    return periods.withColumnsRenamed(
-        {"id": "contract_id", "since": "contract_since", "until": "contract_until"}
-    )
+    return _periods(checked.select("id", "changed_at", terms.alias("terms")), feed)
 
 
 def _states(initial: DataFrame, feed: DataFrame, terms: Column) -> DataFrame:
@@ -146,4 +162,4 @@ def _periods(states: DataFrame, feed: DataFrame) -> DataFrame:
         .where(differs("terms", "terms_before") | F.isnull("changed_at"))
         .with_next("changed_at", "until")
     )
-    return periods.rows().select("id", F.col("changed_at").alias("since"), "until", "terms.*")
+    return periods.rows().selectExpr("id", "changed_at AS since", "until", "terms", "terms_before")

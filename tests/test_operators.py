@@ -15,7 +15,7 @@ from spokewise.operators.joins import among, join_many_to_many, join_skewed, may
 from spokewise.operators.paths import follow_links
 from spokewise.operators.ranking import rank_by_size
 from spokewise.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys
-from spokewise.operators.windows import Running, line_up
+from spokewise.operators.windows import Running, line_up, slice_count
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -120,7 +120,7 @@ def test_windows_over_slices_equal_ordinary_windows(spark, as_if_large, keys):
             Running("sum", F.sum, "value", overall="total"),
         )
     )
-    assert len(set(rows_of(lined_up.sliced, "_slice"))) == find_hot_keys(frame, keys).slices
+    assert len(set(rows_of(lined_up.sliced, "_slice"))) == slice_count(frame)
 
     whole = Window.partitionBy(*keys)
     plain = [f("value").over(whole.orderBy(*order)) for f in (F.lag, F.lead, F.min, F.max, F.sum)]

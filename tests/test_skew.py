@@ -38,7 +38,7 @@ _REPEATED_CHANGE = {
 
 
 @pytest.fixture(scope="module")
-def loads(sample_data, tmp_path_factory):
+def loads(request, sample_data, tmp_path_factory):
     source = tmp_path_factory.mktemp("skewed")
     with connect(sample_data / "sf0.1") as database:
         for table, schema in SCHEMAS.items():
@@ -53,7 +53,9 @@ def loads(sample_data, tmp_path_factory):
                 copies = database.sql(f"FROM range({len(rows) // 2})").set_alias("copies")
                 rows = rows.union(repeated.cross(copies).select(*schema.names))
             rows.write_parquet(str(source / f"{table}.parquet"))
-    runs = {name: Run(name, source) for name in MEASURED}
+    selected = [test for test in request.session.items if "loads" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    runs = {name: Run(name, source) for name in names}
     return task_loads(runs, tmp_path_factory.mktemp("loads"))
 
 
