@@ -53,6 +53,12 @@ def _applies(rule: Rule, features):
     return reduce(operator.and_, (condition.holds(features) for condition in rule))
 
 
+def _sum_by_halves(terms: Sequence[Column]) -> Column:
+    """Adding hundreds of terms one after another would nest too deeply for Spark's analyzer."""
+    half = len(terms) // 2
+    return _sum_by_halves(terms[:half]) + _sum_by_halves(terms[half:]) if half else terms[0]
+
+
 @dataclass(frozen=True)
 class RuleEnsemble:
     """The log odds of label 1 are `intercept` plus the weights of the rules that apply."""
@@ -66,7 +72,7 @@ class RuleEnsemble:
             F.when(_applies(rule, features), weight).otherwise(0.0)
             for rule, weight in self.weights.items()
         ]
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        return 1 / (1 + F.exp(-_sum_by_halves([F.lit(self.intercept), *terms])))
 
     def __str__(self) -> str:
         ranked = sorted(self.weights.items(), key=lambda entry: -abs(entry[1]))
@@ -91,7 +97,7 @@ def fit_rule_ensemble(
     for path in _boosted_paths(columns, labels, np.random.default_rng(seed)):
         by_cover[_applies(path, columns).tobytes()].add(tuple(sorted(path)))
     covers = [np.ones(len(labels), bool), *(np.frombuffer(cover, bool) for cover in by_cover)]
-    intercept, *weights = _lasso_logistic(np.array(covers, np.float32), labels, penalty).tolist()
+    intercept, *weights = _lasso_logistic(np.array(covers, float), labels, penalty).tolist()
 
     # The examples cannot tell rules with the same cover apart, and any one may fit by chance. So
     # the clearest of them share the weight, and outvote each other on new cases.
@@ -147,7 +153,8 @@ def _best_split(values: np.ndarray, residuals: np.ndarray) -> tuple[float, float
     """The most squared error that one threshold explains, and that threshold."""
     order = np.argsort(values)
     values, sums = values[order], np.cumsum(residuals[order] - residuals.mean())
-    below = np.flatnonzero(values[1:] > values[:-1]) + 1
+    # No threshold fits between two values that differ only by rounding.
+    below = np.flatnonzero(~np.isclose(values[1:], values[:-1], rtol=1e-9, atol=0)) + 1
     below = below[np.minimum(below, len(values) - below) >= _SMALLEST_LEAF]
     if not len(below):
         return 0.0, 0.0
@@ -159,23 +166,32 @@ def _best_split(values: np.ndarray, residuals: np.ndarray) -> tuple[float, float
 def _lasso_logistic(covers: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
     """One weight per row of `covers`, by Newton steps that coordinate descent solves.
 
-    The first row is the intercept and goes unpenalised.
+    The first row is the intercept and goes unpenalised. Where labels are nearly separable, a full
+    step may overshoot, so it is halved until the loss falls.
     """
+
+    def loss(weights: np.ndarray) -> float:
+        log_odds = weights @ covers
+        misfit = np.logaddexp(0, log_odds) - labels * log_odds
+        return misfit.mean() + penalty * np.abs(weights[1:]).sum()
+
     weights = np.zeros(len(covers))
     for _ in range(_NEWTON_STEPS):
-        chances = _sigmoid(weights.astype(np.float32) @ covers)
-        slopes = (covers @ (chances - labels).astype(np.float32)).astype(float) / len(labels)
+        chances = _sigmoid(weights @ covers)
+        slopes = covers @ (chances - labels) / len(labels)
         scaled = covers * np.sqrt(np.maximum(chances * (1 - chances), 1e-3))
-        hessian = (scaled @ scaled.T).astype(float) / len(labels)
+        hessian = scaled @ scaled.T / len(labels)
         before = weights.copy()
         for _ in range(_SWEEPS):
             for rule, curvature in enumerate(hessian.diagonal()):
                 pull = weights[rule] * curvature - slopes[rule]
                 shrunk = max(abs(pull) - (penalty if rule else 0), 0)
-                weight = math.copysign(shrunk, pull) / curvature
+                weight = math.copysign(shrunk, pull) / curvature if shrunk else 0.0
                 if weight != weights[rule]:
                     slopes += (weight - weights[rule]) * hessian[rule]
                     weights[rule] = weight
+        while loss(weights) > loss(before) and np.abs(weights - before).max() >= _TOLERANCE:
+            weights = (weights + before) / 2
         if np.abs(weights - before).max() < _TOLERANCE:
             break
     return weights

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.quality import fit_quality_model, score_quality, text_statistics
 from spokewise.llm.queries import corpus_table, held_out, quality_classifier, quality_model
-from spokewise.llm.rule_ensemble import fit_rule_ensemble
+from spokewise.llm.rule_ensemble import Condition, RuleEnsemble, fit_rule_ensemble
 from tests.llm.samples import documents, prose, table, with_clashes
 from tests.support.compare import rows_of
 
@@ -51,6 +51,20 @@ def test_few_rules_recover_a_conjunction_from_noisy_labels(spark):
     assert 0.85 < chances[truth[2000:]].mean() < 0.97
 
 
+def test_values_that_differ_only_by_rounding_are_not_split():
+    low = np.nextafter(1.0, 2)
+    features = np.repeat([[low], [np.nextafter(low, 2)], [5.0]], 10, axis=0)
+    model = fit_rule_ensemble(features, "a", np.repeat([0, 1, 1], 10), penalty=0.002)
+    assert np.isfinite([model.intercept, *model.weights.values()]).all()
+    assert all(condition.threshold > 2 for rule in model.weights for condition in rule)
+
+
+def test_a_thousand_rules_make_one_expression(spark):
+    model = RuleEnsemble(-4.0, {(Condition("id", True, n),): 0.01 for n in range(1000)})
+    scored = spark.range(399, 401).select(model.probability(F.struct("id")).alias("score"))
+    assert rows_of(scored.where("score > 0.499")) == [(pytest.approx(0.5),)]
+
+
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_data, tmp_path):
     corpus = sample_data / "sf0.01"
     labels = corpus_table(spark, corpus, "labels")
