@@ -27,10 +27,13 @@ MAX_LANGUAGES = 256
 # A passage of a sample: up to 256 characters, and the rest of the word that they end in.
 _PASSAGE = r"(?s).{1,256}\p{L}{0,32}"
 
-# Texts are parsed in lanes of this many bytes, many side by side. A phrase ends with its lane.
+# Texts are parsed in lanes of this many bytes, many side by side.
 _LANE_BYTES = 256
 _LANES_AT_ONCE = 8192
 
+# Two parses that begin at different places nearly always agree after this many bytes.
+_RUN_UP_BYTES = 64
+
 _NOT_LETTERS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters)
 _TO_SPACE = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
@@ -159,15 +162,14 @@ def count_phrases(texts: Sequence[bytes], model: pa.Table) -> np.ndarray:
     padding = -sizes % _LANE_BYTES
     owners = np.repeat(np.arange(len(texts)), (sizes + padding) // _LANE_BYTES)
     padded = b"".join(text + bytes(fill) for text, fill in zip(texts, padding.tolist()))
-    lanes = np.frombuffer(padded, np.uint8).reshape(-1, _LANE_BYTES)
-    starts = range(0, len(lanes), _LANES_AT_ONCE)
-    steps = [lanes[start : start + _LANES_AT_ONCE].T.copy() for start in starts]
+    lanes = np.asfortranarray(np.frombuffer(padded, np.uint8).reshape(-1, _LANE_BYTES))
+    continues = np.diff(owners, prepend=-1) == 0
 
     counts = np.zeros((len(texts), len(model)), np.int64)
-    for language in range(len(model)) if steps else ():
+    for language in range(len(model)) if len(lanes) else ():
         moves = (model[name][language].values for name in ("states", "symbols", "targets"))
         parser = _Parser(*(column.to_numpy() for column in moves))
-        per_lane = np.concatenate([parser.phrases(bytes_by_step) for bytes_by_step in steps])
+        per_lane = parser.phrases(lanes, continues)
         # No sample has a zero byte, so each byte of padding was a phrase of its own.
         counts[:, language] = np.bincount(owners, per_lane, len(texts)) - padding
     return counts
@@ -194,11 +196,40 @@ class _Parser:
         table[count + 1 :] = table[after_first]
         self._table = table.ravel()
 
-    def phrases(self, bytes_by_step: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column."""
-        states = np.full(bytes_by_step.shape[1], self._first_begun)
-        phrases = np.zeros(len(states), np.int16)
-        for step in bytes_by_step:
-            states = self._table.take(self._symbol_of.take(step) + states)
-            phrases += states >= self._first_begun
+    def phrases(self, lanes: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The phrases that begin in each lane, exactly as if each text were parsed in one go.
+
+        A lane that `continues` a text must start in the state in which the lane before it ends.
+        That state is guessed from a run-up, and the few lanes with a wrong guess are parsed again
+        in order. No lane is parsed more than twice.
+        """
+        fresh = np.full(len(lanes), self._first_begun)
+        _, guesses = self._side_by_side(lanes[:, -_RUN_UP_BYTES:], fresh)
+        entries = np.where(continues, np.roll(guesses, 1), fresh)
+        phrases, exits = self._side_by_side(lanes, entries)
+        for lane in np.flatnonzero(continues & (entries != np.roll(exits, 1))).tolist():
+            while lane < len(lanes) and continues[lane] and entries[lane] != exits[lane - 1]:
+                entries[lane] = exits[lane - 1]
+                phrases[lane], exits[lane] = self._alone(lanes[lane], int(entries[lane]))
+                lane += 1
         return phrases
+
+    def _side_by_side(self, lanes: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The phrases that begin in each lane, and the state in which it ends."""
+        phrases, exits = np.zeros(len(lanes), np.int16), np.empty_like(entries)
+        for start in range(0, len(lanes), _LANES_AT_ONCE):
+            some = slice(start, start + _LANES_AT_ONCE)
+            states, begun = entries[some], phrases[some]
+            for step in lanes[some].T:
+                states = self._table.take(self._symbol_of.take(step) + states)
+                begun += states >= self._first_begun
+            exits[some] = states
+        return phrases, exits
+
+    def _alone(self, lane: np.ndarray, state: int) -> tuple[int, int]:
+        """The same for a single lane, for which plain Python is faster than arrays."""
+        table, first_begun, phrases = memoryview(self._table), self._first_begun, 0
+        for symbol in self._symbol_of[lane].tolist():
+            state = table[state + symbol]
+            phrases += state >= first_begun
+        return phrases, state

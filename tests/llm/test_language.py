@@ -13,22 +13,32 @@ from tests.support.compare import rows_of
 
 def plain_phrases(text, sample):
     phrases = 0
-    for lane in (text[at : at + 256] for at in range(0, len(text), 256)):
-        while lane:
-            length = 1
-            while length < len(lane) and lane[: length + 1] in sample:
-                length += 1
-            lane, phrases = lane[length:], phrases + 1
+    while text:
+        length = 1
+        while length < len(text) and text[: length + 1] in sample:
+            length += 1
+        text, phrases = text[length:], phrases + 1
     return phrases
 
 
+def model_of(sample):
+    return language._language_row(pa.table({"lang": ["x"], "place": [1], "passage": [sample]}))
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.text("abc", min_size=1, max_size=80), st.lists(st.text("abcd ", max_size=60), max_size=4))
 def test_the_automaton_finds_the_longest_matches(sample, texts):
-    model = language._language_row(pa.table({"lang": ["x"], "place": [1], "passage": [sample]}))
     texts = [text.encode() * 9 for text in texts]
     expected = [plain_phrases(text, f" {sample} ".encode()) for text in texts]
-    assert count_phrases(texts, model)[:, 0].tolist() == expected
+    assert count_phrases(texts, model_of(sample))[:, 0].tolist() == expected
+
+
+@pytest.mark.parametrize("sample", ["a" * 7, "a" * 1000, "ab" * 150, "abc" * 33 + "a"], ids=len)
+def test_matches_run_on_through_texts_whose_parses_never_agree(sample, monkeypatch):
+    monkeypatch.setattr(language, "_LANES_AT_ONCE", 5)
+    texts = [b"a" * 9001, b"", b"ab" * 2048, b"abc" * 1500, sample.encode(), b"a" * 256]
+    expected = [plain_phrases(text, f" {sample} ".encode()) for text in texts]
+    assert count_phrases(texts, model_of(sample))[:, 0].tolist() == expected
 
 
 def test_held_out_languages_are_predicted_and_never_learned(spark, sample_data, tmp_path):
