@@ -69,8 +69,10 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
         found = list(map(_extract, each_decoded(htmls), winners.to_pylist()))
         return pa.array(found, pa.struct([("text", pa.string()), ("path", pa.string())]))
 
-    hosted = wrapped(pages, host_of("url").alias("host"), F.col("url"))
-    found = join_skewed(hosted, paths, ["host"], "url", "left").select(
+    # A large host is spread by whole rows, since its pages may share their address and their HTML.
+    hosted = wrapped(pages, host_of("url").alias("host"))
+    hosted = hosted.withColumn("draw", F.col("row").cast("string"))
+    found = join_skewed(hosted, paths, ["host"], "draw", "left").select(
         "row", extract("row.html", "paths").alias("found")
     )
     return unwrapped(found, text=F.col("found.text"), path=F.col("found.path"))

@@ -3,6 +3,7 @@ import time
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from spokewise.llm.extraction import extract_main_text, winning_paths
 from spokewise.llm.page import Page
@@ -92,6 +93,15 @@ def test_the_host_outvotes_a_page_whose_sidebar_is_longer(spark, as_if_large):
     assert texts == [*[STORY] * 20, "Short.", "Elsewhere.", prose(9, 20)]
 
 
+@pytest.mark.parametrize("url", [None, "http://one.example/page"])
+def test_copies_at_one_address_or_none_are_spread_over_tasks(spark, as_if_large, configure, url):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    pages = table(spark, PAGES, [(n, url, "<p>a") for n in range(3000)])
+    found = extract_main_text(pages).groupBy(F.spark_partition_id(), "text").count()
+    texts, loads = zip(*rows_of(found, "text", "count"))
+    assert set(texts) == {"a"} and sum(loads) == 3000 and max(loads) < 1000
+
+
 def test_odd_rows(spark):
     long = prose(1, 200_000)
     rows = [(1, "http://a.example", None), (2, "", ""), *[(3, None, "<p>a")] * 2, (None, "x", long)]
