@@ -7,6 +7,7 @@ from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Collection, Hashable, Iterable, Iterator, Sequence
 from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,19 @@ from spokewise.sources.scratch import materialize
 _PLACEMENT = "sequence_id offset length doc_id copy start source cluster row_key".split()
 
 
+class _Piece(NamedTuple):
+    """A piece's length, and bitmaps of its source, the sources it must avoid, and its clusters."""
+
+    length: int
+    source: int
+    avoided: int
+    clusters: int
+
+
+# The number of a piece's sequence and its offset there. Both are None for an empty piece.
+_Place = tuple[int | None, int | None]
+
+
 def measure_documents(docs: DataFrame, size: Column | None = None) -> DataFrame:
     """What packing needs to know: each row's `row_key`, `source`, `size` and `cluster`.
 
@@ -40,9 +54,9 @@ def pack_sequences(
 
     Only a document that is longer than a sequence is cut: into full sequences and one remainder.
     Pieces are placed from the longest down, each into the fullest sequence that has room and no
-    conflict. A sequence holds at most one piece of a `doc_id` or a `cluster`, at most `max_sources`
-    sources, and no two sources that are a pair in `apart`. Pairing a source with itself allows it
-    one piece per sequence.
+    conflict; where it saves a sequence, they come source by source. A sequence holds at most one
+    piece of a `doc_id` or a `cluster`, at most `max_sources` sources, and no two sources that are a
+    pair in `apart`. Pairing a source with itself allows it one piece per sequence.
 
     Returns one row per piece: `sequence_id`, its `offset` there and its `length`; and `doc_id`,
     `copy`, `start` in the document, `source`, `cluster` and `row_key`. A hash deals the pieces into
@@ -62,8 +76,9 @@ def pack_sequences(
         lengths, sources, ids, clusters = (
             shard[name].to_pylist() for name in ("length", "source", "doc_id", "cluster")
         )
-        items = zip(lengths, *_source_bitmaps(sources, apart), _cluster_bitmaps(ids, clusters))
-        numbers, offsets = zip(*_best_fit(items, capacity, max_sources))
+        bitmaps = (*_source_bitmaps(sources, apart), _cluster_bitmaps(ids, clusters))
+        longest_first = list(map(_Piece, lengths, *bitmaps))
+        numbers, offsets = zip(*_tighter_packing(longest_first, capacity, max_sources))
         shard = shard.append_column("number", pa.array(numbers, pa.int64()))
         return shard.append_column("offset", pa.array(offsets, pa.int64()))
 
@@ -138,10 +153,23 @@ def _cluster_bitmaps(*columns: Sequence[Hashable]) -> list[int]:
     return [sum(bits.get(key, 0) for key in keys) for keys in pieces]
 
 
-def _best_fit(
-    pieces: Iterable[tuple[int, int, int, int]], capacity: int, max_sources: int
-) -> Iterator[tuple[int | None, int | None]]:
-    """The number of the sequence that each piece goes into, and its offset there."""
+def _tighter_packing(pieces: Sequence[_Piece], capacity: int, max_sources: int) -> list[_Place]:
+    """The place of each piece by best fit: in the given order, or source by source if tighter.
+
+    Going by length alone, the shortest pieces come when most sequences with room have used up their
+    sources. Going by source, they come right after the longer pieces whose gaps they may fill.
+    """
+    rows = range(len(pieces))
+    packings = (
+        dict(zip(order, _best_fit((pieces[row] for row in order), capacity, max_sources)))
+        for order in (rows, sorted(rows, key=lambda row: pieces[row].source))
+    )
+    places = min(packings, key=lambda packing: len({number for number, _ in packing.values()}))
+    return [places[row] for row in rows]
+
+
+def _best_fit(pieces: Iterable[_Piece], capacity: int, max_sources: int) -> Iterator[_Place]:
+    """The place of each piece in turn: the tightest sequence without a conflict, or a new one."""
     # Sequences with room left, ordered by that room: (room, number, sources, clusters).
     unfilled: list[tuple[int, int, int, int]] = []
     opened = 0

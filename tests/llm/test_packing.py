@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from spokewise.llm.packing import measure_documents, pack_sequences, sequence_texts
 from spokewise.llm.queries import sequence_packing, simhash_dedup
 from tests.llm.samples import documents, prose, with_clashes
@@ -28,6 +30,13 @@ def test_a_piece_takes_the_tightest_sequence_that_has_no_conflict(spark):
     assert packed_ids(spark, rows, max_sources=1, apart=[("c", "c")]) == [[2], [6], [7], [8]]
 
 
+def test_pieces_come_by_source_where_the_source_limit_would_strand_them(spark):
+    # Each source has pieces of 1, 2, 3 and 4 words, which together fill a sequence.
+    rows = [(n, prose(n, 1 + n // 40), None, f"site{n % 40}") for n in range(160)]
+    one_per_source = [[n + 120, n + 80, n + 40, n] for n in range(40)]
+    assert packed_ids(spark, rows, max_sources=2) == one_per_source
+
+
 def test_sequences_keep_every_rule_when_a_third_of_the_rows_are_copies(spark):
     draw = random.Random(0)
     rows = [
@@ -74,9 +83,9 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark):
     assert pack_sequences(measure_documents(documents(spark, []))).isEmpty()
 
 
-def test_the_sample_packs_tightly_with_near_copies_apart(spark, sample_data):
-    # The limit on sources leaves a few sequences of each shard part empty, so this needs full ones.
-    groups = dict(rows_of(simhash_dedup(spark, sample_data / "sf0.1"), "doc_id", "component_id"))
-    packed = sequences(sequence_packing(spark, sample_data / "sf0.1"))
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_sample_packs_tightly_with_near_copies_apart(spark, sample_data, size):
+    groups = dict(rows_of(simhash_dedup(spark, sample_data / size), "doc_id", "component_id"))
+    packed = sequences(sequence_packing(spark, sample_data / size))
     assert all(len({groups[piece.doc_id] for piece in pieces}) == len(pieces) for pieces in packed)
     assert sum(piece.length for pieces in packed for piece in pieces) > 0.98 * 2048 * len(packed)
