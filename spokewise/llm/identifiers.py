@@ -59,12 +59,11 @@ KINDS = {
 _ANY_SIGN = "[0-9@]"
 
 
-def find_identifiers(docs: DataFrame, reach: int) -> DataFrame:
-    """One row per valid match: `row_key`, `kind`, `start`, `end`, `entity`, `before` and `after`.
+def find_identifiers(docs: DataFrame) -> DataFrame:
+    """One row per valid match: `row_key`, `kind`, `start`, `end` and `entity`.
 
-    Matches of a kind are leftmost and do not overlap, and positions are in code points. `before`
-    and `after` are up to `reach` code points around a match, as far as the next match of the same
-    pattern. `copies` is the number of rows with that `row_key`.
+    Matches of a kind are leftmost and do not overlap, and positions are in code points. `copies` is
+    the number of rows with that `row_key`.
     """
     of_kinds = [
         F.struct(
@@ -81,8 +80,6 @@ def find_identifiers(docs: DataFrame, reach: int) -> DataFrame:
             number.alias("number"),
             match.alias("match"),
             (F.length(gaps[number]) + F.length(match)).alias("advance"),
-            F.right(gaps[number], F.lit(reach)).alias("before"),
-            F.left(gaps[number + 1], F.lit(reach)).alias("after"),
         )
 
     matches = (

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.llm.identifiers import find_identifiers
-from spokewise.llm.rows import unwrapped, with_findings
-from spokewise.operators.joins import join_skewed
+from spokewise.llm.rows import unwrapped, wide_hash, with_findings
+from spokewise.operators.joins import join_many_to_many, join_skewed
 from spokewise.sources.scratch import materialize
 
 # What stands between terms: anything but letters, their marks, and digits.
@@ -32,18 +32,18 @@ def sanitise(
     docs: DataFrame,
     max_disclosure: float = 0.9,
     min_documents: int = 2,
-    reach: int = 200,
     generalise: Callable[[Column], Column] = initials,
 ) -> DataFrame:
     """Return every row with its `text` sanitised, and the `spans` of the original that changed.
 
     Email addresses, IP addresses, card numbers and phone numbers are the protected entities, and
     each becomes a mask such as `[EMAIL]`. A lower-cased term co-occurs with an entity if it stands
-    within `reach` code points of it. Its disclosure is their pointwise mutual information as a part
-    of the entity's own information, from counts over all documents; 1 means that the term gives the
-    entity away. Where that exceeds `max_disclosure`, on the evidence of `min_documents`, the term
-    is generalised if the broader term is safe, and otherwise removed. `generalise` may look up a
-    taxonomy, and gives null where it knows nothing broader. A text without entities never changes.
+    anywhere in the same text. Its disclosure is their pointwise mutual information as a part of the
+    entity's own information, from counts over all documents; 1 means that the term gives the entity
+    away. Where that exceeds `max_disclosure`, on the evidence of `min_documents`, every occurrence
+    of the term in the entity's documents is generalised if the broader term is safe, and otherwise
+    removed. `generalise` may look up a taxonomy, and gives null where it knows nothing broader. A
+    text without entities never changes.
 
     A span has a `start` and an exclusive `end` in code points, a `kind` (`email`, `ip`, `card`,
     `phone` or `term`) and a `replacement`. Spans are in the order of the text. Those of different
@@ -53,18 +53,18 @@ def sanitise(
     and a null `doc_id` is an id like any other. A column called `spans` is replaced. An empty table
     gives no rows.
     """
-    # One code point more tells whether the outermost term is whole.
-    mentions = materialize(find_identifiers(docs, reach + 1))
-    nearby = materialize(_nearby_terms(mentions, reach))
+    mentions = materialize(find_identifiers(docs))
+    holders = with_findings(docs, mentions.select("row_key").distinct(), "left_semi")
+    texts = materialize(holders.select("row_key", "row.text").distinct())
     revealing = materialize(
-        _revealing_terms(docs, mentions, nearby, max_disclosure, min_documents, generalise)
+        _revealing_terms(docs, texts, mentions, max_disclosure, min_documents, generalise)
     )
     span = ("row_key", "start", "end", "kind", "replacement")
     masks = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     terms = (
-        join_skewed(nearby, revealing, ["entity", "term"], "row_key")
-        .groupBy("row_key", "start", "end")
-        .agg(F.lit("term").alias("kind"), F.min("replacement").alias("replacement"))
+        _occurrences(texts.join(revealing, "row_key", "left_semi"))
+        .join(revealing, ["row_key", "term"])
+        .withColumn("kind", F.lit("term"))
     )
     found = with_findings(docs, _by_document(masks.select(*span).union(terms.select(*span))))
     found = found.withColumn("points", F.when(F.isnotnull("edits"), F.encode("row.text", "UTF-32")))
@@ -76,78 +76,97 @@ def sanitise(
     )
 
 
-def _nearby_terms(mentions: DataFrame, reach: int) -> DataFrame:
-    """Each whole `term` around a mention, with its own `start` and `end`."""
+def _each_term() -> Column:
+    """One row per different `term` of a text."""
+    # Separators become spaces first, since the lower case of a sigma depends on what follows it.
+    terms = F.split(F.lower(F.regexp_replace("text", f"{_SEPARATOR}+", " ")), " ")
+    return F.explode(F.array_remove(F.array_distinct(terms), "")).alias("term")
 
-    def side(context: str, start: Column) -> Column:
-        return F.struct(
-            F.split(context, _SEPARATOR).alias("parts"),
-            start.alias("origin"),
-            (F.length(context) > reach).alias("is_cut"),
-            F.lit(context == "before").alias("is_before"),
-        )
-
-    def placed(part: Column, number: Column) -> Column:
-        end = F.col("origin") + F.length(F.array_join(F.slice("parts", 1, number + 1), " "))
-        outermost = F.when(F.col("is_before"), 0).otherwise(F.size("parts") - 1)
-        is_whole = (part != "") & ~(F.col("is_cut") & (number == outermost))
-        return F.struct(
-            F.when(is_whole, F.lower(part)).alias("term"),
-            (end - F.length(part)).alias("start"),
-            end.alias("end"),
-        )
 
-    mention = ("row_key", "copies", "entity")
-    sides = side("before", F.col("start") - F.length("before")), side("after", F.col("end"))
+def _occurrences(texts: DataFrame) -> DataFrame:
+    """Each `term` wherever it stands in a text, with its `start` and `end`."""
+    so_far = Window.partitionBy("row_key").orderBy("number")
+    length = F.length("part")
+    # Texts are dealt out whole, so that the running total need not shuffle their parts.
     return (
-        mentions.select(*mention, F.inline(F.array(*sides)))
-        .select(*mention, F.inline(F.transform("parts", placed)))
-        .where(F.isnotnull("term"))
+        texts.repartition("row_key")
+        .select("row_key", F.posexplode(F.split("text", _SEPARATOR)).alias("number", "part"))
+        .where(length > 0)
+        .withColumn("end", (F.sum(length).over(so_far) + F.col("number")).cast("int"))
+        .withColumns({"term": F.lower("part"), "start": F.col("end") - length})
+        .drop("number", "part")
     )
 
 
+def _entity_documents(mentions: DataFrame) -> DataFrame:
+    """Each `entity` with each `row_key` that holds it, and how many documents are `with_entity`.
+
+    Entities that are in just the same documents are given away by the same terms, so one stands for
+    all of them. Otherwise a list of addresses would cost the square of its length.
+    """
+    held = materialize(mentions.select("entity", "row_key", "copies").distinct())
+    entities = (
+        held.withColumn("digest", wide_hash("row_key"))
+        .groupBy("entity")
+        .agg(
+            F.sum("copies").alias("with_entity"),
+            *(F.bit_xor(f"digest.{half}").alias(half) for half in ("high", "low")),
+        )
+        .groupBy("with_entity", "high", "low")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", "with_entity")
+    )
+    return join_skewed(held, materialize(entities), ["entity"], "row_key")
+
+
 def _revealing_terms(
     docs: DataFrame,
+    texts: DataFrame,
     mentions: DataFrame,
-    nearby: DataFrame,
     max_disclosure: float,
     min_documents: int,
     generalise: Callable[[Column], Column],
 ) -> DataFrame:
-    """Each `entity` and `term` that discloses too much of it, with the term's `replacement`."""
+    """Each `term` of a `row_key` that discloses too much of an entity there, and its `replacement`.
+
+    `texts` are those of `docs` that hold an entity, once each.
+    """
+    chance = F.col("with_entity") / max(docs.count(), 1)
 
-    def documents(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-        once_each = rows.select(*keys, "row_key", "copies").distinct()
-        counts = once_each.groupBy(*keys).agg(F.sum("copies").alias(name))
-        return counts.where(F.col(name) >= min_documents)
+    def discloses(together: str, holders: str) -> Column:
+        chance_given_term = F.least(F.lit(1.0), F.col(together) / F.col(holders))
+        return F.log(chance_given_term / chance) > max_disclosure * -F.log(chance)
 
-    terms = F.array_distinct(F.split(F.lower("text"), f"{_SEPARATOR}+"))
     vocabulary = materialize(
-        docs.select(F.explode(terms).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
+        docs.select(_each_term()).groupBy("term").agg(F.count("*").alias("with_term"))
     )
     # A broader term is in at least as many documents as the commonest term that it stands for.
     broader = generalise(F.col("term")).alias("broader")
     broader_terms = vocabulary.groupBy(broader).agg(F.max("with_term").alias("with_broader"))
 
-    pairs = materialize(documents(nearby, "together", "entity", "term"))
-    entities = materialize(documents(mentions, "with_entity", "entity"))
-    counted = join_skewed(pairs, entities, ["entity"], "term")
-    counted = join_skewed(counted, vocabulary, ["term"], "entity", like=pairs)
-
-    chance = F.col("with_entity") / max(docs.count(), 1)
-
-    def discloses(together: str, holders: str) -> Column:
-        chance_given_term = F.least(F.lit(1.0), F.col(together) / F.col(holders))
-        return F.log(chance_given_term / chance) > max_disclosure * -F.log(chance)
+    entities = materialize(_entity_documents(mentions))
+    terms = texts.select("row_key", _each_term())
+    terms = materialize(join_skewed(terms, vocabulary, ["term"], "row_key"))
+    # A term that would be harmless even in all of an entity's documents needs no count.
+    pairs = join_many_to_many(terms, entities, ["row_key"], "term", "entity")
+    pairs = materialize(pairs.where(discloses("with_entity", "with_term")))
+    revealing = materialize(
+        pairs.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("together"))
+        .where((F.col("together") >= min_documents) & discloses("together", "with_term"))
+        .withColumn("broader", broader)
+    )
 
-    revealing = counted.where(discloses("together", "with_term")).withColumn("broader", broader)
     # At worst, the broader term stands beside the entity in all of its documents.
     is_safe = F.isnotnull("with_broader") & ~discloses("with_entity", "with_broader")
-    return join_skewed(
-        revealing, broader_terms, ["broader"], "term", "left", like=pairs.select(broader)
-    ).select("entity", "term", F.when(is_safe, F.col("broader")).otherwise("").alias("replacement"))
+    replacements = join_skewed(revealing, broader_terms, ["broader"], "term", "left").select(
+        "entity", "term", F.when(is_safe, F.col("broader")).otherwise("").alias("replacement")
+    )
+    return (
+        join_skewed(pairs, materialize(replacements), ["entity", "term"], "row_key")
+        .groupBy("row_key", "term")
+        .agg(F.min("replacement").alias("replacement"))
+    )
 
 
 def _by_document(spans: DataFrame) -> DataFrame:

@@ -82,10 +82,23 @@ def test_a_term_that_is_common_elsewhere_discloses_little(spark):
     assert min(by_taxonomy.collect()).text == "thing [IP]"
 
 
-def test_terms_beyond_the_reach_or_cut_by_it_stay(spark):
-    texts = [*["far abcde near 10.0.0.1 close vwxyz far"] * 2, "other"]
-    found = sanitise(documents(spark, enumerate(texts)), reach=11)
-    assert min(found.collect()).text == "far   [IP]  vwxyz far"
+def test_a_revealing_term_is_changed_however_far_from_its_entity(spark, as_if_large):
+    body = "\U0001f600 and so on, " * 100
+    letter = f"Thornby {body} Zyxwort 10.0.0.1 {body} ZYXWORT"
+    found = sanitise(documents(spark, enumerate([letter] * 2 + [body] * 30)))
+    assert min(found.collect()).text == f" {body}  [IP] {body} "
+
+
+def test_other_matches_do_not_part_a_term_from_its_entity(spark):
+    texts = ["Zyxwort, order 1234567890123, card 4111111111111111"] * 2
+    texts += ["order 1234567890123, card"] * 30
+    found = sanitise(documents(spark, enumerate(texts)))
+    assert min(found.collect()).text == ", order 1234567890123, card [CARD]"
+
+
+def test_terms_are_counted_and_placed_under_the_same_lower_case(spark):
+    texts = [*["İİ ΟΔΟΣ.Α 10.0.0.1 İİ"] * 2, *["α"] * 30]
+    assert min(sanitise(documents(spark, enumerate(texts))).collect()).text == " .Α [IP] "
 
 
 def test_odd_rows(spark):
