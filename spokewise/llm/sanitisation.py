@@ -31,7 +31,7 @@ def initials(term: Column) -> Column:
 def sanitise(
     docs: DataFrame,
     max_disclosure: float = 0.9,
-    min_documents: int = 2,
+    min_documents: int = 1,
     generalise: Callable[[Column], Column] = initials,
 ) -> DataFrame:
     """Return every row with its `text` sanitised, and the `spans` of the original that changed.
@@ -40,10 +40,12 @@ def sanitise(
     each becomes a mask such as `[EMAIL]`. A lower-cased term co-occurs with an entity if it stands
     anywhere in the same text. Its disclosure is their pointwise mutual information as a part of the
     entity's own information, from counts over all documents; 1 means that the term gives the entity
-    away. Where that exceeds `max_disclosure`, on the evidence of `min_documents`, every occurrence
-    of the term in the entity's documents is generalised if the broader term is safe, and otherwise
-    removed. `generalise` may look up a taxonomy, and gives null where it knows nothing broader. A
-    text without entities never changes.
+    away. Where that exceeds `max_disclosure`, every occurrence of the term in the entity's texts is
+    generalised if the broader term is safe, and otherwise removed. `generalise` may look up a
+    taxonomy, and gives null where it knows nothing broader. A text without entities never changes.
+
+    One document is evidence enough, so any word that only an entity's document has is changed, be
+    it a name or a typing error. A higher `min_documents` spares pairs that fewer documents hold.
 
     A span has a `start` and an exclusive `end` in code points, a `kind` (`email`, `ip`, `card`,
     `phone` or `term`) and a `replacement`. Spans are in the order of the text. Those of different

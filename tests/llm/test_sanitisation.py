@@ -63,11 +63,12 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, as_if_
     ]
     docs = documents(spark, enumerate(texts))
     first, second, *others = sorted(sanitise(docs).collect())
-    assert first.text == "\U0001f600 Write to  in th*: [EMAIL], once"
+    assert first.text == "\U0001f600 Write to  in th*: [EMAIL], "
     assert list(map(tuple, first.spans)) == [
         (11, 18, "term", ""),
         (22, 29, "term", "th*"),
         (31, 46, "email", "[EMAIL]"),
+        (48, 52, "term", ""),
     ]
     assert second.text == "\ufeff[EMAIL] is , from th*"
     assert all(row.text == texts[2] and row.spans == [] for row in others)
@@ -101,6 +102,12 @@ def test_terms_are_counted_and_placed_under_the_same_lower_case(spark):
     assert min(sanitise(documents(spark, enumerate(texts))).collect()).text == " .Α [IP] "
 
 
+def test_a_unique_name_beside_a_one_off_address_is_removed(spark):
+    docs = documents(spark, enumerate(["Write to Zyxwort: zw@mail.example", *["Write to us"] * 30]))
+    assert min(sanitise(docs).collect()).text == "Write to : [EMAIL]"
+    assert min(sanitise(docs, min_documents=2).collect()).text == "Write to Zyxwort: [EMAIL]"
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), *[(3, "1.2.3.4 5.6.7.8")] * 2, (3, "x"), (None, "a 1.2.3.4@b.cd!")]
     docs = with_clashes(documents(spark, rows), "spans", "kind")
@@ -109,7 +116,7 @@ def test_odd_rows(spark):
         (2, "", "extra"),
         *[(3, "[IP] [IP]", "extra")] * 2,
         (3, "x", "extra"),
-        (None, "a [IP]!", "extra"),
+        (None, " [IP]!", "extra"),
     ]
     assert sanitise(documents(spark, [])).isEmpty()
 
