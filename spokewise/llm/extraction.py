@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.page import Page
-from spokewise.llm.rows import unwrapped, wrapped
+from spokewise.llm.rows import unwrapped, wide_hash, wrapped
 from spokewise.llm.words import each_decoded, text_or_empty
+from spokewise.operators.changes import one_per_key
 from spokewise.operators.joins import join_skewed
 from spokewise.sources.scratch import materialize
 
@@ -24,30 +22,16 @@ def host_of(url: Column | str) -> Column:
     return F.regexp_extract(F.lower(text_or_empty(url)), _HOST, 1)
 
 
-def winning_paths(pages: DataFrame, max_paths: int = 32) -> DataFrame:
+def winning_paths(pages: DataFrame) -> DataFrame:
     """For each `host`, the `paths` of tags and classes that hold its articles, most votes first.
 
     Each page votes for its best container. A path wins if it has the votes of at least half the
     pages that have it at all, or the most votes of its host, so that each of a host's layouts can
-    have its own. Pages of further layouts than `max_paths` go by their own scores. Votes are added
-    up before they are shuffled, so one host may have any part of the pages.
+    have its own. Votes are added up before they are shuffled, so one host may have any part of the
+    pages.
     """
-    votes = (
-        pages.select(host_of("url").alias("host"), "html")
-        .where("host != '' AND html IS NOT NULL")
-        .mapInArrow(_votes, "host string, path string, pages long, votes long, score long")
-        .groupBy("host", "path")
-        .agg(*(F.sum(figure).alias(figure) for figure in ("pages", "votes", "score")))
-        .where("votes > 0")
-    )
-    by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), F.desc("score"), "path")
-    return (
-        votes.withColumn("place", F.row_number().over(by_votes))
-        .where(F.col("place") <= max_paths)
-        .where("place = 1 OR 2 * votes >= pages")
-        .groupBy("host")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
-    )
+    in_order = F.array_sort(F.collect_list("rank"))["path"]
+    return _winners(_layouts(pages)).groupBy("host").agg(in_order.alias("paths"))
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -62,36 +46,84 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     is null or names no host goes by its own scores. Repeated rows all vote and are all returned.
     Columns called `text` or `path` are replaced. An empty table gives no rows.
     """
-    paths = materialize(winning_paths(pages)) if paths is None else paths
+    layouts = _layouts(pages)
+    if paths is None:
+        layouts = materialize(layouts)
+        winners = materialize(_winners(layouts))
+    else:
+        winners = paths.select("host", F.posexplode("paths").alias("rank", "path"))
+    outvoted = materialize(_outvoted(layouts, winners))
 
     @F.arrow_udf("text string, path string")
-    def extract(htmls: pa.Array, winners: pa.Array) -> pa.Array:
-        found = list(map(_extract, each_decoded(htmls), winners.to_pylist()))
+    def extract(htmls: pa.Array, chosen: pa.Array) -> pa.Array:
+        found = list(map(_extract, each_decoded(htmls), chosen.to_pylist()))
         return pa.array(found, pa.struct([("text", pa.string()), ("path", pa.string())]))
 
-    # A large host is spread by whole rows, since its pages may share their address and their HTML.
-    hosted = wrapped(pages, host_of("url").alias("host"))
-    hosted = hosted.withColumn("draw", F.col("row").cast("string"))
-    found = join_skewed(hosted, paths, ["host"], "draw", "left").select(
-        "row", extract("row.html", "paths").alias("found")
+    # Copies of a page are spread by whole rows, since they may share their address and their HTML.
+    keyed = wrapped(pages, _page_key()).withColumn("draw", F.col("row").cast("string"))
+    found = join_skewed(keyed, outvoted, ["page_key"], "draw", "left").select(
+        "row", extract("row.html", "path").alias("found")
     )
     return unwrapped(found, text=F.col("found.text"), path=F.col("found.path"))
 
 
-def _votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pages, votes, scores = Counter(), Counter(), Counter()
-        for host, html in zip(batch["host"].to_pylist(), each_decoded(batch["html"])):
-            page = Page(html)
-            pages.update((host, path) for path in page.scores)
-            if page.best_path is not None:
-                votes[host, page.best_path] += 1
-                scores[host, page.best_path] += round(page.scores[page.best_path])
-        rows = [(*key, count, votes[key], scores[key]) for key, count in pages.items()]
-        yield pa.record_batch(list(zip(*rows)), ["host", "path", "pages", "votes", "score"])
+def _page_key() -> Column:
+    return wide_hash(host_of("url"), "html").alias("page_key")
+
+
+def _layouts(pages: DataFrame) -> DataFrame:
+    """The `paths` of each page that has a `host`, with its `best_path` and that one's `score`."""
+    fields = {"paths": pa.list_(pa.string()), "best_path": pa.string(), "score": pa.int64()}
+
+    @F.arrow_udf("paths array<string>, best_path string, score long")
+    def layout(htmls: pa.Array) -> pa.Array:
+        return pa.array(list(map(_layout, each_decoded(htmls))), pa.struct(fields))
+
+    return (
+        pages.where((host_of("url") != "") & F.isnotnull("html"))
+        .select(host_of("url").alias("host"), _page_key(), layout("html").alias("layout"))
+        .select("host", "page_key", "layout.*")
+    )
+
+
+def _winners(layouts: DataFrame) -> DataFrame:
+    """One row per `host` and winning `path`, of which that with the least `rank` comes first."""
+    is_best = F.col("path") == F.col("best_path")
+    votes = materialize(
+        layouts.select("host", "best_path", "score", F.explode("paths").alias("path"))
+        .groupBy("host", "path")
+        .agg(
+            F.count("*").alias("pages"),
+            F.count_if(is_best).alias("votes"),
+            F.sum(F.when(is_best, F.col("score"))).alias("score"),
+        )
+        .where("votes > 0")
+    )
+    descending = ((-F.col(figure)).alias(figure) for figure in ("votes", "score"))
+    ranked = votes.withColumn("rank", F.struct(*descending, "path"))
+    has_half = 2 * F.col("votes") >= F.col("pages")
+    leaders = one_per_key(ranked, ["host"], F.min_by, F.col("rank")).where(~has_half)
+    return ranked.where(has_half).unionByName(leaders).select("host", "path", "rank")
+
+
+def _outvoted(layouts: DataFrame, winners: DataFrame) -> DataFrame:
+    """The first winning `path` of each `page_key` where that is not the page's own best."""
+    own = layouts.distinct().withColumn("path", F.explode("paths"))
+    return (
+        join_skewed(own, winners, ["host", "path"], "page_key")
+        .groupBy("page_key", "best_path")
+        .agg(F.min_by("path", "rank").alias("path"))
+        .where(~F.col("path").eqNullSafe(F.col("best_path")))
+        .drop("best_path")
+    )
+
+
+def _layout(html: str) -> tuple[list[str], str | None, int]:
+    page = Page(html)
+    return list(page.scores), page.best_path, round(page.scores.get(page.best_path, 0))
 
 
-def _extract(html: str, winners: list[str] | None) -> tuple[str, str | None]:
+def _extract(html: str, chosen: str | None) -> tuple[str, str | None]:
     page = Page(html)
-    path = next((path for path in winners or () if path in page.scores), page.best_path)
+    path = page.best_path if chosen is None else chosen
     return "" if path is None else page.text(path), path

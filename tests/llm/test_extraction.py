@@ -1,4 +1,5 @@
 import time
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -93,6 +94,21 @@ def test_the_host_outvotes_a_page_whose_sidebar_is_longer(spark, as_if_large):
     assert texts == [*[STORY] * 20, "Short.", "Elsewhere.", prose(9, 20)]
 
 
+def test_each_of_very_many_layouts_of_a_host_keeps_its_winner(spark):
+    def post(layout, story):
+        return f"""<div class="{layout}"><div class="c1"><p>{story}</div>
+            <div class="c2"><p>{prose(9, 20)}</div></div>"""
+
+    layouts, stories = list(map("".join, product("klmnopq", repeat=2))), [STORY, STORY, "Short."]
+    posts = [post(layout, story) for layout in layouts for story in stories]
+    pages = table(spark, PAGES, [(n, "http://blog.example", html) for n, html in enumerate(posts)])
+    winners = winning_paths(pages)
+    assert winners.first().paths == [f"/div.{layout}/div.c1" for layout in layouts]
+    for paths in (None, winners):
+        found = rows_of(extract_main_text(pages, paths), "page_id", "text")
+        assert [text for _, text in found] == stories * len(layouts)
+
+
 @pytest.mark.parametrize("url", [None, "http://one.example/page"])
 def test_copies_at_one_address_or_none_are_spread_over_tasks(spark, as_if_large, configure, url):
     configure({"spark.sql.adaptive.enabled": "false"})
