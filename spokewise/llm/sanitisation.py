@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spokewise.llm.identifiers import find_identifiers
 from spokewise.llm.rows import unwrapped, wide_hash, with_findings
 from spokewise.operators.joins import join_many_to_many, join_skewed
+from spokewise.operators.skew import estimated_bytes
 from spokewise.sources.scratch import materialize
 
 # What stands between terms: anything but letters, their marks, and digits.
@@ -22,6 +23,9 @@ _SEPARATOR = r"[^\p{L}\p{M}\p{N}]"
 
 _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
+# The stored text whose words one task sorts. As rows, they take many times as much room.
+_TEXT_BYTES_PER_TASK = 2 * 1024 * 1024
+
 
 def initials(term: Column) -> Column:
     """Generalise a term to its first two characters, as one does a postcode to its region."""
@@ -63,11 +67,7 @@ def sanitise(
     )
     span = ("row_key", "start", "end", "kind", "replacement")
     masks = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
-    terms = (
-        _occurrences(texts.join(revealing, "row_key", "left_semi"))
-        .join(revealing, ["row_key", "term"])
-        .withColumn("kind", F.lit("term"))
-    )
+    terms = _occurrences(texts, revealing).withColumn("kind", F.lit("term"))
     found = with_findings(docs, _by_document(masks.select(*span).union(terms.select(*span))))
     found = found.withColumn("points", F.when(F.isnotnull("edits"), F.encode("row.text", "UTF-32")))
     spans = F.transform("edits", lambda edit: edit.dropFields("covered"))
@@ -85,18 +85,30 @@ def _each_term() -> Column:
     return F.explode(F.array_remove(F.array_distinct(terms), "")).alias("term")
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
-    """Each `term` wherever it stands in a text, with its `start` and `end`."""
+def _occurrences(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Each `revealing` term wherever it stands in its text: `start`, `end` and `replacement`.
+
+    Texts are dealt out whole, together with their revealing terms, and split only then. A window
+    hands each replacement to its occurrences, since a join by term would shuffle every word.
+    """
+    partitions = max(
+        texts.sparkSession._jconf.numShufflePartitions(),
+        estimated_bytes(texts) // _TEXT_BYTES_PER_TASK,
+    )
+    parts = F.posexplode_outer(F.split("text", _SEPARATOR)).alias("number", "part")
     so_far = Window.partitionBy("row_key").orderBy("number")
+    same_term = Window.partitionBy("term", "row_key")
     length = F.length("part")
-    # Texts are dealt out whole, so that the running total need not shuffle their parts.
     return (
-        texts.repartition("row_key")
-        .select("row_key", F.posexplode(F.split("text", _SEPARATOR)).alias("number", "part"))
-        .where(length > 0)
+        texts.unionByName(revealing, allowMissingColumns=True)
+        .repartition(partitions, "row_key")
+        .select("row_key", "term", "replacement", parts)
+        .where((length > 0) | F.isnotnull("term"))
         .withColumn("end", (F.sum(length).over(so_far) + F.col("number")).cast("int"))
-        .withColumns({"term": F.lower("part"), "start": F.col("end") - length})
-        .drop("number", "part")
+        .withColumns({"term": F.coalesce("term", F.lower("part")), "start": F.col("end") - length})
+        .withColumn("replacement", F.max("replacement").over(same_term))
+        .where(F.isnotnull("start") & F.isnotnull("replacement"))
+        .select("row_key", "start", "end", "replacement")
     )
 
 

@@ -121,6 +121,22 @@ def test_odd_rows(spark):
     assert sanitise(documents(spark, [])).isEmpty()
 
 
+def test_terms_stay_with_their_own_text_under_null_and_repeated_ids(spark, as_if_large):
+    rows = [(None, "Zyxwort 10.0.0.1 to zyxwort")] * 2 + [(None, "to Quill 10.0.0.2"), (None, None)]
+    rows += [(1, "Vexby, to 10.0.0.3"), (1, "to 10.0.0.4"), (1, "Jarn 999.0.0.1"), (1, "")]
+    found = sanitise(documents(spark, rows + [(2, "to")] * 30)).withColumn("n", F.size("spans"))
+    assert rows_of(found, "doc_id", "text", "n") == [
+        (1, "", 0),
+        (1, ", to [IP]", 2),
+        (1, "Jarn 999.0.0.1", 0),
+        (1, "to [IP]", 1),
+        *[(2, "to", 0)] * 30,
+        *[(None, " [IP] to ", 3)] * 2,
+        (None, "to  [IP]", 2),
+        (None, None, 0),
+    ]
+
+
 def test_very_long_runs_and_very_many_entities(spark):
     many = " ".join(f"u{n}@x.example" for n in range(5000))
     texts = ["a" * 500_000 + " @", "1" * 500_000, "1 " * 200_000, "a@" + "b." * 200_000, many]

@@ -10,6 +10,8 @@ from multiprocessing import get_context
 from pathlib import Path
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from spokewise import build_session
 from spokewise.catalog import JOBS
 from spokewise.operators.skew import HOT_KEY_ROWS_SETTING
@@ -27,7 +29,7 @@ class Load(NamedTuple):
 class Run(NamedTuple):
     """A job on a source, with session settings and options of its own and a step `before` it."""
 
-    job: str
+    job: str | Callable[..., DataFrame]
     source: Path
     settings: Mapping[str, object] = {}
     options: Mapping[str, object] = {}
@@ -69,7 +71,8 @@ def _measure(runs: Mapping[str, Run], scratch: Path) -> dict[str, list[list[Load
             run.before()
         spark.sparkContext.setLocalProperty("measured", name)
         with changed_settings(spark, run.settings):
-            result = JOBS[run.job](spark, run.source, **run.options)
+            job = run.job if callable(run.job) else JOBS[run.job]
+            result = job(spark, run.source, **run.options)
             result.write.format("noop").mode("append").save()
     spark.stop()
 
