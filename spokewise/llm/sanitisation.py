pii_sanitisation: drop harmless terms before they are shuffled

Symptom: Every term of every text with an entity was shuffled twice, though nearly all are too common to reveal anything.
Evidence: On 0.51 GB, the joins with term counts and entities moved 199 MB for 4.8 million terms, which left 215,439 pairs.
Fix: Give each text the exact count above which a term is harmless, and apply it before both joins, first against a broadcast list of at most 50,000 short common terms. Counts of one are implied instead of shuffled.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 594 -> 686 s, shuffle 0.37 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.09 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 126 -> 77 MB; at 6 GB of input CPU 3364 -> 2948 s, shuffle 5.12 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 26.75 -> 20.32 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 738 -> 168 MB; with hot keys, at 0.6 GB of input CPU 416 -> 422 s, shuffle 0.10 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.63 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 210 -> 72 MB.

@@ -26,6 +26,12 @@ _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>
 # The stored text whose words one task sorts. As rows, they take many times as much room.
 _TEXT_BYTES_PER_TASK = 2 * 1024 * 1024
 
+# Common terms are in at least this share of the documents. Only so many of them, up to this length,
+# are broadcast, however large the corpus. The choice decides what is shuffled, never a result.
+_COMMON_SHARE = 0.0001
+_COMMON_TERMS = 50_000
+_COMMON_TERM_BYTES = 32
+
 
 def initials(term: Column) -> Column:
     """Generalise a term to its first two characters, as one does a postcode to its region."""
@@ -60,10 +66,10 @@ def sanitise(
     gives no rows.
     """
     mentions = materialize(find_identifiers(docs))
-    holders = with_findings(docs, mentions.select("row_key").distinct(), "left_semi")
-    texts = materialize(holders.select("row_key", "row.text").distinct())
+    entities = materialize(_entity_documents(mentions))
+    texts = materialize(_entity_texts(docs, entities))
     revealing = materialize(
-        _revealing_terms(docs, texts, mentions, max_disclosure, min_documents, generalise)
+        _revealing_terms(docs, texts, entities, max_disclosure, min_documents, generalise)
     )
     span = ("row_key", "start", "end", "kind", "replacement")
     masks = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
@@ -133,10 +139,39 @@ def _entity_documents(mentions: DataFrame) -> DataFrame:
     return join_skewed(held, materialize(entities), ["entity"], "row_key")
 
 
+def _entity_texts(docs: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each `text` that holds an entity, once, and how many documents are `with_top_entity`."""
+    holders = entities.groupBy("row_key").agg(F.max("with_entity").alias("with_top_entity"))
+    texts = with_findings(docs, holders, "inner")
+    return texts.select("row_key", "row.text", "with_top_entity").distinct()
+
+
+def _rare_terms(texts: DataFrame, vocabulary: DataFrame, documents: int) -> DataFrame:
+    """Each `term` of a `row_key` whose count `with_term` is within its text's `ceiling`."""
+    common = materialize(
+        vocabulary.where(F.col("with_term") >= _COMMON_SHARE * documents)
+        .where(F.octet_length("term") <= _COMMON_TERM_BYTES)
+        .orderBy(F.desc("with_term"), "term")
+        .limit(_COMMON_TERMS)
+        .toDF("common", "with_common")
+    )
+    too_common = (F.col("term") == F.col("common")) & (F.col("with_common") > F.col("ceiling"))
+    terms = texts.select("row_key", "ceiling", _each_term())
+    terms = terms.join(F.broadcast(common), too_common, "left_anti")
+    # Much of a vocabulary is in a single document, a count that need not be shuffled to be known.
+    repeated = vocabulary.where(F.col("with_term") > 1)
+    return (
+        join_skewed(terms, repeated, ["term"], "row_key", "left")
+        .fillna({"with_term": 1})
+        .where(F.col("with_term") <= F.col("ceiling"))
+        .drop("ceiling")
+    )
+
+
 def _revealing_terms(
     docs: DataFrame,
     texts: DataFrame,
-    mentions: DataFrame,
+    entities: DataFrame,
     max_disclosure: float,
     min_documents: int,
     generalise: Callable[[Column], Column],
@@ -145,7 +180,8 @@ def _revealing_terms(
 
     `texts` are those of `docs` that hold an entity, once each.
     """
-    chance = F.col("with_entity") / max(docs.count(), 1)
+    documents = max(docs.count(), 1)
+    chance = F.col("with_entity") / documents
 
     def discloses(together: str, holders: str) -> Column:
         chance_given_term = F.least(F.lit(1.0), F.col(together) / F.col(holders))
@@ -158,9 +194,10 @@ def _revealing_terms(
     broader = generalise(F.col("term")).alias("broader")
     broader_terms = vocabulary.groupBy(broader).agg(F.max("with_term").alias("with_broader"))
 
-    entities = materialize(_entity_documents(mentions))
-    terms = texts.select("row_key", _each_term())
-    terms = materialize(join_skewed(terms, vocabulary, ["term"], "row_key"))
+    # A term tells at most its own information. In more documents than this, it has too little to
+    # give away even the commonest entity of its text, let alone a rarer one.
+    ceiling = F.ceil(documents * F.pow(F.col("with_top_entity") / documents, max_disclosure))
+    terms = materialize(_rare_terms(texts.withColumn("ceiling", ceiling), vocabulary, documents))
     # A term that would be harmless even in all of an entity's documents needs no count.
     pairs = join_many_to_many(terms, entities, ["row_key"], "term", "entity")
     pairs = materialize(pairs.where(discloses("with_entity", "with_term")))

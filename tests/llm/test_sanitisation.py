@@ -108,6 +108,18 @@ def test_a_unique_name_beside_a_one_off_address_is_removed(spark):
     assert min(sanitise(docs, min_documents=2).collect()).text == "Write to Zyxwort: [EMAIL]"
 
 
+def test_a_term_is_weighed_against_each_entity_of_its_text(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("spokewise.llm.sanitisation._COMMON_TERMS", 2)
+    texts = ["Quill Thornby to 2.2.2.2 3.3.3.3", *["Thornby to 2.2.2.2"] * 7, *["to"] * 24]
+    # Nothing gives away an address that all documents hold, but it must not shield the others.
+    docs = documents(spark, enumerate(f"{text} 1.1.1.1" for text in texts))
+    assert [text for _, text in rows_of(sanitise(docs), "doc_id", "text")] == [
+        "  to [IP] [IP] [IP]",
+        *[" to [IP] [IP]"] * 7,
+        *["to [IP]"] * 24,
+    ]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), *[(3, "1.2.3.4 5.6.7.8")] * 2, (3, "x"), (None, "a 1.2.3.4@b.cd!")]
     docs = with_clashes(documents(spark, rows), "spans", "kind")

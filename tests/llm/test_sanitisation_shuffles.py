@@ -5,10 +5,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from spokewise.llm.queries import pii_sanitisation
+from tests.llm.samples import prose
 from tests.support.task_loads import Run, task_loads
 
 CORPORA = {
     "long texts": [f"name{n} 10.0.0.{n}" + " and so on" * 1000 for n in range(20)],
+    "common terms": [f"name{n} 10.0.0.{n} {prose(0, 300)}" for n in range(200)],
 }
 
 
@@ -32,3 +34,7 @@ def words_in(name):
 
 def test_words_are_not_shuffled_one_by_one(shuffled_rows):
     assert shuffled_rows["long texts"] < words_in("long texts") / 4
+
+
+def test_common_terms_are_dropped_before_they_are_shuffled(shuffled_rows):
+    assert shuffled_rows["common terms"] < words_in("common terms") / 4
