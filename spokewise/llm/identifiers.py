pii_sanitisation: pick out texts with entities before any shuffle

Symptom: Texts with entities were shuffled only to drop repeats, and all texts were shuffled to find them once their keys were too many to broadcast.
Evidence: On 0.51 GB, making 13,105 texts distinct moved 35 MB and removed none.
Fix: Keep the texts that match a pattern in the first scan, look for entities and join only among those, and make only repeated rows distinct.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 594 -> 686 s, shuffle 0.37 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.09 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 126 -> 77 MB; at 6 GB of input CPU 3364 -> 2948 s, shuffle 5.12 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 26.75 -> 20.32 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 738 -> 168 MB; with hot keys, at 0.6 GB of input CPU 416 -> 422 s, shuffle 0.10 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.63 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 210 -> 72 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,6 +61,12 @@ KINDS = {
 _ANY_SIGN = "[0-9@]"
 
 
+def has_match(text: Column) -> Column:
+    """Whether the pattern of any kind matches, be that match valid or not."""
+    matches = (text.rlike(kind.pattern) for kind in KINDS.values())
+    return text.rlike(_ANY_SIGN) & reduce(or_, matches)
+
+
 def find_identifiers(docs: DataFrame) -> DataFrame:
     """One row per valid match: `row_key`, `kind`, `start`, `end` and `entity`.
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.identifiers import find_identifiers
+from spokewise.llm.identifiers import find_identifiers, has_match
 from spokewise.llm.rows import unwrapped, wide_hash, with_findings
 from spokewise.operators.joins import join_many_to_many, join_skewed
 from spokewise.operators.skew import estimated_bytes
@@ -65,9 +65,10 @@ def sanitise(
     and a null `doc_id` is an id like any other. A column called `spans` is replaced. An empty table
     gives no rows.
     """
-    mentions = materialize(find_identifiers(docs))
+    candidates = materialize(docs.where(has_match(F.col("text"))).select("doc_id", "text"))
+    mentions = materialize(find_identifiers(candidates))
     entities = materialize(_entity_documents(mentions))
-    texts = materialize(_entity_texts(docs, entities))
+    texts = materialize(_entity_texts(candidates, entities))
     revealing = materialize(
         _revealing_terms(docs, texts, entities, max_disclosure, min_documents, generalise)
     )
@@ -141,9 +142,15 @@ def _entity_documents(mentions: DataFrame) -> DataFrame:
 
 def _entity_texts(docs: DataFrame, entities: DataFrame) -> DataFrame:
     """Each `text` that holds an entity, once, and how many documents are `with_top_entity`."""
-    holders = entities.groupBy("row_key").agg(F.max("with_entity").alias("with_top_entity"))
-    texts = with_findings(docs, holders, "inner")
-    return texts.select("row_key", "row.text", "with_top_entity").distinct()
+
+    def texts_of(held: DataFrame) -> DataFrame:
+        tops = held.groupBy("row_key").agg(F.max("with_entity").alias("with_top_entity"))
+        return with_findings(docs, tops, "inner").select("row_key", "row.text", "with_top_entity")
+
+    # Only repeated rows need a shuffle to become distinct.
+    is_repeated = F.col("copies") > 1
+    repeated = texts_of(entities.where(is_repeated)).distinct()
+    return texts_of(entities.where(~is_repeated)).union(repeated)
 
 
 def _rare_terms(texts: DataFrame, vocabulary: DataFrame, documents: int) -> DataFrame:

@@ -11,6 +11,7 @@ from tests.support.task_loads import Run, task_loads
 CORPORA = {
     "long texts": [f"name{n} 10.0.0.{n}" + " and so on" * 1000 for n in range(20)],
     "common terms": [f"name{n} 10.0.0.{n} {prose(0, 300)}" for n in range(200)],
+    "few entities": ["name 10.0.0.1", *["room 101"] * 5000],
 }
 
 
@@ -38,3 +39,7 @@ def test_words_are_not_shuffled_one_by_one(shuffled_rows):
 
 def test_common_terms_are_dropped_before_they_are_shuffled(shuffled_rows):
     assert shuffled_rows["common terms"] < words_in("common terms") / 4
+
+
+def test_documents_without_entities_are_shuffled_only_once(shuffled_rows):
+    assert shuffled_rows["few entities"] < 1.5 * len(CORPORA["few entities"])
